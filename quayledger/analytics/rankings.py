@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from quayledger.functions.aggregates import label_of_largest, or_zero, sum_where
 from quayledger.operators.frames import each_of
 from quayledger.operators.lineage import materialize
-from quayledger.operators.lookup import salted_join
+from quayledger.operators.lookup import join_lookup
 from quayledger.sources.schemas import FLOWS
 
 ALL = "ALL"
@@ -122,7 +122,7 @@ def location_quotients(state_trade: DataFrame) -> DataFrame:
         .withColumn("national_value", F.sum("state_value").over(Window.partitionBy("year")))
     )
     commodity_value = F.sum("total_value").over(Window.partitionBy("year", "commodity"))
-    shares = salted_join(cells, states, ["year", "state_id"]).select(
+    shares = join_lookup(cells, states, ["year", "state_id"]).select(
         *cells.columns,
         (F.col("total_value") / F.col("state_value")).alias("state_share"),
         (commodity_value / F.col("national_value")).alias("national_share"),

@@ -1,7 +1,7 @@
 """Duty on monthly imports from the surcharged country.
 
-``rates`` are the corrected monthly rates of the tariff timeline. Imports are summed per commodity and month
-before they meet them, so the join is small and has no hot key.
+Imports are summed per commodity and month before they meet the tariff ``terms``, so the join is small and has
+no hot key.
 """
 
 from __future__ import annotations
@@ -14,20 +14,14 @@ from pyspark.sql import functions as F
 
 from quayledger.functions.aggregates import or_zero, sum_where
 from quayledger.functions.codes import chapter_of
-from quayledger.functions.dates import as_date
+from quayledger.functions.dates import month_number, month_number_of, month_start
 from quayledger.operators.frames import each_of
 from quayledger.sources.schemas import SURCHARGED_COUNTRY
 from quayledger.tariffs.blanket import BLANKET_EVENTS, Events, blanket_level
-from quayledger.tariffs.timeline import rate_changes, read_corrected_rates
+from quayledger.tariffs.terms import Rates, read_known_terms
+from quayledger.tariffs.timeline import RATE_TOLERANCE
 from quayledger.warehouse.facts import read_imports
 
-RATE_KEY = ["hts6", "month_start"]
-DUTY_RATES = {
-    "base_duty": "base_mfn_rate",
-    "surcharge_duty": "surcharge_rate",
-    "blanket_duty": "blanket_rate",
-    "total_duty": "effective_ad_val_rate",
-}
 SCENARIOS = {
     "actual": BLANKET_EVENTS,
     "none": (),
@@ -43,21 +37,27 @@ def is_surcharged() -> Column:
 
 def read_duties(spark: SparkSession, data_dir: str) -> DataFrame:
     """``duty_by_commodity`` of the imports and tariff tables in ``data_dir``."""
-    return duty_by_commodity(read_imports(spark, data_dir), read_corrected_rates(spark, data_dir))
+    return duty_by_commodity(read_imports(spark, data_dir), read_known_terms(spark, data_dir))
 
 
-def duty_by_commodity(imports: DataFrame, rates: DataFrame) -> DataFrame:
+def duty_by_commodity(imports: DataFrame, terms: DataFrame) -> DataFrame:
     """Import value and duty by kind per commodity and month. Without a known rate the duties are null."""
     monthly = (
         imports.where(is_surcharged())
-        .groupBy("commodity", *RATE_KEY)
+        .groupBy("commodity", "hts6", "month_no")
         .agg(F.sum("value_mo").alias("import_value"))
     )
-    rated = monthly.join(rates.where(F.col("effective_ad_val_rate").isNotNull()), RATE_KEY, "left")
-    return rated.select(
-        *("commodity", chapter_of("hts6").alias("chapter"), "month_start", "import_value"),
-        F.col("effective_ad_val_rate").alias("effective_rate"),
-        *((F.col("import_value") * F.col(rate)).alias(duty) for duty, rate in DUTY_RATES.items()),
+    value, rates = F.col("import_value"), Rates(F.col("month_no"))
+    return monthly.join(terms, "hts6", "left").select(
+        "commodity",
+        chapter_of("hts6").alias("chapter"),
+        month_start(F.col("month_no")).alias("month_start"),
+        value,
+        rates.effective.alias("effective_rate"),
+        (value * rates.base).alias("base_duty"),
+        (value * rates.surcharge).alias("surcharge_duty"),
+        (value * rates.blanket).alias("blanket_duty"),
+        (value * rates.effective).alias("total_duty"),
     )
 
 
@@ -77,7 +77,7 @@ def scenario_duties(duties: DataFrame, scenarios: Mapping[str, Events]) -> DataF
         )
     )
     levels = [
-        F.struct(F.lit(name).alias("scenario"), blanket_level(F.col("month_start"), events).alias("level"))
+        F.struct(F.lit(name).alias("scenario"), blanket_level(month_number("month_start"), events).alias("level"))
         for name, events in scenarios.items()
     ]
     duty = F.col("own_duty") + F.col("import_value") * F.col("level")
@@ -88,14 +88,14 @@ def scenario_duties(duties: DataFrame, scenarios: Mapping[str, Events]) -> DataF
     )
 
 
-def state_exposure(state_imports: DataFrame, rates: DataFrame) -> DataFrame:
+def state_exposure(state_imports: DataFrame, terms: DataFrame) -> DataFrame:
     """Per state and month: how much of its imports the tariffs reach, and the duty relative to both."""
     # Imports from other countries need no rate, so they are summed without their commodity.
     exposed_code = F.when(is_surcharged(), F.col("hts6")).alias("hts6")
     sums = state_imports.groupBy("state_id", "month_start", exposed_code).agg(F.sum("value_mo").alias("value"))
-    rate = F.col("effective_ad_val_rate")
+    rate = Rates(month_number("month_start")).effective
     states = (
-        sums.join(rates, RATE_KEY, "left")
+        sums.join(terms, "hts6", "left")
         .groupBy("state_id", "month_start")
         .agg(
             F.sum("value").alias("import_value"),
@@ -110,26 +110,29 @@ def state_exposure(state_imports: DataFrame, rates: DataFrame) -> DataFrame:
 
 
 def change_impact(
-    imports: DataFrame, rates: DataFrame, first: date | str, last: date | str, months: int
+    imports: DataFrame, terms: DataFrame, first: date | str, last: date | str, months: int
 ) -> DataFrame:
     """Imports in the ``months`` before and from each rate change between ``first`` and ``last``.
 
     Other countries do not pay the tariff and serve as the control: ``relative_change`` below 1 means that
-    the surcharged country lost ground to them. Each change lists its own months, so the join is on equality.
+    the surcharged country lost ground to them. Each month looks up the rates of its own neighbours, so
+    neither the timeline nor a range join is needed.
     """
-    monthly = imports.groupBy("commodity", *RATE_KEY).agg(
+    monthly = imports.groupBy("commodity", "hts6", "month_no").agg(
         sum_where(is_surcharged(), "value_mo").alias("target"),
         sum_where(~is_surcharged(), "value_mo").alias("other"),
     )
-    periods = (
-        rate_changes(rates)
-        .where(F.col("change_month").between(as_date(first), as_date(last)))
+    change = F.col("month_no") - F.col("offset")
+    around_changes = (
+        monthly.join(terms, "hts6")
         .withColumn("offset", each_of(range(-months, months)))
-        .withColumn("month_start", F.add_months("change_month", "offset"))
+        .where(change.between(month_number_of(first), month_number_of(last)))
+        .withColumns({"old_rate": Rates(change - 1).effective, "new_rate": Rates(change).effective})
+        .where(F.abs(F.col("new_rate") - F.col("old_rate")) > RATE_TOLERANCE)
     )
     moments = {"before": F.col("offset") < 0, "after": F.col("offset") >= 0}
     sums = (
-        periods.join(monthly, RATE_KEY)
+        around_changes.withColumn("change_month", month_start(change))
         .groupBy("commodity", "change_month", "old_rate", "new_rate")
         .agg(
             *(

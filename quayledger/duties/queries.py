@@ -14,7 +14,7 @@ from quayledger.sources.schemas import HOME_REPORTER
 from quayledger.sources.sdmx_xml import parse_data
 from quayledger.sources.tables import read_table
 from quayledger.tariffs.blanket import Events
-from quayledger.tariffs.timeline import read_corrected_rates
+from quayledger.tariffs.terms import read_known_terms
 from quayledger.warehouse.facts import read_imports
 
 
@@ -32,7 +32,7 @@ def blanket_duty_scenarios(
 
 def state_tariff_exposure(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show how hard the tariffs hit each state's imports, month by month."""
-    return monthly.state_exposure(read_imports(spark, data_dir, "state"), read_corrected_rates(spark, data_dir))
+    return monthly.state_exposure(read_imports(spark, data_dir, "state"), read_known_terms(spark, data_dir))
 
 
 def tariff_change_impact(
@@ -43,8 +43,8 @@ def tariff_change_impact(
     months: int = 3,
 ) -> DataFrame:
     """Compare imports before and after every tariff change, for the surcharged country and all others."""
-    imports, rates = read_imports(spark, data_dir), read_corrected_rates(spark, data_dir)
-    return monthly.change_impact(imports, rates, first, last, months)
+    imports, terms = read_imports(spark, data_dir), read_known_terms(spark, data_dir)
+    return monthly.change_impact(imports, terms, first, last, months)
 
 
 def specific_duty_equivalents(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -20,6 +20,12 @@ def month_number(day: Column | str) -> Column:
     return F.year(day) * 12 + F.month(day) - 1
 
 
+def month_number_of(day: date | str) -> int:
+    """``month_number`` of a date parameter."""
+    day = as_date(day)
+    return day.year * 12 + day.month - 1
+
+
 def first_whole_month(day: Column | str) -> Column:
     """Number of the first month that starts on or after ``day``."""
     return month_number(day) + (F.dayofmonth(day) > 1).cast("int")

@@ -23,6 +23,13 @@ def parse_sql(column: str, sql_type: str) -> str:
     return f"CASE WHEN {column} RLIKE r'{SHAPES[sql_type]}' THEN try_cast({column} AS {sql_type}) END"
 
 
+def unreadable_sql(column: str, sql_type: str) -> str:
+    """SQL text that is true where ``column`` holds text that is no int or double; cheaper than parsing it."""
+    misshapen = f"{column} NOT RLIKE r'{SHAPES[sql_type]}'"
+    overflows = f"octet_length({column}) > 9 AND try_cast({column} AS int) IS NULL"
+    return f"({misshapen} OR {overflows})" if sql_type == "int" else misshapen
+
+
 def integer(column: str) -> Column:
     """Sign and digits that fit 32 bits; outer spaces and leading zeros are allowed."""
     return F.expr(parse_sql(column, "int"))

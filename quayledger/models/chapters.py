@@ -1,16 +1,19 @@
-"""Suggest a tariff chapter from a goods description, with naive Bayes on the set of its words.
+"""Suggest a tariff chapter from a goods description, by a vote among its words.
 
-The model is a table of the word and chapter pairs that occur. It is joined to the descriptions rather than
-held as a dense matrix, so neither the vocabulary nor the texts have to be cut or hashed to fit in memory.
+A word votes for each chapter with the square of the share of its training lines that lie there. Words typical
+of one chapter decide, and filler that occurs everywhere hardly counts, which in cross-validation beats naive
+Bayes on these short texts. The model is a table of the word and chapter pairs that occur. It is joined to the
+descriptions, so neither the vocabulary nor the texts have to be cut or hashed to fit in memory.
 """
 
 from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from quayledger.functions.aggregates import label_of_largest
 from quayledger.functions.codes import chapter_of, padded_line
 from quayledger.operators.lineage import materialize
 from quayledger.operators.lookup import join_lookup, salted_join
@@ -18,7 +21,8 @@ from quayledger.tariffs.schedule import SURCHARGE_CHAPTER
 
 TEXT = "brief_description"
 WORD = r"[\p{L}\p{N}]+"
-SMOOTHING = 0.1
+# Added to every word's number of lines, so that a word seen once is not trusted fully.
+DOUBTING_LINES = 1
 HOLDOUT_ENDINGS = ("0", "5")
 
 
@@ -31,57 +35,31 @@ def labelled_examples(schedule: DataFrame) -> DataFrame:
 
 @dataclass(frozen=True)
 class ChapterModel:
-    """A chapter's score is ``prior + known words * unseen + the sum of its words' lift``.
+    """``votes`` holds (word, chapter, vote). ``commonest`` is the chapter for text without a known word."""
 
-    ``chapters`` holds (chapter, prior, unseen) and ``lifts`` holds (word, chapter, lift).
-    """
-
-    chapters: DataFrame
-    lifts: DataFrame
+    votes: DataFrame
+    commonest: str | None
 
     @classmethod
     def fit(cls, examples: DataFrame) -> ChapterModel:
-        counts = materialize(
-            examples.select("chapter", F.explode(_words()).alias("word")).groupBy("word", "chapter").count()
-        )
-        vocabulary = F.greatest(counts.agg(F.count_distinct("word")).scalar(), F.lit(1))
-        sizes = examples.groupBy("chapter").agg(F.count("*").alias("lines"), F.sum(F.size(_words())).alias("words"))
-        chapters = sizes.select(
-            "chapter",
-            F.ln("lines").alias("prior"),
-            F.ln(SMOOTHING / (F.col("words") + SMOOTHING * vocabulary)).alias("unseen"),
-        )
-        return cls(chapters, counts.select("word", "chapter", F.log1p(F.col("count") / SMOOTHING).alias("lift")))
+        counts = examples.select("chapter", F.explode(_words()).alias("word")).groupBy("word", "chapter").count()
+        share = F.col("count") / (F.sum("count").over(Window.partitionBy("word")) + DOUBTING_LINES)
+        commonest = examples.groupBy("chapter").count().agg(label_of_largest("chapter", "count")).first()[0]
+        return cls(counts.select("word", "chapter", (share**2).alias("vote")), commonest)
 
     def predict(self, goods: DataFrame) -> DataFrame:
-        """Add ``predicted_chapter``. Text without a known word gets the most frequent chapter."""
-        keyed = goods.withColumn("text_id", F.sha2(F.coalesce(TEXT, F.lit("")), 256))
-        words = keyed.select("text_id", TEXT).distinct().select("text_id", F.explode_outer(_words()).alias("word"))
-        by_word = self.lifts.groupBy("word").agg(F.collect_list(F.struct("chapter", "lift")).alias("lifts"))
-        evidence = (
-            join_lookup(words, by_word, ["word"], "left")
-            .select("text_id", F.posexplode_outer("lifts").alias("position", "entry"))
-            .groupBy("text_id", "entry.chapter")
-            .agg(F.sum("entry.lift").alias("lift"), F.count_if(F.col("position") == 0).alias("known"))
+        """Add ``predicted_chapter``. Each distinct description is scored once, under its digest."""
+        keyed = goods.withColumn("text_id", F.sha2(TEXT, 256))
+        words = keyed.select("text_id", TEXT).distinct().select("text_id", F.explode(_words()).alias("word"))
+        winners = (
+            join_lookup(words, self.votes, ["word"])
+            .groupBy("text_id", "chapter")
+            .agg(F.round(F.sum("vote"), 9).alias("votes"))
             .groupBy("text_id")
-            .agg(
-                F.sum("known").alias("known"),
-                F.map_from_entries(
-                    F.collect_list(F.when(F.col("chapter").isNotNull(), F.struct("chapter", "lift")))
-                ).alias("lift"),
-            )
+            .agg(label_of_largest("chapter", "votes").alias("winner"))
         )
-
-        def ranked(candidate: Column) -> Column:
-            lift = F.coalesce(F.try_element_at("lift", candidate.chapter), F.lit(0.0))
-            score = candidate.prior + F.col("known") * candidate.unseen + lift
-            return F.struct(-F.round(score, 9), candidate.chapter.alias("chapter"))
-
-        # Lists and maps here have one entry per two-digit chapter at most.
-        candidates = self.chapters.agg(F.collect_list(F.struct("chapter", "prior", "unseen"))).scalar()
-        best = F.array_min(F.transform("candidates", ranked)).chapter.alias("predicted_chapter")
-        predictions = evidence.withColumn("candidates", candidates).select("text_id", best)
-        return salted_join(keyed, predictions, ["text_id"]).drop("text_id")
+        predicted = F.coalesce("winner", F.lit(self.commonest)).alias("predicted_chapter")
+        return salted_join(keyed, winners, ["text_id"], "left").select(*goods.columns, predicted)
 
 
 def _words() -> Column:

@@ -12,6 +12,7 @@ from statistics import NormalDist
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from quayledger.functions.dates import month_number
 from quayledger.operators.lineage import materialize
 from quayledger.tariffs.blanket import BLANKET_EVENTS, blanket_level
 
@@ -99,7 +100,7 @@ def without_blanket_duties(duties: DataFrame, year: int, confidence: float) -> D
     duties = materialize(duties)
     fits = fit_elasticities(duties).join(duties.select("chapter").distinct(), "chapter", "full")
     elasticities = F.broadcast(shrink_to_overall(fits))
-    blanket = blanket_level(F.col("month_start"), BLANKET_EVENTS)
+    blanket = blanket_level(month_number("month_start"), BLANKET_EVENTS)
     paid = F.coalesce("effective_rate", blanket)
     relief = F.coalesce(F.log1p(paid - blanket) - F.log1p(paid), F.lit(0.0))
 

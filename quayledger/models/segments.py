@@ -39,7 +39,9 @@ def assign_segments(features: DataFrame, segments: int) -> DataFrame:
     if features.isEmpty():
         return features.withColumn("segment", F.lit(0))
     points = features.select(array_to_vector(F.array(*FEATURES)).alias("features"))
-    fits = side_by_side(features.sparkSession, lambda seed: KMeans(k=segments, seed=seed).fit(points), SEEDS)
+    # The row solver, unlike the block solver, copes with fewer distinct points than clusters.
+    starts = [KMeans(k=segments, seed=seed, solver="row") for seed in SEEDS]
+    fits = side_by_side(features.sparkSession, lambda start: start.fit(points), starts)
     best = min(fits, key=lambda model: model.summary.trainingCost)
     return features.withColumn("segment", _nearest(sorted(centre.tolist() for centre in best.clusterCenters())))
 

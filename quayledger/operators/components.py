@@ -1,17 +1,21 @@
 """Connected components by randomised contraction (Bögeholz, Brand and Todor, ICDE 2020).
 
-In each pass every node joins the neighbour, or itself, with the smallest hash, and edges are redrawn between
-those leaders. The graph shrinks by a constant factor on average, so even one long chain takes a logarithmic
-number of passes, where spreading labels would take one pass per link.
+In each pass every node points to the neighbour, or itself, with the smallest hash. It joins the node that this
+one points to, and edges are redrawn between those leaders. The graph shrinks by a constant factor on average, so
+even one long chain takes a logarithmic number of passes, where spreading labels would take one pass per link.
 """
 
 from __future__ import annotations
 
+from dataclasses import dataclass
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from quayledger.operators.lineage import materialize
-from quayledger.operators.lookup import salted_join
+from quayledger.operators.lineage import written
+from quayledger.operators.lookup import broadcast_join, fits_broadcast, salted_join
+
+ENDS = ("source", "target")
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -19,31 +23,44 @@ def connected_components(edges: DataFrame) -> DataFrame:
 
     A component is named after one of its nodes. Nodes that only link to themselves are left out.
     """
-    remaining = _simplified(edges)
+    remaining, small = _simplified(edges), False
     passes = []
     while not remaining.isEmpty():
-        leaders = materialize(_choose_leaders(remaining, seed=len(passes)))
+        pointers = written(_smallest_neighbours(remaining, seed=len(passes)))
+        # The graph only shrinks, so once its nodes fit into a broadcast they always will.
+        small = small or fits_broadcast(pointers)
+        leaders = _Renaming(_Renaming(pointers, small).apply(pointers, "leader"), small)
         passes.append(leaders)
-        remaining = _simplified(_relabel(_relabel(remaining, "source", leaders), "target", leaders))
+        remaining = _simplified(leaders.apply(leaders.apply(remaining, "source"), "target"))
 
-    labels = passes.pop() if passes else remaining.toDF("node", "leader")
-    for leaders in reversed(passes):
-        labels = _relabel(leaders, "leader", labels)
-    return labels.select("node", F.col("leader").alias("component"))
+    if not passes:
+        return remaining.toDF("node", "component")
+    labels = passes.pop()
+    for earlier in reversed(passes):
+        labels = _Renaming(labels.apply(earlier.leaders, "leader"), earlier.small)
+    return labels.leaders.select("node", F.col("leader").alias("component"))
 
 
-def _simplified(edges: DataFrame) -> DataFrame:
-    ends = F.least("source", "target").alias("source"), F.greatest("source", "target").alias("target")
-    return materialize(edges.where(F.col("source") != F.col("target")).select(*ends).distinct())
+@dataclass(frozen=True)
+class _Renaming:
+    """A table of (node, leader), and whether it is small enough to broadcast."""
 
+    leaders: DataFrame
+    small: bool
 
-def _choose_leaders(edges: DataFrame, seed: int) -> DataFrame:
-    bids = [F.struct(F.xxhash64(F.lit(seed), end).alias("hash"), F.col(end).alias("id")) for end in edges.columns]
-    offers = edges.select(F.explode(F.array("source", "target")).alias("node"), F.least(*bids).alias("bid"))
-    return offers.groupBy("node").agg(F.min("bid")["id"].alias("leader"))
+    def apply(self, rows: DataFrame, column: str) -> DataFrame:
+        """Replace the nodes in ``column`` by their leaders. A hub may stand in most rows, hence the salt."""
+        renaming = self.leaders.select(F.col("node").alias(column), F.col("leader").alias("_new"))
+        join = broadcast_join if self.small else salted_join
+        return join(rows, renaming, [column], "left").withColumn(column, F.coalesce("_new", column)).drop("_new")
 
 
-def _relabel(rows: DataFrame, column: str, leaders: DataFrame) -> DataFrame:
-    """Replace the nodes in ``column`` by their leaders. A hub may be at one end of most rows, hence the salt."""
-    renaming = leaders.select(F.col("node").alias(column), F.col("leader").alias("_new"))
-    return salted_join(rows, renaming, [column], "left").withColumn(column, F.coalesce("_new", column)).drop("_new")
+def _simplified(edges: DataFrame) -> DataFrame:
+    ordered = edges.select(F.least(*ENDS).alias("source"), F.greatest(*ENDS).alias("target"))
+    return written(ordered.where("source != target").distinct())
+
+
+def _smallest_neighbours(edges: DataFrame, seed: int) -> DataFrame:
+    bids = [F.struct(F.xxhash64(F.lit(seed), end).alias("hash"), F.col(end).alias("id")) for end in ENDS]
+    offers = edges.select(F.explode(F.array(*ENDS)).alias("node"), F.least(*bids).alias("bid"))
+    return offers.groupBy("node").agg(F.min("bid")["id"].alias("leader"))

@@ -2,13 +2,14 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from quayledger.storage.workspace import shared_folder
+from quayledger.storage.parquet import write_dataset
+from quayledger.storage.workspace import output_folder, shared_folder
 
 
 def materialize(rows: DataFrame) -> DataFrame:
@@ -17,6 +18,15 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def written(rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
+    """Like ``materialize``, but as a Parquet table, whose true size the optimizer knows.
+
+    Loops need this. A checkpoint inherits its plan's size estimate, joins multiply estimates, and after a
+    dozen passes the planner spends minutes on arithmetic with numbers of millions of digits.
+    """
+    return write_dataset(rows, output_folder(rows.sparkSession), partition_by)
+
+
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Cache ``rows`` for the actions inside the block. Lost blocks are recomputed from their lineage."""

@@ -25,10 +25,15 @@ def join_lookup(
     """
     lookup = materialize(lookup)
     if fits_broadcast(lookup):
-        return rows.join(F.broadcast(lookup), list(on), how)
+        return broadcast_join(rows, lookup, on, how)
     return salted_join(rows, lookup, on, how, salts)
 
 
+def broadcast_join(rows: DataFrame, lookup: DataFrame, on: Sequence[str], how: str = "inner") -> DataFrame:
+    """For a lookup that has passed ``fits_broadcast``."""
+    return rows.join(F.broadcast(lookup), list(on), how)
+
+
 def salted_join(
     rows: DataFrame, lookup: DataFrame, on: Sequence[str], how: str = "inner", salts: int = SALTS
 ) -> DataFrame:
@@ -37,10 +42,11 @@ def salted_join(
     The salt comes from the input partition, so it divides identical rows too and is the same when a task
     is retried. It also puts a fresh shuffle on both sides, which adaptive execution needs in order to split
     a partition that is still too large; it cannot do that when one side comes straight from an aggregate.
+    Spark's size estimate does not see the lookup's copies, so a hint keeps it from broadcasting them.
     """
     salted = rows.withColumn("_salt", F.spark_partition_id() % salts)
     copies = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(salts - 1))))
-    return salted.join(copies, [*on, "_salt"], how).drop("_salt")
+    return salted.join(copies.hint("merge"), [*on, "_salt"], how).drop("_salt")
 
 
 def fits_broadcast(rows: DataFrame) -> bool:

@@ -2,9 +2,12 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
+from functools import reduce
+from itertools import groupby
+from operator import and_
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
 
 from quayledger.operators.lineage import materialize
@@ -22,8 +25,7 @@ def page(
     A page near the front needs no sort: each task keeps its first rows in a heap. Those heaps meet in one
     task, so pages that end beyond ``top_k_rows`` are cut from a distributed sort instead.
     """
-    if limit < 0 or offset < 0:
-        raise ValueError("limit and offset must not be negative")
+    _require_page(limit, offset)
     ordering = [F.asc_nulls_last(column) for column in order]
     if offset + limit <= top_k_rows:
         front = rows.orderBy(*ordering).limit(offset + limit)
@@ -33,6 +35,38 @@ def page(
     return numbered.where(F.col("row_no").between(offset + 1, offset + limit)).select("row_no", *rows.columns)
 
 
+def sections_of_page(
+    rows: DataFrame, sections: Mapping[str, Column], limit: int, offset: int
+) -> tuple[DataFrame, int]:
+    """Narrow ``rows`` to the sections that a page overlaps; also return the number of rows before those.
+
+    ``sections`` maps the stored columns that lead the page's order, such as year and month, to the values
+    they are ordered by. They must have few combinations, because one count per combination is collected.
+    Counting reads only these columns, and the page itself then needs a section or two, however deep it lies.
+    """
+    _require_page(limit, offset)
+    counts = rows.groupBy(*sections).count().withColumn("rank", F.array(*sections.values())).collect()
+
+    def nulls_last(counted: Row) -> list[tuple]:
+        return [(value is None, value) for value in counted["rank"]]
+
+    wanted, skipped, seen = F.lit(False), 0, 0
+    for _, group in groupby(sorted(counts, key=nulls_last), key=nulls_last):
+        spellings, start = list(group), seen
+        seen += sum(counted["count"] for counted in spellings)
+        if seen <= offset:
+            skipped = seen
+        elif start < offset + limit:
+            for counted in spellings:
+                wanted |= reduce(and_, (F.col(name).eqNullSafe(counted[name]) for name in sections))
+    return rows.where(wanted), skipped
+
+
+def _require_page(limit: int, offset: int) -> None:
+    if limit < 0 or offset < 0:
+        raise ValueError("limit and offset must not be negative")
+
+
 def _number_all(rows: DataFrame, ordering: Sequence[Column]) -> DataFrame:
     """Number rows inside sorted ranges, then add the sizes of the ranges before (one row per range)."""
     ranged = materialize(

@@ -7,11 +7,11 @@ scheduler that the team already has.
 from __future__ import annotations
 
 import logging
-import time
 import uuid
 from collections.abc import Callable, Mapping
 from dataclasses import dataclass
 from datetime import datetime, timezone
+from time import sleep, time
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -44,7 +44,7 @@ def run_stages(
         run = _Run.start(spark, root, run.number + 1 if run else 1, list(stages))
     for name in run.pending():
         for retries_left in range(RETRIES, -1, -1):
-            started = time.time()
+            started = time()
             try:
                 stages[name](run.run_id)
             except Exception as error:
@@ -52,7 +52,7 @@ def run_stages(
                 if not retries_left:
                     raise
                 log.warning("Stage %s failed (%s); retrying in %g s", name, error, retry_delay)
-                time.sleep(retry_delay)
+                sleep(retry_delay)
             else:
                 run.record(name, started, None)
                 break
@@ -98,7 +98,7 @@ class _Run:
             "stage": stage,
             "status": "succeeded" if error is None else "failed",
             "started_at": datetime.fromtimestamp(started, timezone.utc).isoformat(),
-            "seconds": time.time() - started,
+            "seconds": time() - started,
             "error": None if error is None else f"{type(error).__name__}: {error}",
         }
         path = files.join(self.folder, f"attempt-{len(self._attempts()) + 1:04d}.json")

@@ -13,8 +13,10 @@ from quayledger.ingest import codelists, monthly
 from quayledger.ingest.partner_tariffs import TariffScope, tariff_responses, tariffs_in_scope
 from quayledger.operators.frames import each_of
 from quayledger.operators.gaps import missing_entries
+from quayledger.operators.lineage import materialize
 from quayledger.sources.schemas import ALL_PRODUCTS, FLOWS, LEVELS, VALUE_INDICATORS, WORLD
 from quayledger.sources.sdmx_xml import parse_data
+from quayledger.warehouse.dimensions import countries, country_months
 
 
 def missing_annual_slices(indicators: DataFrame, codes: DataFrame, years: Iterable[int]) -> DataFrame:
@@ -62,7 +64,7 @@ def fetch_coverage(responses: DataFrame, years: Iterable[int]) -> DataFrame:
 
 
 def coverage_of_annual(
-    annual_trade: DataFrame, reporter: str | None, detail: DataFrame, countries: DataFrame
+    annual_trade: DataFrame, reporter: str | None, facts: DataFrame, iso_codes: DataFrame
 ) -> DataFrame:
     """Per flow, partner and year: the landed monthly value as a fraction of the reporter's published total."""
     published = annual_trade.where(
@@ -78,11 +80,11 @@ def coverage_of_annual(
         F.col("time_period").alias("year"),
     ).agg((F.avg("obs_value") * 1000).alias("annual_value"))
 
-    per_country = detail.groupBy("flow", "cty_code", "year").agg(F.sum("value_mo").alias("value"))
+    months = materialize(country_months(facts))
     landed = (
-        per_country.join(countries.select("cty_code", "iso3"), "cty_code")
+        months.join(countries(months, iso_codes).select("cty_code", "iso3"), "cty_code")
         .dropna(subset=["iso3", "value"])
-        .groupBy("flow", "iso3", "year")
+        .groupBy("flow", "iso3", F.year("month_start").alias("year"))
         .agg(F.sum("value").alias("monthly_value"))
     )
     both = annual.join(landed, ["flow", "iso3", "year"], "full")

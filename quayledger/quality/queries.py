@@ -11,7 +11,6 @@ from quayledger.quality import cells, consistency, coverage
 from quayledger.sources.schemas import HOME_REPORTER, LEVELS
 from quayledger.sources.tables import read_table
 from quayledger.storage.workspace import output_folder
-from quayledger.warehouse import dimensions
 from quayledger.warehouse.facts import read_detail, read_facts
 from quayledger.warehouse.raw import MONTHLY, open_raw
 from quayledger.warehouse.staging import VIEWS
@@ -50,9 +49,8 @@ def annual_monthly_coverage(
     codes = codelists.current_codes(read_table(spark, data_dir, "sdmx_responses"))
     reporter = codelists.code_named(codes, codelists.INDICATOR_COUNTRIES, reporter_name)
     annual_trade = VIEWS["annual_trade"].apply(open_raw(spark, data_dir).raw("annual_trade"))
-    facts = read_facts(spark, data_dir)
-    countries = dimensions.countries(facts, read_table(spark, data_dir, "country_iso3"))
-    return coverage.coverage_of_annual(annual_trade, reporter, facts.where("is_detail"), countries)
+    iso_codes = read_table(spark, data_dir, "country_iso3")
+    return coverage.coverage_of_annual(annual_trade, reporter, read_facts(spark, data_dir), iso_codes)
 
 
 def staging_reject_report(

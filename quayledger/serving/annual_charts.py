@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 from quayledger.functions import codes
 from quayledger.functions.aggregates import sum_where
 from quayledger.operators.frames import where_given
-from quayledger.operators.lookup import join_lookup
+from quayledger.operators.lineage import materialize
+from quayledger.operators.lookup import salted_join
 from quayledger.serving.slices import Code, annual_slice
 from quayledger.sources.schemas import ALL_PRODUCTS, FLOWS, VALUE_INDICATORS, WORLD, one_of
 from quayledger.warehouse.raw import RawSource
@@ -42,9 +43,9 @@ def world_trade(
 def shares_with_others(trade: DataFrame, threshold: float = SHARE_THRESHOLD) -> DataFrame:
     """Each ``world_trade`` row's percentage of its class; rows below ``threshold`` become one 'Others'."""
     group = ["reporter", "year", "flow", "product_class"]
-    valued = trade.where(F.col("obs_value").isNotNull())
+    valued = materialize(trade.where(F.col("obs_value").isNotNull()))
     totals = valued.groupBy(group).agg(F.sum("obs_value").alias("total_value")).where("total_value != 0")
-    rows = join_lookup(valued, totals, group)
+    rows = salted_join(valued, totals, group)
     share = F.try_divide("obs_value", "total_value") * 100
     others = (
         rows.where(share < threshold)

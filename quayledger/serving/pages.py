@@ -9,7 +9,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from quayledger.operators.paging import page
+from quayledger.functions.parsing import integer
+from quayledger.operators.paging import page, sections_of_page
 from quayledger.serving.slices import Code, annual_slice, monthly_slice
 from quayledger.sources.schemas import NO_CODE, MonthlyTable
 from quayledger.warehouse.facts import typed_facts
@@ -85,8 +86,8 @@ def state_page(
 
 def _place_page(raw: DataFrame, table: MonthlyTable, place: str, limit: int, offset: int) -> DataFrame:
     """Both flows get the same column names. Codes are shown as text, with '-' for a missing one."""
-    view = VIEWS[table.name]
-    rows = view.apply(raw).selectExpr(
+    months, skipped = sections_of_page(raw, {name: integer(name) for name in ("year", "month")}, limit, offset)
+    rows = VIEWS[table.name].apply(months).selectExpr(
         f"{table.flow}_year AS year",
         f"{table.flow}_month AS month",
         *(place, "cty_code", "cty_name"),
@@ -96,4 +97,5 @@ def _place_page(raw: DataFrame, table: MonthlyTable, place: str, limit: int, off
         *("air_val_mo", "air_wgt_mo", "ves_val_mo", "ves_wgt_mo", "summary_lvl", "comm_lvl"),
     )
     codes_as_text = {code: F.col(code).cast("string") for code in (place, "cty_code")}
-    return page(rows, rows.columns, limit, offset).withColumns(codes_as_text).fillna(NO_CODE)
+    numbered = page(rows, rows.columns, limit, offset - skipped).withColumn("row_no", F.col("row_no") + skipped)
+    return numbered.withColumns(codes_as_text).fillna(NO_CODE)

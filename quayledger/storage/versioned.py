@@ -11,6 +11,7 @@ that dies before that file exists has changed nothing.
 from __future__ import annotations
 
 import uuid
+from bisect import bisect_left
 from collections.abc import Callable, Sequence
 from dataclasses import asdict, dataclass, field
 
@@ -44,13 +45,11 @@ class VersionedTable:
 
     def version(self, number: int | None = None) -> Version:
         """The given or the current version; number 0 stands for a table that was never written."""
-        if number is None:
-            names = files.list_names(self.spark, files.join(self.root, "versions"))
-            number = int(names[-1].removesuffix(".json")) if names else 0
+        number = self._latest_number() if number is None else number
         return Version(**files.read_json(self.spark, self._version_path(number))) if number else Version()
 
     def exists(self) -> bool:
-        return self.version().number > 0
+        return self._has_version(1)
 
     def read(self, version: int | None = None) -> DataFrame:
         """The rows of the current or an earlier version. Later writes do not affect the returned frame."""
@@ -67,7 +66,7 @@ class VersionedTable:
 
     def replace(self, rows: DataFrame, label: str | None = None) -> None:
         """Make ``rows`` the table's whole content."""
-        self._commit(rows, Version(self.version().number), label)
+        self._commit(rows, Version(self._latest_number()), label)
 
     def replace_partitions(self, rows: DataFrame, label: str | None = None) -> None:
         """Replace the top-level partitions that have rows; the files of the others stay as they are."""
@@ -103,7 +102,7 @@ class VersionedTable:
 
     def superseded_folders(self, keep_versions: int = 2) -> list[str]:
         """Folders that none of the latest versions uses, for a retention job to run between writes."""
-        latest = self.version().number
+        latest = self._latest_number()
         kept = [self.version(number) for number in range(latest, max(latest - keep_versions, 0), -1)]
         used = {(write, partition) for version in kept for partition, write in version.folders.items()}
         data = files.join(self.root, "data")
@@ -130,5 +129,15 @@ class VersionedTable:
     def _partitions(self, folder: str) -> list[str]:
         return files.list_names(self.spark, folder) if self.partition_by else [""]
 
+    def _latest_number(self) -> int:
+        """Versions are numbered without gaps, so a search replaces listing those of a long-running stream."""
+        beyond = 1
+        while self._has_version(beyond):
+            beyond *= 2
+        return bisect_left(range(1, beyond), True, key=lambda number: not self._has_version(number))
+
+    def _has_version(self, number: int) -> bool:
+        return files.exists(self.spark, self._version_path(number))
+
     def _version_path(self, number: int) -> str:
         return files.join(self.root, "versions", f"{number:010d}.json")

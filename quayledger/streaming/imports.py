@@ -6,13 +6,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from quayledger.duties.monthly import RATE_KEY, is_surcharged
+from quayledger.duties.monthly import is_surcharged
 from quayledger.functions.aggregates import or_zero, sum_where
 from quayledger.operators.lookup import join_lookup
 from quayledger.sources.schemas import MonthlyTable
 from quayledger.storage import files
 from quayledger.storage.versioned import VersionedTable
 from quayledger.streaming import runner
+from quayledger.tariffs.terms import Rates
 from quayledger.warehouse import revisions
 from quayledger.warehouse.facts import is_trade, typed_facts
 
@@ -48,15 +49,15 @@ def port_duties(spark: SparkSession, output_dir: str) -> VersionedTable:
     return VersionedTable(spark, files.join(output_dir, "port_duties"), ["year"])
 
 
-def duty_by_port(raw_port_imports: DataFrame, rates: DataFrame) -> DataFrame:
+def duty_by_port(raw_port_imports: DataFrame, terms: DataFrame) -> DataFrame:
     """Value and duty of imports from the surcharged country per port and month.
 
-    The static ``rates`` are computed once when the stream is set up, not once per batch.
+    The tariff ``terms`` are computed once when the stream is set up, not once per batch.
     """
     imports = typed_facts(raw_port_imports, MonthlyTable("import", "port")).where(is_trade() & is_surcharged())
-    rate = F.col("effective_ad_val_rate")
+    rate = Rates(F.col("month_no")).effective
     return (
-        join_lookup(imports, rates.select(*RATE_KEY, rate), RATE_KEY, "left")
+        join_lookup(imports, terms, ["hts6"], "left")
         .groupBy("port", "month_start", "year")
         .agg(
             F.sum("value_mo").alias("import_value"),

@@ -14,7 +14,7 @@ from quayledger.sources.tables import read_table, stream_table
 from quayledger.storage import files
 from quayledger.storage.workspace import output_folder
 from quayledger.streaming import imports, indicators, responses, runner
-from quayledger.tariffs.timeline import read_corrected_rates
+from quayledger.tariffs.terms import read_known_terms
 from quayledger.warehouse.revisions import current_imports
 
 
@@ -105,6 +105,6 @@ def stream_port_duty(
     """Keep the estimated duty per port and month current as import rows arrive."""
     table = imports.port_duties(spark, output_folder(spark, output_dir))
     arriving = stream_table(spark, data_dir, "import_port", files_per_batch)
-    duties = imports.duty_by_port(arriving, read_corrected_rates(spark, data_dir))
+    duties = imports.duty_by_port(arriving, read_known_terms(spark, data_dir))
     runner.keep_current(duties, table, ["port", "month_start"], every).awaitTermination()
     return table.read().drop("year")

@@ -2,15 +2,15 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+from collections.abc import Sequence
 from datetime import date
 
 from pyspark.sql import Column
 
-from quayledger.functions.dates import as_date
+from quayledger.functions.dates import as_date, month_number_of
 from quayledger.operators.ordered import step_function
 
-Events = Iterable[tuple[date | str, float]]
+Events = Sequence[tuple[date | str, float]]
 
 # The blanket duties of 2025 on goods from the surcharged country: first day and total level.
 BLANKET_EVENTS = (
@@ -21,10 +21,10 @@ BLANKET_EVENTS = (
 )
 
 
-def blanket_level(month_start: Column, events: Events) -> Column:
-    """The level of the latest event in or before the month, 0 before the first.
+def blanket_level(month: Column, events: Events) -> Column:
+    """The level of the latest event in or before the month numbered ``month``, 0 before the first.
 
     An event counts for its whole month and replaces the level before it; levels never add up.
     """
     dated = sorted((as_date(day), level) for day, level in events)
-    return step_function(month_start, [(day.replace(day=1), level) for day, level in dated])
+    return step_function(month, [(month_number_of(day), level) for day, level in dated])

@@ -11,6 +11,7 @@ from quayledger.storage.workspace import output_folder
 from quayledger.tariffs import families, merge, timeline
 from quayledger.tariffs.blanket import BLANKET_EVENTS, Events
 from quayledger.tariffs.schedule import prepare_schedule, read_tariff_tables, surcharge_lines
+from quayledger.tariffs.terms import read_known_terms
 
 
 def tariff_timeline_build(
@@ -61,7 +62,7 @@ def tariff_hs6_rollup(spark: SparkSession, data_dir: str, cutoff: date | str = m
 
 def tariff_rate_periods(spark: SparkSession, data_dir: str) -> DataFrame:
     """Condense the corrected timeline into periods of constant rate."""
-    return timeline.rate_periods(timeline.read_corrected_rates(spark, data_dir))
+    return timeline.rate_periods(read_known_terms(spark, data_dir))
 
 
 def tariff_crosswalk_audit(spark: SparkSession, data_dir: str) -> DataFrame:

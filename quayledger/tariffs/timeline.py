@@ -16,14 +16,14 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from quayledger.functions.aggregates import or_zero
-from quayledger.functions.dates import first_whole_month, month_number, month_start, utc_midnight
+from quayledger.functions.dates import month_start, utc_midnight
 from quayledger.operators.ordered import run_number, with_preceding_value
 from quayledger.storage import files
 from quayledger.storage.parquet import write_dataset
 from quayledger.tariffs.blanket import BLANKET_EVENTS, Events, blanket_level
 from quayledger.tariffs.merge import CUTOFF, roll_up
-from quayledger.tariffs.schedule import read_crosswalk, read_schedule, read_tariff_tables
+from quayledger.tariffs.schedule import read_crosswalk, read_schedule
+from quayledger.tariffs.terms import Rates, tariff_terms
 
 TIMELINE_SCHEMA = """hts6 string, month timestamp, base_mfn_rate double, surcharge_rate double,
     effective_ad_val_rate double"""
@@ -49,11 +49,6 @@ def read_landed_timeline(spark: SparkSession, landing_dir: str) -> DataFrame:
     return spark.read.schema(TIMELINE_SCHEMA).parquet(files.join(landing_dir, "tariff_timeline"))
 
 
-def read_corrected_rates(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The corrected ``monthly_rates`` of the landed tariff tables, which all duty estimates start from."""
-    return monthly_rates(*read_tariff_tables(spark, data_dir), corrected=True)
-
-
 def build_timeline(
     schedule: DataFrame,
     crosswalk: DataFrame,
@@ -61,90 +56,54 @@ def build_timeline(
     cutoff: date | str = CUTOFF,
     corrected: bool = False,
 ) -> DataFrame:
-    """``monthly_rates`` in the stored form: ``month`` is UTC midnight; ``blanket_rate`` only if corrected."""
-    rates = monthly_rates(schedule, crosswalk, events, cutoff, corrected)
-    stamped = rates.withColumn("month_start", utc_midnight("month_start"))
-    timeline = stamped.withColumnRenamed("month_start", "month")
-    return timeline if corrected else timeline.drop("blanket_rate")
-
-
-def monthly_rates(
-    schedule: DataFrame,
-    crosswalk: DataFrame,
-    events: Events = BLANKET_EVENTS,
-    cutoff: date | str = CUTOFF,
-    corrected: bool = False,
-) -> DataFrame:
-    """The ordinary, surcharge, blanket and effective rate per ``hts6`` and ``month_start``."""
-    return expand_months(roll_up(schedule, crosswalk, cutoff, corrected), events, carry_over=not corrected)
-
-
-def expand_months(rollup: DataFrame, events: Events, carry_over: bool) -> DataFrame:
-    """One row for each first of a month inside a code's validity period.
-
-    Every code generates its own months, so there is no calendar to join. What a code inherits from the codes
-    before it is settled on the rollup, one row per code, before the months multiply the rows.
-    """
-    codes = rollup.select(
-        "hts6",
-        F.col("mfn_ad_val_rate").alias("base_mfn_rate"),
-        or_zero("surcharge_rate").alias("surcharge"),
-        first_whole_month("begin_effect_date").alias("first"),
-        month_number("end_effective_date").alias("last"),
-        first_whole_month("begin_effect_date_99").alias("surcharge_first"),
-        month_number("end_effective_date_99").alias("surcharge_last"),
-    ).where("first <= last")
-
-    month, surcharge = F.col("month_no"), F.col("surcharge")
-    charged = or_zero(F.when(month.between(F.col("surcharge_first"), F.col("surcharge_last")), surcharge))
-    shown = charged
-    if carry_over:
-        ever_active = F.expr(
-            "surcharge_first <= surcharge_last AND surcharge_first <= last AND first <= surcharge_last"
-        )
-        codes = with_preceding_value(
-            codes.withColumn("own", F.when(ever_active, surcharge)), "hts6", "own", "inherited"
-        )
-        shown = F.coalesce(F.when(month >= F.col("surcharge_first"), F.col("own")), "inherited", F.lit(0.0))
-
-    months = codes.withColumn("month_no", F.explode(F.sequence("first", "last")))
-    blanket = blanket_level(F.col("month_start"), events)
-    return months.withColumn("month_start", month_start(month)).select(
+    """The rates per ``hts6`` and ``month`` (UTC midnight). Only the corrected form shows ``blanket_rate``."""
+    terms = tariff_terms(roll_up(schedule, crosswalk, cutoff, corrected))
+    month = F.col("month_no")
+    rates = Rates(month, events)
+    if corrected:
+        extras = [rates.surcharge.alias("surcharge_rate"), rates.blanket.alias("blanket_rate")]
+    else:
+        terms = _with_inherited_surcharge(terms)
+        own = F.when(month >= F.col("surcharge_first"), F.col("own"))
+        extras = [F.coalesce(own, "inherited", F.lit(0.0)).alias("surcharge_rate")]
+    return _each_month(terms).select(
         "hts6",
-        "month_start",
+        utc_midnight(month_start(month)).alias("month"),
         "base_mfn_rate",
-        shown.alias("surcharge_rate"),
-        blanket.alias("blanket_rate"),
-        (F.col("base_mfn_rate") + charged + blanket).alias("effective_ad_val_rate"),
+        *extras,
+        rates.effective.alias("effective_ad_val_rate"),
     )
 
 
-def rate_periods(rates: DataFrame) -> DataFrame:
-    """Condense ``monthly_rates`` into periods of constant effective rate, each with the rate before it."""
-    rate = F.col("effective_ad_val_rate")
-    series = Window.partitionBy("hts6").orderBy("month_start")
-    unchanged = F.abs(rate - F.lag(rate).over(series)) <= RATE_TOLERANCE
+def rate_periods(terms: DataFrame) -> DataFrame:
+    """Condense each code's months into periods of constant effective rate, each with the rate before it."""
+    rate, series = F.col("rate"), Window.partitionBy("hts6").orderBy("month_no")
     periods = (
-        rates.where(rate.isNotNull())
-        .withColumn("period", run_number(unchanged, series))
+        _each_month(terms)
+        .withColumn("rate", Rates(F.col("month_no")).effective)
+        .withColumn("period", run_number(F.abs(rate - F.lag(rate).over(series)) <= RATE_TOLERANCE, series))
         .groupBy("hts6", "period")
         .agg(
-            F.min("month_start").alias("valid_from"),
-            F.last_day(F.max("month_start")).alias("valid_to"),
+            month_start(F.min("month_no")).alias("valid_from"),
+            F.last_day(month_start(F.max("month_no"))).alias("valid_to"),
             F.count("*").cast("int").alias("months"),
-            F.min_by(rate, "month_start").alias("rate"),
+            F.min_by(rate, "month_no").alias("rate"),
         )
     )
-    previous = F.lag("rate").over(Window.partitionBy("hts6").orderBy("period"))
+    previous = F.lag(rate).over(Window.partitionBy("hts6").orderBy("period"))
     return periods.withColumn("previous_rate", previous).drop("period")
 
 
-def rate_changes(rates: DataFrame) -> DataFrame:
-    """``(hts6, change_month, old_rate, new_rate)`` wherever a known rate differs from the month before."""
-    new_rate = F.col("effective_ad_val_rate")
-    return rates.select(
-        "hts6",
-        F.col("month_start").alias("change_month"),
-        F.lag(new_rate).over(Window.partitionBy("hts6").orderBy("month_start")).alias("old_rate"),
-        new_rate.alias("new_rate"),
-    ).where(F.abs(F.col("new_rate") - F.col("old_rate")) > RATE_TOLERANCE)
+def _each_month(terms: DataFrame) -> DataFrame:
+    """Every code generates its own months, so there is no calendar to join."""
+    return terms.withColumn("month_no", F.explode(F.sequence("base_first", "base_last")))
+
+
+def _with_inherited_surcharge(terms: DataFrame) -> DataFrame:
+    """Add a code's ``own`` surcharge if it is ever active, and the one ``inherited`` from the codes before.
+
+    This is settled on one row per code, before the months multiply the rows.
+    """
+    ever_active = "surcharge_first <= surcharge_last AND surcharge_first <= base_last AND base_first <= surcharge_last"
+    own = F.when(F.expr(ever_active), F.col("surcharge"))
+    return with_preceding_value(terms.withColumn("own", own), "hts6", "own", "inherited")

@@ -31,16 +31,20 @@ def description_history(facts: DataFrame) -> DataFrame:
     ).withColumn("is_current", F.col("valid_to").isNull())
 
 
-def countries(facts: DataFrame, iso_codes: DataFrame) -> DataFrame:
-    """One record per country code: its current name, and an ISO code found under any name it ever had."""
-    spellings = (
+def country_months(facts: DataFrame) -> DataFrame:
+    """Rows and detail value per country, spelling of its name, flow and month: all that country reports need."""
+    return (
         facts.where("has_country")
-        .groupBy("cty_code", "cty_name")
-        .agg(F.count("*").alias("rows"), F.min("month_start").alias("first"), F.max("month_start").alias("last"))
+        .groupBy("cty_code", "cty_name", "flow", "month_start")
+        .agg(F.count("*").alias("rows"), F.sum(F.when(F.col("is_detail"), F.col("value_mo"))).alias("value"))
     )
+
+
+def countries(months: DataFrame, iso_codes: DataFrame) -> DataFrame:
+    """One record per code in ``country_months``: its current name, and an ISO code under any name it had."""
     names = (
-        spellings.groupBy("cty_code", _normalized("cty_name").alias("name"))
-        .agg(F.sum("rows").alias("rows"), F.min("first").alias("first"), F.max("last").alias("last"))
+        months.groupBy("cty_code", _normalized("cty_name").alias("name"))
+        .agg(F.sum("rows").alias("rows"), F.min("month_start").alias("first"), F.max("month_start").alias("last"))
         .where(F.col("name") != "")
     )
     staleness = F.struct(-F.unix_date("last"), -F.col("rows"), "name")

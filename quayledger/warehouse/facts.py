@@ -50,6 +50,7 @@ def typed_facts(raw: DataFrame, table: MonthlyTable, keep: Iterable[str] = ()) -
         "year": "try_cast(year AS int)",
         "month": "try_cast(month AS int)",
         "month_start": "make_date(try_cast(year AS int), try_cast(month AS int), 1)",
+        "month_no": "try_cast(year AS int) * 12 + try_cast(month AS int) - 1",
         "commodity": f"try_cast({own.commodity} AS int)",
         "hts6": own.commodity,
         "chapter": f"substring({own.commodity}, 1, 2)",

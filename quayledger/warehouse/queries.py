@@ -150,7 +150,8 @@ def commodity_description_history(
 
 def country_dimension(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Store one record per trading country, with its current name and ISO code."""
-    records = dimensions.countries(read_facts(spark, data_dir), read_table(spark, data_dir, "country_iso3"))
+    months = dimensions.country_months(read_facts(spark, data_dir))
+    records = dimensions.countries(months, read_table(spark, data_dir, "country_iso3"))
     return write_dataset(records, files.join(output_folder(spark, output_dir), "countries"))
 
 

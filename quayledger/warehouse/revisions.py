@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from quayledger.functions.dates import as_date
 from quayledger.operators.frames import keep_greatest
-from quayledger.operators.lineage import materialize
+from quayledger.operators.lineage import written
 from quayledger.storage import files
 from quayledger.storage.versioned import VersionedTable
 
@@ -47,7 +47,7 @@ def load_by_release_year(table: VersionedTable, history: DataFrame, base_year: i
     This leaves one readable version of the table per release year.
     """
     dated = history.withColumn("delivery", F.greatest(F.year("released"), F.lit(base_year)))
-    deliveries = materialize(keep_greatest(dated, ["delivery", *KEY], RANKING))
+    deliveries = written(keep_greatest(dated, ["delivery", *KEY], RANKING), ["delivery"])
     later = deliveries.select("delivery").where(F.col("delivery") > base_year).distinct().collect()
     table.replace(deliveries.where(F.col("delivery") == base_year).drop("delivery"))
     for (year,) in sorted(later):

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from quayledger.functions.dates import utc_date
-from quayledger.functions.parsing import parse_sql
+from quayledger.functions.parsing import parse_sql, unreadable_sql
 from quayledger.operators.frames import union_all
 from quayledger.sources.schemas import NO_CODE, MonthlyTable
 
@@ -41,8 +41,8 @@ class StagedColumn:
 
     @property
     def is_bad_sql(self) -> str:
-        filled = f"{self.source} != '{NO_CODE}'" if self.source in SUBTOTAL_CODES else f"{self.source} IS NOT NULL"
-        return f"({filled} AND {self.value_sql} IS NULL)"
+        unreadable = unreadable_sql(self.source, self.kind)
+        return f"{self.source} != '{NO_CODE}' AND {unreadable}" if self.source in SUBTOTAL_CODES else unreadable
 
 
 @dataclass(frozen=True)

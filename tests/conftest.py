@@ -6,8 +6,8 @@ from pathlib import Path
 import pytest
 
 from quayledger.session import build_session
-
-pytest.register_assert_rewrite("tests.support")
+from quayledger.warehouse.raw import LandedTables, Warehouse
+from tests.support.rough_data import write_rough_copy
 
 
 @pytest.fixture(scope="session")
@@ -17,6 +17,7 @@ def spark(tmp_path_factory):
         "spark.checkpoint.dir": str(folder / "checkpoints"),
         "spark.sql.warehouse.dir": str(folder / "catalog"),
         "spark.driver.memory": "6g",
+        "spark.sql.maxMetadataStringLength": "5000",
     }
     session = build_session(local_cores=8, settings=settings)
     session.sparkContext.setLogLevel("OFF")
@@ -47,11 +48,17 @@ def large_dir(data_root) -> str:
 @pytest.fixture(scope="session")
 def rough_dir(sample_dir, tmp_path_factory) -> str:
     """The sample tables with many more, and nastier, faults."""
-    from tests.support.rough_data import write_rough_copy
-
     return write_rough_copy(sample_dir, tmp_path_factory.mktemp("rough"))
 
 
+@pytest.fixture(scope="session")
+def warehouse(spark, sample_dir, tmp_path_factory) -> Warehouse:
+    """The raw tables built from the sample tables."""
+    built = Warehouse(spark, str(tmp_path_factory.mktemp("warehouse")))
+    built.build(LandedTables(spark, sample_dir), "first")
+    return built
+
+
 @pytest.fixture
 def settings(spark):
     """Change session settings for one test."""

@@ -43,7 +43,8 @@ def land(data_dir: str | Path, **tables: list[dict]) -> str:
         if name in tables or not folder.exists():
             folder.mkdir(parents=True, exist_ok=True)
             rows = pa.Table.from_pylist(tables.get(name, []), arrow_schema(name))
-            pq.write_table(rows, folder / f"part-{next(_ids):06d}.parquet")
+            pq.write_table(rows, folder / ".arriving")
+            (folder / ".arriving").rename(folder / f"part-{next(_ids):06d}.parquet")
     return str(data_dir)
 
 
