@@ -61,6 +61,11 @@ def trade_diversion(
     return sourcing.diversion(read_imports(spark, data_dir), country, year, first_month)
 
 
+def import_growth_margins(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show whether imports from a country changed through new, discontinued or continuing commodities."""
+    return sourcing.growth_margins(read_imports(spark, data_dir))
+
+
 def import_price_index(spark: SparkSession, data_dir: str) -> DataFrame:
     """Separate price from volume with a chained monthly unit-value index per chapter."""
     return prices.chained_index(read_imports(spark, data_dir))

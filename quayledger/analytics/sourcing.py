@@ -6,6 +6,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from quayledger.functions.aggregates import sum_where
+from quayledger.operators.frames import each_of
+from quayledger.operators.lineage import materialize
 
 
 def concentration(imports: DataFrame) -> DataFrame:
@@ -58,3 +60,28 @@ def diversion(imports: DataFrame, country: str, year: int, first_month: int) ->
         (F.col("value_after") / F.col("market_after")).alias("share_after"),
         (share_before * F.col("market_after")).alias("expected_after"),
     )
+
+
+def growth_margins(imports: DataFrame) -> DataFrame:
+    """Split each country's yearly change in imports into new, discontinued and continuing commodities.
+
+    Every yearly total also stands as the earlier value of the following year, so one aggregate pairs the two.
+    A year is only compared if the data has imports both in it and in the year before.
+    """
+    yearly = materialize(imports.groupBy("cty_code", "commodity", "year").agg(F.sum("value_mo").alias("value")))
+    years = {year for (year,) in yearly.select("year").distinct().collect()}
+    pairs = (
+        yearly.withColumn("age", each_of([0, 1]))
+        .withColumn("year", F.col("year") + F.col("age"))
+        .where(F.col("year").isin([year for year in years - {None} if year - 1 in years]))
+        .groupBy("cty_code", "commodity", "year")
+        .agg(sum_where(F.col("age") == 1, "value").alias("before"), sum_where(F.col("age") == 0, "value").alias("now"))
+    )
+    before, now = F.col("before"), F.col("now")
+    return pairs.groupBy("cty_code", "year").agg(
+        F.sum(before).alias("previous_value"),
+        F.sum(now).alias("total_value"),
+        sum_where(before == 0, now).alias("from_new"),
+        sum_where(now == 0, -before).alias("from_discontinued"),
+        sum_where((before > 0) & (now > 0), now - before).alias("from_continuing"),
+    )

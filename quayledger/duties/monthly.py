@@ -144,3 +144,36 @@ def change_impact(
     )
     growth = F.try_divide("target_after", "target_before"), F.try_divide("other_after", "other_before")
     return sums.withColumn("relative_change", F.try_divide(*growth))
+
+
+def correction_effects(imports: DataFrame, published: DataFrame, corrected: DataFrame) -> DataFrame:
+    """Per commodity and year, the imports for which the two versions of the terms give different rates.
+
+    ``effect`` is 'rate_recovered' where only the corrected terms have a rate, 'rate_withdrawn' where only the
+    published ones have, and otherwise 'rate_changed'.
+    """
+    rated = (
+        imports.where(is_surcharged())
+        .groupBy("commodity", "hts6", "year", "month_no")
+        .agg(F.sum("value_mo").alias("value"))
+    )
+    for version, terms in {"published": published, "corrected": corrected}.items():
+        rate = Rates(F.col("month_no")).effective.alias(version)
+        rated = rated.join(terms, "hts6", "left").select(*rated.columns, rate)
+
+    old, new = F.col("published"), F.col("corrected")
+    effect = (
+        F.when(old.isNull() & new.isNotNull(), "rate_recovered")
+        .when(old.isNotNull() & new.isNull(), "rate_withdrawn")
+        .when(F.abs(new - old) > RATE_TOLERANCE, "rate_changed")
+    )
+    return (
+        rated.where(effect.isNotNull())
+        .groupBy("commodity", "year", effect.alias("effect"))
+        .agg(
+            F.count("*").alias("months"),
+            F.sum("value").alias("import_value"),
+            F.sum(F.col("value") * old).alias("published_duty"),
+            F.sum(F.col("value") * new).alias("corrected_duty"),
+        )
+    )

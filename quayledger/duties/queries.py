@@ -47,6 +47,12 @@ def tariff_change_impact(
     return monthly.change_impact(imports, terms, first, last, months)
 
 
+def timeline_correction_effects(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show which imports get another rate under the corrected timeline, before reports are switched to it."""
+    published, corrected = (read_known_terms(spark, data_dir, version) for version in (False, True))
+    return monthly.correction_effects(read_imports(spark, data_dir), published, corrected)
+
+
 def specific_duty_equivalents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Express per-unit duties, which the timeline leaves out, as a fraction of import value."""
     schedule = read_table(spark, data_dir, "tariff_schedule")

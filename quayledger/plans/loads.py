@@ -17,6 +17,7 @@ from quayledger.sources.tables import read_table, table_path
 from quayledger.storage import files
 from quayledger.storage.parquet import write_dataset
 from quayledger.tariffs.timeline import write_timeline
+from quayledger.warehouse.metastore import register_views
 from quayledger.warehouse.raw import IngestedFiles, RawSource, Warehouse
 from quayledger.warehouse.staging import VIEWS, summarize_views
 
@@ -74,6 +75,8 @@ def _refresh_stages(warehouse: Warehouse, source: RawSource) -> dict[str, Stage]
         _check_row_counts(warehouse, publish_views(warehouse))
         unreadable = union_all(warehouse.spark.table(f"{view.name}_unreadable") for view in VIEWS.values())
         write_dataset(unreadable, files.join(warehouse.root, "reports", "unreadable_cells"))
+        if warehouse.database:
+            register_views(warehouse, warehouse.database)
 
     return {"raw": lambda run_id: warehouse.build(source, run_id), "staged": staged}
 

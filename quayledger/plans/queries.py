@@ -1,4 +1,8 @@
-"""The loads, run on the tables in ``data_dir``. ``output_dir`` is the root of the warehouse."""
+"""The loads, run on the tables in ``data_dir``.
+
+``output_dir`` is the root of the warehouse. The staged views are published in the session, and also as permanent
+views if a ``database`` is named.
+"""
 
 from __future__ import annotations
 
@@ -19,12 +23,13 @@ def warehouse_refresh(
     retry_delay: float = RETRY_DELAY_SECONDS,
     resume: bool = True,
     output_dir: str | None = None,
+    database: str | None = None,
 ) -> DataFrame:
     """Run the scheduled refresh from landed data: all raw tables, then all staged views.
 
     Returns a summary of the published views, or of the raw tables if only that stage ran.
     """
-    warehouse = Warehouse(spark, output_folder(spark, output_dir))
+    warehouse = Warehouse(spark, output_folder(spark, output_dir), database)
     loads.refresh(warehouse, LandedTables(spark, data_dir), stages, retry_delay, resume)
     return loads.summarize_published(warehouse) if "staged" in stages else warehouse.inventory()
 
@@ -35,8 +40,9 @@ def full_load_from_responses(
     retry_delay: float = RETRY_DELAY_SECONDS,
     resume: bool = True,
     output_dir: str | None = None,
+    database: str | None = None,
 ) -> DataFrame:
     """Load an empty warehouse from fetched responses and tariff files, and summarise its staged views."""
-    warehouse = Warehouse(spark, output_folder(spark, output_dir))
+    warehouse = Warehouse(spark, output_folder(spark, output_dir), database)
     loads.full_load(warehouse, data_dir, retry_delay, resume)
     return loads.summarize_published(warehouse)

@@ -26,9 +26,14 @@ from quayledger.storage.parquet import arrange
 
 @dataclass(frozen=True)
 class Version:
-    """What a table consists of. ``labels`` name the writes that went into it since it was last replaced."""
+    """What a table consists of after one ``write``.
+
+    ``folders`` maps each partition to the write that holds it. ``labels`` are those given to the writes since
+    the table was last replaced.
+    """
 
     number: int = 0
+    write: str = ""
     schema: dict = field(default_factory=dict)
     folders: dict[str, str] = field(default_factory=dict)
     labels: list[str] = field(default_factory=list)
@@ -120,6 +125,7 @@ class VersionedTable:
         arranged.write.partitionBy(*self.partition_by).parquet(folder)
         version = Version(
             number=base.number + 1,
+            write=write,
             schema=base.schema or rows.schema.toNullable().jsonValue(),
             folders=base.folders | dict.fromkeys(self._partitions(folder), write),
             labels=[*base.labels, label] if label else base.labels,

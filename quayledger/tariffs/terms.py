@@ -31,9 +31,9 @@ def tariff_terms(rollup: DataFrame) -> DataFrame:
     ).where("base_first <= base_last")
 
 
-def read_known_terms(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The corrected terms of the codes that have an ordinary rate, which all duty estimates start from."""
-    rollup = roll_up(*read_tariff_tables(spark, data_dir), corrected=True)
+def read_known_terms(spark: SparkSession, data_dir: str, corrected: bool = True) -> DataFrame:
+    """The terms of the codes that have an ordinary rate, which all duty estimates start from."""
+    rollup = roll_up(*read_tariff_tables(spark, data_dir), corrected=corrected)
     return tariff_terms(rollup).where(F.col("base_mfn_rate").isNotNull())
 
 

@@ -131,6 +131,11 @@ def import_vintage_totals(
     return revisions.vintage_totals(history, as_of_dates)
 
 
+def import_revision_sizes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Measure how much each month's first release was revised, to know how far to trust a fresh month."""
+    return revisions.revision_sizes(revisions.releases(read_facts(spark, data_dir, flows=["import"])))
+
+
 def port_delivery_merge(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Merge freshly fetched export rows into the port table and label every key's outcome."""
     table = port_deliveries.port_exports(spark, output_folder(spark, output_dir))

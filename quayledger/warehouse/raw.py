@@ -96,8 +96,11 @@ class IngestedFiles:
 
 @dataclass(frozen=True)
 class Warehouse:
+    """The raw tables below ``root``. With a ``database``, loads also publish permanent views there."""
+
     spark: SparkSession
     root: str
+    database: str | None = None
 
     def table(self, name: str) -> VersionedTable:
         layout = LAYOUTS[one_of(name, LAYOUTS, "table")]

@@ -77,3 +77,28 @@ def vintage_totals(history: DataFrame, as_of_dates: Iterable[date | str]) -> Dat
     return winners.groupBy("as_of", "cty_code", "month_start").agg(
         F.count("*").alias("row_count"), F.sum("winner.gen_val_mo").alias("total_value")
     )
+
+
+def revision_sizes(history: DataFrame) -> DataFrame:
+    """Per month, how far the latest dated figures are from the first ones, net and regardless of direction.
+
+    Undated and unreadable figures are left out: they cannot be placed in the order of releases or compared.
+    """
+    value = F.col("gen_val_mo")
+    keys = (
+        history.dropna(subset=list(RANKING))
+        .groupBy(*KEY)
+        .agg(
+            F.min_by(value, F.struct("released", -value)).alias("first"),
+            F.max_by(value, F.struct("released", value)).alias("latest"),
+        )
+    )
+    change = F.col("latest") - F.col("first")
+    return keys.groupBy(F.make_date("year", "month", F.lit(1)).alias("month_start")).agg(
+        F.count("*").alias("figures"),
+        F.count_if(change != 0).alias("revised_figures"),
+        F.sum("first").alias("first_value"),
+        F.sum("latest").alias("latest_value"),
+        F.try_divide(F.sum(change), F.sum("first")).alias("net_revision"),
+        F.try_divide(F.sum(F.abs(change)), F.sum("first")).alias("absolute_revision"),
+    )

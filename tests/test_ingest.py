@@ -2,11 +2,14 @@
 
 from __future__ import annotations
 
+import json
+
 import pytest
 
 from quayledger.ingest import queries
 from quayledger.ingest.annual import read_landed_annual
 from quayledger.ingest.monthly import read_landed_monthly
+from quayledger.sources import saved_bodies
 from tests.support.compare import values_of
 from tests.support.tables import (
     codelist_response,
@@ -136,3 +139,14 @@ def test_partner_rerun_leaves_the_other_partners(spark, tmp_path):
     assert (tmp_path / "partner_tariffs/reporter=840/partner=004").is_dir()
     assert queries.partner_tariff_ingest(spark, first, reporter_name="Nowhere").isEmpty()
     assert queries.partner_tariff_ingest(spark, first, datatype="Estimated").isEmpty()
+
+
+def test_answers_saved_as_files(spark, tmp_path):
+    (tmp_path / "good.json").write_text(json.dumps(one_row("12"), indent=2))
+    (tmp_path / "cut.json").write_text('[["ALL_VAL_MO"')
+    (tmp_path / "data.xml").write_text(data_xml(series_xml(obs_xml("2020", "1.5"), PARTNER="CÔTE")), "utf-8")
+    (tmp_path / "codes.xml").write_text(REPORTERS["body"])
+    assert values_of(saved_bodies.read_monthly_files(spark, f"{tmp_path}/*.json"), "all_val_mo") == [("12",)]
+    found = saved_bodies.read_observation_files(spark, f"{tmp_path}/data.xml", ["partner", "time_period"])
+    assert values_of(found, "partner", "time_period", "obs_value") == [("CÔTE", "2020", 1.5)]
+    assert values_of(saved_bodies.read_codelist_files(spark, f"{tmp_path}/codes.xml"), "code") == [("ATL",), ("USA",)]

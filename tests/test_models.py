@@ -162,3 +162,12 @@ def test_counterfactual_covers_every_commodity_imported_that_year(spark, data_di
     assert sorted(row["commodity"] for row in rows) == sorted({row["commodity"] for row in imported})
     assert sum(row["actual_value"] for row in rows) == pytest.approx(sum(row["import_value"] for row in imported))
     assert all(0 < row["counterfactual_low"] <= row["counterfactual_value"] <= row["counterfactual_high"] for row in rows)
+
+
+def test_elasticity_is_null_without_variation_and_has_no_error_without_freedom(spark):
+    rows = [(1, "01", 10.0, 0.1), (1, "01", 20.0, 0.1), (2, "02", 100.0, 0.0), (2, "02", 25.0, 1.0), (3, "03", 5.0, -1.0)]
+    duties = spark.createDataFrame(rows, "commodity int, chapter string, import_value double, effective_rate double")
+    constant, exact, overall = values_of(elasticity.fit_elasticities(duties))
+    assert constant == ("01", 2, 1, None, None)
+    assert exact == ("02", 2, 1, pytest.approx(-2), None)
+    assert overall == ("ALL", 4, 2, pytest.approx(-2), pytest.approx(1))

@@ -108,6 +108,17 @@ def test_stopped_refresh_stages_nothing_and_restarts_where_it_failed(spark, tiny
     assert not spark.read.parquet(f"{tmp_path}/reports/unreadable_cells").isEmpty()
 
 
+def test_permanent_views_follow_each_refresh_and_reach_other_sessions(spark, tmp_path):
+    warehouse = Warehouse(spark, str(tmp_path / "it's here"), database="trade")
+    for value in (" 12 ", "1,5"):
+        data = land(tmp_path / "data", export_hs=[fact(value)])
+        loads.refresh(warehouse, LandedTables(spark, data), retry_delay=0)
+    other = spark.newSession()
+    assert values_of(other.table("trade.raw_export_hs"), "month", "all_val_mo") == [("01", " 12 "), ("01", "1,5")]
+    assert_same_rows(other.table("trade.staged_export_hs"), stated_rows("staged_export_hs", data))
+    assert other.table("trade.staged_import_port").isEmpty()
+
+
 def test_staging_that_loses_rows_fails_the_refresh(warehouse, monkeypatch):
     faithful = StagedView.apply
     monkeypatch.setattr(StagedView, "apply", lambda view, raw: faithful(view, raw).dropna(subset=[view.measure]))
