@@ -28,7 +28,6 @@ def rank_commodities(trade: DataFrame, top: int) -> DataFrame:
     totals = (
         trade.groupBy("flow", "year", "chapter", "commodity", "description")
         .agg(F.sum("value_mo").alias("value"))
-        .repartition("flow", "year", "chapter")
         .groupBy("flow", "year", "chapter", "commodity")
         .agg(F.min("description").alias("description"), F.sum("value").alias("total_value"))
     )
@@ -42,8 +41,8 @@ def rank_commodities(trade: DataFrame, top: int) -> DataFrame:
     ).where(F.col("place") <= top)
     year_value = F.sum(F.when(F.col("place") == 1, F.col("chapter_value"))).over(year)
     return nominees.select(
-        *("flow", "year", F.row_number().over(year.orderBy(*largest_first)).alias("rank_no")),
-        *("commodity", "description", "total_value", (F.col("total_value") / year_value).alias("share")),
+        "flow", "year", F.row_number().over(year.orderBy(*largest_first)).alias("rank_no"),
+        "commodity", "description", "total_value", (F.col("total_value") / year_value).alias("share"),
     ).where(F.col("rank_no") <= top)
 
 
@@ -56,7 +55,7 @@ def rank_partners(trade: DataFrame, top: int) -> DataFrame:
     ranked = totals.select(
         "year",
         F.row_number().over(year.orderBy(total.desc(), "cty_code")).alias("rank_no"),
-        *("cty_code", "import_value", "export_value"),
+        "cty_code", "import_value", "export_value",
         total.alias("total_value"),
         (total / F.sum(total).over(year)).alias("share"),
     )
@@ -81,8 +80,8 @@ def hierarchy_totals(trade: DataFrame) -> DataFrame:
     siblings = Window.partitionBy("flow", "year", "digits", F.left("prefix", digits - 2))
     share = F.col("total_value") / F.sum("total_value").over(siblings)
     return totals.select(
-        *("flow", "year", F.when(digits > 0, F.col("prefix")).otherwise(ALL).alias("code")),
-        *("digits", "total_value", "countries", F.when(digits > 0, share).alias("share_of_parent")),
+        "flow", "year", F.when(digits > 0, F.col("prefix")).otherwise(ALL).alias("code"),
+        "digits", "total_value", "countries", F.when(digits > 0, share).alias("share_of_parent"),
     )
 
 
@@ -100,7 +99,7 @@ def rank_ports(port_trade: DataFrame) -> DataFrame:
     )
     value, air, vessel = F.col("value"), F.col("air"), F.col("vessel")
     return ports.select(
-        *("flow", "year", "port"),
+        "flow", "year", "port",
         F.row_number().over(Window.partitionBy("flow", "year").orderBy(value.desc(), "port")).alias("rank_no"),
         value.alias("total_value"),
         (air / value).alias("air_share"),

@@ -55,7 +55,7 @@ def diversion(imports: DataFrame, country: str, year: int, first_month: int) ->
     ).where("affected AND market_after > 0")
     share_before = F.col("value_before") / F.col("market_before")
     return affected.select(
-        *("commodity", "cty_code", "value_before", "value_after"),
+        "commodity", "cty_code", "value_before", "value_after",
         share_before.alias("share_before"),
         (F.col("value_after") / F.col("market_after")).alias("share_after"),
         (share_before * F.col("market_after")).alias("expected_after"),

@@ -9,8 +9,8 @@ from importlib import import_module
 from pyspark.sql import DataFrame
 
 PACKAGES = (
-    *("ingest", "tariffs", "warehouse", "plans", "serving"),
-    *("quality", "analytics", "duties", "models", "streaming"),
+    "ingest", "tariffs", "warehouse", "plans", "serving",
+    "quality", "analytics", "duties", "models", "streaming",
 )
 
 

@@ -9,18 +9,17 @@ from __future__ import annotations
 from collections.abc import Mapping
 from datetime import date
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quayledger.functions.aggregates import or_zero, sum_where
 from quayledger.functions.codes import chapter_of
 from quayledger.functions.dates import month_number, month_number_of, month_start
 from quayledger.operators.frames import each_of
-from quayledger.sources.schemas import SURCHARGED_COUNTRY
 from quayledger.tariffs.blanket import BLANKET_EVENTS, Events, blanket_level
 from quayledger.tariffs.terms import Rates, read_known_terms
 from quayledger.tariffs.timeline import RATE_TOLERANCE
-from quayledger.warehouse.facts import read_imports
+from quayledger.warehouse.facts import is_surcharged, read_imports
 
 SCENARIOS = {
     "actual": BLANKET_EVENTS,
@@ -30,11 +29,6 @@ SCENARIOS = {
 }
 
 
-def is_surcharged() -> Column:
-    """True for rows from the surcharged country, false for all others including unnamed ones."""
-    return F.col("cty_name").eqNullSafe(SURCHARGED_COUNTRY)
-
-
 def read_duties(spark: SparkSession, data_dir: str) -> DataFrame:
     """``duty_by_commodity`` of the imports and tariff tables in ``data_dir``."""
     return duty_by_commodity(read_imports(spark, data_dir), read_known_terms(spark, data_dir))
@@ -82,7 +76,7 @@ def scenario_duties(duties: DataFrame, scenarios: Mapping[str, Events]) -> DataF
     ]
     duty = F.col("own_duty") + F.col("import_value") * F.col("level")
     return chapters.select("*", F.inline(F.array(*levels))).select(
-        *("scenario", "chapter", "month_start", "import_value"),
+        "scenario", "chapter", "month_start", "import_value",
         duty.alias("duty"),
         (duty / F.col("import_value")).alias("weighted_rate"),
     )

@@ -29,7 +29,7 @@ def ad_valorem_equivalents(imports: DataFrame, schedule: DataFrame) -> DataFrame
         .agg(F.sum("value_mo").alias("import_value"), F.sum("quantity_mo").alias("quantity"))
     )
     return yearly.join(specific, ["hts6", "unit_qy1"]).select(
-        *("commodity", "unit_qy1", "year", "specific_rate", "import_value", "quantity"),
+        "commodity", "unit_qy1", "year", "specific_rate", "import_value", "quantity",
         (F.col("specific_rate") * F.col("quantity") / F.col("import_value")).alias("ad_valorem_equivalent"),
     )
 

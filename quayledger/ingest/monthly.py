@@ -98,7 +98,7 @@ def discarded(pulls: DataFrame) -> DataFrame:
 
 
 def accepted_rows(responses: DataFrame, pulls: DataFrame, keep: list[str]) -> DataFrame:
-    """The data rows of the responses that complete pulls chose. Bodies stay where they were read."""
+    """The data rows of the responses that complete pulls chose. Response ids are unique and need no salt."""
     chosen = pulls.where("complete").select(F.explode("chosen").alias("response_id"))
     bodies = join_lookup(responses, chosen, ["response_id"], salts=1)
     return payload_rows(decode_monthly(bodies), keep)

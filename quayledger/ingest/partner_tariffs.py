@@ -23,8 +23,8 @@ from quayledger.storage.parquet import overwrite_partitions, read_back, write_da
 ANNUAL = "A"
 REPORTED = "Reported"
 FIELDS = (
-    *("freq", "reporter", "partner", "productcode", "datatype", "time_period"),
-    *("tarifftype", "min_rate", "max_rate", "nbr_lines"),
+    "freq", "reporter", "partner", "productcode", "datatype", "time_period",
+    "tarifftype", "min_rate", "max_rate", "nbr_lines",
 )
 
 

@@ -28,8 +28,8 @@ def monthly_trade_ingest(
     responses = read_table(spark, data_dir, "monthly_responses")
     landed = monthly.ingest_monthly(responses, output_folder(spark, output_dir), flows, levels, years)
     return with_common_names(landed).select(
-        *("response_id", "row_no", "flow", "geo_level", "year", "month", "summary_lvl", "place"),
-        *("cty_code", "cty_name", "commodity", "description", "value_mo", "air_wgt_mo"),
+        "response_id", "row_no", "flow", "geo_level", "year", "month", "summary_lvl", "place",
+        "cty_code", "cty_name", "commodity", "description", "value_mo", "air_wgt_mo",
     )
 
 

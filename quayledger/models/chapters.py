@@ -15,7 +15,6 @@ from pyspark.sql import functions as F
 
 from quayledger.functions.aggregates import label_of_largest
 from quayledger.functions.codes import chapter_of, padded_line
-from quayledger.operators.lineage import materialize
 from quayledger.operators.lookup import join_lookup, salted_join
 from quayledger.tariffs.schedule import SURCHARGE_CHAPTER
 

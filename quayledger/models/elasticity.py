@@ -46,7 +46,7 @@ def fit_elasticities(duties: DataFrame) -> DataFrame:
     freedom = F.col("observations") - F.col("commodities") - 1
     unexplained = F.greatest(syy - slope * sxy, F.lit(0.0))
     return pooled.select(
-        *("chapter", "observations", "commodities"),
+        "chapter", "observations", "commodities",
         slope.alias("elasticity"),
         F.when(slope.isNotNull() & (freedom >= 1), F.sqrt(unexplained / freedom / sxx)).alias("std_error"),
     )

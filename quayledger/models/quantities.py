@@ -45,7 +45,7 @@ def estimate_quantities(imports: DataFrame, holdout_month: int = HOLDOUT_MONTH)
             .drop("log_price", "rows")
         )
     return estimated.select(
-        *("commodity", "cty_code", "district", "month_start", "unit_qy1"),
+        "commodity", "cty_code", "district", "month_start", "unit_qy1",
         F.col("value_mo").alias("gen_val_mo"),
         F.when(quantity_is_missing(), "missing").otherwise("holdout").alias("kind"),
         F.when(is_held_out, F.col("quantity_mo")).alias("actual_quantity"),

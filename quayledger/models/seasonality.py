@@ -42,7 +42,7 @@ def adjust_seasonally(totals: DataFrame, sweeps: int = POLISH_SWEEPS) -> DataFra
     once_per_month = F.when(F.col("month_start") == F.min("month_start").over(same_month), effect)
     factor = F.exp(effect - F.avg("counted_effect").over(Window.partitionBy("commodity")))
     return table.withColumn("counted_effect", once_per_month).select(
-        *("commodity", "month_start", "total_value"),
+        "commodity", "month_start", "total_value",
         factor.alias("seasonal_factor"),
         F.try_divide("total_value", factor).alias("adjusted_value"),
     )

@@ -7,10 +7,10 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from quayledger.duties.monthly import is_surcharged
 from quayledger.functions.aggregates import or_zero, sum_where
 from quayledger.operators.lineage import materialize
 from quayledger.session import side_by_side
+from quayledger.warehouse.facts import is_surcharged
 
 FEATURES = ("target_share", "top_supplier_share", "air_share", "vessel_share")
 SEEDS = (1, 2, 3)

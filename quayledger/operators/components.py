@@ -1,18 +1,17 @@
-"""Connected components by randomised contraction (Bögeholz, Brand and Todor, ICDE 2020).
+"""Connected components by randomised contraction, after Borůvka.
 
-In each pass every node points to the neighbour, or itself, with the smallest hash. It joins the node that this
-one points to, and edges are redrawn between those leaders. The graph shrinks by a constant factor on average, so
-even one long chain takes a logarithmic number of passes, where spreading labels would take one pass per link.
+In each pass every node points to its neighbour with the smallest hash. Following the pointers soon ends in two
+nodes that point to each other, and the nodes that arrive at such a pair merge into one. A hub and its spokes
+collapse at once and a chain shrinks to about a quarter, so the number of passes is logarithmic, where spreading
+labels would take one pass per link.
 """
 
 from __future__ import annotations
 
-from dataclasses import dataclass
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from quayledger.operators.lineage import written
+from quayledger.operators.lineage import materialize, written
 from quayledger.operators.lookup import broadcast_join, fits_broadcast, salted_join
 
 ENDS = ("source", "target")
@@ -23,36 +22,17 @@ def connected_components(edges: DataFrame) -> DataFrame:
 
     A component is named after one of its nodes. Nodes that only link to themselves are left out.
     """
-    remaining, small = _simplified(edges), False
-    passes = []
+    remaining = _simplified(edges)
+    labels, small, seed = None, False, 0
     while not remaining.isEmpty():
-        pointers = written(_smallest_neighbours(remaining, seed=len(passes)))
-        # The graph only shrinks, so once its nodes fit into a broadcast they always will.
-        small = small or fits_broadcast(pointers)
-        leaders = _Renaming(_Renaming(pointers, small).apply(pointers, "leader"), small)
-        passes.append(leaders)
-        remaining = _simplified(leaders.apply(leaders.apply(remaining, "source"), "target"))
-
-    if not passes:
-        return remaining.toDF("node", "component")
-    labels = passes.pop()
-    for earlier in reversed(passes):
-        labels = _Renaming(labels.apply(earlier.leaders, "leader"), earlier.small)
-    return labels.leaders.select("node", F.col("leader").alias("component"))
-
-
-@dataclass(frozen=True)
-class _Renaming:
-    """A table of (node, leader), and whether it is small enough to broadcast."""
-
-    leaders: DataFrame
-    small: bool
-
-    def apply(self, rows: DataFrame, column: str) -> DataFrame:
-        """Replace the nodes in ``column`` by their leaders. A hub may stand in most rows, hence the salt."""
-        renaming = self.leaders.select(F.col("node").alias(column), F.col("leader").alias("_new"))
-        join = broadcast_join if self.small else salted_join
-        return join(rows, renaming, [column], "left").withColumn(column, F.coalesce("_new", column)).drop("_new")
+        # There are at most two nodes per edge and the graph only shrinks, so once it is small it stays so.
+        small = small or fits_broadcast(remaining.union(remaining))
+        leaders = _choose_leaders(remaining, seed, small)
+        labels = leaders if labels is None else _renamed(labels, "leader", leaders, small)
+        for end in ENDS:
+            remaining = _renamed(remaining, end, leaders, small)
+        remaining, seed = _simplified(remaining), seed + 1
+    return (remaining if labels is None else labels).toDF("node", "component")
 
 
 def _simplified(edges: DataFrame) -> DataFrame:
@@ -60,7 +40,19 @@ def _simplified(edges: DataFrame) -> DataFrame:
     return written(ordered.where("source != target").distinct())
 
 
-def _smallest_neighbours(edges: DataFrame, seed: int) -> DataFrame:
-    bids = [F.struct(F.xxhash64(F.lit(seed), end).alias("hash"), F.col(end).alias("id")) for end in ENDS]
-    offers = edges.select(F.explode(F.array(*ENDS)).alias("node"), F.least(*bids).alias("bid"))
-    return offers.groupBy("node").agg(F.min("bid")["id"].alias("leader"))
+def _choose_leaders(edges: DataFrame, seed: int, small: bool) -> DataFrame:
+    """``(node, leader)``: the lesser of the nodes two and three pointers away, so both of a pair agree."""
+    neighbours = edges.selectExpr("stack(2, source, target, target, source) AS (node, neighbour)")
+    pointers = neighbours.groupBy("node").agg(
+        F.min_by("neighbour", F.struct(F.xxhash64(F.lit(seed), "neighbour"), "neighbour")).alias("leader")
+    )
+    two_away = _renamed(pointers, "leader", pointers, small).withColumn("next", F.col("leader"))
+    three_away = _renamed(two_away, "next", pointers, small)
+    return materialize(three_away.select("node", F.least("leader", "next").alias("leader")))
+
+
+def _renamed(rows: DataFrame, column: str, leaders: DataFrame, small: bool) -> DataFrame:
+    """Replace the nodes in ``column`` by their leaders. A hub may stand in most rows, hence the salt."""
+    renaming = leaders.select(F.col("node").alias(column), F.col("leader").alias("_new"))
+    joined = (broadcast_join if small else salted_join)(rows, renaming, [column], "left")
+    return joined.withColumn(column, F.coalesce("_new", column)).select(rows.columns)

@@ -7,6 +7,8 @@ from collections.abc import Iterable
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from quayledger.operators.lineage import materialize
+
 
 def run_number(continues: Column, series: WindowSpec) -> Column:
     """Number the runs of a series. A run starts wherever ``continues`` is false or null."""
@@ -26,7 +28,7 @@ def with_preceding_value(rows: DataFrame, key: str, value: str, name: str, prefi
     One window over all keys would run in one task. Keys are therefore cut into blocks by their first
     ``prefix`` characters; only one summary row per block (a thousand for digits) is ordered globally.
     """
-    blocked = rows.withColumn("_block", F.substring(key, 1, prefix))
+    blocked = materialize(rows.withColumn("_block", F.substring(key, 1, prefix)))
     earlier_blocks = Window.orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
     handed_on = (
         blocked.groupBy("_block")

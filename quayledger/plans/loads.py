@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Iterable
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -12,6 +13,7 @@ from quayledger.ingest.codelists import ingest_codelists
 from quayledger.ingest.monthly import ingest_monthly
 from quayledger.operators.frames import union_all
 from quayledger.plans.runs import RETRY_DELAY_SECONDS, Stage, run_stages
+from quayledger.session import side_by_side
 from quayledger.sources.schemas import one_of
 from quayledger.sources.tables import read_table, table_path
 from quayledger.storage import files
@@ -60,33 +62,40 @@ def full_load(
 
 
 def publish_views(warehouse: Warehouse) -> dict[str, DataFrame]:
-    """Register the nine staged views in this session, without reading any rows; keyed by raw table."""
-    warehouse.require_complete()
-    return {table: view.publish(warehouse.raw(table)) for table, view in VIEWS.items()}
+    """Register the nine staged views in this session, without reading any rows; return them by raw table."""
+    return _publish(warehouse.complete_build())
 
 
 def summarize_published(warehouse: Warehouse) -> DataFrame:
     """Rows and measures per view and year, read through the published views."""
-    return summarize_views({table: warehouse.spark.table(view.name) for table, view in VIEWS.items()})
+    return summarize_views(publish_views(warehouse))
 
 
 def _refresh_stages(warehouse: Warehouse, source: RawSource) -> dict[str, Stage]:
     def staged(_run_id: str) -> None:
-        _check_row_counts(warehouse, publish_views(warehouse))
-        unreadable = union_all(warehouse.spark.table(f"{view.name}_unreadable") for view in VIEWS.values())
-        write_dataset(unreadable, files.join(warehouse.root, "reports", "unreadable_cells"))
+        raw = warehouse.complete_build()
+        unreadable = union_all(VIEWS[table].unreadable_cells(rows) for table, rows in raw.items())
+        steps = [
+            partial(_check_row_counts, raw, _publish(raw)),
+            partial(write_dataset, unreadable, files.join(warehouse.root, "reports", "unreadable_cells")),
+        ]
+        side_by_side(warehouse.spark, lambda step: step(), steps)
         if warehouse.database:
             register_views(warehouse, warehouse.database)
 
-    return {"raw": lambda run_id: warehouse.build(source, run_id), "staged": staged}
+    return {"raw": partial(warehouse.build, source), "staged": staged}
 
 
-def _check_row_counts(warehouse: Warehouse, staged: dict[str, DataFrame]) -> None:
+def _publish(raw: dict[str, DataFrame]) -> dict[str, DataFrame]:
+    return {table: VIEWS[table].publish(rows) for table, rows in raw.items()}
+
+
+def _check_row_counts(raw: dict[str, DataFrame], staged: dict[str, DataFrame]) -> None:
     """Staging must neither lose nor add rows. No column is needed, so only file footers are read."""
     signed = union_all(
         rows.select(F.lit(table).alias("table"), F.lit(sign).alias("sign"))
-        for table, view in staged.items()
-        for rows, sign in ((view, 1), (warehouse.raw(table), -1))
+        for tables, sign in ((staged, 1), (raw, -1))
+        for table, rows in tables.items()
     )
     surplus = signed.groupBy("table").agg(F.sum("sign").alias("rows")).where("rows != 0").collect()
     if surplus:

@@ -67,4 +67,10 @@ def align_series(imports: DataFrame, tariffs: DataFrame) -> DataFrame:
         .where("month_start >= first_traded")
     )
     axis_max = F.greatest(F.max("percent_ad_val_rate").over(commodity), F.lit(LOWEST_AXIS_MAX))
-    return aligned.select("commodity", "month_start", *measures, axis_max.alias("axis_max"))
+    charted = aligned.select("commodity", "month_start", *measures, axis_max.alias("axis_max"))
+    return charted.sortWithinPartitions("commodity", "month_start")
+
+
+def in_time_order(series: DataFrame) -> DataFrame:
+    """Each commodity's rows together and by month, as a line chart needs them; cheaper than a global sort."""
+    return series.repartition("commodity").sortWithinPartitions("commodity", "month_start")

@@ -90,11 +90,11 @@ def _place_page(raw: DataFrame, table: MonthlyTable, place: str, limit: int, off
     rows = VIEWS[table.name].apply(months).selectExpr(
         f"{table.flow}_year AS year",
         f"{table.flow}_month AS month",
-        *(place, "cty_code", "cty_name"),
+        place, "cty_code", "cty_name",
         f"{table.own.commodity} AS commodity",
         f"{table.own.description} AS description",
         f"{table.own.value_mo} AS value_mo",
-        *("air_val_mo", "air_wgt_mo", "ves_val_mo", "ves_wgt_mo", "summary_lvl", "comm_lvl"),
+        "air_val_mo", "air_wgt_mo", "ves_val_mo", "ves_wgt_mo", "summary_lvl", "comm_lvl",
     )
     codes_as_text = {code: F.col(code).cast("string") for code in (place, "cty_code")}
     numbered = page(rows, rows.columns, limit, offset - skipped).withColumn("row_no", F.col("row_no") + skipped)

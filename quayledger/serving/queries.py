@@ -112,19 +112,22 @@ def country_volume_map(
 def commodity_monthly_series(
     spark: SparkSession, data_dir: str, country: str = SURCHARGED_COUNTRY, commodity: Code = None
 ) -> DataFrame:
-    """Give the monthly import series of every commodity, or of one, from one country."""
-    return monthly_charts.import_series(open_raw(spark, data_dir), country, commodity)
+    """Give the monthly import series of every commodity, or of one in time order, from one country."""
+    series = monthly_charts.import_series(open_raw(spark, data_dir), country, commodity)
+    return monthly_charts.in_time_order(series) if commodity else series
 
 
 def commodity_tariff_series(spark: SparkSession, data_dir: str, commodity: Code = None) -> DataFrame:
-    """Give the monthly tariff series of every commodity, or of one, whether or not it is imported."""
-    return monthly_charts.tariff_series(open_raw(spark, data_dir), commodity)
+    """Give the monthly tariff series of every commodity, or of one in time order, whether or not it is imported."""
+    series = monthly_charts.tariff_series(open_raw(spark, data_dir), commodity)
+    return monthly_charts.in_time_order(series) if commodity else series
 
 
 def trade_vs_tariff(spark: SparkSession, data_dir: str, commodity: Code = None) -> DataFrame:
     """Put each commodity's imports from the surcharged country and its tariff on one time axis."""
-    imports = commodity_monthly_series(spark, data_dir, commodity=commodity)
-    return monthly_charts.align_series(imports, commodity_tariff_series(spark, data_dir, commodity))
+    source = open_raw(spark, data_dir)
+    imports = monthly_charts.import_series(source, commodity=commodity)
+    return monthly_charts.align_series(imports, monthly_charts.tariff_series(source, commodity))
 
 
 def _answer(endpoint: Callable[..., DataFrame], source: RawSource, requests: Requests) -> DataFrame:

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StringType, StructField, StructType
 
 from quayledger.operators.frames import require_columns
+from quayledger.storage import files
 
 UTF_8 = "UTF-8"
 LATIN_1 = "ISO-8859-1"
@@ -16,6 +17,7 @@ DIALECT = {"header": True, "escape": '"', "ignoreLeadingWhiteSpace": False, "ign
 
 def write_csv(rows: DataFrame, path: str, encoding: str = UTF_8) -> None:
     """Replace the CSV folder at ``path``. Null and empty text are both written as an empty field."""
+    files.claim_output(rows.sparkSession, path)
     rows.write.mode("overwrite").options(**DIALECT, encoding=encoding, emptyValue="").csv(path)
 
 

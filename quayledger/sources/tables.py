@@ -7,6 +7,9 @@ from pyspark.sql import DataFrame, SparkSession
 from quayledger.sources.schemas import SCHEMAS
 from quayledger.storage import files
 
+# A backlog is worked off in batches of this many files, so that a stop loses little work.
+FILES_PER_BATCH = 1_000
+
 
 def table_path(data_dir: str, name: str) -> str:
     return files.join(data_dir, f"{name}.parquet")
@@ -16,15 +19,10 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.schema(SCHEMAS[name]).parquet(table_path(data_dir, name))
 
 
-def stream_table(
-    spark: SparkSession, data_dir: str, name: str, files_per_batch: int | None = None
-) -> DataFrame:
+def stream_table(spark: SparkSession, data_dir: str, name: str, files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
     """The table as a stream: every file that appears in its folder is read once."""
     path = table_path(data_dir, name)
     if files.is_file(spark, path):
         # The file source takes a folder or a pattern, so a single file is named by a pattern.
         path = files.join(data_dir, f"{{{name}.parquet}}")
-    reader = spark.readStream.schema(SCHEMAS[name])
-    if files_per_batch:
-        reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    return reader.parquet(path)
+    return spark.readStream.schema(SCHEMAS[name]).option("maxFilesPerTrigger", files_per_batch).parquet(path)

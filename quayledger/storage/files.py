@@ -19,6 +19,12 @@ def _locate(spark: SparkSession, path: str):
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
+def absolute(spark: SparkSession, path: str) -> str:
+    """``path`` with its scheme and from the root, so that it means the same to every reader."""
+    system, location = _locate(spark, path)
+    return system.makeQualified(location).toString()
+
+
 def exists(spark: SparkSession, path: str) -> bool:
     system, location = _locate(spark, path)
     return system.exists(location)
@@ -58,3 +64,18 @@ def create_json(spark: SparkSession, path: str, document: Any) -> None:
         stream.close()
     if system.exists(location) or not system.rename(draft, location):
         raise FileExistsError(f"{path} was written by someone else in the meantime")
+
+
+def claim_output(spark: SparkSession, folder: str) -> None:
+    """Make sure that ``folder`` is new or is a job's own earlier output, before anything in it is replaced.
+
+    A mistyped ``output_dir`` must not cost anyone their data. The mark lies beside the folder, where it
+    outlasts both replaced and failed writes.
+    """
+    parent, name = posixpath.split(folder.rstrip("/"))
+    mark = join(parent, f"_{name}.quayledger")
+    if exists(spark, mark):
+        return
+    if exists(spark, folder):
+        raise FileExistsError(f"{folder} was not written by this library and will not be replaced")
+    create_json(spark, mark, {})

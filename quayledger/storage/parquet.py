@@ -7,6 +7,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from quayledger.storage import files
+
 
 def arrange(rows: DataFrame, partition_by: Sequence[str] = (), cluster_by: Sequence[str] = ()) -> DataFrame:
     """Distribute rows for writing, so that files are few and no hot key lands in a single task.
@@ -40,5 +42,6 @@ def read_back(written: DataFrame, path: str) -> DataFrame:
 
 
 def _overwrite(rows: DataFrame, path: str, partition_by: Sequence[str], scope: str) -> None:
+    files.claim_output(rows.sparkSession, path)
     writer = arrange(rows, partition_by).write.mode("overwrite").option("partitionOverwriteMode", scope)
     writer.partitionBy(*partition_by).parquet(path)

@@ -73,10 +73,6 @@ class VersionedTable:
         """Make ``rows`` the table's whole content."""
         self._commit(rows, Version(self._latest_number()), label)
 
-    def replace_partitions(self, rows: DataFrame, label: str | None = None) -> None:
-        """Replace the top-level partitions that have rows; the files of the others stay as they are."""
-        self._commit(rows, self.version(), label)
-
     def merge(
         self,
         delivery: DataFrame,

@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from quayledger.duties.monthly import is_surcharged
 from quayledger.functions.aggregates import or_zero, sum_where
 from quayledger.operators.lookup import join_lookup
 from quayledger.sources.schemas import MonthlyTable
@@ -15,7 +14,7 @@ from quayledger.storage.versioned import VersionedTable
 from quayledger.streaming import runner
 from quayledger.tariffs.terms import Rates
 from quayledger.warehouse import revisions
-from quayledger.warehouse.facts import is_trade, typed_facts
+from quayledger.warehouse.facts import is_surcharged, is_trade, typed_facts
 
 
 def country_totals(spark: SparkSession, output_dir: str) -> VersionedTable:
@@ -25,21 +24,21 @@ def country_totals(spark: SparkSession, output_dir: str) -> VersionedTable:
 def follow_revisions(
     raw_imports: DataFrame, current: VersionedTable, totals: VersionedTable, every: str | None = None
 ) -> StreamingQuery:
-    """Merge each batch into the ``current`` figures, then add up the years it touched into ``totals``.
+    """Merge each batch into the ``current`` figures, then add up the months it touched into ``totals``.
 
     A revision takes an earlier figure back, which a running sum cannot do. The winning figure of every key
     is as large as the facts themselves, so it lives in a table and not in the stream's state.
     """
 
     def update(batch: DataFrame, _batch_id: int) -> None:
-        years = revisions.merge_releases(current, batch)
-        months = (
+        months = revisions.merge_releases(current, batch)
+        changed = (
             current.read()
-            .where(F.col("year").isin(years))
-            .groupBy("cty_code", F.make_date("year", "month", F.lit(1)).alias("month_start"), "year")
+            .where(F.col("month_start").isin(months))
+            .groupBy("cty_code", "month_start", F.year("month_start").alias("year"))
             .agg(F.count("*").alias("row_count"), or_zero(F.sum("gen_val_mo")).alias("total_value"))
         )
-        totals.replace_partitions(months)
+        totals.upsert(changed, ["cty_code", "month_start"])
 
     releases = revisions.releases(typed_facts(raw_imports, MonthlyTable("import", "hs")))
     return runner.start(releases, update, totals.root, every)

@@ -1,6 +1,6 @@
 """The streaming jobs, fed by the files of the tables in ``data_dir``.
 
-Each works off the files that are there, ``files_per_batch`` at a time if given, and returns its table. Called
+Each works off the files that are there, ``files_per_batch`` at a time, and returns its table. Called
 again with the same ``output_dir``, it resumes with the files that have arrived since. With an interval in
 ``every`` it keeps running instead.
 """
@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from quayledger.sources.monthly_json import with_common_names
-from quayledger.sources.tables import read_table, stream_table
+from quayledger.sources.tables import FILES_PER_BATCH, read_table, stream_table
 from quayledger.storage import files
 from quayledger.storage.workspace import output_folder
 from quayledger.streaming import imports, indicators, responses, runner
@@ -22,7 +22,7 @@ def stream_monthly_ingest(
     spark: SparkSession,
     data_dir: str,
     output_dir: str | None = None,
-    files_per_batch: int | None = None,
+    files_per_batch: int = FILES_PER_BATCH,
     every: str | None = None,
 ) -> DataFrame:
     """Land monthly responses as they arrive, once each, despite double deliveries and restarts."""
@@ -30,8 +30,8 @@ def stream_monthly_ingest(
     arriving = stream_table(spark, data_dir, "monthly_responses", files_per_batch)
     responses.land_monthly(arriving, folder, every).awaitTermination()
     return with_common_names(responses.read_streamed_monthly(spark, folder)).select(
-        *("pull_id", "commodity_prefix", "row_no", "flow", "geo_level"),
-        *("year", "month", "place", "cty_code", "commodity", "value_mo"),
+        "pull_id", "commodity_prefix", "row_no", "flow", "geo_level",
+        "year", "month", "place", "cty_code", "commodity", "value_mo",
     )
 
 
@@ -39,7 +39,7 @@ def stream_pull_completion(
     spark: SparkSession,
     data_dir: str,
     output_dir: str | None = None,
-    files_per_batch: int | None = None,
+    files_per_batch: int = FILES_PER_BATCH,
     every: str | None = None,
 ) -> DataFrame:
     """Track each monthly pull until all nine commodity prefixes have arrived."""
@@ -53,7 +53,7 @@ def stream_fetch_health(
     spark: SparkSession,
     data_dir: str,
     output_dir: str | None = None,
-    files_per_batch: int | None = None,
+    files_per_batch: int = FILES_PER_BATCH,
     every: str | None = None,
 ) -> DataFrame:
     """Watch request volume and failures of both statistics services per hour."""
@@ -70,7 +70,7 @@ def stream_annual_upsert(
     spark: SparkSession,
     data_dir: str,
     output_dir: str | None = None,
-    files_per_batch: int | None = None,
+    files_per_batch: int = FILES_PER_BATCH,
     every: str | None = None,
 ) -> DataFrame:
     """Merge arriving annual XML responses into the annual indicator table."""
@@ -85,7 +85,7 @@ def stream_country_totals(
     spark: SparkSession,
     data_dir: str,
     output_dir: str | None = None,
-    files_per_batch: int | None = None,
+    files_per_batch: int = FILES_PER_BATCH,
     every: str | None = None,
 ) -> DataFrame:
     """Keep monthly import totals per country current, with revisions replacing earlier figures."""
@@ -99,7 +99,7 @@ def stream_port_duty(
     spark: SparkSession,
     data_dir: str,
     output_dir: str | None = None,
-    files_per_batch: int | None = None,
+    files_per_batch: int = FILES_PER_BATCH,
     every: str | None = None,
 ) -> DataFrame:
     """Keep the estimated duty per port and month current as import rows arrive."""

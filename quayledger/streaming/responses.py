@@ -73,7 +73,7 @@ def pull_progress(responses: DataFrame) -> DataFrame:
     )
     complete = F.size("arrivals") == len(PREFIXES)
     return pulls.select(
-        *("pull_id", "responses", "bad_responses"),
+        "pull_id", "responses", "bad_responses",
         F.size("arrivals").alias("prefixes_done"),
         F.when(complete, "complete").when(F.col("bad_responses") > 0, "failed").otherwise("open").alias("status"),
         "started_at",

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from quayledger.functions.codes import commodity_of
 from quayledger.operators.components import connected_components
 from quayledger.operators.lineage import materialize
-from quayledger.operators.lookup import salted_join
+from quayledger.operators.lookup import join_lookup, salted_join
 from quayledger.tariffs.schedule import is_surcharge, prepare_crosswalk
 
 # Both kinds of node are text, so surcharges carry a mark that no commodity code starts with.
@@ -33,4 +33,4 @@ def find_families(schedule: DataFrame, crosswalk: DataFrame) -> DataFrame:
         F.count("hts6").alias("commodities"),
         F.count_if(F.col("hts6").isNull()).alias("surcharges"),
     )
-    return salted_join(members.where(F.col("hts6").isNotNull()), families, ["component"]).drop("component")
+    return join_lookup(members.where(F.col("hts6").isNotNull()), families, ["component"]).drop("component")

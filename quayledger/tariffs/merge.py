@@ -33,7 +33,7 @@ def merge_lines(schedule: DataFrame, crosswalk: DataFrame, corrected: bool = Fal
     lines, surcharges = _lines_and_surcharges(schedule, corrected)
     entries = salted_join(prepare_crosswalk(crosswalk), surcharges, ["mapped_99_code"], "left")
     return lines.join(entries, "hts8").select(
-        *("hts8", "hts6", "mapped_99_code", *RATES, *DATES, "surcharge_rate", *SURCHARGE_DATES),
+        "hts8", "hts6", "mapped_99_code", *RATES, *DATES, "surcharge_rate", *SURCHARGE_DATES,
         (F.col("mfn_ad_val_rate") + or_zero("surcharge_rate")).alias("effective_ad_val_rate"),
     )
 
@@ -91,7 +91,7 @@ def audit_crosswalk(schedule: DataFrame, crosswalk: DataFrame) -> DataFrame:
         .agg(F.count("*").alias("surcharge_rows"))
     )
     counted = salted_join(pairs.join(lines, "hts8", "left"), surcharges, ["mapped_99_code"], "left").select(
-        *("hts8", "mapped_99_code", "entries"),
+        "hts8", "mapped_99_code", "entries",
         *(or_zero(name).alias(name) for name in ("schedule_rows", "usable_rows", "surcharge_rows")),
     )
     status = (

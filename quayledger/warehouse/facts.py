@@ -22,6 +22,7 @@ from quayledger.sources.schemas import (
     MISSING_QUANTITY,
     NO_CODE,
     PLACE_COLUMNS,
+    SURCHARGED_COUNTRY,
     MonthlyTable,
 )
 from quayledger.warehouse.raw import open_raw
@@ -110,6 +111,11 @@ def is_trade() -> Column:
     return F.col("is_detail") & (F.col("value_mo") > 0)
 
 
+def is_surcharged() -> Column:
+    """True for rows from the surcharged country, false for all others including unnamed ones."""
+    return F.col("cty_name").eqNullSafe(SURCHARGED_COUNTRY)
+
+
 def has_unit() -> Column:
     return F.col("unit_qy1") != NO_CODE
 

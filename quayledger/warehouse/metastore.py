@@ -16,13 +16,12 @@ def register_views(warehouse: Warehouse, database: str) -> None:
     """
     if not re.fullmatch(r"\w+", database, re.ASCII):
         raise ValueError(f"{database!r} is not a plain database name")
-    warehouse.require_complete()
-    spark = warehouse.spark
+    spark, tables = warehouse.spark, warehouse.complete_build()
     spark.sql(f"CREATE DATABASE IF NOT EXISTS {database}")
     for name, view in VIEWS.items():
         rows = _register_build(warehouse, name, database)
         raw = f"{database}.raw_{name}"
-        spark.sql(f"CREATE OR REPLACE VIEW {raw} AS SELECT {', '.join(warehouse.raw(name).columns)} FROM {rows}")
+        spark.sql(f"CREATE OR REPLACE VIEW {raw} AS SELECT {', '.join(tables[name].columns)} FROM {rows}")
         spark.sql(f"CREATE OR REPLACE VIEW {database}.{view.name} AS SELECT {', '.join(view.select_list)} FROM {raw}")
 
 
@@ -31,7 +30,7 @@ def _register_build(warehouse: Warehouse, name: str, database: str) -> str:
     spark, table = warehouse.spark, warehouse.table(name)
     write = table.version().write
     external = f"{database}.raw_{name}_{write[-12:]}"
-    location = re.sub(r"['\\]", r"\\\g<0>", files.join(table.root, "data", write))
+    location = re.sub(r"['\\]", r"\\\g<0>", files.absolute(spark, files.join(table.root, "data", write)))
     partitioning = f"PARTITIONED BY ({', '.join(table.partition_by)})" if table.partition_by else ""
     spark.sql(
         f"CREATE TABLE IF NOT EXISTS {external} ({table.read().schema.toDDL()}) "

@@ -9,6 +9,7 @@ from quayledger.functions.parsing import integer, number
 from quayledger.ingest import monthly
 from quayledger.operators.frames import keep_greatest
 from quayledger.operators.lineage import materialize
+from quayledger.operators.lookup import join_lookup
 from quayledger.sources.schemas import COUNTRY_LEVEL
 from quayledger.storage import files
 from quayledger.storage.versioned import VersionedTable
@@ -26,9 +27,10 @@ def one_value_per_key(detail: DataFrame) -> DataFrame:
 
 
 def fetched_values(responses: DataFrame) -> DataFrame:
-    """The last value that a complete pull brought for each key."""
-    pulls = monthly.pull_outcomes(monthly.validate(responses))
+    """The last value that a complete pull brought for each key. Pulls of other tables are not parsed."""
     relevant = responses.where("flow = 'export' AND geo_level = 'port'")
+    of_those_pulls = join_lookup(responses, relevant.select("pull_id").distinct(), ["pull_id"])
+    pulls = monthly.pull_outcomes(monthly.validate(of_those_pulls))
     rows = monthly.accepted_rows(relevant, pulls, keep=["fetched_at", "response_id"])
     arrival = ["fetched_at", "response_id", "row_no"]
     typed = (

@@ -90,8 +90,8 @@ def staged_tariff_timeline(spark: SparkSession, data_dir: str, output_dir: str |
 def monthly_facts_union(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Store the six monthly tables as one typed fact table, partitioned by flow, level and year."""
     facts = read_facts(spark, data_dir, LEVELS).select(
-        *("flow", "geo_level", "year", "month_start", "cty_code", "district", "port", "state_id", "commodity"),
-        *("value_mo", "air_val_mo", "ves_val_mo", "cnt_val_mo", "quantity_mo", "is_detail"),
+        "flow", "geo_level", "year", "month_start", "cty_code", "district", "port", "state_id", "commodity",
+        "value_mo", "air_val_mo", "ves_val_mo", "cnt_val_mo", "quantity_mo", "is_detail",
     )
     path = files.join(output_folder(spark, output_dir), "monthly_facts")
     return write_dataset(facts, path, ["flow", "geo_level", "year"]).drop("year")
@@ -120,7 +120,8 @@ def import_revision_upsert(
     table = revisions.current_imports(spark, output_folder(spark, output_dir))
     history = revisions.releases(read_facts(spark, data_dir, flows=["import"]))
     revisions.load_by_release_year(table, history, base_year)
-    return table.read()
+    period = F.year("month_start").alias("year"), F.month("month_start").alias("month")
+    return table.read().select("cty_code", "district", "commodity", *period, "released", "gen_val_mo")
 
 
 def import_vintage_totals(

@@ -123,11 +123,12 @@ class Warehouse:
 
         side_by_side(self.spark, build_table, LAYOUTS)
 
-    def require_complete(self) -> None:
-        """Refuse to go on unless all nine tables exist and come from the same build."""
+    def complete_build(self) -> dict[str, DataFrame]:
+        """All nine tables by name. Refused unless they all exist and come from the same build."""
         builds = {name: tuple(self.table(name).version().labels) for name in LAYOUTS}
         if not all(builds.values()) or len(set(builds.values())) > 1:
             raise RuntimeError(f"The raw tables do not all come from one finished build: {builds}")
+        return dict(zip(LAYOUTS, side_by_side(self.spark, self.raw, LAYOUTS), strict=True))
 
     def inventory(self) -> DataFrame:
         """Rows, distinct products and distinct partners per table and year, counted from the stored files."""
@@ -140,8 +141,9 @@ class Warehouse:
             )
             for name, layout in LAYOUTS.items()
         )
-        return keyed.groupBy("table_name", "year").agg(
-            F.count("*").alias("row_count"),
+        pairs = keyed.groupBy(keyed.columns).count()
+        return pairs.groupBy("table_name", "year").agg(
+            F.sum("count").alias("row_count"),
             F.count_distinct("product").alias("products"),
             F.count_distinct("partner").alias("partners"),
         )

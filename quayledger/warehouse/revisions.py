@@ -18,7 +18,7 @@ from quayledger.operators.lineage import written
 from quayledger.storage import files
 from quayledger.storage.versioned import VersionedTable
 
-KEY = ("cty_code", "district", "commodity", "year", "month")
+KEY = ("cty_code", "district", "commodity", "month_start")
 RANKING = ("released", "gen_val_mo")
 
 
@@ -29,12 +29,12 @@ def releases(import_facts: DataFrame) -> DataFrame:
 
 
 def current_imports(spark: SparkSession, output_dir: str) -> VersionedTable:
-    """The table with the winning release of every key."""
-    return VersionedTable(spark, files.join(output_dir, "current_imports"), ["year"])
+    """The table with the winning release of every key, in one folder per month."""
+    return VersionedTable(spark, files.join(output_dir, "current_imports"), ["month_start"])
 
 
-def merge_releases(table: VersionedTable, delivery: DataFrame) -> list[int]:
-    """Merge a delivery of ``releases``. Only the years that it revises are rewritten; they are returned."""
+def merge_releases(table: VersionedTable, delivery: DataFrame) -> list[date]:
+    """Merge a delivery of ``releases``. Only the months that it revises are rewritten; they are returned."""
     return table.merge(
         keep_greatest(delivery, KEY, RANKING),
         lambda stored, new: keep_greatest(stored.unionByName(new), KEY, RANKING),
@@ -71,7 +71,7 @@ def vintage_totals(history: DataFrame, as_of_dates: Iterable[date | str]) -> Dat
     winners = (
         history.groupBy(*KEY)
         .agg(F.array(*vintages).alias("vintages"))
-        .select("cty_code", F.make_date("year", "month", F.lit(1)).alias("month_start"), F.inline("vintages"))
+        .select("cty_code", "month_start", F.inline("vintages"))
         .where("winner IS NOT NULL AND month_start <= as_of")
     )
     return winners.groupBy("as_of", "cty_code", "month_start").agg(
@@ -94,7 +94,7 @@ def revision_sizes(history: DataFrame) -> DataFrame:
         )
     )
     change = F.col("latest") - F.col("first")
-    return keys.groupBy(F.make_date("year", "month", F.lit(1)).alias("month_start")).agg(
+    return keys.groupBy("month_start").agg(
         F.count("*").alias("figures"),
         F.count_if(change != 0).alias("revised_figures"),
         F.sum("first").alias("first_value"),

@@ -58,6 +58,10 @@ class StagedView:
     def name(self) -> str:
         return f"staged_{self.table}"
 
+    @property
+    def report_name(self) -> str:
+        return f"{self.name}_unreadable"
+
     @property
     def select_list(self) -> list[str]:
         return [f"{column.value_sql} AS {column.name}" for column in self.columns]
@@ -84,7 +88,7 @@ class StagedView:
         """Register the view under its name, and its report of bad cells as ``<name>_unreadable``."""
         staged = self.apply(raw)
         staged.createOrReplaceTempView(self.name)
-        self.unreadable_cells(raw).createOrReplaceTempView(f"{self.name}_unreadable")
+        self.unreadable_cells(raw).createOrReplaceTempView(self.report_name)
         return staged
 
 

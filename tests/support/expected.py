@@ -9,8 +9,8 @@ from tests.support.compare import Rows, stated_rows
 
 # These have no single right result. They are held to error bounds in test_estimates and test_models.
 ESTIMATED = {
-    *("approx_distinct_routes", "approx_value_quantiles", "import_forecast", "missing_quantity_estimates"),
-    *("commodity_segments", "chapter_from_description", "tariff_counterfactual_imports"),
+    "approx_distinct_routes", "approx_value_quantiles", "import_forecast", "missing_quantity_estimates",
+    "commodity_segments", "chapter_from_description", "tariff_counterfactual_imports",
 }
 QUERIES = all_queries()
 EXACT = [name for name in QUERIES if name not in ESTIMATED]

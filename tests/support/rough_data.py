@@ -62,7 +62,7 @@ def _damaged_json(body: str, chance: random.Random) -> str:
     odd_cell = json.dumps(chance.choice(TEXTS + AMOUNTS))
     return chance.choice(
         [
-            *(body, f" {body}\n", body + "]", body + body, f"[{body}]", "[]", "[[]]", "[[],[]]", "[null]"),
+            body, f" {body}\n", body + "]", body + body, f"[{body}]", "[]", "[[]]", "[[],[]]", "[null]",
             body.replace('"DET"', "7", 1),
             body.replace('"DET"', '["DET"]', 1),
             body.replace('"DET"', "'DET'", 1),
@@ -79,12 +79,13 @@ def _damaged_json(body: str, chance: random.Random) -> str:
 def _damaged_xml(body: str, chance: random.Random) -> str:
     value = chance.choice(["NaN", "nan", " 4.5 ", "", "1e3", "INF", ".5", "-2"])
     period = chance.choice(["", "2021-Q1", " 2021", "02021", "2016"])
+    last = "</generic:Attributes>"
     return chance.choice(
         [
-            *(body, f"{body}\n<!-- end -->", f"{body}x", body + body, f" {body}", body[:-1]),
+            body, f"{body}\n<!-- end -->", f"{body}x", body + body, f" {body}", body[:-1],
             body.replace("><", ">\n  <"),
-            body.replace("</generic:Attributes>", '<generic:Value id="PARTNER" value="a&amp;b"/></generic:Attributes>', 1),
-            body.replace("</generic:Attributes>", '<generic:Value id="NEW_FIELD" value=" x "/></generic:Attributes>'),
+            body.replace(last, f'<generic:Value id="PARTNER" value="a&amp;b"/>{last}', 1),
+            body.replace(last, f'<generic:Value id="NEW_FIELD" value=" x "/>{last}'),
             re.sub(r"(?s)<generic:SeriesKey>.*?</generic:SeriesKey>", "<generic:SeriesKey/>", body, count=1),
             re.sub(r"<generic:ObsDimension[^>]*>", "", body, count=1),
             re.sub(r"<generic:ObsValue[^>]*>", "", body, count=1),

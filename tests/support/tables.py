@@ -119,4 +119,5 @@ def codelist_response(name: str, codes: dict[str, str] | str, minute: int = 0) -
 
 
 def _response(body: str | None, minute: int) -> dict:
-    return {"response_id": next(_ids), "fetched_at": START + timedelta(minutes=minute), "http_status": 200, "body": body}
+    fetched_at = START + timedelta(minutes=minute)
+    return {"response_id": next(_ids), "fetched_at": fetched_at, "http_status": 200, "body": body}

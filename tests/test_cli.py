@@ -26,7 +26,7 @@ def test_saved_result_is_whole_and_overwrites_nothing(spark, tiny_dir, tmp_path)
         main(command)
 
 
-@pytest.mark.parametrize("arguments", [["no_such_query", "."], ["top_partners", ".", "k=3"], ["top_partners", ".", "3"]])
+@pytest.mark.parametrize("arguments", [["unheard_of", "."], ["top_partners", ".", "k=3"], ["top_partners", ".", "3"]])
 def test_mistakes_are_refused_before_spark_starts(arguments):
     with pytest.raises(SystemExit, match="2"):
         main(["run", *arguments])

@@ -32,8 +32,8 @@ def test_route_counts_are_close(spark, data_dir):
 
 def test_routes_used_in_several_years_count_once(spark):
     detail = spark.range(900_000).selectExpr(
-        *("'import' AS flow", "1 AS cty_code", "2020 + int(id / 300000) AS year"),
-        *("int(id % 300) AS port", "int(id % 300000 / 300) AS commodity"),
+        "'import' AS flow", "1 AS cty_code", "2020 + int(id / 300000) AS year",
+        "int(id % 300) AS port", "int(id % 300000 / 300) AS commodity",
     )
     routes = {row["period"]: row["routes"] for row in rows_of(estimates.distinct_routes(detail))}
     assert routes == pytest.approx(dict.fromkeys(["2020", "2021", "2022", "ALL"], 300_000), rel=0.05)

@@ -32,7 +32,8 @@ def one_row(value: str) -> list:
 
 
 def reasons(spark, landing, name: str) -> list[str]:
-    return [row[1] for row in values_of(spark.read.parquet(f"{landing}/rejects/{name}"), "response_id", "reject_reason")]
+    rejects = spark.read.parquet(f"{landing}/rejects/{name}")
+    return [reason for _, reason in values_of(rejects, "response_id", "reject_reason")]
 
 
 def test_columns_are_found_by_name_and_unknown_ones_are_kept(spark, tmp_path):
@@ -81,7 +82,8 @@ def test_rerun_replaces_only_the_years_it_loads(spark, tmp_path):
 
 
 def test_latest_codelist_words_a_code_and_broken_lists_give_nothing(spark, tmp_path):
-    later = '<Code id="01"><Name> A &amp; B\n</Name><Name>Second</Name></Code><Code id="01"/><Code><Name>X</Name></Code>'
+    later = '<Code id="01"><Name> A &amp; B\n</Name><Name>Second</Name></Code>'
+    later += '<Code id="01"/><Code><Name>No id</Name></Code>'
     cut_off = codelist_response("CL", {"03": "Lost"}, minute=9)
     responses = [
         codelist_response("CL", later, minute=5),

@@ -24,7 +24,8 @@ def data_dir(request) -> str:
 
 
 def test_forecast_beats_last_years_values(spark, data_dir):
-    totals = {(row["commodity"], row["month_start"]): row["total_value"] for row in stated_rows("monthly_import_totals", data_dir)}
+    monthly = stated_rows("monthly_import_totals", data_dir)
+    totals = {(row["commodity"], row["month_start"]): row["total_value"] for row in monthly}
     expected = [
         {"commodity": commodity, "month_start": date(2025, month, 1)}
         | {"actual_value": totals.get((commodity, date(2025, month, 1)), 0.0)}
@@ -161,11 +162,13 @@ def test_counterfactual_covers_every_commodity_imported_that_year(spark, data_di
     rows = rows_of(queries.tariff_counterfactual_imports(spark, data_dir))
     assert sorted(row["commodity"] for row in rows) == sorted({row["commodity"] for row in imported})
     assert sum(row["actual_value"] for row in rows) == pytest.approx(sum(row["import_value"] for row in imported))
-    assert all(0 < row["counterfactual_low"] <= row["counterfactual_value"] <= row["counterfactual_high"] for row in rows)
+    for row in rows:
+        assert 0 < row["counterfactual_low"] <= row["counterfactual_value"] <= row["counterfactual_high"]
 
 
 def test_elasticity_is_null_without_variation_and_has_no_error_without_freedom(spark):
-    rows = [(1, "01", 10.0, 0.1), (1, "01", 20.0, 0.1), (2, "02", 100.0, 0.0), (2, "02", 25.0, 1.0), (3, "03", 5.0, -1.0)]
+    rows = [(1, "01", 10.0, 0.1), (1, "01", 20.0, 0.1), (2, "02", 100.0, 0.0), (2, "02", 25.0, 1.0)]
+    rows.append((3, "03", 5.0, -1.0))
     duties = spark.createDataFrame(rows, "commodity int, chapter string, import_value double, effective_rate double")
     constant, exact, overall = values_of(elasticity.fit_elasticities(duties))
     assert constant == ("01", 2, 1, None, None)

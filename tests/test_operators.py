@@ -53,7 +53,8 @@ def test_medians_are_exact(spark, sortable_values):
     assert found == sorted((key, median(values), len(values)) for key, values in groups.items())
 
 
-def test_components_of_a_long_chain_and_a_hub(spark):
+def test_components_of_a_long_chain_and_a_hub(spark, settings):
+    settings({BROADCAST_SETTING: 50_000})
     chain = spark.range(5_000).selectExpr("id AS source", "id + 1 AS target")
     hub = spark.range(10_001, 13_000).selectExpr("id AS source", "10000L AS target")
     odd = spark.createDataFrame([(-1, -2), (-2, -1), (-3, -3), (-4, None)], "source long, target long")

@@ -2,37 +2,59 @@
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from quayledger.operators.lookup import BROADCAST_SETTING
-from tests.support.compare import assert_same_rows, rows_of
+from tests.support.compare import Rows, assert_same_rows, rows_of
 from tests.support.expected import EXACT, QUERIES, expected_rows
 from tests.support.tables import land
 
-# Nothing counts as small, so joins take the path they take on a large cluster.
+# The corrupted tables are also read in a session where nothing counts as small, so joins take the path they take on
+# a large cluster, and whose time zone and SQL mode differ from the usual ones.
 UNUSUAL_SESSION = {
     BROADCAST_SETTING: -1,
     "spark.sql.autoBroadcastJoinThreshold": -1,
     "spark.sql.session.timeZone": "America/St_Johns",
+    "spark.sql.ansi.enabled": False,
     "spark.sql.shuffle.partitions": 3,
 }
 ROWS_WITHOUT_INPUT = {"monthly_fetch_coverage": 2 * 3 * 72, "raw_column_profile": 138}
 
 
-@pytest.mark.parametrize("name", EXACT)
-def test_result_on_sample_tables(spark, sample_dir, name):
-    expected = expected_rows(name, sample_dir)
-    assert expected
-    assert_same_rows(QUERIES[name](spark, sample_dir), expected)
+@pytest.fixture(scope="module")
+def folders(sample_dir, rough_dir, tmp_path_factory) -> dict[str, str]:
+    empty_dir = land(tmp_path_factory.mktemp("empty"))
+    return {"sample": sample_dir, "corrupted": rough_dir, "unusual": rough_dir, "empty": empty_dir}
+
 
+@pytest.fixture(scope="module")
+def results(request, spark, folders):
+    """Run the selected cases a few at a time, each in its own session; one alone leaves most cores idle."""
 
+    def run(tables: str, name: str) -> Rows:
+        session = spark.newSession()
+        for key, value in UNUSUAL_SESSION.items() if tables == "unusual" else []:
+            session.conf.set(key, value)
+        no_waiting = {"retry_delay": 0} if QUERIES[name].__module__.endswith("plans.queries") else {}
+        return rows_of(QUERIES[name](session, folders[tables], **no_waiting))
+
+    cases = [item.callspec.params for item in request.session.items if item.module is request.module]
+    pool = ThreadPoolExecutor(5)
+    yield {(case["tables"], case["name"]): pool.submit(run, **case) for case in cases}
+    pool.shutdown(cancel_futures=True)
+
+
+@pytest.mark.parametrize("tables", ["sample", "corrupted", "unusual"])
 @pytest.mark.parametrize("name", EXACT)
-def test_result_on_corrupted_tables_in_an_unusual_session(spark, settings, rough_dir, name):
-    settings(UNUSUAL_SESSION)
-    assert_same_rows(QUERIES[name](spark, rough_dir), expected_rows(name, rough_dir))
+def test_result_is_as_stated(results, folders, tables, name):
+    expected = expected_rows(name, folders[tables])
+    assert expected
+    assert_same_rows(results[tables, name].result(), expected)
 
 
+@pytest.mark.parametrize("tables", ["empty"])
 @pytest.mark.parametrize("name", QUERIES)
-def test_empty_tables_give_an_empty_result(spark, tmp_path, name):
-    no_waiting = {"retry_delay": 0} if QUERIES[name].__module__.endswith("plans.queries") else {}
-    assert len(rows_of(QUERIES[name](spark, land(tmp_path), **no_waiting))) == ROWS_WITHOUT_INPUT.get(name, 0)
+def test_empty_tables_give_an_empty_result(results, tables, name):
+    assert len(results[tables, name].result()) == ROWS_WITHOUT_INPUT.get(name, 0)

@@ -74,9 +74,12 @@ def test_filters_select_part_of_the_whole_answer(spark, sample_dir, name, filter
     assert_same_rows(QUERIES[name](spark, sample_dir, **filters), expected)
 
 
-def test_one_commodity_with_a_leading_zero(spark, warehouse, sample_dir):
+def test_one_commodity_with_a_leading_zero_in_time_order(spark, warehouse, sample_dir):
     everything = stated_rows("trade_vs_tariff", sample_dir)
     commodity = min(row["commodity"] for row in everything)
     assert commodity < 100_000
     expected = [row for row in everything if row["commodity"] == commodity]
     assert_same_rows(queries.trade_vs_tariff(spark, warehouse.root, commodity), expected)
+    for series in (queries.trade_vs_tariff, queries.commodity_monthly_series, queries.commodity_tariff_series):
+        months = [row["month_start"] for row in rows_of(series(spark, warehouse.root, commodity=commodity))]
+        assert months == sorted(months)

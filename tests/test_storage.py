@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from quayledger.operators.lineage import materialize
 from quayledger.sources.csv_files import read_csv, write_csv
 from quayledger.storage import files
+from quayledger.storage.parquet import write_dataset
 from quayledger.storage.versioned import VersionedTable
 from quayledger.storage.workspace import output_folder, shared_folder
 from tests.support.compare import values_of
@@ -58,6 +59,15 @@ def test_a_version_is_never_overwritten(spark, table):
         files.create_json(spark, files.join(table.root, "versions", "0000000001.json"), {})
 
 
+@pytest.mark.parametrize("write", [write_dataset, write_csv])
+def test_someone_elses_folder_is_never_replaced(spark, tmp_path, write):
+    (tmp_path / "countries").mkdir()
+    (tmp_path / "countries/notes.txt").write_text("keep me")
+    with pytest.raises(FileExistsError, match="not written by this library"):
+        write(spark.range(1), str(tmp_path / "countries"))
+    assert (tmp_path / "countries/notes.txt").read_text() == "keep me"
+
+
 def test_work_goes_to_the_configured_shared_folder(spark):
     configured = spark.conf.get("spark.checkpoint.dir")
     assert configured in output_folder(spark)
