@@ -10,82 +10,86 @@ from quayledger.warehouse.facts import read_detail, read_imports, read_trade
 
 
 def top_commodities(spark: SparkSession, data_dir: str, top: int = 10) -> DataFrame:
-    """Name the largest import and export commodities of each year."""
+    """The ``top`` commodities by value for each flow and year, with their share of all trade."""
     return rankings.rank_commodities(read_trade(spark, data_dir), top)
 
 
 def top_partners(spark: SparkSession, data_dir: str, top: int = 10) -> DataFrame:
-    """Name the largest trading partners of each year by two-way trade, with their rank a year before."""
+    """The ``top`` countries by imports plus exports for each year, and where they stood the year before."""
     return rankings.rank_partners(read_trade(spark, data_dir), top)
 
 
 def commodity_hierarchy_totals(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Total yearly trade at every level of the commodity code, for drilling down."""
+    """A drill-down table: value and countries per flow, year and two-, four- and six-digit code, and for 'ALL'."""
     return rankings.hierarchy_totals(read_trade(spark, data_dir))
 
 
 def port_activity(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rank ports by yearly trade and split their traffic into air, vessel and other transport."""
+    """A league table of ports per flow and year, with modes of transport, tonnage and main chapter."""
     return rankings.rank_ports(read_trade(spark, data_dir, ["port"]))
 
 
 def state_export_specialisation(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Show which commodities each state exports out of proportion to the nation."""
+    """What each state is known for: location quotients of exports per year, state and commodity."""
     return rankings.location_quotients(read_trade(spark, data_dir, ["state"], ["export"]))
 
 
 def trade_balance(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Give the monthly trade balance per country and chapter, with its running total in the year."""
+    """Exports minus imports per country, chapter and month, and for the year so far."""
     return series.balances(read_trade(spark, data_dir))
 
 
 def import_trends(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Give every commodity a gap-free import series with a twelve-month total and year-on-year growth."""
+    """Imports per commodity for every month, zeros included, with a rolling year and growth on a year ago."""
     return series.trends(read_imports(spark, data_dir))
 
 
 def supply_spells(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find when each country starts and stops supplying a commodity."""
+    """One row per unbroken run of months in which a country supplied a commodity, and whether it still goes on."""
     return series.spells(read_imports(spark, data_dir))
 
 
 def supplier_concentration(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Measure how much each imported commodity depends on few supplier countries."""
+    """Supply risk per commodity and year: number of countries, Herfindahl index and the leaders' shares."""
     return sourcing.concentration(read_imports(spark, data_dir))
 
 
 def trade_diversion(
     spark: SparkSession, data_dir: str, country: str = SURCHARGED_COUNTRY, year: int = 2025, first_month: int = 2
 ) -> DataFrame:
-    """Show which countries gained or lost each commodity's market after the blanket duties."""
+    """Who took over the goods that ``country`` supplied: market shares in ``year`` against the year before.
+
+    One row per commodity and supplying country. Both years count from ``first_month``, when the blanket duties
+    began.
+    """
     return sourcing.diversion(read_imports(spark, data_dir), country, year, first_month)
 
 
 def import_growth_margins(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Show whether imports from a country changed through new, discontinued or continuing commodities."""
+    """Whether imports from a country changed through new, discontinued or continuing commodities, per year."""
     return sourcing.growth_margins(read_imports(spark, data_dir))
 
 
 def import_price_index(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Separate price from volume with a chained monthly unit-value index per chapter."""
+    """How import prices moved per chapter and month, as an index that starts at 100."""
     return prices.chained_index(read_imports(spark, data_dir))
 
 
 def unit_value_outliers(spark: SparkSession, data_dir: str, factor: float = 10, min_peers: int = 5) -> DataFrame:
-    """Flag import rows whose price per unit is implausible for their commodity."""
+    """Import rows priced over ``factor`` times above or below comparable ones, usually a wrong quantity."""
     return prices.outliers(read_imports(spark, data_dir), factor, min_peers)
 
 
 def approx_distinct_routes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimate through how many port and commodity combinations each country trades."""
+    """Roughly how many pairs of port and commodity each country uses, per flow and year and for 'ALL' years."""
     return estimates.distinct_routes(read_detail(spark, data_dir, ["port"]))
 
 
 def approx_value_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimate typical and very large monthly trade values per chapter and year."""
+    """The approximate median, 90th and 99th percentile of row values per flow, chapter and year."""
     return estimates.value_quantiles(read_trade(spark, data_dir))
 
 
 def approx_busy_lanes(spark: SparkSession, data_dir: str, min_share: float = 0.001) -> DataFrame:
-    """Find the country and port pairs that carry most import records."""
+    """The pairs of country and port that each account for at least ``min_share`` of all import rows."""
     return estimates.busy_lanes(read_detail(spark, data_dir, ["port"], ["import"]), min_share)

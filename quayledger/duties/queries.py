@@ -19,19 +19,25 @@ from quayledger.warehouse.facts import read_imports
 
 
 def estimated_duty(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimate the ordinary, surcharge and blanket duty on imports from the surcharged country."""
+    """What imports from the surcharged country paid per commodity and month, by kind of duty.
+
+    Rates are those of the corrected timeline. Where it has none, the row stays and the duties are null.
+    """
     return monthly.read_duties(spark, data_dir).drop("chapter")
 
 
 def blanket_duty_scenarios(
     spark: SparkSession, data_dir: str, scenarios: Mapping[str, Events] = monthly.SCENARIOS
 ) -> DataFrame:
-    """Compare the duty on actual imports under alternative lists of blanket events."""
+    """What the same imports would have paid under other blanket duties, per scenario, chapter and month.
+
+    ``scenarios`` maps a name to a list of (date, level) events. Import values are held fixed.
+    """
     return monthly.scenario_duties(monthly.read_duties(spark, data_dir), scenarios)
 
 
 def state_tariff_exposure(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Show how hard the tariffs hit each state's imports, month by month."""
+    """Duty per state and month, relative to the imports that pay it and to all the state's imports."""
     return monthly.state_exposure(read_imports(spark, data_dir, "state"), read_known_terms(spark, data_dir))
 
 
@@ -42,30 +48,30 @@ def tariff_change_impact(
     last: date | str = date(2025, 10, 1),
     months: int = 3,
 ) -> DataFrame:
-    """Compare imports before and after every tariff change, for the surcharged country and all others."""
+    """A before-and-after table for every change of a commodity's rate, with other countries as the control."""
     imports, terms = read_imports(spark, data_dir), read_known_terms(spark, data_dir)
     return monthly.change_impact(imports, terms, first, last, months)
 
 
 def timeline_correction_effects(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Show which imports get another rate under the corrected timeline, before reports are switched to it."""
+    """Imports that get another rate under the corrected timeline, to review before reports switch to it."""
     published, corrected = (read_known_terms(spark, data_dir, version) for version in (False, True))
     return monthly.correction_effects(read_imports(spark, data_dir), published, corrected)
 
 
 def specific_duty_equivalents(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Express per-unit duties, which the timeline leaves out, as a fraction of import value."""
+    """Duties in dollars per unit as a fraction of value, per commodity, unit and year; the timeline omits them."""
     schedule = read_table(spark, data_dir, "tariff_schedule")
     return yearly.ad_valorem_equivalents(read_imports(spark, data_dir), schedule)
 
 
 def annual_tariff_burden(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Combine annual import values and tariff rates into a weighted tariff per reporter and partner."""
+    """The import-weighted tariff, and the duty it implies, per reporter, partner and year."""
     return yearly.tariff_burden(read_table(spark, data_dir, "annual_indicators"))
 
 
 def preference_margins(spark: SparkSession, data_dir: str, reporter_name: str = HOME_REPORTER) -> DataFrame:
-    """Show by how many percentage points each partner's tariff undercuts the general rate."""
+    """The percentage points that a partner saves against the general rate, per product and year."""
     responses = read_table(spark, data_dir, "sdmx_responses")
     scope = TariffScope.of(current_codes(responses), reporter_name)
     return yearly.margins_of_preference(tariffs_in_scope(parse_data(tariff_responses(responses)), scope))

@@ -24,7 +24,11 @@ def monthly_trade_ingest(
     years: Iterable[int] | None = None,
     output_dir: str | None = None,
 ) -> DataFrame:
-    """Land complete monthly pulls per flow, level and year, and show the rows under common column names."""
+    """Unpack the JSON of complete monthly pulls into Parquet folders per flow, level and year.
+
+    Returns one row per landed data row (``response_id``, ``row_no``), still as text, with ``place``, ``commodity``,
+    ``description`` and ``value_mo`` taken from whichever columns the row's flow and level use.
+    """
     responses = read_table(spark, data_dir, "monthly_responses")
     landed = monthly.ingest_monthly(responses, output_folder(spark, output_dir), flows, levels, years)
     return with_common_names(landed).select(
@@ -34,7 +38,10 @@ def monthly_trade_ingest(
 
 
 def discarded_pulls(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List the monthly pulls that land nothing, with the prefixes to fetch again."""
+    """Pulls that land nothing because a request failed or never happened.
+
+    One row per pull, with the reason and the commodity prefixes to fetch again.
+    """
     verdicts = monthly.validate(read_table(spark, data_dir, "monthly_responses"))
     return monthly.discarded(monthly.pull_outcomes(verdicts))
 
@@ -47,7 +54,11 @@ def annual_indicator_ingest(
     reporter_name: str | None = None,
     output_dir: str | None = None,
 ) -> DataFrame:
-    """Flatten annual trade and tariff responses into two datasets, for the indicators the codelist selects."""
+    """Unpack the XML of annual answers into a trade and a tariff dataset.
+
+    Returns one row per observation. Only the years asked for are kept, and only indicators that the codelist names
+    as trade measures or as tariffs in percent.
+    """
     responses = read_table(spark, data_dir, "sdmx_responses")
     codes, folder = codelists.current_codes(responses), output_folder(spark, output_dir)
     landed = annual.ingest_annual(responses, codes, folder, first_year, last_year, reporter_name)
@@ -61,7 +72,10 @@ def partner_tariff_ingest(
     datatype: str = partner_tariffs.REPORTED,
     output_dir: str | None = None,
 ) -> DataFrame:
-    """Flatten a reporter's tariff responses into one folder per partner."""
+    """Unpack the tariffs that one reporter charges each partner, into a folder per partner.
+
+    Returns one row per observation; rates are in percent.
+    """
     responses = read_table(spark, data_dir, "sdmx_responses")
     scope = partner_tariffs.TariffScope.of(codelists.current_codes(responses), reporter_name, datatype)
     landed = partner_tariffs.ingest_partner_tariffs(responses, scope, output_folder(spark, output_dir))
@@ -69,6 +83,9 @@ def partner_tariff_ingest(
 
 
 def codelist_ingest(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Parse the country, product and indicator codelists into one lookup table."""
+    """Store the names behind the annual service's country, product and indicator codes.
+
+    One row per list and code, in the wording of the latest answer that has it.
+    """
     responses = read_table(spark, data_dir, "sdmx_responses")
     return codelists.ingest_codelists(responses, output_folder(spark, output_dir))

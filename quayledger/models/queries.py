@@ -13,44 +13,61 @@ from quayledger.warehouse.facts import read_imports
 
 
 def seasonal_adjustment(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Remove the seasonal pattern from every commodity's monthly imports, so that trends and tariffs show."""
+    """Imports per commodity and month with the usual effect of the calendar month divided out."""
     return seasonality.adjust_seasonally(monthly_totals(read_imports(spark, data_dir), "commodity"))
 
 
 def import_forecast(spark: SparkSession, data_dir: str, year: int = 2025) -> DataFrame:
-    """Forecast each commodity's monthly imports in ``year`` from the years before, next to what happened."""
+    """Twelve monthly forecasts per commodity for ``year``, learned only from the years before it.
+
+    The actual value and that of a year earlier stand next to each, so that a past year tests the model.
+    """
     return seasonality.forecast_year(monthly_totals(read_imports(spark, data_dir), "commodity"), year)
 
 
 def state_port_allocation(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimate which ports serve which states, from two tables that each show only one side."""
+    """An estimated table of import value by state and port for each year, which the source never publishes."""
     return allocation.allocate(read_imports(spark, data_dir, "port"), read_imports(spark, data_dir, "state"))
 
 
 def tariff_elasticity(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Fit how strongly imports from the surcharged country respond to the tariff, per chapter and overall."""
+    """By how many percent imports from the surcharged country move when duty makes them 1% dearer.
+
+    One row per chapter and one for 'ALL', each with its standard error.
+    """
     return elasticity.fit_elasticities(read_duties(spark, data_dir))
 
 
 def tariff_counterfactual_imports(
     spark: SparkSession, data_dir: str, year: int = 2025, confidence: float = 0.95
 ) -> DataFrame:
-    """Estimate each commodity's imports from the surcharged country without the blanket duties, with bounds."""
+    """Imports from the surcharged country in ``year`` had there been no blanket duties, per commodity.
+
+    ``counterfactual_low`` and ``counterfactual_high`` bound the estimate at the given ``confidence``;
+    ``lost_value`` is the estimate minus the actual value.
+    """
     return elasticity.without_blanket_duties(read_duties(spark, data_dir), year, confidence)
 
 
 def missing_quantity_estimates(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimate import quantities that the source flags as missing, and test the estimates on known ones."""
+    """Quantities for the import rows that lack one, from the prices of comparable shipments.
+
+    June's known rows are held out and estimated too (``kind`` 'holdout'), which shows how good the estimates are.
+    """
     return quantities.estimate_quantities(read_imports(spark, data_dir))
 
 
 def commodity_segments(spark: SparkSession, data_dir: str, count: int = 5) -> DataFrame:
-    """Group imported commodities by how they are sourced and shipped, to find those with alike exposure."""
+    """Sort imported commodities into ``count`` clusters with similar suppliers and modes of transport."""
     return segments.assign_segments(segments.sourcing_features(read_imports(spark, data_dir)), count)
 
 
 def chapter_from_description(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Learn to suggest a tariff chapter from a goods description, and try it on held-out lines."""
+    """Train the chapter classifier on the schedule and return its suggestions for the held-out lines.
+
+    A suggestion that differs from ``chapter`` is an error of the model or a hint at a miscoded line. For new goods
+    use ``ChapterModel.predict``.
+    """
     examples = materialize(chapters.labelled_examples(read_table(spark, data_dir, "tariff_schedule")))
     model = chapters.ChapterModel.fit(examples.where("NOT held_out"))
     return model.predict(examples.where("held_out").drop("held_out"))

@@ -25,9 +25,10 @@ def warehouse_refresh(
     output_dir: str | None = None,
     database: str | None = None,
 ) -> DataFrame:
-    """Run the scheduled refresh from landed data: all raw tables, then all staged views.
+    """The regular load: rebuild the raw tables from landed data, then publish and check the staged views.
 
-    Returns a summary of the published views, or of the raw tables if only that stage ran.
+    Returns rows, null measures and the measure's sum per view and year, or the inventory of the raw tables if only
+    that stage ran.
     """
     warehouse = Warehouse(spark, output_folder(spark, output_dir), database)
     loads.refresh(warehouse, LandedTables(spark, data_dir), stages, retry_delay, resume)
@@ -42,7 +43,10 @@ def full_load_from_responses(
     output_dir: str | None = None,
     database: str | None = None,
 ) -> DataFrame:
-    """Load an empty warehouse from fetched responses and tariff files, and summarise its staged views."""
+    """The first load: from fetched responses and tariff tables all the way to staged views.
+
+    Returns rows, null measures and the measure's sum per view and year.
+    """
     warehouse = Warehouse(spark, output_folder(spark, output_dir), database)
     loads.full_load(warehouse, data_dir, retry_delay, resume)
     return loads.summarize_published(warehouse)

@@ -19,7 +19,7 @@ from quayledger.warehouse.staging import VIEWS
 def annual_missing_slices(
     spark: SparkSession, data_dir: str, first_year: int = annual.FIRST_YEAR, last_year: int = annual.LAST_YEAR
 ) -> DataFrame:
-    """List the annual product, indicator and year slices that should have landed but did not."""
+    """The to-do list of the annual fetch: wanted indicators, products and years for which a reporter has no row."""
     codes = codelists.current_codes(read_table(spark, data_dir, "sdmx_responses"))
     indicators = read_table(spark, data_dir, "annual_indicators")
     return coverage.missing_annual_slices(indicators, codes, range(first_year, last_year + 1))
@@ -28,7 +28,7 @@ def annual_missing_slices(
 def partner_tariff_missing_slices(
     spark: SparkSession, data_dir: str, reporter_name: str = HOME_REPORTER
 ) -> DataFrame:
-    """List the partner and commodity pairs whose tariffs still have to be fetched."""
+    """The to-do list of the tariff fetch: partners and products without a rate, and the attempts made so far."""
     responses = read_table(spark, data_dir, "sdmx_responses")
     codes = codelists.current_codes(responses)
     return coverage.missing_partner_tariffs(responses, codes, TariffScope.of(codes, reporter_name))
@@ -37,7 +37,7 @@ def partner_tariff_missing_slices(
 def monthly_fetch_coverage(
     spark: SparkSession, data_dir: str, first_year: int = 2020, last_year: int = 2025
 ) -> DataFrame:
-    """Show for every flow, level and month whether it landed, so that an ingest knows what to fetch again."""
+    """The to-do list of the monthly fetch: every flow, level and month as 'landed', 'failed' or 'missing'."""
     responses = read_table(spark, data_dir, "monthly_responses")
     return coverage.fetch_coverage(responses, range(first_year, last_year + 1))
 
@@ -45,7 +45,10 @@ def monthly_fetch_coverage(
 def annual_monthly_coverage(
     spark: SparkSession, data_dir: str, reporter_name: str = HOME_REPORTER
 ) -> DataFrame:
-    """Measure how much of each partner's published annual trade the landed monthly data covers."""
+    """Landed monthly trade as a fraction of the annual service's total, per flow, partner and year.
+
+    A ``coverage`` well below 1 points to months or commodities that never landed.
+    """
     codes = codelists.current_codes(read_table(spark, data_dir, "sdmx_responses"))
     reporter = codelists.code_named(codes, codelists.INDICATOR_COUNTRIES, reporter_name)
     annual_trade = VIEWS["annual_trade"].apply(open_raw(spark, data_dir).raw("annual_trade"))
@@ -56,34 +59,43 @@ def annual_monthly_coverage(
 def staging_reject_report(
     spark: SparkSession, data_dir: str, strict: bool = False, output_dir: str | None = None
 ) -> DataFrame:
-    """Find the cells that typed staging cannot read, and set their rows aside; if ``strict``, fail on any."""
+    """Quarantine the monthly rows that have an unreadable code or amount; if ``strict``, fail on any.
+
+    Returns one row per table, column and bad text, with its count and the months affected.
+    """
     tables = _monthly_tables(spark, data_dir)
     return cells.reject_report(cells.quarantine_bad_rows(tables, output_folder(spark, output_dir), strict))
 
 
 def raw_column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Profile every column of the raw monthly tables, to spot markers and junk before typing them."""
+    """Nulls, '-' markers, distinct texts and lengths for each column of the six monthly tables."""
     return cells.profile_columns(_monthly_tables(spark, data_dir))
 
 
 def duplicate_key_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find keys that occur more than once in the monthly tables, and how much they inflate totals."""
+    """Keys with several detail rows, whether these are repeats or revisions, and the value they add.
+
+    ``versions`` is 1 if the rows are identical.
+    """
     tables = _monthly_tables(spark, data_dir)
     return union_all(consistency.duplicate_keys(raw, MONTHLY[name]) for name, raw in tables.items())
 
 
 def district_subtotal_check(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find published all-district subtotals that disagree with the sum of their district rows."""
+    """Countries, commodities and months whose districts do not add up to the service's own subtotal."""
     return consistency.subtotal_mismatches(read_facts(spark, data_dir))
 
 
 def year_to_date_check(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find months whose published year-to-date value disagrees with the monthly values."""
+    """Months whose year-to-date figure is not the sum of the months so far, a sign of lost or revised rows."""
     return consistency.year_to_date_mismatches(read_detail(spark, data_dir))
 
 
 def cross_level_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Check that the district, port and state tables report the same yearly trade."""
+    """Yearly trade per flow, country and commodity as the district, port and state tables each report it.
+
+    ``agrees`` is true if all three have it and lie within 1% of the largest.
+    """
     return consistency.reconcile_levels(read_detail(spark, data_dir, LEVELS))
 
 

@@ -46,24 +46,24 @@ STATE_REQUESTS = (
 def annual_indicator_page(
     spark: SparkSession, data_dir: str, requests: Requests = INDICATOR_REQUESTS
 ) -> DataFrame:
-    """Serve filtered pages of annual trade or tariff indicators."""
+    """Pages of annual trade or tariff observations, filtered by partner and year."""
     return _answer(pages.indicator_page, open_raw(spark, data_dir), requests)
 
 
 def commodity_totals_page(
     spark: SparkSession, data_dir: str, requests: Requests = COMMODITY_REQUESTS
 ) -> DataFrame:
-    """Serve pages of import or export totals per commodity, optionally for one country, year and month."""
+    """Pages of the value traded per commodity, filtered by flow, country, year and month."""
     return _answer(pages.commodity_page, open_raw(spark, data_dir), requests)
 
 
 def port_trade_page(spark: SparkSession, data_dir: str, requests: Requests = PORT_REQUESTS) -> DataFrame:
-    """Serve filtered pages of monthly imports or exports by port."""
+    """Pages of the monthly port rows, filtered by flow, country and year."""
     return _answer(pages.port_page, open_raw(spark, data_dir), requests)
 
 
 def state_trade_page(spark: SparkSession, data_dir: str, requests: Requests = STATE_REQUESTS) -> DataFrame:
-    """Serve filtered pages of monthly imports or exports by state."""
+    """Pages of the monthly state rows, filtered by flow, country, year and state."""
     return _answer(pages.state_page, open_raw(spark, data_dir), requests)
 
 
@@ -75,7 +75,11 @@ def product_shares(
     flow: str | None = None,
     product_class: str | None = None,
 ) -> DataFrame:
-    """Show each product group's share of annual imports and exports, folding small ones into 'Others'."""
+    """What a year's trade with the world consists of, in percent per product group.
+
+    Shares are taken within one reporter, year, flow and class of product codes. Groups below ``threshold`` percent
+    are shown together as 'Others'.
+    """
     trade = annual_charts.world_trade(open_raw(spark, data_dir), year, flow, product_class)
     return annual_charts.shares_with_others(trade, threshold)
 
@@ -83,12 +87,12 @@ def product_shares(
 def import_export_comparison(
     spark: SparkSession, data_dir: str, threshold: float = SHARE_THRESHOLD, year: Code = None
 ) -> DataFrame:
-    """Compare annual imports and exports per range of chapters, in long form for a grouped bar chart."""
+    """An import bar and an export bar for each range of chapters, per reporter and year."""
     return annual_charts.compare_flows(product_shares(spark, data_dir, threshold, year, product_class="HS"))
 
 
 def annual_trade_summary(spark: SparkSession, data_dir: str, year: Code = None) -> DataFrame:
-    """Give the headline annual import and export totals in trillions of dollars."""
+    """The dashboard's two headline numbers, total imports and exports, per reporter and year."""
     trade = annual_charts.world_trade(open_raw(spark, data_dir), year, product_class="HS")
     return annual_charts.headline_totals(trade)
 
@@ -101,7 +105,7 @@ def country_volume_map(
     month: Code = None,
     iso_dir: str | None = None,
 ) -> DataFrame:
-    """Total monthly trade per country, with ISO code and logarithm for the world map.
+    """The data of the world map: one row per flow, month and country name, with ISO code and log value.
 
     ``iso_dir`` is the folder of ``country_iso3`` if that is not ``data_dir``.
     """
@@ -112,19 +116,23 @@ def country_volume_map(
 def commodity_monthly_series(
     spark: SparkSession, data_dir: str, country: str = SURCHARGED_COUNTRY, commodity: Code = None
 ) -> DataFrame:
-    """Give the monthly import series of every commodity, or of one in time order, from one country."""
+    """Imports from one country per commodity and month; a single ``commodity`` comes in time order."""
     series = monthly_charts.import_series(open_raw(spark, data_dir), country, commodity)
     return monthly_charts.in_time_order(series) if commodity else series
 
 
 def commodity_tariff_series(spark: SparkSession, data_dir: str, commodity: Code = None) -> DataFrame:
-    """Give the monthly tariff series of every commodity, or of one in time order, whether or not it is imported."""
+    """Ordinary and effective tariff per commodity and month; a single ``commodity`` comes in time order."""
     series = monthly_charts.tariff_series(open_raw(spark, data_dir), commodity)
     return monthly_charts.in_time_order(series) if commodity else series
 
 
 def trade_vs_tariff(spark: SparkSession, data_dir: str, commodity: Code = None) -> DataFrame:
-    """Put each commodity's imports from the surcharged country and its tariff on one time axis."""
+    """The data of the two-line chart: imports from the surcharged country against the tariff they paid.
+
+    One row per commodity and month that has either, from the commodity's first import on. ``axis_max`` is the upper
+    end for the chart's percent axis.
+    """
     source = open_raw(spark, data_dir)
     imports = monthly_charts.import_series(source, commodity=commodity)
     return monthly_charts.align_series(imports, monthly_charts.tariff_series(source, commodity))

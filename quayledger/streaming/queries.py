@@ -25,7 +25,10 @@ def stream_monthly_ingest(
     files_per_batch: int = FILES_PER_BATCH,
     every: str | None = None,
 ) -> DataFrame:
-    """Land monthly responses as they arrive, once each, despite double deliveries and restarts."""
+    """Append the rows of each good monthly response as it comes, without waiting for the rest of its pull.
+
+    A response that is delivered twice lands once.
+    """
     folder = files.join(output_folder(spark, output_dir), "streamed")
     arriving = stream_table(spark, data_dir, "monthly_responses", files_per_batch)
     responses.land_monthly(arriving, folder, every).awaitTermination()
@@ -42,7 +45,7 @@ def stream_pull_completion(
     files_per_batch: int = FILES_PER_BATCH,
     every: str | None = None,
 ) -> DataFrame:
-    """Track each monthly pull until all nine commodity prefixes have arrived."""
+    """Maintain a status table of pulls, so that a load can start as soon as a month is 'complete'."""
     table = responses.pull_status(spark, output_folder(spark, output_dir))
     progress = responses.pull_progress(stream_table(spark, data_dir, "monthly_responses", files_per_batch))
     runner.keep_current(progress, table, ["pull_id"], every).awaitTermination()
@@ -56,7 +59,7 @@ def stream_fetch_health(
     files_per_batch: int = FILES_PER_BATCH,
     every: str | None = None,
 ) -> DataFrame:
-    """Watch request volume and failures of both statistics services per hour."""
+    """Maintain hourly counts of requests, failures and bytes per feed, to notice when a service is down."""
     table = responses.fetch_health(spark, output_folder(spark, output_dir))
     health = responses.hourly_health(
         stream_table(spark, data_dir, "monthly_responses", files_per_batch),
@@ -73,7 +76,7 @@ def stream_annual_upsert(
     files_per_batch: int = FILES_PER_BATCH,
     every: str | None = None,
 ) -> DataFrame:
-    """Merge arriving annual XML responses into the annual indicator table."""
+    """Maintain the annual indicators, starting from the landed table, with the latest answer for each key."""
     table = indicators.current_indicators(spark, output_folder(spark, output_dir))
     indicators.seed(table, read_table(spark, data_dir, "annual_indicators"))
     arriving = stream_table(spark, data_dir, "sdmx_responses", files_per_batch)
@@ -88,7 +91,7 @@ def stream_country_totals(
     files_per_batch: int = FILES_PER_BATCH,
     every: str | None = None,
 ) -> DataFrame:
-    """Keep monthly import totals per country current, with revisions replacing earlier figures."""
+    """Maintain imports per country and month in which every key counts with its latest release only."""
     totals = imports.country_totals(spark, output_folder(spark, output_dir))
     arriving = stream_table(spark, data_dir, "import_hs", files_per_batch)
     imports.follow_revisions(arriving, current_imports(spark, totals.root), totals, every).awaitTermination()
@@ -102,7 +105,7 @@ def stream_port_duty(
     files_per_batch: int = FILES_PER_BATCH,
     every: str | None = None,
 ) -> DataFrame:
-    """Keep the estimated duty per port and month current as import rows arrive."""
+    """Maintain the value and duty of imports from the surcharged country per port and month."""
     table = imports.port_duties(spark, output_folder(spark, output_dir))
     arriving = stream_table(spark, data_dir, "import_port", files_per_batch)
     duties = imports.duty_by_port(arriving, read_known_terms(spark, data_dir))

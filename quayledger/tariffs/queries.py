@@ -24,10 +24,11 @@ def tariff_timeline_build(
     corrected: bool = False,
     output_dir: str | None = None,
 ) -> DataFrame:
-    """Build and store the monthly effective tariff per six-digit code.
+    """Compute and store what every six-digit code pays in every month.
 
-    ``schedule_path`` and ``crosswalk_path`` name other inputs than the landed tables, such as the published
-    Latin-1 CSV files.
+    One row per ``hts6`` and ``month``. The effective rate is the ordinary rate, plus the surcharge while it is
+    active, plus the blanket level that ``events`` give. ``schedule_path`` and ``crosswalk_path`` name other inputs
+    than the landed tables, such as the published Latin-1 CSV files.
     """
     return timeline.write_timeline(
         spark,
@@ -41,35 +42,48 @@ def tariff_timeline_build(
 
 
 def tariff_timeline_corrected(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Build and store the timeline without shifted codes, lost open-ended lines or carried-over surcharges."""
+    """The timeline as it should be: codes padded, open-ended lines kept, surcharges shown only while active.
+
+    Also has the month's ``blanket_rate``, so that the three parts add up to the effective rate.
+    """
     return tariff_timeline_build(spark, data_dir, corrected=True, output_dir=output_dir)
 
 
 def chapter99_surcharges(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Resolve the rate of every surcharge line, from its number or from its rate text."""
+    """The surcharge lines of the schedule with a numeric rate, read from their text where necessary."""
     return surcharge_lines(prepare_schedule(read_table(spark, data_dir, "tariff_schedule")))
 
 
 def tariff_line_merge(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Attach surcharges to tariff lines through the crosswalk."""
+    """Tariff lines next to the surcharges that the crosswalk gives them.
+
+    One row per schedule row, crosswalk entry and validity period of the surcharge; useful for tracing where a
+    commodity's mean rate comes from.
+    """
     return merge.merge_lines(*read_tariff_tables(spark, data_dir))
 
 
 def tariff_hs6_rollup(spark: SparkSession, data_dir: str, cutoff: date | str = merge.CUTOFF) -> DataFrame:
-    """Roll merged tariff lines up to six-digit codes, with mean rates and validity periods."""
+    """Mean rates and overall validity per six-digit code, the level at which trade is reported."""
     return merge.roll_up(*read_tariff_tables(spark, data_dir), cutoff)
 
 
 def tariff_rate_periods(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Condense the corrected timeline into periods of constant rate."""
+    """The corrected timeline as a change log: one row per code and stretch of months at one rate."""
     return timeline.rate_periods(read_known_terms(spark, data_dir))
 
 
 def tariff_crosswalk_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Show which crosswalk entries the merge silently loses or multiplies."""
+    """What the merge does with each crosswalk pair, since it drops and multiplies rows without a word.
+
+    ``status`` is 'unknown_line', 'dropped_line', 'unknown_surcharge', 'multiplied' or 'ok'.
+    """
     return merge.audit_crosswalk(*read_tariff_tables(spark, data_dir))
 
 
 def surcharge_families(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Group commodities that share surcharges, to see how far the review of one surcharge reaches."""
+    """Clusters of commodities that shared surcharges connect, which a review of any of them can reach.
+
+    One row per ``hts6``, with its family and the family's numbers of commodities and surcharges.
+    """
     return families.find_families(*read_tariff_tables(spark, data_dir))

@@ -29,54 +29,57 @@ YEAR_ENDS = tuple(date(year, 12, 31) for year in range(2023, 2027))
 
 
 def raw_tables_build(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Rebuild the nine raw tables from the landed data, and count what they hold per year."""
+    """Copy the landed data unchanged into nine tables that are quick to read by year, partner and product.
+
+    Returns the rows, products and partners per table and year, counted from what was written.
+    """
     warehouse = Warehouse(spark, output_folder(spark, output_dir))
     warehouse.build(LandedTables(spark, data_dir), build_id=uuid.uuid4().hex)
     return warehouse.inventory()
 
 
 def staged_import_hs(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Publish the typed monthly imports by customs district."""
+    """Publish monthly imports by customs district with numeric codes and amounts."""
     return _publish(spark, data_dir, "import_hs")
 
 
 def staged_export_hs(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Publish the typed monthly exports by customs district."""
+    """Publish monthly exports by customs district with numeric codes, amounts and quantities."""
     return _publish(spark, data_dir, "export_hs")
 
 
 def staged_import_port(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Publish the typed monthly imports by port."""
+    """Publish monthly imports by port with numeric codes and amounts."""
     return _publish(spark, data_dir, "import_port")
 
 
 def staged_export_port(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Publish the typed monthly exports by port."""
+    """Publish monthly exports by port with numeric codes and amounts."""
     return _publish(spark, data_dir, "export_port")
 
 
 def staged_import_state(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Publish the typed monthly imports by state."""
+    """Publish monthly imports by state with numeric codes and amounts."""
     return _publish(spark, data_dir, "import_state")
 
 
 def staged_export_state(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Publish the typed monthly exports by state."""
+    """Publish monthly exports by state with numeric codes and amounts."""
     return _publish(spark, data_dir, "export_state")
 
 
 def staged_annual_trade(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Publish the typed annual trade indicators."""
+    """Publish the annual trade indicators with a numeric year."""
     return _publish(spark, data_dir, "annual_trade")
 
 
 def staged_annual_tariff(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Publish the typed annual tariff indicators."""
+    """Publish the annual tariff indicators with a numeric year."""
     return _publish(spark, data_dir, "annual_tariff")
 
 
 def staged_tariff_timeline(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Publish the tariff timeline with an integer code that matches the staged trade tables.
+    """Publish the timeline with ``hts6`` as an integer, ready to join to the staged trade views.
 
     A warehouse already holds the timeline; for landed tables it is built and written first.
     """
@@ -88,7 +91,10 @@ def staged_tariff_timeline(spark: SparkSession, data_dir: str, output_dir: str |
 
 
 def monthly_facts_union(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Store the six monthly tables as one typed fact table, partitioned by flow, level and year."""
+    """Store both flows at all three levels in one typed table, so that one query can span them.
+
+    Every row is kept. ``is_detail`` marks those that may be added up within one ``geo_level``.
+    """
     facts = read_facts(spark, data_dir, LEVELS).select(
         "flow", "geo_level", "year", "month_start", "cty_code", "district", "port", "state_id", "commodity",
         "value_mo", "air_val_mo", "ves_val_mo", "cnt_val_mo", "quantity_mo", "is_detail",
@@ -98,14 +104,21 @@ def monthly_facts_union(spark: SparkSession, data_dir: str, output_dir: str | No
 
 
 def monthly_summary_table(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Store trade totals per country, commodity and month."""
+    """Store the detail rows summed over districts, as a much smaller source for dashboards.
+
+    One row per flow, country, commodity and month.
+    """
     return summary.write_summary(read_detail(spark, data_dir), output_folder(spark, output_dir))
 
 
 def summary_incremental_refresh(
     spark: SparkSession, data_dir: str, since: date | str = date(2024, 12, 31), output_dir: str | None = None
 ) -> DataFrame:
-    """Store the import summary as of ``since``, fold in the rows released later, and report what changed."""
+    """Summarise the imports released up to ``since``, then add the later releases as one delivery.
+
+    Returns each country, commodity and month that the delivery touched, with rows and value before and after. For
+    routine deliveries call ``summary.fold_in`` on the stored table.
+    """
     imports = read_detail(spark, data_dir, flows=["import"])
     is_new = F.coalesce(F.col("released") > as_date(since), F.lit(False))
     table = summary.running_summary(spark, output_folder(spark, output_dir))
@@ -116,7 +129,11 @@ def summary_incremental_refresh(
 def import_revision_upsert(
     spark: SparkSession, data_dir: str, base_year: int = 2023, output_dir: str | None = None
 ) -> DataFrame:
-    """Load the current import table, release year by release year, with later figures replacing earlier."""
+    """Build a table with only the latest released figure of every import key, one release year at a time.
+
+    One row per country, district, commodity and month. For routine deliveries call ``revisions.merge_releases`` on
+    the stored table.
+    """
     table = revisions.current_imports(spark, output_folder(spark, output_dir))
     history = revisions.releases(read_facts(spark, data_dir, flows=["import"]))
     revisions.load_by_release_year(table, history, base_year)
@@ -127,18 +144,22 @@ def import_revision_upsert(
 def import_vintage_totals(
     spark: SparkSession, data_dir: str, as_of_dates: Iterable[date | str] = YEAR_ENDS
 ) -> DataFrame:
-    """Show monthly country totals as they were known on earlier dates, before later revisions."""
+    """Imports per country and month as an analyst would have seen them on each of the ``as_of_dates``."""
     history = revisions.releases(read_facts(spark, data_dir, flows=["import"]))
     return revisions.vintage_totals(history, as_of_dates)
 
 
 def import_revision_sizes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Measure how much each month's first release was revised, to know how far to trust a fresh month."""
+    """How far each month's figures moved after their first release, and so how far to trust a fresh month."""
     return revisions.revision_sizes(revisions.releases(read_facts(spark, data_dir, flows=["import"])))
 
 
 def port_delivery_merge(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Merge freshly fetched export rows into the port table and label every key's outcome."""
+    """Bring the stored exports by port up to date from complete pulls.
+
+    The table is created from ``export_port`` on first use. Returns one row per port, country, commodity and month,
+    with its old and new value and what happened to it.
+    """
     table = port_deliveries.port_exports(spark, output_folder(spark, output_dir))
     if not table.exists():
         table.replace(port_deliveries.one_value_per_key(read_detail(spark, data_dir, ["port"], ["export"])))
@@ -149,13 +170,13 @@ def port_delivery_merge(spark: SparkSession, data_dir: str, output_dir: str | No
 def commodity_description_history(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Store a commodity dimension that keeps each wording of a description with its validity period."""
+    """Store every wording that a commodity has had, with the dates between which it applied."""
     history = dimensions.description_history(read_facts(spark, data_dir))
     return write_dataset(history, files.join(output_folder(spark, output_dir), "commodity_descriptions"))
 
 
 def country_dimension(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Store one record per trading country, with its current name and ISO code."""
+    """Store a lookup from country code to current name and ISO code that survives renames and odd spellings."""
     months = dimensions.country_months(read_facts(spark, data_dir))
     records = dimensions.countries(months, read_table(spark, data_dir, "country_iso3"))
     return write_dataset(records, files.join(output_folder(spark, output_dir), "countries"))
@@ -164,7 +185,7 @@ def country_dimension(spark: SparkSession, data_dir: str, output_dir: str | None
 def trade_csv_export(
     spark: SparkSession, data_dir: str, table: str = "export_port", output_dir: str | None = None
 ) -> DataFrame:
-    """Deliver a monthly table as UTF-8 CSV files, and return the rows as they read back."""
+    """Write a monthly table as UTF-8 CSV for users outside Spark, and return the rows as they read back."""
     path = files.join(output_folder(spark, output_dir), f"{one_of(table, MONTHLY, 'monthly table')}_csv")
     write_csv(open_raw(spark, data_dir).raw(table), path)
     return read_csv(spark, path, SCHEMAS[table])

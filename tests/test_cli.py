@@ -9,7 +9,7 @@ from quayledger.cli import main
 
 def test_list_describes_every_query(capsys):
     main(["list"])
-    assert "top_partners(top)\n    Name the largest trading partners" in capsys.readouterr().out
+    assert "top_partners(top)\n    The ``top`` countries" in capsys.readouterr().out
 
 
 def test_page_as_json_records(spark, tiny_dir, capsys):
