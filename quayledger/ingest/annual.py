@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quayledger.ingest.codelists import INDICATOR_COUNTRIES, code_named, wanted_indicators
+from quayledger.ingest.rejects import write_rejects
 from quayledger.operators.lineage import cached
 from quayledger.operators.lookup import join_lookup
 from quayledger.sources.responses import rejected
@@ -46,7 +47,7 @@ def ingest_annual(
         in_scope &= F.col("reporter") == reporter
 
     with cached(parse_indicators(responses)) as parsed:
-        write_dataset(rejected(parsed), files.join(landing_dir, "rejects", "annual_indicators"))
+        write_rejects(rejected(parsed), landing_dir, "annual_indicators")
         found = observations(parsed, FIELDS, keep=["response_id", "dataset"]).where(in_scope)
         wanted = join_lookup(found, wanted_indicators(codes), ["dataset", "indicator"]).select(found.columns)
         return write_dataset(wanted, files.join(landing_dir, "annual_indicators"), ["dataset"])

@@ -7,6 +7,7 @@ from collections.abc import Iterable
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from quayledger.ingest.rejects import write_rejects
 from quayledger.operators.frames import keep_greatest
 from quayledger.operators.lineage import cached, materialize
 from quayledger.sources.responses import rejected
@@ -25,7 +26,7 @@ TARIFF_PRODUCTS = "CL_PRODUCTCODE"
 def ingest_codelists(responses: DataFrame, landing_dir: str) -> DataFrame:
     """Write the lookup table to ``codelists`` and bad responses to ``rejects/codelists``; return the table."""
     with cached(_parsed(responses)) as parsed:
-        write_dataset(rejected(parsed), files.join(landing_dir, "rejects", "codelists"))
+        write_rejects(rejected(parsed), landing_dir, "codelists")
         return write_dataset(_latest_wording(parsed), files.join(landing_dir, "codelists"))
 
 

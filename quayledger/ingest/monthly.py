@@ -15,13 +15,14 @@ from collections.abc import Iterable
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from quayledger.ingest.rejects import write_rejects
 from quayledger.operators.lineage import materialize
 from quayledger.operators.lookup import join_lookup
 from quayledger.sources.monthly_json import PAYLOAD_SCHEMA, decode_monthly, parse_monthly, payload_rows
 from quayledger.sources.responses import is_good, rejected
 from quayledger.sources.schemas import FLOWS, LEVELS, one_of
 from quayledger.storage import files
-from quayledger.storage.parquet import overwrite_partitions, write_dataset
+from quayledger.storage.parquet import overwrite_partitions
 
 PREFIXES = tuple(f"{digit}*" for digit in range(1, 10))
 FOLDER_COLUMNS = ("flow", "geo_level", "req_year")
@@ -48,8 +49,8 @@ def ingest_monthly(
 
     verdicts = materialize(validate(responses))
     pulls = pull_outcomes(verdicts)
-    write_dataset(rejected(verdicts), files.join(landing_dir, "rejects", "monthly_responses"))
-    write_dataset(discarded(pulls), files.join(landing_dir, "rejects", "monthly_pulls"))
+    write_rejects(rejected(verdicts), landing_dir, "monthly_responses")
+    write_rejects(discarded(pulls), landing_dir, "monthly_pulls")
     rows = accepted_rows(responses, pulls, keep=["response_id", *FOLDER_COLUMNS])
     overwrite_partitions(rows, files.join(landing_dir, "monthly_trade"), FOLDER_COLUMNS)
     return read_landed_monthly(responses.sparkSession, landing_dir)

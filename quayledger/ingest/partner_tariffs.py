@@ -12,13 +12,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quayledger.ingest.codelists import TARIFF_COUNTRIES, code_named, codes_of
+from quayledger.ingest.rejects import write_rejects
 from quayledger.operators.lineage import cached
 from quayledger.operators.lookup import join_lookup
 from quayledger.sources.responses import rejected
 from quayledger.sources.schemas import HOME_REPORTER
 from quayledger.sources.sdmx_xml import observations, parse_data
 from quayledger.storage import files
-from quayledger.storage.parquet import overwrite_partitions, read_back, write_dataset
+from quayledger.storage.parquet import overwrite_partitions, read_back
 
 ANNUAL = "A"
 REPORTED = "Reported"
@@ -53,7 +54,7 @@ class TariffScope:
 def ingest_partner_tariffs(responses: DataFrame, scope: TariffScope, landing_dir: str) -> DataFrame:
     """Replace the folders of the partners that have rows, leave the others, and return all landed rows."""
     with cached(parse_data(tariff_responses(responses))) as parsed:
-        write_dataset(rejected(parsed), files.join(landing_dir, "rejects", "partner_tariffs"))
+        write_rejects(rejected(parsed), landing_dir, "partner_tariffs")
         rows, path = tariffs_in_scope(parsed, scope), files.join(landing_dir, "partner_tariffs")
         overwrite_partitions(rows, path, ["reporter", "partner"])
     return read_back(rows, path)

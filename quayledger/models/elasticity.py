@@ -1,4 +1,4 @@
-"""How strongly imports respond to the tariff, and what they would have been without the blanket duties.
+"""How strongly imports respond to the tariff.
 
 The model is ln(imports) = commodity intercept + elasticity * ln(1 + rate). With one intercept per commodity
 the least-squares fit needs only each commodity's centred sums of squares, which add up over any set of
@@ -7,118 +7,54 @@ commodities. One aggregate therefore fits all chapters and the overall model tog
 
 from __future__ import annotations
 
-from statistics import NormalDist
+from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from quayledger.functions.aggregates import or_zero
 from quayledger.functions.dates import month_number
-from quayledger.operators.lineage import materialize
-from quayledger.tariffs.blanket import BLANKET_EVENTS, blanket_level
 
 ALL = "ALL"
 MIN_VARIATION = 1e-10
 
 
-def fit_elasticities(duties: DataFrame) -> DataFrame:
-    """Elasticity and standard error per chapter and for 'ALL'; null where the rate never varied."""
+def fit_elasticities(monthly: DataFrame, by: Sequence[str] = (), with_trend: bool = False) -> DataFrame:
+    """Elasticity and standard error per ``by`` and chapter, and for 'ALL'; null where the rate never varied.
+
+    ``monthly`` has an ``import_value`` and an ``effective_rate`` per commodity and month. ``with_trend`` also
+    gives each commodity a steady growth rate, so that growth is not credited to tariffs that rose meanwhile.
+    """
+
+    def sum_of_products(left: Column, right: Column) -> Column:
+        centred = F.regr_sxy(left, right)
+        if not with_trend:
+            return centred
+        time = month_number("month_start")
+        return centred - or_zero(F.regr_slope(left, time) * F.regr_sxy(right, time))
+
     x, y = F.log1p("effective_rate"), F.ln("import_value")
-    commodities = (
-        duties.where(F.col("effective_rate") > -1)
-        .groupBy("chapter", "commodity")
-        .agg(
-            F.count("*").alias("observations"),
-            F.regr_sxx(y, x).alias("sxx"),
-            F.regr_sxy(y, x).alias("sxy"),
-            F.regr_syy(y, x).alias("syy"),
-        )
-    )
+    totals = {
+        "observations": F.count("*"),
+        "own_parameters": F.least(F.count("*"), F.lit(2 if with_trend else 1)),
+        "sxx": sum_of_products(x, x),
+        "sxy": sum_of_products(x, y),
+        "syy": sum_of_products(y, y),
+    }
     pooled = (
-        commodities.withColumn("chapter", F.explode(F.array("chapter", F.lit(ALL))))
-        .groupBy("chapter")
-        .agg(
-            F.count("*").alias("commodities"),
-            *(F.sum(name).alias(name) for name in ("observations", "sxx", "sxy", "syy")),
-        )
+        monthly.where(F.col("effective_rate") > -1)
+        .groupBy(*by, "chapter", "commodity")
+        .agg(*(total.alias(name) for name, total in totals.items()))
+        .withColumn("chapter", F.explode(F.array("chapter", F.lit(ALL))))
+        .groupBy(*by, "chapter")
+        .agg(F.count("*").alias("commodities"), *(F.sum(name).alias(name) for name in totals))
     )
     sxx, sxy, syy = F.col("sxx"), F.col("sxy"), F.col("syy")
     slope = F.when(sxx >= MIN_VARIATION, sxy / sxx)
-    freedom = F.col("observations") - F.col("commodities") - 1
+    freedom = F.col("observations") - F.col("own_parameters") - 1
     unexplained = F.greatest(syy - slope * sxy, F.lit(0.0))
     return pooled.select(
-        "chapter", "observations", "commodities",
+        *by, "chapter", "observations", "commodities",
         slope.alias("elasticity"),
         F.when(slope.isNotNull() & (freedom >= 1), F.sqrt(unexplained / freedom / sxx)).alias("std_error"),
     )
-
-
-def shrink_to_overall(fits: DataFrame) -> DataFrame:
-    """Pull each chapter's elasticity towards the overall one, the more the noisier its own estimate is.
-
-    This is a normal random-effects model whose variance between chapters is estimated as by DerSimonian and
-    Laird (1986). A chapter without a usable fit gets the overall elasticity and that whole variance. There
-    are at most a hundred two-digit chapters, so one window holds them all.
-    """
-    slope, error, everything = F.col("elasticity"), F.col("std_error"), Window.partitionBy()
-    is_overall = F.col("chapter") == ALL
-    chapters = fits.withColumns(
-        {
-            "overall": F.max(F.when(is_overall, slope)).over(everything),
-            "overall_variance": F.max(F.when(is_overall, error**2)).over(everything),
-            "precision": F.when(~is_overall, F.try_divide(F.lit(1.0), error**2)),
-        }
-    ).where(~is_overall)
-
-    def total(value: Column) -> Column:
-        return F.sum(value).over(everything)
-
-    precision, overall = F.col("precision"), F.col("overall")
-    scatter = total(precision * slope**2) - F.try_divide(total(precision * slope) ** 2, total(precision))
-    spread = F.try_divide(
-        scatter - (F.count(precision).over(everything) - 1),
-        total(precision) - F.try_divide(total(precision**2), total(precision)),
-    )
-    several = F.count(precision).over(everything) > 1
-    between = F.col("between")
-    own_weight = F.coalesce(between * precision / (1 + between * precision), F.lit(0.0))
-    variance = (1 - own_weight) * between + (1 - own_weight) ** 2 * F.col("overall_variance")
-    return chapters.withColumn("between", F.greatest(F.when(several, spread), F.lit(0.0))).select(
-        "chapter",
-        (overall + own_weight * (F.coalesce(slope, overall) - overall)).alias("elasticity"),
-        F.sqrt(variance).alias("std_error"),
-    )
-
-
-def without_blanket_duties(duties: DataFrame, year: int, confidence: float) -> DataFrame:
-    """Per commodity: its imports in ``year``, and an estimate with bounds had there been no blanket duty.
-
-    Each month's value is moved along the fitted curve to the rate without the blanket level. The bounds come
-    from the ``confidence`` interval of the elasticity; they say nothing about the choice of model. A month
-    that the timeline has no rate for still paid the blanket duty, and is taken to have paid nothing else.
-    Estimates are null if the rates never varied enough to fit anything.
-    """
-    duties = materialize(duties)
-    fits = fit_elasticities(duties).join(duties.select("chapter").distinct(), "chapter", "full")
-    elasticities = F.broadcast(shrink_to_overall(fits))
-    blanket = blanket_level(month_number("month_start"), BLANKET_EVENTS)
-    paid = F.coalesce("effective_rate", blanket)
-    relief = F.coalesce(F.log1p(paid - blanket) - F.log1p(paid), F.lit(0.0))
-
-    def imports_at(elasticity: Column) -> Column:
-        return F.sum(F.col("import_value") * F.exp(elasticity * relief))
-
-    elasticity = F.col("elasticity")
-    margin = NormalDist().inv_cdf((1 + confidence) / 2) * F.col("std_error")
-    bounds = imports_at(elasticity - margin), imports_at(elasticity + margin)
-    estimates = (
-        duties.where(F.year("month_start") == year)
-        .join(elasticities, "chapter")
-        .groupBy("commodity", "elasticity", "std_error")
-        .agg(
-            F.sum("import_value").alias("actual_value"),
-            imports_at(elasticity).alias("counterfactual_value"),
-            F.least(*bounds).alias("counterfactual_low"),
-            F.greatest(*bounds).alias("counterfactual_high"),
-        )
-    )
-    return estimates.withColumn("lost_value", F.col("counterfactual_value") - F.col("actual_value"))

@@ -6,9 +6,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 from quayledger.analytics.series import monthly_totals
 from quayledger.duties.monthly import read_duties
-from quayledger.models import allocation, chapters, elasticity, quantities, seasonality, segments
+from quayledger.models import allocation, chapters, counterfactual, elasticity, quantities, seasonality, segments
 from quayledger.operators.lineage import materialize
 from quayledger.sources.tables import read_table
+from quayledger.tariffs.terms import read_known_terms
 from quayledger.warehouse.facts import read_imports
 
 
@@ -41,12 +42,13 @@ def tariff_elasticity(spark: SparkSession, data_dir: str) -> DataFrame:
 def tariff_counterfactual_imports(
     spark: SparkSession, data_dir: str, year: int = 2025, confidence: float = 0.95
 ) -> DataFrame:
-    """Imports from the surcharged country in ``year`` had there been no blanket duties, per commodity.
+    """Each commodity's imports in ``year`` had there been no blanket duties.
 
-    ``counterfactual_low`` and ``counterfactual_high`` bound the estimate at the given ``confidence``;
-    ``lost_value`` is the estimate minus the actual value.
+    ``counterfactual_low`` and ``counterfactual_high`` bound the estimate at the given ``confidence``. The
+    ``surcharged_`` columns are the surcharged country's part of the actual and the estimated value.
     """
-    return elasticity.without_blanket_duties(read_duties(spark, data_dir), year, confidence)
+    monthly = counterfactual.imports_by_origin(read_imports(spark, data_dir), read_known_terms(spark, data_dir))
+    return counterfactual.without_blanket_duties(monthly, year, confidence)
 
 
 def missing_quantity_estimates(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -25,7 +25,10 @@ def missing_entries(
     blocks = max(1, math.ceil(checklist.count() / block_size))
     block = F.pmod(F.hash(entry), F.lit(blocks)).alias("_block")
 
-    open_blocks = groups.withColumn("_block", F.explode(F.sequence(F.lit(0), F.lit(blocks - 1))))
+    # These rows are few but expand a thousandfold, so their tasks must not be merged by size.
+    open_blocks = groups.withColumn("_block", F.explode(F.sequence(F.lit(0), F.lit(blocks - 1)))).repartition(
+        groups.sparkSession.sparkContext.defaultParallelism, *keys, "_block"
+    )
     remainder = F.col("_expected")
     if present is not None:
         listed = present.select(*keys, entry).distinct().join(checklist, entry, "left_semi")

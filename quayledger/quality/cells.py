@@ -12,6 +12,7 @@ from quayledger.operators.frames import union_all
 from quayledger.sources.schemas import NO_CODE
 from quayledger.storage import files
 from quayledger.storage.parquet import write_dataset
+from quayledger.warehouse.facts import MONTH_START
 from quayledger.warehouse.staging import VIEWS
 
 
@@ -40,7 +41,7 @@ def reject_report(quarantine: DataFrame) -> DataFrame:
     cells = quarantine.select(
         "table_name",
         F.explode("bad_cells").alias("column_name", "bad_text"),
-        F.concat("year", F.lit("-"), "month").try_cast("date").alias("month_start"),
+        F.expr(MONTH_START).alias("month_start"),
     )
     return cells.groupBy("table_name", "column_name", "bad_text").agg(
         F.count("*").alias("cells"),

@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+from datetime import date
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from quayledger.functions.dates import utc_date
+from quayledger.functions.dates import as_date, utc_date, utc_midnight
 from quayledger.operators.frames import union_all
 from quayledger.serving.slices import Code, monthly_slice, timeline_slice
 from quayledger.sources.schemas import FLOWS, SURCHARGED_COUNTRY, MonthlyTable
@@ -39,9 +41,11 @@ def import_series(source: RawSource, country: str = SURCHARGED_COUNTRY, commodit
     return districts.groupBy("commodity", "month_start").agg(F.sum("value_mo").alias("total_val_mo"))
 
 
-def tariff_series(source: RawSource, commodity: Code = None) -> DataFrame:
+def tariff_series(source: RawSource, commodity: Code = None, since: date | str | None = None) -> DataFrame:
     """The monthly ordinary rate (a fraction) and effective rate (in percent) per six-digit commodity."""
     timeline = timeline_slice(source, commodity).where(F.col("hts6").rlike(r"\A[0-9]{6}\z"))
+    if since:
+        timeline = timeline.where(F.col("month") >= utc_midnight(F.lit(as_date(since))))
     return timeline.select(
         F.col("hts6").try_cast("int").alias("commodity"),
         utc_date("month").alias("month_start"),

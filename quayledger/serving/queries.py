@@ -7,6 +7,7 @@ function in ``pages``; the default batches are typical API calls.
 from __future__ import annotations
 
 from collections.abc import Callable, Mapping, Sequence
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -121,9 +122,11 @@ def commodity_monthly_series(
     return monthly_charts.in_time_order(series) if commodity else series
 
 
-def commodity_tariff_series(spark: SparkSession, data_dir: str, commodity: Code = None) -> DataFrame:
+def commodity_tariff_series(
+    spark: SparkSession, data_dir: str, commodity: Code = None, since: date | str | None = None
+) -> DataFrame:
     """Ordinary and effective tariff per commodity and month; a single ``commodity`` comes in time order."""
-    series = monthly_charts.tariff_series(open_raw(spark, data_dir), commodity)
+    series = monthly_charts.tariff_series(open_raw(spark, data_dir), commodity, since)
     return monthly_charts.in_time_order(series) if commodity else series
 
 

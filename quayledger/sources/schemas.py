@@ -57,6 +57,11 @@ def text_schema(columns: Iterable[str]) -> str:
     return ", ".join(f"{column} string" for column in columns)
 
 
+def column_types(schema: str) -> dict[str, str]:
+    """The type of each column of a flat schema such as 'year int, value double'; needs no session."""
+    return dict(column.split() for column in schema.split(","))
+
+
 @dataclass(frozen=True)
 class FlowColumns:
     """The names under which one flow's tables hold what both flows have in common."""

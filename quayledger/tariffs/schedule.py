@@ -7,14 +7,13 @@ from datetime import date
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from quayledger.functions.aggregates import or_zero
 from quayledger.functions.codes import commodity_of, padded_line, undotted
 from quayledger.functions.parsing import empty_to_null, month_day_year, nan_to_null
 from quayledger.operators.frames import require_columns
 from quayledger.sources.csv_files import LATIN_1, read_csv, read_csv_by_position
-from quayledger.sources.schemas import SCHEMAS
+from quayledger.sources.schemas import SCHEMAS, column_types
 from quayledger.sources.tables import read_table
 
 log = logging.getLogger(__name__)
@@ -120,7 +119,7 @@ def _date(column: str, corrected: bool) -> Column:
 
 
 def _require_schedule_columns(schedule: DataFrame) -> None:
-    require_columns(schedule.columns, StructType.fromDDL(SCHEDULE_SCHEMA).names, "The tariff schedule")
+    require_columns(schedule.columns, column_types(SCHEDULE_SCHEMA), "The tariff schedule")
 
 
 def _is_parquet(path: str) -> bool:

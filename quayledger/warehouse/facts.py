@@ -27,6 +27,7 @@ from quayledger.sources.schemas import (
 )
 from quayledger.warehouse.raw import open_raw
 
+MONTH_START = "try_cast(concat(year, '-', month) AS date)"
 REAL_PLACE = {
     "hs": f"dist_name IS NOT NULL AND dist_name != '{ALL_DISTRICTS}'",
     "port": f"{parse_sql('port', 'int')} IS NOT NULL",
@@ -50,7 +51,7 @@ def typed_facts(raw: DataFrame, table: MonthlyTable, keep: Iterable[str] = ()) -
         "geo_level": f"'{table.level}'",
         "year": "try_cast(year AS int)",
         "month": "try_cast(month AS int)",
-        "month_start": "make_date(try_cast(year AS int), try_cast(month AS int), 1)",
+        "month_start": MONTH_START,
         "month_no": "try_cast(year AS int) * 12 + try_cast(month AS int) - 1",
         "commodity": f"try_cast({own.commodity} AS int)",
         "hts6": own.commodity,

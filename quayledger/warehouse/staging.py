@@ -15,7 +15,10 @@ from pyspark.sql import functions as F
 from quayledger.functions.dates import utc_date
 from quayledger.functions.parsing import parse_sql, unreadable_sql
 from quayledger.operators.frames import union_all
-from quayledger.sources.schemas import NO_CODE, MonthlyTable
+from quayledger.sources.schemas import NO_CODE, SCHEMAS, column_types
+from quayledger.tariffs.timeline import TIMELINE_SCHEMA
+from quayledger.warehouse.raw import ANNUAL, MONTHLY, TIMELINE
+from quayledger.warehouse.staged_schemas import RAW_NAMES, STAGED_SCHEMAS
 
 # Codes in which '-' marks a subtotal. It reads as null there without being a fault.
 SUBTOTAL_CODES = ("cty_code", "district", "port")
@@ -23,25 +26,26 @@ SUBTOTAL_CODES = ("cty_code", "district", "port")
 
 @dataclass(frozen=True)
 class StagedColumn:
-    """``kind`` is 'int' or 'double' for text to be parsed, 'real' for a double that may be NaN, or 'as is'."""
+    """A view's column and the raw column it comes from. Text is parsed where the view declares a number."""
 
     name: str
+    sql_type: str
     source: str
-    kind: str = "as is"
+    source_type: str
 
     @property
     def is_parsed(self) -> bool:
-        return self.kind in ("int", "double")
+        return self.sql_type != self.source_type
 
     @property
     def value_sql(self) -> str:
         if self.is_parsed:
-            return parse_sql(self.source, self.kind)
-        return f"nanvl({self.source}, NULL)" if self.kind == "real" else self.source
+            return parse_sql(self.source, self.sql_type)
+        return f"nanvl({self.source}, NULL)" if self.sql_type == "double" else self.source
 
     @property
     def is_bad_sql(self) -> str:
-        unreadable = unreadable_sql(self.source, self.kind)
+        unreadable = unreadable_sql(self.source, self.sql_type)
         return f"{self.source} != '{NO_CODE}' AND {unreadable}" if self.source in SUBTOTAL_CODES else unreadable
 
 
@@ -58,10 +62,6 @@ class StagedView:
     def name(self) -> str:
         return f"staged_{self.table}"
 
-    @property
-    def report_name(self) -> str:
-        return f"{self.name}_unreadable"
-
     @property
     def select_list(self) -> list[str]:
         return [f"{column.value_sql} AS {column.name}" for column in self.columns]
@@ -88,7 +88,7 @@ class StagedView:
         """Register the view under its name, and its report of bad cells as ``<name>_unreadable``."""
         staged = self.apply(raw)
         staged.createOrReplaceTempView(self.name)
-        self.unreadable_cells(raw).createOrReplaceTempView(self.report_name)
+        self.unreadable_cells(raw).createOrReplaceTempView(f"{self.name}_unreadable")
         return staged
 
 
@@ -110,94 +110,16 @@ def summarize_views(staged: Mapping[str, DataFrame]) -> DataFrame:
     )
 
 
-def _columns(kind: str, names: str) -> list[StagedColumn]:
-    """Columns of one kind from a list such as 'cty_code import_year=year'."""
-    pairs = (entry.split("=") for entry in names.split())
-    return [StagedColumn(pair[0], pair[-1], kind) for pair in pairs]
-
-
-def _ints(names: str) -> list[StagedColumn]:
-    return _columns("int", names)
-
-
-def _doubles(names: str) -> list[StagedColumn]:
-    return _columns("double", names)
+def _view(table: str, raw_schema: str, year: str, measure: str) -> StagedView:
+    raw_types, columns = column_types(raw_schema), []
+    for name, sql_type in column_types(STAGED_SCHEMAS[table]).items():
+        source = RAW_NAMES.get(name, name)
+        columns.append(StagedColumn(name, sql_type, source, raw_types[source]))
+    return StagedView(table, year, measure, columns)
 
 
-def _copied(names: str) -> list[StagedColumn]:
-    return _columns("as is", names)
-
-
-def _monthly_view(
-    flow: str, level: str, leading: list[StagedColumn], amounts: str, trailing: list[StagedColumn]
-) -> StagedView:
-    """All monthly views share their middle: commodity, value, further ``amounts``, levels and period."""
-    table = MonthlyTable(flow, level)
-    middle = (
-        _ints(table.own.commodity)
-        + _copied(table.own.description)
-        + _doubles(f"{table.own.value_mo} {amounts}")
-        + _copied("summary_lvl comm_lvl")
-        + _ints(f"{flow}_year=year {flow}_month=month")
-    )
-    return StagedView(table.name, f"{flow}_year", table.own.value_mo, leading + middle + trailing)
-
-
-def _annual_view(dataset: str) -> StagedView:
-    columns = (
-        _copied(f"freq reporter partner_cty=partner productcode {dataset}_indicator=indicator")
-        + _ints("time_period")
-        + _copied("datasource")
-        + _columns("real", "obs_value")
-    )
-    return StagedView(f"annual_{dataset}", "time_period", "obs_value", columns)
-
-
-_COUNTRY = _ints("cty_code") + _copied("cty_name")
-_BY_DISTRICT = _COUNTRY + _ints("district") + _copied("dist_name")
-_BY_PORT = _ints("port") + _COUNTRY
-_BY_STATE = _copied("state_id=state") + _COUNTRY
-_AIR = "air_val_mo air_wgt_mo"
-_AIR_AND_VESSEL = f"{_AIR} ves_val_mo ves_wgt_mo"
-
-_ALL_VIEWS = (
-    _monthly_view(
-        "import",
-        "hs",
-        _BY_DISTRICT + _doubles("gen_val_yr air_val_yr air_wgt_yr"),
-        _AIR_AND_VESSEL,
-        _copied("cc_mo cc_yr cnt_val_mo cnt_val_yr cnt_wgt_mo cnt_wgt_yr last_update")
-        + _copied("gen_qy1_mo gen_qy1_mo_flag gen_qy1_yr gen_qy1_yr_flag")
-        + _copied("gen_qy2_mo gen_qy2_mo_flag gen_qy2_yr gen_qy2_yr_flag")
-        + _copied("unit_qy1 unit_qy2 ves_val_yr ves_wgt_yr"),
-    ),
-    _monthly_view(
-        "export",
-        "hs",
-        _BY_DISTRICT + _doubles("all_val_yr air_val_yr air_wgt_yr"),
-        _AIR,
-        _copied("cc_mo cc_yr")
-        + _doubles("cnt_val_mo cnt_val_yr cnt_wgt_mo cnt_wgt_yr")
-        + _copied("last_update")
-        + [
-            column
-            for quantity in ("qty_1_mo", "qty_1_yr", "qty_2_mo", "qty_2_yr")
-            for column in _doubles(quantity) + _copied(f"{quantity}_flag")
-        ]
-        + _copied("unit_qy1 unit_qy2")
-        + _doubles("ves_val_mo ves_val_yr ves_wgt_mo ves_wgt_yr"),
-    ),
-    _monthly_view("import", "port", _BY_PORT, _AIR_AND_VESSEL, []),
-    _monthly_view("export", "port", _BY_PORT, _AIR_AND_VESSEL, []),
-    _monthly_view("import", "state", _BY_STATE, _AIR_AND_VESSEL, []),
-    _monthly_view("export", "state", _BY_STATE, _AIR_AND_VESSEL, []),
-    _annual_view("trade"),
-    _annual_view("tariff"),
-    StagedView(
-        "tariff_timeline",
-        "date_tariff",
-        "effective_ad_val_rate",
-        _ints("hts6") + _copied("date_tariff=month base_mfn_rate surcharge_rate effective_ad_val_rate"),
-    ),
-)
-VIEWS = {view.table: view for view in _ALL_VIEWS}
+VIEWS = {
+    **{name: _view(name, SCHEMAS[name], f"{table.flow}_year", table.own.value_mo) for name, table in MONTHLY.items()},
+    **{name: _view(name, SCHEMAS["annual_indicators"], "time_period", "obs_value") for name in ANNUAL},
+    TIMELINE: _view(TIMELINE, TIMELINE_SCHEMA, "date_tariff", "effective_ad_val_rate"),
+}

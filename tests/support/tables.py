@@ -11,7 +11,7 @@ from xml.sax.saxutils import quoteattr
 import pyarrow as pa
 import pyarrow.parquet as pq
 
-from quayledger.sources.schemas import SCHEMAS
+from quayledger.sources.schemas import SCHEMAS, column_types
 
 ARROW_TYPES = {
     "string": pa.string(),
@@ -25,7 +25,7 @@ _ids = itertools.count(1)
 
 
 def arrow_schema(name: str) -> pa.Schema:
-    return pa.schema((column, ARROW_TYPES[kind]) for column, kind in map(str.split, SCHEMAS[name].split(",")))
+    return pa.schema((column, ARROW_TYPES[kind]) for column, kind in column_types(SCHEMAS[name]).items())
 
 
 def arrow_table(data_dir: str | Path, name: str) -> pa.Table:

@@ -4,7 +4,9 @@ from __future__ import annotations
 
 import math
 import random
+from collections import defaultdict
 from datetime import date
+from itertools import product
 from statistics import fmean, median
 
 import numpy as np
@@ -12,7 +14,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from quayledger.analytics.series import monthly_totals
-from quayledger.models import chapters, elasticity, quantities, queries, seasonality, segments
+from quayledger.models import chapters, counterfactual, elasticity, quantities, queries, seasonality, segments
 from quayledger.warehouse.facts import read_imports
 from tests.support.compare import assert_same_rows, rows_of, stated_rows, values_of
 from tests.support.tables import fact, land, line
@@ -133,37 +135,39 @@ def test_held_out_lines_teach_nothing(spark, tmp_path):
     assert values_of(queries.chapter_from_description(spark, tmp_path)) == [("01012100", "horses", "01", "94")]
 
 
-def test_counterfactual_recovers_known_elasticities(spark):
-    chance, true_elasticity = random.Random(3), {"10": -0.5, "20": -2.0, "30": -3.5}
-    blanket = dict(enumerate([0, 0.1, 0.2, 1.25, 1.25] + [0.1] * 7, start=1))
-    rows, untaxed = [], {}
-    for chapter, slope in true_elasticity.items():
-        for commodity in range(int(chapter) * 10_000, int(chapter) * 10_000 + 20):
-            demand = {month: 1e4 * (1 + commodity % 7) * chance.lognormvariate(0, 0.1) for month in blanket}
-            untaxed[commodity] = sum(demand.values()) * 1.05**slope
-            rows += [
-                (commodity, chapter, date(2025, month, 1), demand[month] * (1.05 + level) ** slope, 0.05 + level)
-                for month, level in blanket.items()
-            ]
-    unrated = (400_000, "40", date(2025, 4, 1), 100.0, None)
-    schema = "commodity int, chapter string, month_start date, import_value double, effective_rate double"
-    estimates = elasticity.without_blanket_duties(spark.createDataFrame([*rows, unrated], schema), 2025, 0.999)
-
-    found = {row["commodity"]: row for row in rows_of(estimates)}
+def test_counterfactual_recovers_known_responses_despite_growth(spark):
+    chance = random.Random(3)
+    true_elasticities = {("10", True): -0.5, ("20", True): -2.0, ("30", True): -3.5}
+    true_elasticities |= {("10", False): 0.0, ("20", False): 0.4, ("30", False): 0.8}
+    blanket = [0] * 13 + [0.1, 0.2, 1.25, 1.25] + [0.1] * 7
+    rows, untaxed = [(True, "40", 400_000, date(2025, 4, 1), 100.0, None)], defaultdict(float)
+    for ((chapter, surcharged), slope), number, month in product(true_elasticities.items(), range(20), range(24)):
+        commodity, day = int(chapter) * 10_000 + number, date(2024 + month // 12, month % 12 + 1, 1)
+        demand = 1e4 * (1 + number) * 1.03**month * chance.lognormvariate(0, 0.1)
+        rate = 0.05 + blanket[month]
+        rows.append((surcharged, chapter, commodity, day, demand * (1 + rate) ** slope, rate))
+        untaxed[commodity] += demand * 1.05**slope if day.year == 2025 else 0
+    monthly = spark.createDataFrame(
+        rows, ["surcharged", "chapter", "commodity", "month_start", "import_value", "effective_rate"]
+    )
+
+    found = {row["commodity"]: row for row in rows_of(counterfactual.without_blanket_duties(monthly, 2025, 0.999))}
     for commodity, truth in untaxed.items():
         assert found[commodity]["counterfactual_value"] == pytest.approx(truth, rel=0.02)
         assert found[commodity]["counterfactual_low"] <= truth <= found[commodity]["counterfactual_high"]
-    assert found[400_000]["elasticity"] == pytest.approx(-2, abs=0.1)
-    assert found[400_000]["std_error"] > 10 * found[100_000]["std_error"]
+    never_rated = found[400_000]
+    assert never_rated["counterfactual_value"] == pytest.approx(100 * 2.25**2, rel=0.08)
+    assert never_rated["counterfactual_high"] > 10 * never_rated["counterfactual_low"]
 
 
 def test_counterfactual_covers_every_commodity_imported_that_year(spark, data_dir):
-    imported = [row for row in stated_rows("estimated_duty", data_dir) if row["month_start"].year == 2025]
+    imported = [row for row in stated_rows("monthly_import_totals", data_dir) if row["month_start"].year == 2025]
     rows = rows_of(queries.tariff_counterfactual_imports(spark, data_dir))
     assert sorted(row["commodity"] for row in rows) == sorted({row["commodity"] for row in imported})
-    assert sum(row["actual_value"] for row in rows) == pytest.approx(sum(row["import_value"] for row in imported))
+    assert sum(row["actual_value"] for row in rows) == pytest.approx(sum(row["total_value"] for row in imported))
     for row in rows:
         assert 0 < row["counterfactual_low"] <= row["counterfactual_value"] <= row["counterfactual_high"]
+        assert row["surcharged_counterfactual"] <= row["counterfactual_value"]
 
 
 def test_elasticity_is_null_without_variation_and_has_no_error_without_freedom(spark):

@@ -83,3 +83,9 @@ def test_one_commodity_with_a_leading_zero_in_time_order(spark, warehouse, sampl
     for series in (queries.trade_vs_tariff, queries.commodity_monthly_series, queries.commodity_tariff_series):
         months = [row["month_start"] for row in rows_of(series(spark, warehouse.root, commodity=commodity))]
         assert months == sorted(months)
+
+
+def test_tariff_series_from_a_given_month(spark, warehouse, sample_dir):
+    everything = stated_rows("commodity_tariff_series", sample_dir)
+    expected = [row for row in everything if row["month_start"].isoformat() >= "2025-03-01"]
+    assert_same_rows(queries.commodity_tariff_series(spark, warehouse.root, since="2025-03-01"), expected)

@@ -12,11 +12,13 @@ import pytest
 from quayledger.plans import loads, runs
 from quayledger.quality.cells import UnreadableCellsError
 from quayledger.quality.queries import staging_reject_report
+from quayledger.sources.schemas import MONTHLY_TABLES
 from quayledger.warehouse import port_deliveries, queries, revisions, summary
 from quayledger.warehouse.facts import read_detail, read_facts
 from quayledger.warehouse.raw import LandedTables, RawSource, Warehouse
 from quayledger.warehouse.staging import StagedView
 from tests.support.compare import assert_same_rows, stated_rows, values_of
+from tests.support.expected import expected_rows
 from tests.support.tables import fact, land, read_rows, whole_pull
 
 
@@ -108,6 +110,22 @@ def test_stopped_refresh_stages_nothing_and_restarts_where_it_failed(spark, tiny
     assert not spark.read.parquet(f"{tmp_path}/reports/unreadable_cells").isEmpty()
 
 
+def test_interrupted_full_load_does_not_ingest_again(spark, tiny_dir, tmp_path, monkeypatch):
+    def interrupt(*_arguments):
+        raise KeyboardInterrupt
+
+    warehouse = Warehouse(spark, str(tmp_path))
+    with monkeypatch.context() as patched, pytest.raises(KeyboardInterrupt):
+        patched.setattr(loads, "write_timeline", interrupt)
+        loads.full_load(warehouse, tiny_dir, retry_delay=0)
+    loads.full_load(warehouse, tiny_dir, retry_delay=0)
+
+    attempts = values_of(runs.run_history(spark, tmp_path), "started_at", "stage")
+    assert [stage for _, stage in attempts] == ["annual", "monthly", "tariff", "raw", "staged"]
+    assert_same_rows(loads.summarize_published(warehouse), expected_rows("full_load_from_responses", tiny_dir))
+    assert all(warehouse.raw(table.name).columns == table.columns for table in MONTHLY_TABLES)
+
+
 def test_permanent_views_follow_each_refresh_and_reach_other_sessions(spark, tmp_path):
     warehouse = Warehouse(spark, str(tmp_path / "it's here"), database="trade")
     for value in (" 12 ", "1,5"):
