@@ -9,12 +9,13 @@ from __future__ import annotations
 from collections.abc import Mapping
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quayledger.functions.dates import utc_date
 from quayledger.functions.parsing import parse_sql, unreadable_sql
 from quayledger.operators.frames import union_all
+from quayledger.operators.lineage import evaluated_once
 from quayledger.sources.schemas import NO_CODE, SCHEMAS, column_types
 from quayledger.tariffs.timeline import TIMELINE_SCHEMA
 from quayledger.warehouse.raw import ANNUAL, MONTHLY, TIMELINE
@@ -44,9 +45,9 @@ class StagedColumn:
         return f"nanvl({self.source}, NULL)" if self.sql_type == "double" else self.source
 
     @property
-    def is_bad_sql(self) -> str:
-        unreadable = unreadable_sql(self.source, self.sql_type)
-        return f"{self.source} != '{NO_CODE}' AND {unreadable}" if self.source in SUBTOTAL_CODES else unreadable
+    def checked_sql(self) -> str:
+        """The text that has to be readable, or null where there is none."""
+        return f"nullif({self.source}, '{NO_CODE}')" if self.source in SUBTOTAL_CODES else self.source
 
 
 @dataclass(frozen=True)
@@ -70,12 +71,23 @@ class StagedView:
         return raw.selectExpr(*self.select_list)
 
     def bad_rows(self, raw: DataFrame) -> DataFrame:
-        """The raw rows that have unreadable cells, with the map ``bad_cells`` from column to text."""
+        """The raw rows that have unreadable cells, with the map ``bad_cells`` from column to text.
+
+        Nearly all rows hold nothing but digits. One look at all their cells together lets them pass, and only
+        the others are checked cell by cell.
+        """
         parsed = [column for column in self.columns if column.is_parsed]
-        entries = ", ".join(f"'{c.source}', if({c.is_bad_sql}, {c.source}, NULL)" for c in parsed)
-        cells = f"map_filter(cast(map({entries}) AS map<string, string>), (name, text) -> text IS NOT NULL)"
-        any_bad = " OR ".join(column.is_bad_sql for column in parsed) or "false"
-        return raw.where(any_bad).selectExpr("*", f"{cells} AS bad_cells")
+        texts = ", ".join(column.checked_sql for column in parsed)
+        doubts = [f"ltrim('0123456789', concat_ws('', {texts})) != ''", f"array_contains(array({texts}), '')"]
+        doubts += [f"octet_length({column.source}) > 9" for column in parsed if column.sql_type == "int"]
+
+        def bad_cells(sql_type: str) -> Column:
+            cells = ", ".join(f"'{c.source}', {c.checked_sql}" for c in parsed if c.sql_type == sql_type)
+            return F.expr(f"map_filter(map({cells}), (name, text) -> {unreadable_sql('text', sql_type)})")
+
+        found = F.map_concat(*map(bad_cells, sorted({column.sql_type for column in parsed})))
+        doubtful = raw.where(" OR ".join(doubts)).withColumn("bad_cells", evaluated_once(found))
+        return doubtful.where("size(bad_cells) > 0")
 
     def unreadable_cells(self, raw: DataFrame) -> DataFrame:
         """How often each unreadable text occurs in each column."""
