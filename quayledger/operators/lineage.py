@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quayledger.storage.parquet import arrange, read_back
-from quayledger.storage.workspace import output_folder, shared_folder
+from quayledger.storage.workspace import scratch_folder, shared_folder
 
 
 def materialize(rows: DataFrame) -> DataFrame:
@@ -24,7 +24,7 @@ def written(rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
     Loops need this. A checkpoint inherits its plan's size estimate, joins multiply estimates, and after a
     dozen passes the planner spends minutes on arithmetic with numbers of millions of digits.
     """
-    path = output_folder(rows.sparkSession)
+    path = scratch_folder(rows.sparkSession)
     arrange(rows, partition_by).write.partitionBy(*partition_by).parquet(path)
     return read_back(rows, path)
 

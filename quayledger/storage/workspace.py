@@ -1,15 +1,17 @@
-"""The shared folder for checkpoints and for outputs whose place the caller leaves open."""
+"""The shared folders for intermediate results, and for outputs whose place the caller leaves open."""
 
 from __future__ import annotations
 
 import tempfile
 import uuid
+from functools import cache
 
 from pyspark.sql import SparkSession
 
 from quayledger.storage import files
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
+OUTPUT_SETTING = "spark.quayledger.outputDir"
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -20,12 +22,35 @@ def shared_folder(spark: SparkSession) -> str:
     context = spark.sparkContext
     if context.getCheckpointDir() is None:
         configured = spark.conf.get(CHECKPOINT_SETTING, None)
-        if not configured and not context.master.startswith("local"):
-            raise RuntimeError(f"Set {CHECKPOINT_SETTING} to a folder that all executors share")
-        context.setCheckpointDir(configured or tempfile.mkdtemp(prefix="quayledger-"))
+        context.setCheckpointDir(configured or _stand_in(context.master, CHECKPOINT_SETTING))
     return context.getCheckpointDir()
 
 
+def scratch_folder(spark: SparkSession) -> str:
+    """A new folder for an intermediate result, which nobody needs once the application has ended."""
+    return files.join(shared_folder(spark), f"scratch-{uuid.uuid4().hex}")
+
+
 def output_folder(spark: SparkSession, requested: str | None = None) -> str:
-    """``requested`` if given, otherwise a new folder inside the shared one."""
-    return str(requested) if requested else files.join(shared_folder(spark), f"output-{uuid.uuid4().hex}")
+    """``requested`` if given, otherwise a new folder that does not expire with the checkpoints.
+
+    It lies under ``spark.quayledger.outputDir``, or else in the catalog's warehouse folder if one is configured.
+    """
+    if requested:
+        return str(requested)
+    root = spark.conf.get(OUTPUT_SETTING, None) or _catalog_folder(spark)
+    return files.join(root or _stand_in(spark.sparkContext.master, OUTPUT_SETTING), f"output-{uuid.uuid4().hex}")
+
+
+def _catalog_folder(spark: SparkSession) -> str | None:
+    """Spark's default is a folder in the working directory, which other machines cannot see."""
+    folder = spark.conf.get("spark.sql.warehouse.dir").rstrip("/")
+    is_default = folder.startswith("file:") and folder.endswith("/spark-warehouse")
+    return None if is_default else files.join(folder, "quayledger-outputs")
+
+
+@cache
+def _stand_in(master: str, setting: str) -> str:
+    if master.partition("[")[0] != "local":
+        raise RuntimeError(f"Set {setting} to a folder that all executors share")
+    return tempfile.mkdtemp(prefix="quayledger-")
