@@ -1,0 +1,158 @@
+"""Shuffles of very many tiny rows, such as one per token of a corpus.
+
+A Spark row takes about forty bytes before its contents. Here each task bundles its rows for one partition into
+a *packet*, compressed column by column, and Spark shuffles and stores the packets as ``(kind, part, payload)``.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Callable, Iterable, Iterator, Sequence
+from contextlib import contextmanager
+from functools import reduce
+from itertools import groupby, pairwise
+from operator import itemgetter
+
+import numpy as np
+import pyarrow as pa
+import zstandard
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
+
+from quayledger.llm.batches import offsets_of, string_buffers, strings_from
+from quayledger.llm.tables import PACKED_CELLS
+from quayledger.storage.workspace import scratch_folder
+
+PACKET = pa.schema({"kind": pa.string(), "part": pa.int32(), "payload": pa.binary()})
+ROWS_PER_TABLE = 400_000
+CLEANUP_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
+
+def pack(table: pa.Table) -> bytes:
+    """Compress a table of numbers and large strings without nulls. Numbers are stored byte plane by byte plane."""
+    pieces = []
+    for column in table.columns:
+        if pa.types.is_large_string(column.type):
+            data, offsets = string_buffers(column.combine_chunks())
+            pieces += [_planes(np.diff(offsets).astype("<u4")), data]
+        else:
+            pieces.append(_planes(column.to_numpy()))
+    frames = list(map(zstandard.ZstdCompressor(level=1).compress, pieces))
+    return np.array([len(table), *map(len, frames)], "<u4").tobytes() + b"".join(frames)
+
+
+def unpack(payload: bytes, schema: pa.Schema) -> pa.Table:
+    header = np.frombuffer(payload, "<u4", 1 + len(schema) + sum(map(pa.types.is_large_string, schema.types)))
+    decompress = zstandard.ZstdDecompressor().decompress
+    pieces = (decompress(payload[start:end]) for start, end in pairwise(header.nbytes + offsets_of(header[1:])))
+    columns = []
+    for kind in schema.types:
+        if pa.types.is_large_string(kind):
+            offsets = offsets_of(_from_planes(next(pieces), header[0], "<u4"))
+            columns.append(strings_from(next(pieces), offsets))
+        else:
+            columns.append(_from_planes(next(pieces), header[0], kind.to_pandas_dtype()))
+    return pa.table(columns, schema)
+
+
+def scatter(kind: str, table: pa.Table, schema: pa.Schema, parts: np.ndarray | int) -> pa.RecordBatch:
+    """One packet for each partition that ``parts`` sends rows to. Rows keep their order."""
+    parts = np.broadcast_to(parts, len(table))
+    order = np.argsort(parts.astype(np.min_scalar_type(parts.max(initial=0))), kind="stable")
+    table = table.select(schema.names).combine_chunks()
+    packets = [
+        {"kind": kind, "part": int(parts[rows[0]]), "payload": pack(table.take(rows).cast(schema))}
+        for rows in np.split(order, np.flatnonzero(np.diff(parts[order])) + 1)
+        if len(rows)
+    ]
+    return pa.RecordBatch.from_pylist(packets, PACKET)
+
+
+class Inbox:
+    """The packets of one partition. Its sides have to be read in the order in which they were given."""
+
+    def __init__(self, part: int, packets: Iterator[tuple[int, int, bytes]]) -> None:
+        self.part, self._packets = part, packets
+        self._next = next(packets, None)
+
+    def stream(self, side: int, schema: pa.Schema) -> Iterator[pa.Table]:
+        """One side's rows, a bounded number at a time."""
+        pending, rows = [], 0
+        while self._next and self._next[1] == side:
+            pending.append(unpack(self._next[2], schema))
+            rows += len(pending[-1])
+            self._next = next(self._packets, None)
+            if rows >= ROWS_PER_TABLE or not self._next or self._next[1] != side:
+                table, pending, rows = pa.concat_tables(pending).combine_chunks(), [], 0
+                yield table
+
+    def table(self, side: int, schema: pa.Schema) -> pa.Table:
+        return pa.concat_tables([schema.empty_table(), *self.stream(side, schema)]).combine_chunks()
+
+
+def exchange(
+    sides: Sequence[DataFrame],
+    parts: int,
+    work: Callable[[Inbox], Iterable[pa.RecordBatch]],
+    schema: pa.Schema = PACKET,
+) -> DataFrame:
+    """Bring the packets of all ``sides`` to their partitions, and let ``work`` turn each into rows of ``schema``."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        packets = (tuple(cell.as_py() for cell in row) for batch in batches for row in zip(*batch.columns, strict=True))
+        for part, own in groupby(packets, itemgetter(0)):
+            yield from work(Inbox(part, own))
+
+    numbered = (side.select("part", F.lit(number).alias("side"), "payload") for number, side in enumerate(sides))
+    gathered = reduce(DataFrame.union, numbered).repartitionById(parts, "part").sortWithinPartitions("part", "side")
+    return gathered.mapInArrow(run, from_arrow_schema(schema))
+
+
+def rows_of(packets: DataFrame, schema: pa.Schema) -> DataFrame:
+    """The packets' contents as ordinary rows."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        plain = pa.schema(f.with_type(pa.string()) if pa.types.is_large_string(f.type) else f for f in schema)
+        for batch in batches:
+            for payload in batch["payload"]:
+                yield from unpack(payload.as_py(), schema).cast(plain).to_batches()
+
+    return packets.select("payload").mapInArrow(run, from_arrow_schema(schema))
+
+
+def store(packets: DataFrame, folder: str | None = None) -> Callable[[str], DataFrame]:
+    """Write packets to a new folder, by default a scratch one. Returns what ``stored`` does."""
+    folder = folder or scratch_folder(packets.sparkSession)
+    with _prompt_cleanup(packets.sparkSession):
+        packets.write.options(**PACKED_CELLS).partitionBy("kind").parquet(folder)
+    return stored(packets.sparkSession, folder)
+
+
+def stored(spark: SparkSession, folder: str) -> Callable[[str], DataFrame]:
+    """A function from a kind to the packets of that kind in ``folder``."""
+    packets = spark.read.schema(from_arrow_schema(PACKET)).parquet(folder)
+    return lambda kind: packets.where(F.col("kind") == kind)
+
+
+@contextmanager
+def _prompt_cleanup(spark: SparkSession) -> Iterator[None]:
+    """Let Spark drop a write's shuffle files when it ends, not at some later garbage collection."""
+    before = spark.conf.get(CLEANUP_SETTING)
+    spark.conf.set(CLEANUP_SETTING, "true")
+    try:
+        yield
+    finally:
+        spark.conf.set(CLEANUP_SETTING, before)
+
+
+def _planes(values: np.ndarray) -> bytes:
+    """All lowest bytes, then all second bytes, and so on, as far as any is not zero."""
+    used = (int(values.view(f"<u{values.itemsize}").max()).bit_length() + 7) // 8
+    return values.view(np.uint8).reshape(len(values), -1)[:, :used].tobytes("F")
+
+
+def _from_planes(data: bytes, count: int, kind: np.typing.DTypeLike) -> np.ndarray:
+    values = np.zeros((count, np.dtype(kind).itemsize), np.uint8)
+    for plane, octets in enumerate(np.frombuffer(data, np.uint8).reshape(-1, count)):
+        values[:, plane] = octets
+    return values.view(kind).ravel()
