@@ -13,7 +13,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from quayledger.llm.batches import places_in_runs, string_buffers
+from quayledger.llm.batches import places_in_runs, string_buffers, strings_from
 from quayledger.llm.words import hash_spans, scramble
 
 START, END = "\t", "\n"
@@ -22,7 +22,9 @@ TEXT = pa.large_string()
 
 def count_ngrams(texts: pa.Array, order: int, owners: np.ndarray | None = None) -> pa.Table:
     """``(context, word, count)``, and per ``owner`` if each text is given one. Equal contexts are adjacent."""
-    split = pc.ascii_split_whitespace(pc.ascii_lower(texts.cast(TEXT).fill_null("")))
+    # Not Arrow's ascii_lower, which garbles a slice of an array of large strings.
+    data, offsets = string_buffers(texts.fill_null(""))
+    split = pc.ascii_split_whitespace(strings_from(data.tobytes().lower(), offsets))
     real = pc.greater(pc.binary_length(split.flatten()), 0)
     encoded = split.flatten().filter(real).dictionary_encode()
     lengths = np.bincount(pc.list_parent_indices(split).filter(real).to_numpy(), minlength=len(texts))

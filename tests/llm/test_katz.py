@@ -8,7 +8,7 @@ from functools import cache
 
 import pytest
 
-from quayledger.llm import katz, queries
+from quayledger.llm import katz, packets, queries
 from tests.llm.corpus import ODD_DOCUMENTS, documents, table_rows
 from tests.support.compare import assert_same_rows, rows_of, values_of
 
@@ -68,7 +68,10 @@ def test_discounts_by_hand():
 
 
 @pytest.mark.parametrize("order", [1, 3])
-def test_scores_are_those_of_the_plain_recursion_which_sums_to_one(spark, tmp_path, order):
+def test_scores_are_those_of_the_plain_recursion_which_sums_to_one(spark, tmp_path, monkeypatch, order):
+    # As on large inputs, every task works through many chunks and tables.
+    monkeypatch.setattr(katz, "CHUNK_BYTES", 2_000)
+    monkeypatch.setattr(packets, "ROWS_PER_TABLE", 100)
     training = [(number, zipf_text(number)) for number in range(400)] + ODD_DOCUMENTS[:5] + [(1, "one two " * 500)]
     plain, folder = PlainKatz([text for _, text in training], order), str(tmp_path / "model")
     for context, _ in plain.ngrams("w1 w1 one two never w2 w77"):
