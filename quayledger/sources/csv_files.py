@@ -10,6 +10,7 @@ from quayledger.storage import files
 
 UTF_8 = "UTF-8"
 LATIN_1 = "ISO-8859-1"
+HEADER_BYTES = 2**14
 
 # Spark's defaults trim spaces when writing and treat a backslash as an escape; both would change the text.
 DIALECT = {"header": True, "escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
@@ -31,7 +32,7 @@ def read_csv(spark: SparkSession, path: str, schema: str, encoding: str = UTF_8)
     header = read_header(spark, path, encoding)
     require_columns(header, declared, f"The header of {path}")
     layout = StructType([declared.get(name, StructField(name, StringType())) for name in header])
-    return _reader(spark, encoding).option("enforceSchema", False).schema(layout).csv(path).select(*declared)
+    return _exact_reader(spark, path, encoding).schema(layout).csv(path, enforceSchema=False).select(*declared)
 
 
 def read_csv_by_position(spark: SparkSession, path: str, schema: str, encoding: str = UTF_8) -> DataFrame:
@@ -39,7 +40,7 @@ def read_csv_by_position(spark: SparkSession, path: str, schema: str, encoding:
     declared, header = StructType.fromDDL(schema), read_header(spark, path, encoding)
     if len(header) != len(declared):
         raise ValueError(f"{path} has {len(header)} column(s) instead of {len(declared)}")
-    return _reader(spark, encoding).schema(declared).csv(path)
+    return _exact_reader(spark, path, encoding).schema(declared).csv(path)
 
 
 def read_header(spark: SparkSession, path: str, encoding: str = UTF_8) -> list[str]:
@@ -47,5 +48,13 @@ def read_header(spark: SparkSession, path: str, encoding: str = UTF_8) -> list[s
     return _reader(spark, encoding).csv(path).columns
 
 
+def _exact_reader(spark: SparkSession, path: str, encoding: str):
+    """Unless it is told that lines end in CRLF, Spark also turns a CRLF inside a quoted field into LF."""
+    reader = _reader(spark, encoding)
+    headers = (files.read_start(spark, file, HEADER_BYTES) for file in spark.read.text(path).inputFiles())
+    all_crlf = all(header.partition(b"\n")[0].endswith(b"\r") for header in headers)
+    return reader.option("lineSep", "\r\n") if all_crlf else reader
+
+
 def _reader(spark: SparkSession, encoding: str):
     return spark.read.options(**DIALECT, encoding=encoding, multiLine=True, mode="FAILFAST")

@@ -6,6 +6,7 @@ import json
 import posixpath
 import uuid
 from typing import Any
+from urllib.parse import unquote
 
 from pyspark.sql import SparkSession
 
@@ -44,6 +45,16 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     return sorted(name for name in names if not name.startswith((".", "_")))
 
 
+def read_start(spark: SparkSession, uri: str, length: int) -> bytes:
+    """The first bytes of a file that is named as in ``DataFrame.inputFiles``."""
+    system, location = _locate(spark, unquote(uri))
+    stream = system.open(location)
+    try:
+        return bytes(stream.readNBytes(length))
+    finally:
+        stream.close()
+
+
 def read_json(spark: SparkSession, path: str) -> Any:
     system, location = _locate(spark, path)
     stream = system.open(location)
@@ -59,7 +70,7 @@ def create_json(spark: SparkSession, path: str, document: Any) -> None:
     _, draft = _locate(spark, join(posixpath.dirname(path), f".draft-{uuid.uuid4().hex}"))
     stream = system.create(draft, False)
     try:
-        stream.write(bytearray(json.dumps(document).encode()))
+        stream.write(bytearray(json.dumps(document, default=str).encode()))
     finally:
         stream.close()
     if system.exists(location) or not system.rename(draft, location):

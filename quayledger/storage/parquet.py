@@ -13,15 +13,14 @@ from quayledger.storage import files
 def arrange(rows: DataFrame, partition_by: Sequence[str] = (), cluster_by: Sequence[str] = ()) -> DataFrame:
     """Distribute rows for writing, so that files are few and no hot key lands in a single task.
 
-    With ``cluster_by`` each file covers a narrow, sorted range of those columns, and Parquet statistics let
-    readers skip the rest. Hash buckets would give the same pruning but put the largest partner into one
-    bucket. The input split is the last range key, which divides even a run of identical rows.
-    Without it, adaptive execution merges small folders' tasks and splits large ones.
+    Adaptive execution merges small tasks and splits large ones. With ``cluster_by``, which names text columns,
+    rows that agree on those and on the start of the last one are written together and in order, and Parquet
+    statistics let readers skip the rest. Sorted ranges would do the same, but read the input twice to find bounds.
     """
     if cluster_by:
-        keys = [*partition_by, *cluster_by]
-        ranged = rows.withColumn("_split", F.spark_partition_id()).repartitionByRange(*keys, "_split")
-        return ranged.drop("_split").sortWithinPartitions(*keys)
+        *leading, last = keys = [*partition_by, *cluster_by]
+        gathered = rows.withColumn("_start", F.substring(last, 1, 2)).hint("rebalance", *leading, "_start")
+        return gathered.drop("_start").sortWithinPartitions(*keys)
     return rows.hint("rebalance", *partition_by) if partition_by else rows
 
 

@@ -12,8 +12,8 @@ from __future__ import annotations
 
 import uuid
 from bisect import bisect_left
-from collections.abc import Callable, Sequence
-from dataclasses import asdict, dataclass, field
+from collections.abc import Callable, Collection, Sequence
+from dataclasses import asdict, dataclass, field, replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -21,7 +21,7 @@ from pyspark.sql.types import StructType
 
 from quayledger.operators.lineage import cached
 from quayledger.storage import files
-from quayledger.storage.parquet import arrange
+from quayledger.storage.parquet import arrange, read_back
 
 
 @dataclass(frozen=True)
@@ -41,12 +41,16 @@ class Version:
 
 @dataclass(frozen=True)
 class VersionedTable:
-    """A table with any number of readers and one writer at a time. It never deletes a file."""
+    """A table with any number of readers and one writer at a time. It never deletes a file.
+
+    With ``keep_order``, rows are written as they are distributed instead of being arranged first.
+    """
 
     spark: SparkSession
     root: str
     partition_by: Sequence[str] = ()
     cluster_by: Sequence[str] = ()
+    keep_order: bool = False
 
     def version(self, number: int | None = None) -> Version:
         """The given or the current version; number 0 stands for a table that was never written."""
@@ -56,16 +60,17 @@ class VersionedTable:
     def exists(self) -> bool:
         return self._has_version(1)
 
-    def read(self, version: int | None = None) -> DataFrame:
-        """The rows of the current or an earlier version. Later writes do not affect the returned frame."""
+    def read(self, version: int | None = None, folders: Collection[str] | None = None) -> DataFrame:
+        """The rows of the current or an earlier version, or of some ``folders``. Later writes do not affect them."""
         state = self.version(version)
         if not state.number:
             raise FileNotFoundError(f"No table has been written to {self.root}")
         schema = StructType.fromJson(state.schema)
-        if not state.folders:
+        wanted = state.folders.keys() if folders is None else state.folders.keys() & folders
+        if not wanted:
             return self.spark.createDataFrame([], schema).limit(0)
         data = files.join(self.root, "data")
-        paths = [files.join(data, write, partition) for partition, write in state.folders.items()]
+        paths = [files.join(data, state.folders[partition], partition) for partition in wanted]
         stored = self.spark.read.schema(schema).option("basePath", data).parquet(*paths)
         return stored.selectExpr(*schema.names)
 
@@ -73,6 +78,14 @@ class VersionedTable:
         """Make ``rows`` the table's whole content."""
         self._commit(rows, Version(self._latest_number()), label)
 
+    def replace_folders(
+        self, rows: DataFrame, folders: Collection[str], label: str | None = None, expected_rows: int | None = None
+    ) -> None:
+        """Put ``rows`` in place of ``folders``, unless the written files do not hold the ``expected_rows``."""
+        current = self.version()
+        kept = {name: write for name, write in current.folders.items() if name not in folders}
+        self._commit(rows, replace(current, folders=kept), label, expected_rows)
+
     def merge(
         self,
         delivery: DataFrame,
@@ -93,13 +106,18 @@ class VersionedTable:
             if not current.folders:
                 self._commit(delivery, current, label)
             elif touched:
-                stored = self.read(current.number).where(F.col(partition).isin(touched))
+                is_touched = F.col(partition).isin(touched) | (F.col(partition).isNull() & F.lit(None in touched))
+                stored = self.read(current.number).where(is_touched)
                 self._commit(combine(stored, delivery), current, label)
         return touched
 
     def upsert(self, delivery: DataFrame, keys: Sequence[str]) -> None:
-        """Insert the delivered rows in place of stored rows with the same, non-null, ``keys``."""
-        self.merge(delivery, lambda stored, new: stored.join(new, list(keys), "left_anti").unionByName(new))
+        """Insert the delivered rows in place of stored rows with the same ``keys``, where null equals null."""
+
+        def combine(stored: DataFrame, new: DataFrame) -> DataFrame:
+            return stored.join(new, [stored[key].eqNullSafe(new[key]) for key in keys], "left_anti").unionByName(new)
+
+        self.merge(delivery, combine)
 
     def superseded_folders(self, keep_versions: int = 2) -> list[str]:
         """Folders that none of the latest versions uses, for a retention job to run between writes."""
@@ -114,11 +132,13 @@ class VersionedTable:
             if (write, partition) not in used
         ]
 
-    def _commit(self, rows: DataFrame, base: Version, label: str | None) -> None:
+    def _commit(self, rows: DataFrame, base: Version, label: str | None, expected_rows: int | None = None) -> None:
         write = f"write_id={uuid.uuid4()}"
         folder = files.join(self.root, "data", write)
-        arranged = arrange(rows, self.partition_by, self.cluster_by)
+        arranged = rows if self.keep_order else arrange(rows, self.partition_by, self.cluster_by)
         arranged.write.partitionBy(*self.partition_by).parquet(folder)
+        if expected_rows is not None and (found := read_back(rows, folder).count()) != expected_rows:
+            raise RuntimeError(f"{folder} has {found} rows instead of {expected_rows} and was not published")
         version = Version(
             number=base.number + 1,
             write=write,

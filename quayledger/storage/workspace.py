@@ -21,8 +21,8 @@ def shared_folder(spark: SparkSession) -> str:
     """
     context = spark.sparkContext
     if context.getCheckpointDir() is None:
-        configured = spark.conf.get(CHECKPOINT_SETTING, None)
-        context.setCheckpointDir(configured or _stand_in(context.master, CHECKPOINT_SETTING))
+        folder = spark.conf.get(CHECKPOINT_SETTING, None) or _stand_in(context.master, CHECKPOINT_SETTING)
+        context.setCheckpointDir(folder)
     return context.getCheckpointDir()
 
 

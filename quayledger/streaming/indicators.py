@@ -17,26 +17,26 @@ from quayledger.operators.lineage import cached
 from quayledger.sources.responses import rejected
 from quayledger.sources.sdmx_xml import observations
 from quayledger.storage import files
+from quayledger.storage.bucketed import BucketedTable
 from quayledger.storage.parquet import overwrite_partitions
-from quayledger.storage.versioned import VersionedTable
 from quayledger.streaming import runner
 
 KEY = ["dataset", *KEY_FIELDS]
 RANKING = ["fetched_at", "response_id", "obs_value"]
 
 
-def current_indicators(spark: SparkSession, output_dir: str) -> VersionedTable:
-    return VersionedTable(spark, files.join(output_dir, "current_indicators"), ["year"])
+def current_indicators(spark: SparkSession, output_dir: str) -> BucketedTable:
+    return BucketedTable(spark, files.join(output_dir, "current_indicators"), "year", KEY)
 
 
-def seed(table: VersionedTable, landed: DataFrame) -> None:
+def seed(table: BucketedTable, landed: DataFrame) -> None:
     """Create the table from the landed indicators, which any response outranks. Does nothing if it exists."""
     if not table.exists():
         unfetched = {"fetched_at": F.lit(None).cast("timestamp"), "response_id": F.lit(None).cast("long")}
         table.replace(_latest(landed.withColumns({**unfetched, "obs_value": nan_to_null("obs_value")})))
 
 
-def upsert_responses(responses: DataFrame, table: VersionedTable, every: str | None = None) -> StreamingQuery:
+def upsert_responses(responses: DataFrame, table: BucketedTable, every: str | None = None) -> StreamingQuery:
     """Merge each batch of responses into ``table``; bad ones go to ``quarantine`` in the table's folder."""
 
     def merge(batch: DataFrame, batch_id: int) -> None:

@@ -16,7 +16,7 @@ from quayledger.functions.dates import as_date
 from quayledger.operators.frames import keep_greatest
 from quayledger.operators.lineage import written
 from quayledger.storage import files
-from quayledger.storage.versioned import VersionedTable
+from quayledger.storage.bucketed import BucketedTable
 
 KEY = ("cty_code", "district", "commodity", "month_start")
 RANKING = ("released", "gen_val_mo")
@@ -28,20 +28,20 @@ def releases(import_facts: DataFrame) -> DataFrame:
     return keyed.select(*KEY, "released", F.col("value_mo").alias("gen_val_mo"))
 
 
-def current_imports(spark: SparkSession, output_dir: str) -> VersionedTable:
-    """The table with the winning release of every key, in one folder per month."""
-    return VersionedTable(spark, files.join(output_dir, "current_imports"), ["month_start"])
+def current_imports(spark: SparkSession, output_dir: str) -> BucketedTable:
+    """The table with the winning release of every key, in buckets per month."""
+    return BucketedTable(spark, files.join(output_dir, "current_imports"), "month_start", KEY)
 
 
-def merge_releases(table: VersionedTable, delivery: DataFrame) -> list[date]:
-    """Merge a delivery of ``releases``. Only the months that it revises are rewritten; they are returned."""
+def merge_releases(table: BucketedTable, delivery: DataFrame) -> list[str]:
+    """Merge a delivery of ``releases``. Only the buckets that it revises are rewritten; their months are returned."""
     return table.merge(
         keep_greatest(delivery, KEY, RANKING),
         lambda stored, new: keep_greatest(stored.unionByName(new), KEY, RANKING),
     )
 
 
-def load_by_release_year(table: VersionedTable, history: DataFrame, base_year: int) -> None:
+def load_by_release_year(table: BucketedTable, history: DataFrame, base_year: int) -> None:
     """Create the table from all releases up to ``base_year``, then merge each later year as one delivery.
 
     This leaves one readable version of the table per release year.

@@ -8,12 +8,14 @@ from types import SimpleNamespace
 import pytest
 from pyspark.sql import functions as F
 
+from quayledger.operators.frames import keep_greatest
 from quayledger.operators.lineage import materialize
 from quayledger.sources.csv_files import read_csv, write_csv
 from quayledger.storage import files
+from quayledger.storage.bucketed import BucketedTable
 from quayledger.storage.parquet import write_dataset
 from quayledger.storage.versioned import VersionedTable
-from quayledger.storage.workspace import output_folder, shared_folder
+from quayledger.storage.workspace import OUTPUT_SETTING, output_folder, scratch_folder, shared_folder
 from tests.support.compare import values_of
 
 
@@ -70,7 +72,8 @@ def test_someone_elses_folder_is_never_replaced(spark, tmp_path, write):
 
 def test_work_goes_to_the_configured_shared_folder(spark):
     configured = spark.conf.get("spark.checkpoint.dir")
-    assert configured in output_folder(spark)
+    assert configured in scratch_folder(spark)
+    assert configured not in output_folder(spark)
     assert output_folder(spark) != output_folder(spark)
     kept = materialize(spark.range(3))
     assert list(Path(configured).glob("*/rdd-*/part-*"))
@@ -90,3 +93,35 @@ def test_csv_keeps_awkward_text_and_replaces_the_earlier_export(spark, tmp_path)
     write_csv(spark.createDataFrame([("earlier", "export")], schema), path)
     write_csv(spark.createDataFrame([(text, text) for text in [*texts, "", None]], schema), path)
     assert values_of(read_csv(spark, path, schema)) == [(text, text) for text in [*sorted(texts), None, None]]
+
+
+def test_line_breaks_inside_fields_of_crlf_files_are_kept(spark, tmp_path):
+    (tmp_path / "a file.csv").write_bytes(b'first,second\r\n"x\r\ny",plain\r\n"x\ny","quoted"\r\n')
+    read = read_csv(spark, str(tmp_path / "a file.csv"), "first string, second string")
+    assert values_of(read) == [("x\ny", "quoted"), ("x\r\ny", "plain")]
+
+
+def test_outputs_go_to_their_own_setting(spark, settings, tmp_path):
+    settings({OUTPUT_SETTING: str(tmp_path)})
+    assert Path(output_folder(spark)).parent == tmp_path
+
+
+def test_upsert_keeps_the_rows_of_the_null_partition(spark, table):
+    table.replace(rows(spark, (None, "a", 1), (None, "b", 2)))
+    table.upsert(rows(spark, (None, "b", 3), (None, "c", 4)), ["month", "key"])
+    assert values_of(table.read()) == [(None, "a", 1), (None, "b", 3), (None, "c", 4)]
+
+
+def test_a_write_with_the_wrong_row_count_is_not_published(spark, table):
+    with pytest.raises(RuntimeError, match="not published"):
+        table.replace_folders(rows(spark, ("01", "a", 5)), ["month=01"], expected_rows=2)
+    assert table.version().number == 1
+
+
+def test_one_revised_row_rewrites_a_small_part_of_a_period_that_has_grown(spark, tmp_path):
+    table = BucketedTable(spark, str(tmp_path), "year", ["id"])
+    for first, end, value in ((0, 10, 0), (5, 100_000, 1), (7, 8, 2)):
+        delivery = spark.range(first, end).select("id", F.lit(2024).alias("year"), F.lit(value).alias("value"))
+        table.merge(delivery, lambda stored, new: keep_greatest(stored.unionByName(new), ["id", "year"], ["value"]))
+    assert values_of(table.read().groupBy("value").count()) == [(0, 5), (1, 99_994), (2, 1)]
+    assert spark.read.parquet(f"{tmp_path}/data/{table.versions.version().write}").count() < 100_000 / 7
