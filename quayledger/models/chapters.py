@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from quayledger.functions.aggregates import label_of_largest
 from quayledger.functions.codes import chapter_of, padded_line
-from quayledger.operators.lookup import join_lookup, salted_join
+from quayledger.operators.lookup import join_lookup
 from quayledger.tariffs.schedule import SURCHARGE_CHAPTER
 
 TEXT = "brief_description"
@@ -58,7 +58,7 @@ class ChapterModel:
             .agg(label_of_largest("chapter", "votes").alias("winner"))
         )
         predicted = F.coalesce("winner", F.lit(self.commonest)).alias("predicted_chapter")
-        return salted_join(keyed, winners, ["text_id"], "left").select(*goods.columns, predicted)
+        return join_lookup(keyed, winners, ["text_id"], "left").select(*goods.columns, predicted)
 
 
 def _words() -> Column:

@@ -7,9 +7,11 @@ import math
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from quayledger.operators.lineage import materialize
 from quayledger.operators.lookup import join_lookup
 
 BLOCK_SIZE = 1_000
+CELLS_PER_TASK = 2_000_000
 
 
 def missing_entries(
@@ -22,13 +24,15 @@ def missing_entries(
     ``checklist`` is read several times and should come from a materialized table.
     """
     keys, (entry,) = groups.columns, checklist.columns
-    blocks = max(1, math.ceil(checklist.count() / block_size))
+    entries = checklist.count()
+    blocks = max(1, math.ceil(entries / block_size))
     block = F.pmod(F.hash(entry), F.lit(blocks)).alias("_block")
 
     # These rows are few but expand a thousandfold, so their tasks must not be merged by size.
-    open_blocks = groups.withColumn("_block", F.explode(F.sequence(F.lit(0), F.lit(blocks - 1)))).repartition(
-        groups.sparkSession.sparkContext.defaultParallelism, *keys, "_block"
-    )
+    groups = materialize(groups)
+    tasks = max(groups.count() * entries // CELLS_PER_TASK, groups.sparkSession.sparkContext.defaultParallelism)
+    open_blocks = groups.withColumn("_block", F.explode(F.sequence(F.lit(0), F.lit(blocks - 1))))
+    open_blocks = open_blocks.repartition(tasks, *keys, "_block")
     remainder = F.col("_expected")
     if present is not None:
         listed = present.select(*keys, entry).distinct().join(checklist, entry, "left_semi")

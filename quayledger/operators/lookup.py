@@ -23,7 +23,13 @@ def join_lookup(
     The lookup is computed and measured first. Adaptive execution would find the same size, but only after
     it has started to shuffle ``rows``, which is the cost worth avoiding when they are a fact table.
     """
-    lookup = materialize(lookup)
+    return join_by_size(rows, materialize(lookup), on, how, salts)
+
+
+def join_by_size(
+    rows: DataFrame, lookup: DataFrame, on: Sequence[str], how: str = "inner", salts: int = SALTS
+) -> DataFrame:
+    """``join_lookup`` for a lookup that is cheaper to compute twice than to store."""
     if fits_broadcast(lookup):
         return broadcast_join(rows, lookup, on, how)
     return salted_join(rows, lookup, on, how, salts)
@@ -39,23 +45,37 @@ def salted_join(
 ) -> DataFrame:
     """Inner or left join that spreads each key of ``rows`` over ``salts`` tasks.
 
-    The salt comes from the input partition, so it divides identical rows too and is the same when a task
-    is retried. It also puts a fresh shuffle on both sides, which adaptive execution needs in order to split
+    The salt also puts a fresh shuffle on both sides, which adaptive execution needs in order to split
     a partition that is still too large; it cannot do that when one side comes straight from an aggregate.
     Spark's size estimate does not see the lookup's copies, so a hint keeps it from broadcasting them.
+    The salt depends on all columns of ``rows``, so leave out those that are not needed.
     """
-    salted = rows.withColumn("_salt", F.spark_partition_id() % salts)
+    salted = _dealt_out(rows, salts) if salts > 1 else rows.withColumn("_salt", F.lit(0))
     copies = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(salts - 1))))
     return salted.join(copies.hint("merge"), [*on, "_salt"], how).drop("_salt")
 
 
 def fits_broadcast(rows: DataFrame) -> bool:
-    """Measure already materialized rows against ``spark.quayledger.maxBroadcastBytes``."""
+    """Measure rows against ``spark.quayledger.maxBroadcastBytes``."""
     limit = int(rows.sparkSession.conf.get(BROADCAST_SETTING, str(DEFAULT_BROADCAST_BYTES)))
     row_bytes = sum((_cell_bytes(field) for field in rows.schema), F.lit(16))
     return (rows.agg(F.sum(row_bytes)).first()[0] or 0) <= limit
 
 
+def _dealt_out(rows: DataFrame, salts: int) -> DataFrame:
+    """Add ``_salt`` in turn, which divides even identical rows of a single input split.
+
+    Each task first sorts its rows by their content, so a retried task deals them out alike in whatever order they
+    arrive. A stream cannot be sorted, and is salted by content alone.
+    """
+    cells = (F.to_json(field.name) if "map<" in field.dataType.simpleString() else field.name for field in rows.schema)
+    hashed = rows.withColumn("_salt", F.xxhash64(*cells))
+    if not rows.isStreaming:
+        turn = F.monotonically_increasing_id() + F.spark_partition_id()
+        hashed = hashed.sortWithinPartitions("_salt").withColumn("_salt", turn)
+    return hashed.withColumn("_salt", F.pmod("_salt", F.lit(salts)).cast("int"))
+
+
 def _cell_bytes(field: StructField) -> Column:
     if isinstance(field.dataType, StringType):
         return F.coalesce(F.octet_length(field.name), F.lit(0)) + 16

@@ -10,42 +10,38 @@ from operator import and_
 from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
 
-from quayledger.operators.lineage import materialize
+LEAD_ROWS = 10_000
+PIVOTS = 63
 
-TOP_K_ROWS = 10_000
-# monotonically_increasing_id counts the rows of a partition in its lower 33 bits.
-ROW_IN_PARTITION_MASK = 2**33 - 1
 
-
-def page(
-    rows: DataFrame, order: Sequence[str], limit: int, offset: int, top_k_rows: int = TOP_K_ROWS
-) -> DataFrame:
+def page(rows: DataFrame, order: Sequence[str], limit: int, offset: int, lead_rows: int = LEAD_ROWS) -> DataFrame:
     """Rows ``offset + 1`` to ``offset + limit`` by ``order`` (ascending, nulls last), with their ``row_no``.
 
-    A page near the front needs no sort: each task keeps its first rows in a heap. Those heaps meet in one
-    task, so pages that end beyond ``top_k_rows`` are cut from a distributed sort instead.
+    Nothing is sorted or stored. Rows far before the page are only counted, until about ``lead_rows`` are left in
+    front of it. Each task then keeps its first rows in a heap, and only those are numbered.
     """
     _require_page(limit, offset)
+    near, lead = _approach(rows, order, limit, offset, max(lead_rows, limit))
     ordering = [F.asc_nulls_last(column) for column in order]
-    if offset + limit <= top_k_rows:
-        front = rows.orderBy(*ordering).limit(offset + limit)
-        numbered = front.withColumn("row_no", F.row_number().over(Window.orderBy(*ordering)).cast("long"))
-    else:
-        numbered = _number_all(rows, ordering)
-    return numbered.where(F.col("row_no").between(offset + 1, offset + limit)).select("row_no", *rows.columns)
+    row_no = F.row_number().over(Window.orderBy(*ordering)).cast("long") + (offset - lead)
+    numbered = near.orderBy(*ordering).limit(lead + limit).withColumn("row_no", row_no)
+    return numbered.where(F.col("row_no") > offset).select("row_no", *rows.columns)
 
 
 def sections_of_page(
-    rows: DataFrame, sections: Mapping[str, Column], limit: int, offset: int
+    rows: DataFrame, sections: Mapping[str, Column], limit: int, offset: int, tallies: DataFrame | None = None
 ) -> tuple[DataFrame, int]:
     """Narrow ``rows`` to the sections that a page overlaps; also return the number of rows before those.
 
     ``sections`` maps the stored columns that lead the page's order, such as year and month, to the values
     they are ordered by. They must have few combinations, because one count per combination is collected.
     Counting reads only these columns, and the page itself then needs a section or two, however deep it lies.
+    Stored ``tallies`` of the same rows, with these columns and a ``count``, spare even that.
     """
     _require_page(limit, offset)
-    counts = rows.groupBy(*sections).count().withColumn("rank", F.array(*sections.values())).collect()
+    tallies = rows.withColumn("count", F.lit(1)) if tallies is None else tallies
+    totals = tallies.groupBy(*sections).agg(F.sum("count").alias("count"))
+    counts = totals.withColumn("rank", F.array(*sections.values())).collect()
 
     def nulls_last(counted: Row) -> list[tuple]:
         return [(value is None, value) for value in counted["rank"]]
@@ -67,15 +63,39 @@ def _require_page(limit: int, offset: int) -> None:
         raise ValueError("limit and offset must not be negative")
 
 
-def _number_all(rows: DataFrame, ordering: Sequence[Column]) -> DataFrame:
-    """Number rows inside sorted ranges, then add the sizes of the ranges before (one row per range)."""
-    ranged = materialize(
-        rows.withColumn("_split", F.spark_partition_id())
-        .orderBy(*ordering, "_split")
-        .withColumn("_range", F.spark_partition_id())
-        .withColumn("_position", F.monotonically_increasing_id().bitwiseAND(ROW_IN_PARTITION_MASK))
+def _approach(rows: DataFrame, order: Sequence[str], limit: int, offset: int, lead_rows: int) -> tuple[DataFrame, int]:
+    """The rows around a page, and its offset among them.
+
+    Each round draws a few rows as pivots, counts the rows in the slots between and on them, and keeps the slots that
+    the page overlaps. That leaves about a thirtieth.
+    """
+    keyed, seed = rows.withColumn("_key", F.struct(*(cell for name in order for cell in (F.isnull(name), name)))), 0
+    while offset > lead_rows:
+        drawn = keyed.select("_key").orderBy(F.rand(seed)).limit(PIVOTS).distinct().orderBy("_key").collect()
+        slot = _slot([F.struct(*map(F.lit, pivot)).cast(keyed.schema["_key"].dataType) for (pivot,) in drawn])
+        overlapping, seen = [], 0
+        for number, count in sorted(keyed.groupBy(slot.alias("slot")).count().collect()):
+            if seen < offset + limit and offset < seen + count:
+                overlapping.append((number, offset - seen, count))
+            seen += count
+        if not overlapping:
+            return rows.limit(0), 0
+        (first, offset, count), last, seed = overlapping[0], overlapping[-1][0], seed + 1
+        if first % 2:
+            # The page starts among rows that equal a pivot, of which any will do.
+            tied = keyed.where(slot == first).limit(min(count - offset, limit))
+            return tied.union(keyed.where(slot.between(first + 1, last))).drop("_key"), 0
+        keyed = keyed.where(slot.between(first, last))
+    return keyed.drop("_key"), offset
+
+
+def _slot(pivots: Sequence[Column], below: int = 0) -> Column:
+    """Twice the number of sorted ``pivots`` below ``_key``, plus one if it equals the next; by binary search."""
+    if not pivots:
+        return F.lit(2 * below)
+    middle, key = len(pivots) // 2, F.col("_key")
+    return (
+        F.when(key < pivots[middle], _slot(pivots[:middle], below))
+        .when(key > pivots[middle], _slot(pivots[middle + 1 :], below + middle + 1))
+        .otherwise(2 * (below + middle) + 1)
     )
-    rows_before = F.sum("count").over(Window.orderBy("_range")) - F.col("count")
-    starts = ranged.groupBy("_range").count().select("_range", rows_before.alias("_before"))
-    row_no = F.col("_before") + F.col("_position") + 1
-    return ranged.join(F.broadcast(starts), "_range").withColumn("row_no", row_no)

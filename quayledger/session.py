@@ -30,6 +30,7 @@ SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
 }
+JOBS_AT_ONCE = 16
 
 
 def build_session(local_cores: int | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
@@ -45,6 +46,6 @@ def side_by_side(spark: SparkSession, job: Callable, arguments: Collection) -> l
 
     All jobs run to their end before the first failure, if any, is raised.
     """
-    with ThreadPoolExecutor(len(arguments)) as pool:
+    with ThreadPoolExecutor(JOBS_AT_ONCE) as pool:
         running = [pool.submit(inheritable_thread_target(spark)(job), argument) for argument in arguments]
     return [finished.result() for finished in running]

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from quayledger.functions.codes import commodity_of
 from quayledger.operators.components import connected_components
 from quayledger.operators.lineage import materialize
-from quayledger.operators.lookup import join_lookup, salted_join
+from quayledger.operators.lookup import join_by_size, join_lookup
 from quayledger.tariffs.schedule import is_surcharge, prepare_crosswalk
 
 # Both kinds of node are text, so surcharges carry a mark that no commodity code starts with.
@@ -23,7 +23,7 @@ def find_families(schedule: DataFrame, crosswalk: DataFrame) -> DataFrame:
     """
     known = schedule.where(is_surcharge()).select(F.col("hts8").alias("mapped_99_code")).distinct()
     entries = prepare_crosswalk(crosswalk).where(F.col("hts8").rlike(r"\A[0-9]{8}\z"))
-    edges = salted_join(entries, known, ["mapped_99_code"]).select(
+    edges = join_by_size(entries, known, ["mapped_99_code"]).select(
         commodity_of("hts8").alias("source"), F.concat(F.lit(SURCHARGE_MARK), "mapped_99_code").alias("target")
     )
     hts6 = F.when(~F.col("node").startswith(SURCHARGE_MARK), F.col("node"))

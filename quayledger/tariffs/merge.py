@@ -10,7 +10,8 @@ from pyspark.sql import functions as F
 from quayledger.functions.aggregates import or_zero
 from quayledger.functions.codes import padded_line
 from quayledger.functions.dates import as_date
-from quayledger.operators.lookup import salted_join
+from quayledger.operators.frames import use_all_cores
+from quayledger.operators.lookup import join_by_size
 from quayledger.tariffs.schedule import (
     DATES,
     RATES,
@@ -31,8 +32,8 @@ def merge_lines(schedule: DataFrame, crosswalk: DataFrame, corrected: bool = Fal
     Lines without an entry vanish. An entry whose surcharge the schedule lacks stays, with nulls.
     """
     lines, surcharges = _lines_and_surcharges(schedule, corrected)
-    entries = salted_join(prepare_crosswalk(crosswalk), surcharges, ["mapped_99_code"], "left")
-    return lines.join(entries, "hts8").select(
+    entries = join_by_size(prepare_crosswalk(use_all_cores(crosswalk)), surcharges, ["mapped_99_code"], "left")
+    return join_by_size(entries, lines, ["hts8"]).select(
         "hts8", "hts6", "mapped_99_code", *RATES, *DATES, "surcharge_rate", *SURCHARGE_DATES,
         (F.col("mfn_ad_val_rate") + or_zero("surcharge_rate")).alias("effective_ad_val_rate"),
     )
@@ -90,7 +91,7 @@ def audit_crosswalk(schedule: DataFrame, crosswalk: DataFrame) -> DataFrame:
         .groupBy(F.col("hts8").alias("mapped_99_code"))
         .agg(F.count("*").alias("surcharge_rows"))
     )
-    counted = salted_join(pairs.join(lines, "hts8", "left"), surcharges, ["mapped_99_code"], "left").select(
+    counted = join_by_size(pairs.join(lines, "hts8", "left"), surcharges, ["mapped_99_code"], "left").select(
         "hts8", "mapped_99_code", "entries",
         *(or_zero(name).alias(name) for name in ("schedule_rows", "usable_rows", "surcharge_rows")),
     )
@@ -116,7 +117,7 @@ def _surcharges_per_line(crosswalk: DataFrame, surcharges: DataFrame) -> DataFra
         F.count("*").alias("periods"), F.sum("surcharge_rate").alias("rate_sum"), *_widest(*SURCHARGE_DATES)
     )
     return (
-        salted_join(crosswalk, per_code, ["mapped_99_code"], "left")
+        join_by_size(crosswalk, per_code, ["mapped_99_code"], "left")
         .groupBy("hts8")
         .agg(
             F.sum(F.coalesce("periods", F.lit(1))).alias("partners"),

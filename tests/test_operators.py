@@ -31,10 +31,11 @@ def test_lookup_is_broadcast_only_if_it_measures_small(spark, settings, limit_by
     assert ("BroadcastHashJoin" in final_plan(joined)) == broadcast
 
 
-def test_large_lookup_spreads_identical_rows_over_tasks(spark, settings):
+@pytest.mark.parametrize("splits", [1, 32])
+def test_large_lookup_spreads_identical_rows_over_tasks(spark, settings, splits):
     settings({BROADCAST_SETTING: 0, "spark.sql.autoBroadcastJoinThreshold": -1})
     settings({"spark.sql.adaptive.enabled": False, "spark.sql.shuffle.partitions": 64})
-    hot = spark.range(32_000, numPartitions=32).selectExpr("id div 1000000 AS key")
+    hot = spark.range(32_000, numPartitions=splits).selectExpr("id div 1000000 AS key")
     joined = join_lookup(hot, spark.range(100).toDF("key"), ["key"])
     sizes = [size for (size,) in values_of(joined.groupBy(F.spark_partition_id()).count(), "count")]
     assert sum(sizes) == 32_000
@@ -63,17 +64,25 @@ def test_components_of_a_long_chain_and_a_hub(spark, settings):
     assert values_of(extents) == [(-2, -1, 2), (0, 5_000, 5_001), (10_000, 12_999, 3_000)]
 
 
-@pytest.mark.parametrize("top_k_rows", [10_000, 0])
-def test_pages_cover_the_order_without_overlap(spark, settings, top_k_rows):
+@pytest.mark.parametrize("lead_rows", [10_000, 0])
+def test_pages_cover_the_order_without_overlap(spark, settings, lead_rows):
     settings({"spark.sql.adaptive.coalescePartitions.enabled": False})
     chance = random.Random(2)
     data = [(chance.choice([None, 1, 2, 3]), chance.choice([None, "a", "Z", "é"])) for _ in range(100)]
     rows = spark.createDataFrame(data, "number int, text string")
-    pages = [values_of(page(rows, rows.columns, 45, offset, top_k_rows)) for offset in (0, 45, 90, 135)]
+    pages = [values_of(page(rows, rows.columns, 45, offset, lead_rows)) for offset in (0, 45, 90, 135)]
     assert [len(one) for one in pages] == [45, 45, 10, 0]
     assert sum(pages, []) == [(position, *row) for position, row in enumerate(values_of(rows), start=1)]
 
 
+@pytest.mark.parametrize("offset", [9_990, 9_991, 10_001, 299_995, 899_995])
+def test_no_page_stores_its_input_however_deep_it_lies(spark, offset):
+    rows = spark.range(900_000).selectExpr("greatest(id * 7 % 900000, 299999) AS number")
+    found = page(rows, ["number"], 10, offset)
+    assert values_of(found) == [(at + 1, max(at, 299_999)) for at in range(offset, min(offset + 10, 900_000))]
+    assert "ExistingRDD" not in final_plan(found)
+
+
 def test_values_carry_across_blocks_without_any(spark):
     values = {"010101": None, "010102": 1.0, "010103": None, "500000": None, "77": 2.0, "770001": 3.0, "990000": None}
     rows = spark.createDataFrame(list(values.items()), "code string, own double")
