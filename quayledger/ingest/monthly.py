@@ -4,13 +4,13 @@ A pull fetches one month in nine requests, one per leading digit of the commodit
 look like a fall in trade, so a pull lands completely or not at all.
 
     <landing_dir>/monthly_trade/flow=*/geo_level=*/req_year=*/    the rows, every column as text
-    <landing_dir>/rejects/monthly_responses/                       bad responses of the last run
-    <landing_dir>/rejects/monthly_pulls/                           discarded pulls of the last run
+    <landing_dir>/rejects/monthly_responses/                       bad responses, and those for other prefixes
+    <landing_dir>/rejects/monthly_pulls/                           discarded pulls
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from quayledger.ingest.rejects import write_rejects
 from quayledger.operators.lineage import materialize
 from quayledger.operators.lookup import join_lookup
-from quayledger.sources.monthly_json import PAYLOAD_SCHEMA, decode_monthly, parse_monthly, payload_rows
+from quayledger.sources.monthly_json import PAYLOAD_SCHEMA, decode_monthly, judge_monthly, payload_rows
 from quayledger.sources.responses import is_good, rejected
 from quayledger.sources.schemas import FLOWS, LEVELS, one_of
 from quayledger.storage import files
@@ -35,10 +35,12 @@ def ingest_monthly(
     flows: Iterable[str] | None = None,
     levels: Iterable[str] | None = None,
     years: Iterable[int] | None = None,
+    prefixes: Sequence[str] = PREFIXES,
 ) -> DataFrame:
     """Land the complete pulls of the chosen flows, levels and years (default: all); return all landed rows.
 
     Only folders that receive rows are replaced, so one year can be reloaded without touching the others.
+    Likewise, the lists of rejects change only for the flows, levels and years that have responses.
     """
     if flows is not None:
         responses = responses.where(F.col("flow").isin([one_of(flow, FLOWS, "flow") for flow in flows]))
@@ -48,9 +50,11 @@ def ingest_monthly(
         responses = responses.where(F.col("req_year").isin(list(years)))
 
     verdicts = materialize(validate(responses))
-    pulls = pull_outcomes(verdicts)
-    write_rejects(rejected(verdicts), landing_dir, "monthly_responses")
-    write_rejects(discarded(pulls), landing_dir, "monthly_pulls")
+    pulls, scope = pull_outcomes(verdicts, prefixes=prefixes), verdicts.select(*FOLDER_COLUMNS).distinct()
+    unasked = F.when(~F.col("commodity_prefix").isin(*prefixes), "unexpected_prefix")
+    turned_away = rejected(verdicts.withColumn("reject_reason", F.coalesce("reject_reason", unasked)))
+    write_rejects(turned_away, landing_dir, "monthly_responses", scope)
+    write_rejects(discarded(pulls, prefixes), landing_dir, "monthly_pulls", scope)
     rows = accepted_rows(responses, pulls, keep=["response_id", *FOLDER_COLUMNS])
     overwrite_partitions(rows, files.join(landing_dir, "monthly_trade"), FOLDER_COLUMNS)
     return read_landed_monthly(responses.sparkSession, landing_dir)
@@ -62,7 +66,7 @@ def read_landed_monthly(spark: SparkSession, landing_dir: str) -> DataFrame:
 
 def validate(responses: DataFrame) -> DataFrame:
     """Every response with its ``reject_reason``. Good bodies are dropped, so the rows are narrow."""
-    return parse_monthly(responses).drop("payload")
+    return judge_monthly(responses).withColumn("body", F.when(~is_good(), F.col("body")))
 
 
 def answers(prefix: str) -> Column:
@@ -70,14 +74,16 @@ def answers(prefix: str) -> Column:
     return is_good() & (F.col("commodity_prefix") == prefix)
 
 
-def pull_outcomes(verdicts: DataFrame, keys: Iterable[str] = ("pull_id",)) -> DataFrame:
+def pull_outcomes(
+    verdicts: DataFrame, keys: Iterable[str] = ("pull_id",), prefixes: Sequence[str] = PREFIXES
+) -> DataFrame:
     """Per pull: its request, ``bad_responses``, whether it is ``complete``, and the responses to use.
 
     ``chosen`` has one slot per prefix with the latest good response, so a pull takes the same space however
     often it was retried.
     """
     delivery = F.struct("fetched_at", "response_id")
-    chosen = [F.max(F.when(answers(prefix), delivery))["response_id"] for prefix in PREFIXES]
+    chosen = [F.max(F.when(answers(prefix), delivery))["response_id"] for prefix in prefixes]
     pulls = verdicts.groupBy(*keys).agg(
         F.array(*chosen).alias("chosen"),
         F.count_if(~is_good()).alias("bad_responses"),
@@ -86,9 +92,9 @@ def pull_outcomes(verdicts: DataFrame, keys: Iterable[str] = ("pull_id",)) -> Da
     return pulls.withColumn("complete", F.forall("chosen", F.isnotnull))
 
 
-def discarded(pulls: DataFrame) -> DataFrame:
+def discarded(pulls: DataFrame, prefixes: Sequence[str] = PREFIXES) -> DataFrame:
     """The incomplete pulls, with the prefixes that they lack and the reason."""
-    lacking = [F.when(F.col("chosen")[slot].isNull(), prefix) for slot, prefix in enumerate(PREFIXES)]
+    lacking = [F.when(F.col("chosen")[slot].isNull(), prefix) for slot, prefix in enumerate(prefixes)]
     return pulls.where(~F.col("complete")).select(
         "pull_id",
         "request.*",

@@ -1,11 +1,11 @@
 """The ingest jobs, run on the response tables in ``data_dir``.
 
-Each writes below ``output_dir`` (default: a new folder in the shared one) and returns what it wrote.
+Each writes below ``output_dir`` (default: a new folder) and returns what it wrote.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -23,27 +23,29 @@ def monthly_trade_ingest(
     levels: Iterable[str] | None = None,
     years: Iterable[int] | None = None,
     output_dir: str | None = None,
+    prefixes: Sequence[str] = monthly.PREFIXES,
 ) -> DataFrame:
     """Unpack the JSON of complete monthly pulls into Parquet folders per flow, level and year.
 
     Returns one row per landed data row (``response_id``, ``row_no``), still as text, with ``place``, ``commodity``,
-    ``description`` and ``value_mo`` taken from whichever columns the row's flow and level use.
+    ``description`` and ``value_mo`` taken from whichever columns the row's flow and level use. A pull is complete
+    with an answer for each of the commodity ``prefixes``; add '0*' if the fetch includes chapters 01 to 09.
     """
     responses = read_table(spark, data_dir, "monthly_responses")
-    landed = monthly.ingest_monthly(responses, output_folder(spark, output_dir), flows, levels, years)
+    landed = monthly.ingest_monthly(responses, output_folder(spark, output_dir), flows, levels, years, prefixes)
     return with_common_names(landed).select(
         "response_id", "row_no", "flow", "geo_level", "year", "month", "summary_lvl", "place",
         "cty_code", "cty_name", "commodity", "description", "value_mo", "air_wgt_mo",
     )
 
 
-def discarded_pulls(spark: SparkSession, data_dir: str) -> DataFrame:
+def discarded_pulls(spark: SparkSession, data_dir: str, prefixes: Sequence[str] = monthly.PREFIXES) -> DataFrame:
     """Pulls that land nothing because a request failed or never happened.
 
     One row per pull, with the reason and the commodity prefixes to fetch again.
     """
     verdicts = monthly.validate(read_table(spark, data_dir, "monthly_responses"))
-    return monthly.discarded(monthly.pull_outcomes(verdicts))
+    return monthly.discarded(monthly.pull_outcomes(verdicts, prefixes=prefixes), prefixes)
 
 
 def annual_indicator_ingest(

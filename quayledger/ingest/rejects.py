@@ -4,10 +4,18 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
+from quayledger.operators.lineage import materialize
 from quayledger.storage import files
-from quayledger.storage.parquet import write_dataset
+from quayledger.storage.parquet import read_back, write_dataset
 
 
-def write_rejects(rows: DataFrame, landing_dir: str, name: str) -> None:
-    """Replace ``<landing_dir>/rejects/<name>``. Every task finds a few, so they are gathered into few files."""
-    write_dataset(rows.hint("rebalance"), files.join(landing_dir, "rejects", name))
+def write_rejects(rows: DataFrame, landing_dir: str, name: str, scope: DataFrame | None = None) -> None:
+    """Replace ``<landing_dir>/rejects/<name>``, or only its entries that match a row of ``scope``.
+
+    Every task finds a few, so they are gathered into few files.
+    """
+    path = files.join(landing_dir, "rejects", name)
+    if scope is not None and files.exists(rows.sparkSession, path):
+        others = read_back(rows, path).join(scope, scope.columns, "left_anti")
+        rows = materialize(rows.unionByName(others))
+    write_dataset(rows.hint("rebalance"), path)

@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quayledger.operators.lineage import evaluated_once
-from quayledger.sources.responses import with_verdict
+from quayledger.sources.responses import is_good, transport_fault
 from quayledger.sources.schemas import FLOW_COLUMNS, MONTHLY_TABLES, PLACE_COLUMNS, text_schema
 
 PAYLOAD_TYPE = "array<array<string>>"
@@ -23,22 +23,33 @@ PAYLOAD_SCHEMA = f"row_no int, {text_schema(PAYLOAD_COLUMNS)}, other_columns map
 # checked against the JSON grammar first. Possessive quantifiers keep the match linear and off the stack.
 _SPACE = r"[ \t\n\r]*+"
 _CELL = r'(?:"(?:[^"\\\x00-\x1f]++|\\["\\/bfnrt]|\\u[0-9a-fA-F]{4})*+"|null)' + _SPACE
-_ROW = rf"\[{_SPACE}(?:{_CELL}(?:,{_SPACE}{_CELL})*+)?+\]{_SPACE}"
+_CELLS = rf"(?:{_CELL}(?:,{_SPACE}{_CELL})*+)?+"
+_ROW = rf"\[{_SPACE}{_CELLS}\]{_SPACE}"
 TEXT_TABLE = rf"\A{_SPACE}\[{_SPACE}{_ROW}(?:,{_SPACE}{_ROW})*+\]{_SPACE}\z"
 
 
+def judge_monthly(responses: DataFrame) -> DataFrame:
+    """Add ``reject_reason``, which is null for a good response. A header alone is good.
+
+    Nothing is decoded: a good body takes one pass of a pattern whose rows have as many cells as its header.
+    """
+    body = F.col("body")
+    width = F.regexp_count(F.regexp_extract(body, rf"\A{_SPACE}\[{_SPACE}({_ROW})", 1), F.lit(_CELL))
+    cells = F.when(width > 0, F.format_string(f"{_CELL}(?:,{_SPACE}{_CELL}){{%d}}+", width - 1)).otherwise("")
+    rectangle = F.replace(F.lit(TEXT_TABLE), F.lit(_CELLS), cells)
+    fault = F.when(~F.rlike(body, rectangle), F.when(body.rlike(TEXT_TABLE), "ragged_rows").otherwise("malformed_json"))
+    return responses.withColumn("reject_reason", evaluated_once(F.coalesce(transport_fault(), fault)))
+
+
 def decode_monthly(responses: DataFrame) -> DataFrame:
     """Add ``payload`` to responses that are already known to be good."""
     return responses.withColumn("payload", evaluated_once(F.from_json("body", PAYLOAD_TYPE)))
 
 
 def parse_monthly(responses: DataFrame) -> DataFrame:
-    """Add ``payload`` to good responses and ``reject_reason`` to the others. A header alone is good."""
-    well_shaped = F.when(F.col("body").rlike(TEXT_TABLE), F.from_json("body", PAYLOAD_TYPE))
-    parsed = responses.withColumn("payload", evaluated_once(well_shaped))
-    table = F.col("payload")
-    ragged = F.exists(table, lambda cells: F.size(cells) != F.size(table[0]))
-    return with_verdict(parsed, F.when(table.isNull(), "malformed_json").when(ragged, "ragged_rows"), table)
+    """Add ``payload`` to good responses and ``reject_reason`` to the others."""
+    payload = F.when(is_good(), F.from_json("body", PAYLOAD_TYPE))
+    return judge_monthly(responses).withColumn("payload", evaluated_once(payload))
 
 
 def payload_rows(parsed: DataFrame, keep: Sequence[str]) -> DataFrame:

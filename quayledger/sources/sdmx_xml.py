@@ -31,8 +31,9 @@ SERIES_TYPE = f"""array<struct<
 _CODE = "struct<_id: string, Name: array<struct<`_xml:lang`: string, _text: string>>>"
 CODELIST_MESSAGE = f"Structures struct<Codelists: struct<Codelist: array<struct<Code: array<{_CODE}>>>>>"
 
-# What XML allows after the root element: white space, comments and processing instructions.
-_EPILOGUE = r"(?s:[ \t\r\n]++|<!--.*?-->|<\?.*?\?>)*+\z"
+# Markup that is no part of the content: comments and processing instructions, but not the XML declaration.
+_ASIDE = r"<!--(?:[^-]++|-(?!-))*+-->|<\?(?!xml\s).*?\?>"
+_CDATA = r"<!\[CDATA\[.*?\]\]>"
 
 
 def parse_data(responses: DataFrame) -> DataFrame:
@@ -108,13 +109,27 @@ def _parse(responses: DataFrame, root: str, schema: str) -> DataFrame:
     """Add ``payload``: the message, or null unless the body is one well-formed ``root`` element.
 
     ``from_xml`` neither looks at the root's name nor reads past its end, so the end is checked separately.
+    It also keeps only the last piece of a text that a comment interrupts. The rare body that has such markup is
+    therefore parsed a second time without it, once the first pass has shown it to be well formed.
     """
     options = {"columnNameOfCorruptRecord": "_broken", "ignoreSurroundingSpaces": "false", "valueTag": "_text"}
-    body = F.col("body")
-    ends_properly = F.substr(body, F.instr(body, f"</{root}")).rlike(rf"(?s)\A(?>.*?</{root}\s*>){_EPILOGUE}")
-    message = F.when(transport_fault().isNull() & ends_properly, F.from_xml(body, f"{schema}, _broken string", options))
-    parsed = use_all_cores(responses).withColumn("payload", evaluated_once(message))
-    return parsed.withColumn("payload", F.when(F.col("payload._broken").isNull(), F.col("payload")))
+    body, payload = F.col("body"), F.col("payload")
+    has_asides = body.contains("<!") | (F.locate("<?", body, 2) > 0)
+    tags = F.when(has_asides, F.regexp_replace(_without_asides(body), f"(?s){_CDATA}", "text")).otherwise(body)
+    ends_properly = F.substr("_tags", F.instr("_tags", f"</{root}")).rlike(rf"(?s)\A(?>.*?</{root}\s*>)[ \t\r\n]*+\z")
+
+    def read(text: Column) -> Column:
+        return F.from_xml(text, f"{schema}, _broken string", options)
+
+    message = F.when(transport_fault().isNull() & ends_properly, read(body))
+    parsed = use_all_cores(responses).withColumn("_tags", tags).withColumn("payload", evaluated_once(message))
+    whole = F.when(has_asides, read(_without_asides(body))).otherwise(payload)
+    well_formed = payload.isNotNull() & payload["_broken"].isNull()
+    return parsed.drop("_tags").withColumn("payload", evaluated_once(F.when(well_formed, whole)))
+
+
+def _without_asides(body: Column) -> Column:
+    return F.regexp_replace(body, f"(?s)({_CDATA})|{_ASIDE}", "$1")
 
 
 def _flattened(lists: Column) -> Column:

@@ -10,7 +10,7 @@ from quayledger.functions.aggregates import or_zero
 from quayledger.functions.dates import month_number, utc_date
 from quayledger.ingest.monthly import FOLDER_COLUMNS, PREFIXES, answers, validate
 from quayledger.operators.lineage import cached
-from quayledger.sources.monthly_json import PAYLOAD_SCHEMA, parse_monthly, payload_rows
+from quayledger.sources.monthly_json import PAYLOAD_SCHEMA, decode_monthly, judge_monthly, payload_rows
 from quayledger.sources.responses import is_good, rejected, transport_fault
 from quayledger.storage import files
 from quayledger.storage.parquet import overwrite_partitions
@@ -19,7 +19,7 @@ from quayledger.streaming import runner
 
 DELIVERY = ("pull_id", "flow", "geo_level", "commodity_prefix")
 STREAMED_SCHEMA = f"""pull_id bigint, commodity_prefix string, flow string, geo_level string, req_year int,
-    {PAYLOAD_SCHEMA}"""
+    batch_id bigint, {PAYLOAD_SCHEMA}"""
 
 # Pull ids are handed out in order, so the pulls in progress share a few of the status table's shards.
 PULLS_PER_BLOCK = 10_000
@@ -30,9 +30,9 @@ def land_monthly(responses: DataFrame, output_dir: str, every: str | None = None
     """Append the rows of every good response, once, to ``monthly_trade``; bad ones go to ``quarantine``.
 
     The state holds a SHA-256 digest per delivery, not its body. Each batch owns the folders named after it,
-    so a replayed batch replaces its own files.
+    so a replayed batch replaces its own files. Only first deliveries are decoded.
     """
-    fingerprinted = parse_monthly(responses.withColumn("digest", F.unhex(F.sha2("body", 256))))
+    fingerprinted = judge_monthly(responses.withColumn("digest", F.unhex(F.sha2("body", 256))))
     first_deliveries = (
         fingerprinted.withColumn("failed_attempt", F.when(~is_good(), F.col("response_id")))
         .dropDuplicates([*DELIVERY, "digest", "failed_attempt"])
@@ -40,10 +40,10 @@ def land_monthly(responses: DataFrame, output_dir: str, every: str | None = None
     )
 
     def append(batch: DataFrame, batch_id: int) -> None:
-        with cached(batch.withColumn("batch_id", F.lit(batch_id))) as parsed:
-            rows = payload_rows(parsed, keep=[*DELIVERY, "req_year", "batch_id"])
+        with cached(batch.withColumn("batch_id", F.lit(batch_id))) as judged:
+            rows = payload_rows(decode_monthly(judged.where(is_good())), keep=[*DELIVERY, "req_year", "batch_id"])
             overwrite_partitions(rows, files.join(output_dir, "monthly_trade"), [*FOLDER_COLUMNS, "batch_id"])
-            overwrite_partitions(rejected(parsed), files.join(output_dir, "quarantine"), ["batch_id"])
+            overwrite_partitions(rejected(judged), files.join(output_dir, "quarantine"), ["batch_id"])
 
     return runner.start(first_deliveries, append, output_dir, every)
 

@@ -152,3 +152,27 @@ def test_answers_saved_as_files(spark, tmp_path):
     found = saved_bodies.read_observation_files(spark, f"{tmp_path}/data.xml", ["partner", "time_period"])
     assert values_of(found, "partner", "time_period", "obs_value") == [("CÔTE", "2020", 1.5)]
     assert values_of(saved_bodies.read_codelist_files(spark, f"{tmp_path}/codes.xml"), "code") == [("ATL",), ("USA",)]
+
+
+def test_a_rerun_keeps_the_rejects_of_other_years_and_clears_its_own(spark, tmp_path):
+    failures = [monthly_response(year, 1, "", req_year=year) for year in (2023, 2024)]
+    for name, responses in (("first", failures), ("again", whole_pull(1, one_row("5")))):
+        queries.monthly_trade_ingest(spark, land(tmp_path / name, monthly_responses=responses), output_dir=tmp_path)
+    for name in ("monthly_responses", "monthly_pulls"):
+        assert values_of(spark.read.parquet(f"{tmp_path}/rejects/{name}"), "req_year") == [(2023,)]
+
+
+def test_an_answer_for_another_prefix_is_listed_or_can_be_asked_for(spark, tmp_path):
+    responses = [*whole_pull(1, one_row("1")), monthly_response(1, 0, one_row("0"))]
+    data = land(tmp_path / "data", monthly_responses=responses)
+    assert queries.monthly_trade_ingest(spark, data, output_dir=tmp_path).count() == 1
+    assert reasons(spark, tmp_path, "monthly_responses") == ["unexpected_prefix"]
+    assert queries.monthly_trade_ingest(spark, data, prefixes=[f"{digit}*" for digit in range(10)]).count() == 2
+
+
+def test_comments_instructions_and_cdata_neither_cut_names_nor_end_the_root(spark, tmp_path):
+    names = {"A": "United<!-- </Structure> --> States", "B": "At<?pi x?>lan<![CDATA[<!--tis--></Structure>]]>!"}
+    broken = ['<Code <!-- in a tag --> id="C"/>', '<Code id="D"/><!-- a -- b -->']
+    data = land(tmp_path, sdmx_responses=[codelist_response("L", codes) for codes in (names, *broken)])
+    found = values_of(queries.codelist_ingest(spark, data), "code", "name")
+    assert found == [("A", "United States"), ("B", "Atlan<!--tis--></Structure>!")]
