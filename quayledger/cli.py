@@ -6,7 +6,9 @@ import argparse
 import inspect
 import json
 import logging
-from collections.abc import Sequence
+import sys
+from collections.abc import Callable, Mapping, Sequence
+from itertools import islice
 
 from pyspark.sql import DataFrame
 
@@ -15,10 +17,10 @@ from quayledger.session import build_session
 from quayledger.sources.csv_files import DIALECT
 
 
-def main(arguments: Sequence[str] | None = None) -> None:
+def main(arguments: Sequence[str] | None = None, queries: Mapping[str, Callable] | None = None) -> None:
     parser = _parser()
     options = parser.parse_args(arguments)
-    queries = all_queries()
+    queries = queries or all_queries()
     if options.command == "list":
         for name, query in queries.items():
             parameters = ", ".join(list(inspect.signature(query).parameters)[2:])
@@ -43,9 +45,15 @@ def _deliver(result: DataFrame, options: argparse.Namespace) -> None:
         dialect = DIALECT if options.format == "csv" else {}
         result.write.format(options.format).options(**dialect).save(options.save)
     elif options.format == "json":
-        print(json.dumps([row.asDict(recursive=True) for row in result.take(options.rows)], default=str))
+        rows = result.toLocalIterator() if options.rows is None else iter(result.take(options.rows + 1))
+        print("[", end="")
+        for number, row in enumerate(islice(rows, options.rows)):
+            print(", " * bool(number) + json.dumps(row.asDict(recursive=True), default=str), end="")
+        print("]")
+        if next(rows, None) is not None:
+            print(f"Only the first {options.rows} rows are shown.", file=sys.stderr)
     else:
-        result.show(options.rows, truncate=40)
+        result.show(20 if options.rows is None else options.rows, truncate=40)
 
 
 def _parameter(text: str) -> tuple[str, object]:
@@ -70,5 +78,5 @@ def _parser() -> argparse.ArgumentParser:
     run.add_argument("--local", type=int, metavar="CORES", help="run on this machine with so many cores")
     run.add_argument("--save", metavar="FOLDER", help="write the whole result to this new folder")
     run.add_argument("--format", choices=("parquet", "csv", "json"), default="parquet")
-    run.add_argument("--rows", type=int, default=20, help="rows to print when the result is not saved")
+    run.add_argument("--rows", type=int, help="rows to print; by default all of them as JSON, or 20 as a table")
     return parser

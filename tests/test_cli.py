@@ -12,9 +12,15 @@ def test_list_describes_every_query(capsys):
     assert "top_partners(top)\n    The ``top`` countries" in capsys.readouterr().out
 
 
-def test_page_as_json_records(spark, tiny_dir, capsys):
-    main(["run", "port_trade_page", tiny_dir, 'requests=[{"data_type": "export", "limit": 2}]', "--format", "json"])
-    assert [record["row_no"] for record in json.loads(capsys.readouterr().out)] == [1, 2]
+def test_page_as_json_records(spark, sample_dir, capsys):
+    main(["run", "port_trade_page", sample_dir, 'requests=[{"data_type": "export", "limit": 200}]', "--format", "json"])
+    assert [record["row_no"] for record in json.loads(capsys.readouterr().out)] == list(range(1, 201))
+
+
+def test_a_cut_is_signalled(spark, tiny_dir, capsys):
+    main(["run", "top_partners", tiny_dir, "--format", "json", "--rows", "2"])
+    printed = capsys.readouterr()
+    assert (len(json.loads(printed.out)), printed.err) == (2, "Only the first 2 rows are shown.\n")
 
 
 def test_saved_result_is_whole_and_overwrites_nothing(spark, tiny_dir, tmp_path):
