@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from quayledger.functions.aggregates import or_zero
-from quayledger.operators.lineage import materialize
+from quayledger.operators.lineage import written
 from quayledger.operators.lookup import join_lookup
 from quayledger.operators.median import grouped_median
 from quayledger.warehouse.facts import has_quantity
@@ -43,8 +43,13 @@ def outliers(trade: DataFrame, factor: float, min_peers: int) -> DataFrame:
     peers = ["commodity", "unit_qy1", "year"]
     shown = ["commodity", "cty_code", "district", "month_start", "unit_qy1"]
     unit_value = F.col("value_mo") / F.col("quantity_mo")
-    rows = materialize(trade.where(has_quantity()).select(*shown, "year", unit_value.alias("unit_value")))
-    medians = grouped_median(rows, peers, "unit_value").where(F.col("rows") >= min_peers)
+    priced = trade.where(has_quantity()).select(*shown, "year", unit_value.alias("unit_value"))
+    # The median lies between a group's extremes, so a group whose extremes are close has no outlier.
+    low, high = F.min("unit_value"), F.max("unit_value")
+    worth_a_look = (F.count("*") >= min_peers) & ((high > low * factor) | (low < high / factor))
+    suspects = priced.groupBy(peers).agg(worth_a_look.alias("suspect")).where("suspect").select(peers)
+    rows = written(join_lookup(priced, suspects, peers))
+    medians = grouped_median(rows, peers, "unit_value")
 
     value, median = F.col("unit_value"), F.col("median")
     implausible = join_lookup(rows, medians, peers).where((value > median * factor) | (value < median / factor))

@@ -54,6 +54,11 @@ def supplier_concentration(spark: SparkSession, data_dir: str) -> DataFrame:
     return sourcing.concentration(read_imports(spark, data_dir))
 
 
+def supplier_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How alike the goods of every two supplier countries are in each year, to see who could replace whom."""
+    return sourcing.overlap(read_imports(spark, data_dir))
+
+
 def trade_diversion(
     spark: SparkSession, data_dir: str, country: str = SURCHARGED_COUNTRY, year: int = 2025, first_month: int = 2
 ) -> DataFrame:

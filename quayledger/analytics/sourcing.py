@@ -85,3 +85,23 @@ def growth_margins(imports: DataFrame) -> DataFrame:
         sum_where(now == 0, -before).alias("from_discontinued"),
         sum_where((before > 0) & (now > 0), now - before).alias("from_continuing"),
     )
+
+
+def overlap(imports: DataFrame) -> DataFrame:
+    """Per year and pair of countries: common commodities, the Finger-Kreinin similarity, and the value in contest.
+
+    Pairs are formed within a commodity and year, from a list that has each country once. They are summed in the
+    task that forms them, so only one row per pair of countries leaves it.
+    """
+    amounts = imports.groupBy("year", "commodity", "cty_code").agg(F.sum("value_mo").alias("amount"))
+    share = F.col("amount") / F.sum("amount").over(Window.partitionBy("year", "cty_code"))
+    suppliers = F.sort_array(F.collect_list(F.struct("cty_code", "amount", "share")))
+    markets = amounts.withColumn("share", share).groupBy("year", "commodity").agg(suppliers.alias("suppliers"))
+    pairs = markets.selectExpr("year", "suppliers", "posexplode(suppliers) AS (place, own)").selectExpr(
+        "year", "own", "explode(slice(suppliers, place + 2, size(suppliers))) AS rival"
+    )
+    return pairs.groupBy("year", "own.cty_code", F.col("rival.cty_code").alias("rival_code")).agg(
+        F.count("*").alias("shared_commodities"),
+        F.sum(F.least("own.share", "rival.share")).alias("similarity"),
+        F.sum(F.least("own.amount", "rival.amount")).alias("contested_value"),
+    )
