@@ -1,6 +1,6 @@
 """Duty on monthly imports from the surcharged country.
 
-Imports are summed per commodity and month before they meet the tariff ``terms``, so the join is small and has
+Imports are summed per commodity and month before they meet the tariff terms, so the join is small and has
 no hot key.
 """
 
@@ -17,9 +17,10 @@ from quayledger.functions.codes import chapter_of
 from quayledger.functions.dates import month_number, month_number_of, month_start
 from quayledger.operators.frames import each_of
 from quayledger.tariffs.blanket import BLANKET_EVENTS, Events, blanket_level
-from quayledger.tariffs.terms import Rates, read_known_terms
+from quayledger.tariffs.terms import Tariff
 from quayledger.tariffs.timeline import RATE_TOLERANCE
 from quayledger.warehouse.facts import is_surcharged, read_imports
+from quayledger.warehouse.raw import open_raw
 
 SCENARIOS = {
     "actual": BLANKET_EVENTS,
@@ -29,20 +30,25 @@ SCENARIOS = {
 }
 
 
-def read_duties(spark: SparkSession, data_dir: str) -> DataFrame:
-    """``duty_by_commodity`` of the imports and tariff tables in ``data_dir``."""
-    return duty_by_commodity(read_imports(spark, data_dir), read_known_terms(spark, data_dir))
+def read_duties(
+    spark: SparkSession, data_dir: str, events: Events | None = None, cutoff: date | str | None = None
+) -> DataFrame:
+    """``duty_by_commodity`` of the imports and the tariff in ``data_dir``, from stored totals if there are any."""
+    source = open_raw(spark, data_dir)
+    totals = source.stored("import_totals")
+    imports = read_imports(spark, data_dir) if totals is None else totals.dropna(subset="value_mo")
+    return duty_by_commodity(imports, source.tariff().under(events, cutoff))
 
 
-def duty_by_commodity(imports: DataFrame, terms: DataFrame) -> DataFrame:
+def duty_by_commodity(imports: DataFrame, tariff: Tariff) -> DataFrame:
     """Import value and duty by kind per commodity and month. Without a known rate the duties are null."""
     monthly = (
         imports.where(is_surcharged())
         .groupBy("commodity", "hts6", "month_no")
         .agg(F.sum("value_mo").alias("import_value"))
     )
-    value, rates = F.col("import_value"), Rates(F.col("month_no"))
-    return monthly.join(terms, "hts6", "left").select(
+    value, rates = F.col("import_value"), tariff.rates(F.col("month_no"))
+    return monthly.join(tariff.known_terms, "hts6", "left").select(
         "commodity",
         chapter_of("hts6").alias("chapter"),
         month_start(F.col("month_no")).alias("month_start"),
@@ -82,14 +88,14 @@ def scenario_duties(duties: DataFrame, scenarios: Mapping[str, Events]) -> DataF
     )
 
 
-def state_exposure(state_imports: DataFrame, terms: DataFrame) -> DataFrame:
+def state_exposure(state_imports: DataFrame, tariff: Tariff) -> DataFrame:
     """Per state and month: how much of its imports the tariffs reach, and the duty relative to both."""
     # Imports from other countries need no rate, so they are summed without their commodity.
     exposed_code = F.when(is_surcharged(), F.col("hts6")).alias("hts6")
     sums = state_imports.groupBy("state_id", "month_start", exposed_code).agg(F.sum("value_mo").alias("value"))
-    rate = Rates(month_number("month_start")).effective
+    rate = tariff.rates(month_number("month_start")).effective
     states = (
-        sums.join(terms, "hts6", "left")
+        sums.join(tariff.known_terms, "hts6", "left")
         .groupBy("state_id", "month_start")
         .agg(
             F.sum("value").alias("import_value"),
@@ -104,7 +110,7 @@ def state_exposure(state_imports: DataFrame, terms: DataFrame) -> DataFrame:
 
 
 def change_impact(
-    imports: DataFrame, terms: DataFrame, first: date | str, last: date | str, months: int
+    imports: DataFrame, tariff: Tariff, first: date | str, last: date | str, months: int
 ) -> DataFrame:
     """Imports in the ``months`` before and from each rate change between ``first`` and ``last``.
 
@@ -118,10 +124,10 @@ def change_impact(
     )
     change = F.col("month_no") - F.col("offset")
     around_changes = (
-        monthly.join(terms, "hts6")
+        monthly.join(tariff.known_terms, "hts6")
         .withColumn("offset", each_of(range(-months, months)))
         .where(change.between(month_number_of(first), month_number_of(last)))
-        .withColumns({"old_rate": Rates(change - 1).effective, "new_rate": Rates(change).effective})
+        .withColumns({"old_rate": tariff.rates(change - 1).effective, "new_rate": tariff.rates(change).effective})
         .where(F.abs(F.col("new_rate") - F.col("old_rate")) > RATE_TOLERANCE)
     )
     moments = {"before": F.col("offset") < 0, "after": F.col("offset") >= 0}
@@ -140,7 +146,7 @@ def change_impact(
     return sums.withColumn("relative_change", F.try_divide(*growth))
 
 
-def correction_effects(imports: DataFrame, published: DataFrame, corrected: DataFrame) -> DataFrame:
+def correction_effects(imports: DataFrame, published: Tariff, corrected: Tariff) -> DataFrame:
     """Per commodity and year, the imports for which the two versions of the terms give different rates.
 
     ``effect`` is 'rate_recovered' where only the corrected terms have a rate, 'rate_withdrawn' where only the
@@ -151,9 +157,9 @@ def correction_effects(imports: DataFrame, published: DataFrame, corrected: Data
         .groupBy("commodity", "hts6", "year", "month_no")
         .agg(F.sum("value_mo").alias("value"))
     )
-    for version, terms in {"published": published, "corrected": corrected}.items():
-        rate = Rates(F.col("month_no")).effective.alias(version)
-        rated = rated.join(terms, "hts6", "left").select(*rated.columns, rate)
+    for version, tariff in {"published": published, "corrected": corrected}.items():
+        rate = tariff.rates(F.col("month_no")).effective.alias(version)
+        rated = rated.join(tariff.known_terms, "hts6", "left").select(*rated.columns, rate)
 
     old, new = F.col("published"), F.col("corrected")
     effect = (

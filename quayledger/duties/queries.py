@@ -1,4 +1,8 @@
-"""The duty analyses, run on the tables in ``data_dir``."""
+"""The duty analyses, run on the tables or the warehouse in ``data_dir``.
+
+``events`` lists the blanket duties as (date, level), and no rate is known after ``cutoff``. By default both are those
+that the warehouse was loaded with, or for landed tables the duties of 2025 and the end of that year.
+"""
 
 from __future__ import annotations
 
@@ -7,38 +11,45 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from quayledger.duties import monthly, yearly
-from quayledger.ingest.codelists import current_codes
+from quayledger.duties import monthly, partners, yearly
+from quayledger.ingest.codelists import TARIFF_COUNTRIES, current_codes
 from quayledger.ingest.partner_tariffs import TariffScope, tariff_responses, tariffs_in_scope
 from quayledger.sources.schemas import HOME_REPORTER
 from quayledger.sources.sdmx_xml import parse_data
 from quayledger.sources.tables import read_table
 from quayledger.tariffs.blanket import Events
-from quayledger.tariffs.terms import read_known_terms
 from quayledger.warehouse.facts import read_imports
+from quayledger.warehouse.raw import open_raw, open_tariff
 
 
-def estimated_duty(spark: SparkSession, data_dir: str) -> DataFrame:
+def estimated_duty(
+    spark: SparkSession, data_dir: str, events: Events | None = None, cutoff: date | str | None = None
+) -> DataFrame:
     """What imports from the surcharged country paid per commodity and month, by kind of duty.
 
     Rates are those of the corrected timeline. Where it has none, the row stays and the duties are null.
     """
-    return monthly.read_duties(spark, data_dir).drop("chapter")
+    return monthly.read_duties(spark, data_dir, events, cutoff).drop("chapter")
 
 
 def blanket_duty_scenarios(
-    spark: SparkSession, data_dir: str, scenarios: Mapping[str, Events] = monthly.SCENARIOS
+    spark: SparkSession,
+    data_dir: str,
+    scenarios: Mapping[str, Events] = monthly.SCENARIOS,
+    cutoff: date | str | None = None,
 ) -> DataFrame:
     """What the same imports would have paid under other blanket duties, per scenario, chapter and month.
 
     ``scenarios`` maps a name to a list of (date, level) events. Import values are held fixed.
     """
-    return monthly.scenario_duties(monthly.read_duties(spark, data_dir), scenarios)
+    return monthly.scenario_duties(monthly.read_duties(spark, data_dir, cutoff=cutoff), scenarios)
 
 
-def state_tariff_exposure(spark: SparkSession, data_dir: str) -> DataFrame:
+def state_tariff_exposure(
+    spark: SparkSession, data_dir: str, events: Events | None = None, cutoff: date | str | None = None
+) -> DataFrame:
     """Duty per state and month, relative to the imports that pay it and to all the state's imports."""
-    return monthly.state_exposure(read_imports(spark, data_dir, "state"), read_known_terms(spark, data_dir))
+    return monthly.state_exposure(read_imports(spark, data_dir, "state"), open_tariff(spark, data_dir, events, cutoff))
 
 
 def tariff_change_impact(
@@ -47,15 +58,20 @@ def tariff_change_impact(
     first: date | str = date(2020, 4, 1),
     last: date | str = date(2025, 10, 1),
     months: int = 3,
+    events: Events | None = None,
+    cutoff: date | str | None = None,
 ) -> DataFrame:
     """A before-and-after table for every change of a commodity's rate, with other countries as the control."""
-    imports, terms = read_imports(spark, data_dir), read_known_terms(spark, data_dir)
-    return monthly.change_impact(imports, terms, first, last, months)
+    imports, tariff = read_imports(spark, data_dir), open_tariff(spark, data_dir, events, cutoff)
+    return monthly.change_impact(imports, tariff, first, last, months)
 
 
-def timeline_correction_effects(spark: SparkSession, data_dir: str) -> DataFrame:
+def timeline_correction_effects(
+    spark: SparkSession, data_dir: str, events: Events | None = None, cutoff: date | str | None = None
+) -> DataFrame:
     """Imports that get another rate under the corrected timeline, to review before reports switch to it."""
-    published, corrected = (read_known_terms(spark, data_dir, version) for version in (False, True))
+    source = open_raw(spark, data_dir)
+    published, corrected = (source.tariff(version).under(events, cutoff) for version in (False, True))
     return monthly.correction_effects(read_imports(spark, data_dir), published, corrected)
 
 
@@ -72,6 +88,17 @@ def annual_tariff_burden(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def preference_margins(spark: SparkSession, data_dir: str, reporter_name: str = HOME_REPORTER) -> DataFrame:
     """The percentage points that a partner saves against the general rate, per product and year."""
+    return yearly.margins_of_preference(_partner_rates(spark, data_dir, reporter_name)[0])
+
+
+def partner_duty_estimates(spark: SparkSession, data_dir: str, reporter_name: str = HOME_REPORTER) -> DataFrame:
+    """Ordinary duty on every country's imports per commodity and year, and what preferential rates save."""
+    return partners.partner_duties(read_imports(spark, data_dir), *_partner_rates(spark, data_dir, reporter_name))
+
+
+def _partner_rates(spark: SparkSession, data_dir: str, reporter_name: str) -> tuple[DataFrame, DataFrame]:
+    """The rates that the reporter charges, and the list of the countries that they name."""
     responses = read_table(spark, data_dir, "sdmx_responses")
-    scope = TariffScope.of(current_codes(responses), reporter_name)
-    return yearly.margins_of_preference(tariffs_in_scope(parse_data(tariff_responses(responses)), scope))
+    codes = current_codes(responses)
+    tariffs = tariffs_in_scope(parse_data(tariff_responses(responses)), TariffScope.of(codes, reporter_name))
+    return yearly.latest_rates(tariffs), codes.where(codes.codelist == TARIFF_COUNTRIES)

@@ -59,15 +59,18 @@ def tariff_burden(indicators: DataFrame) -> DataFrame:
     return partners.withColumn("weighted_rate_pct", F.try_divide(100 * F.col("implied_duty"), "rated_value"))
 
 
-def margins_of_preference(partner_tariffs: DataFrame) -> DataFrame:
-    """Each partner's latest fetched rate against the general rate in force that year (an as-of join)."""
+def latest_rates(partner_tariffs: DataFrame) -> DataFrame:
+    """The latest fetched ``partner_rate`` per partner, product and year."""
     usable = partner_tariffs.withColumn("year", integer("time_period")).dropna(
         subset=["productcode", "year", "obs_value"]
     )
     key = ["partner", "productcode", "year"]
     latest = keep_greatest(usable, key, ["fetched_at", "response_id", "obs_value"])
-    rates = materialize(latest.select(*key, F.col("obs_value").alias("partner_rate")))
+    return materialize(latest.select(*key, F.col("obs_value").alias("partner_rate")))
 
+
+def margins_of_preference(rates: DataFrame) -> DataFrame:
+    """Each partner's ``latest_rates`` against the general rate in force that year (an as-of join)."""
     is_general = F.col("partner") == GENERAL_RATE_PARTNER
     general = rates.where(is_general).select(
         F.col("productcode").alias("general_product"),

@@ -19,23 +19,25 @@ from quayledger.functions.aggregates import or_zero, sum_where
 from quayledger.functions.dates import month_number
 from quayledger.models.elasticity import ALL, fit_elasticities
 from quayledger.operators.lineage import materialize
-from quayledger.tariffs.blanket import BLANKET_EVENTS, blanket_level
-from quayledger.tariffs.terms import Rates
+from quayledger.tariffs.blanket import BLANKET_EVENTS, Events, blanket_level
+from quayledger.tariffs.terms import Tariff
 from quayledger.warehouse.facts import is_surcharged
 
 MODEL_KEY = ["surcharged", "chapter"]
 
 
-def imports_by_origin(imports: DataFrame, terms: DataFrame) -> DataFrame:
+def imports_by_origin(imports: DataFrame, tariff: Tariff) -> DataFrame:
     """Monthly imports from the ``surcharged`` country and from the rest, both with the former's rate."""
     monthly = imports.groupBy(is_surcharged().alias("surcharged"), "chapter", "commodity", "hts6", "month_start").agg(
         F.sum("value_mo").alias("import_value")
     )
-    rate = Rates(month_number("month_start")).effective.alias("effective_rate")
-    return monthly.join(terms, "hts6", "left").select(*monthly.columns, rate)
+    rate = tariff.rates(month_number("month_start")).effective.alias("effective_rate")
+    return monthly.join(tariff.known_terms, "hts6", "left").select(*monthly.columns, rate)
 
 
-def without_blanket_duties(monthly: DataFrame, year: int, confidence: float) -> DataFrame:
+def without_blanket_duties(
+    monthly: DataFrame, year: int, confidence: float, events: Events = BLANKET_EVENTS
+) -> DataFrame:
     """Per commodity of ``imports_by_origin``: actual and estimated imports in ``year``, with bounds.
 
     A month that the timeline has no rate for still had the blanket duty, and is taken to have had nothing else.
@@ -45,7 +47,7 @@ def without_blanket_duties(monthly: DataFrame, year: int, confidence: float) ->
     fits = fit_elasticities(monthly, by=["surcharged"], with_trend=True)
     elasticities = _shrink_to_overall(fits.join(monthly.select(MODEL_KEY).distinct(), MODEL_KEY, "full"))
 
-    blanket = blanket_level(month_number("month_start"), BLANKET_EVENTS)
+    blanket = blanket_level(month_number("month_start"), events)
     rate = F.coalesce("effective_rate", blanket)
     relief = or_zero(F.log1p(rate - blanket) - F.log1p(rate))
     moved = F.col("import_value") * F.exp(F.col("elasticity") * relief)

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 
 from quayledger.analytics.series import monthly_totals
@@ -9,8 +11,9 @@ from quayledger.duties.monthly import read_duties
 from quayledger.models import allocation, chapters, counterfactual, elasticity, quantities, seasonality, segments
 from quayledger.operators.lineage import materialize
 from quayledger.sources.tables import read_table
-from quayledger.tariffs.terms import read_known_terms
+from quayledger.tariffs.blanket import Events
 from quayledger.warehouse.facts import read_imports
+from quayledger.warehouse.raw import open_tariff
 
 
 def seasonal_adjustment(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -31,24 +34,32 @@ def state_port_allocation(spark: SparkSession, data_dir: str) -> DataFrame:
     return allocation.allocate(read_imports(spark, data_dir, "port"), read_imports(spark, data_dir, "state"))
 
 
-def tariff_elasticity(spark: SparkSession, data_dir: str) -> DataFrame:
+def tariff_elasticity(
+    spark: SparkSession, data_dir: str, events: Events | None = None, cutoff: date | str | None = None
+) -> DataFrame:
     """By how many percent imports from the surcharged country move when duty makes them 1% dearer.
 
     One row per chapter and one for 'ALL', each with its standard error.
     """
-    return elasticity.fit_elasticities(read_duties(spark, data_dir))
+    return elasticity.fit_elasticities(read_duties(spark, data_dir, events, cutoff))
 
 
 def tariff_counterfactual_imports(
-    spark: SparkSession, data_dir: str, year: int = 2025, confidence: float = 0.95
+    spark: SparkSession,
+    data_dir: str,
+    year: int = 2025,
+    confidence: float = 0.95,
+    events: Events | None = None,
+    cutoff: date | str | None = None,
 ) -> DataFrame:
     """Each commodity's imports in ``year`` had there been no blanket duties.
 
     ``counterfactual_low`` and ``counterfactual_high`` bound the estimate at the given ``confidence``. The
     ``surcharged_`` columns are the surcharged country's part of the actual and the estimated value.
     """
-    monthly = counterfactual.imports_by_origin(read_imports(spark, data_dir), read_known_terms(spark, data_dir))
-    return counterfactual.without_blanket_duties(monthly, year, confidence)
+    tariff = open_tariff(spark, data_dir, events, cutoff)
+    monthly = counterfactual.imports_by_origin(read_imports(spark, data_dir), tariff)
+    return counterfactual.without_blanket_duties(monthly, year, confidence, tariff.events)
 
 
 def missing_quantity_estimates(spark: SparkSession, data_dir: str) -> DataFrame:

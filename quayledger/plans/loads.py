@@ -15,15 +15,18 @@ from quayledger.operators.frames import union_all
 from quayledger.plans.runs import RETRY_DELAY_SECONDS, Stage, run_stages
 from quayledger.session import side_by_side
 from quayledger.sources.schemas import one_of
-from quayledger.sources.tables import read_table, table_path
+from quayledger.sources.tables import read_table
 from quayledger.storage import files
 from quayledger.storage.parquet import write_dataset
+from quayledger.tariffs.release import Release
 from quayledger.tariffs.timeline import write_timeline
 from quayledger.warehouse.metastore import register_views
 from quayledger.warehouse.raw import IngestedFiles, RawSource, Warehouse
+from quayledger.warehouse.serving_layer import write_serving_layer
 from quayledger.warehouse.staging import VIEWS, summarize_views
 
 REFRESH_STAGES = ("raw", "staged")
+ALL_STAGES = (*REFRESH_STAGES, "serving")
 
 
 def refresh(
@@ -32,18 +35,27 @@ def refresh(
     stages: Iterable[str] = REFRESH_STAGES,
     retry_delay: float = RETRY_DELAY_SECONDS,
     resume: bool = True,
+    iso_dir: str | None = None,
 ) -> None:
-    """Rebuild all raw tables from ``source``, then publish all staged views; or run one of these stages."""
-    chosen = {one_of(stage, REFRESH_STAGES, "stage") for stage in stages}
-    plan = {name: stage for name, stage in _refresh_stages(warehouse, source).items() if name in chosen}
-    run_stages(warehouse.spark, warehouse.root, plan, retry_delay, resume)
+    """Rebuild all raw tables from ``source``, publish all staged views, build the serving layer; or some of these.
+
+    Readers see the result when the last of the ``stages`` has succeeded. The serving stage copies ``country_iso3``
+    from ``iso_dir``.
+    """
+    run_stages(warehouse.spark, warehouse.root, _plan(warehouse, source, stages, iso_dir), retry_delay, resume)
 
 
 def full_load(
-    warehouse: Warehouse, data_dir: str, retry_delay: float = RETRY_DELAY_SECONDS, resume: bool = True
+    warehouse: Warehouse,
+    data_dir: str,
+    retry_delay: float = RETRY_DELAY_SECONDS,
+    resume: bool = True,
+    release: Release | None = None,
+    stages: Iterable[str] = REFRESH_STAGES,
 ) -> None:
     """Land the responses and the tariff timeline in ``<root>/landing``, then refresh from those files alone."""
     spark, landing = warehouse.spark, files.join(warehouse.root, "landing")
+    source = IngestedFiles(spark, landing, release or Release.landed(data_dir))
 
     def annual(_run_id: str) -> None:
         responses = read_table(spark, data_dir, "sdmx_responses")
@@ -53,17 +65,15 @@ def full_load(
         ingest_monthly(read_table(spark, data_dir, "monthly_responses"), landing)
 
     def tariff(_run_id: str) -> None:
-        inputs = table_path(data_dir, "tariff_schedule"), table_path(data_dir, "tariff_crosswalk")
-        write_timeline(spark, *inputs, landing)
+        write_timeline(spark, source.release, landing)
 
-    plan = {"annual": annual, "monthly": monthly, "tariff": tariff}
-    plan |= _refresh_stages(warehouse, IngestedFiles(spark, landing))
+    plan = {"annual": annual, "monthly": monthly, "tariff": tariff} | _plan(warehouse, source, stages, data_dir)
     run_stages(spark, warehouse.root, plan, retry_delay, resume)
 
 
 def publish_views(warehouse: Warehouse) -> dict[str, DataFrame]:
     """Register the nine staged views in this session, without reading any rows; return them by raw table."""
-    return _publish(warehouse.complete_build())
+    return {table: VIEWS[table].publish(rows) for table, rows in warehouse.complete_build().items()}
 
 
 def summarize_published(warehouse: Warehouse) -> DataFrame:
@@ -71,23 +81,34 @@ def summarize_published(warehouse: Warehouse) -> DataFrame:
     return summarize_views(publish_views(warehouse))
 
 
-def _refresh_stages(warehouse: Warehouse, source: RawSource) -> dict[str, Stage]:
-    def staged(_run_id: str) -> None:
-        raw = warehouse.complete_build()
-        unreadable = union_all(VIEWS[table].unreadable_cells(rows) for table, rows in raw.items())
-        steps = [
-            partial(_check_row_counts, raw, _publish(raw)),
-            partial(write_dataset, unreadable, files.join(warehouse.root, "reports", "unreadable_cells")),
-        ]
-        side_by_side(warehouse.spark, lambda step: step(), steps)
-        if warehouse.database:
-            register_views(warehouse, warehouse.database)
-
-    return {"raw": partial(warehouse.build, source), "staged": staged}
-
-
-def _publish(raw: dict[str, DataFrame]) -> dict[str, DataFrame]:
-    return {table: VIEWS[table].publish(rows) for table, rows in raw.items()}
+def _plan(warehouse: Warehouse, source: RawSource, stages: Iterable[str], iso_dir: str | None) -> dict[str, Stage]:
+    chosen = sorted({one_of(stage, ALL_STAGES, "stage") for stage in stages}, key=ALL_STAGES.index)
+
+    def run(stage: str, run_id: str) -> None:
+        release = source.release if "raw" in chosen else warehouse.release
+        if stage == "raw":
+            warehouse.write_raw(source, run_id)
+        elif stage == "staged":
+            _check_staging(warehouse.draft(run_id))
+        else:
+            write_serving_layer(warehouse, run_id, release, read_table(warehouse.spark, iso_dir, "country_iso3"))
+        if stage == chosen[-1]:
+            warehouse.publish(run_id, release)
+            register_views(warehouse)
+            if "staged" in chosen:
+                publish_views(warehouse)
+
+    return {stage: partial(run, stage) for stage in chosen}
+
+
+def _check_staging(draft: Warehouse) -> None:
+    raw = draft.complete_build()
+    unreadable = union_all(VIEWS[table].unreadable_cells(rows) for table, rows in raw.items())
+    steps = [
+        partial(_check_row_counts, raw, {table: VIEWS[table].apply(rows) for table, rows in raw.items()}),
+        partial(write_dataset, unreadable, files.join(draft.root, "reports", "unreadable_cells")),
+    ]
+    side_by_side(draft.spark, lambda step: step(), steps)
 
 
 def _check_row_counts(raw: dict[str, DataFrame], staged: dict[str, DataFrame]) -> None:

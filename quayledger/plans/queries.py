@@ -1,18 +1,27 @@
 """The loads, run on the tables in ``data_dir``.
 
 ``output_dir`` is the root of the warehouse. The staged views are published in the session, and also as permanent
-views if a ``database`` is named.
+views if a ``database`` is named. The tariff comes from the landed tables, or from the published Latin-1 CSV files in
+``schedule_path`` and ``crosswalk_path``. The warehouse remembers its ``events`` and ``cutoff`` for all later answers.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
+from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from quayledger.duties.queries import estimated_duty
+from quayledger.operators.frames import union_all
 from quayledger.plans import loads
 from quayledger.plans.runs import RETRY_DELAY_SECONDS
+from quayledger.serving.queries import country_volume_map, import_export_comparison, trade_vs_tariff
 from quayledger.storage.workspace import output_folder
+from quayledger.tariffs.blanket import BLANKET_EVENTS, Events
+from quayledger.tariffs.merge import CUTOFF
+from quayledger.tariffs.release import Release
 from quayledger.warehouse.raw import LandedTables, Warehouse
 
 
@@ -24,6 +33,10 @@ def warehouse_refresh(
     resume: bool = True,
     output_dir: str | None = None,
     database: str | None = None,
+    schedule_path: str | None = None,
+    crosswalk_path: str | None = None,
+    events: Events = BLANKET_EVENTS,
+    cutoff: date | str = CUTOFF,
 ) -> DataFrame:
     """The regular load: rebuild the raw tables from landed data, then publish and check the staged views.
 
@@ -31,22 +44,68 @@ def warehouse_refresh(
     that stage ran.
     """
     warehouse = Warehouse(spark, output_folder(spark, output_dir), database)
-    loads.refresh(warehouse, LandedTables(spark, data_dir), stages, retry_delay, resume)
+    source = LandedTables(spark, data_dir, Release.landed(data_dir, schedule_path, crosswalk_path, events, cutoff))
+    loads.refresh(warehouse, source, stages, retry_delay, resume, iso_dir=data_dir)
     return loads.summarize_published(warehouse) if "staged" in stages else warehouse.inventory()
 
 
 def full_load_from_responses(
     spark: SparkSession,
     data_dir: str,
+    stages: Sequence[str] = loads.REFRESH_STAGES,
     retry_delay: float = RETRY_DELAY_SECONDS,
     resume: bool = True,
     output_dir: str | None = None,
     database: str | None = None,
+    schedule_path: str | None = None,
+    crosswalk_path: str | None = None,
+    events: Events = BLANKET_EVENTS,
+    cutoff: date | str = CUTOFF,
 ) -> DataFrame:
     """The first load: from fetched responses and tariff tables all the way to staged views.
 
     Returns rows, null measures and the measure's sum per view and year.
     """
     warehouse = Warehouse(spark, output_folder(spark, output_dir), database)
-    loads.full_load(warehouse, data_dir, retry_delay, resume)
+    release = Release.landed(data_dir, schedule_path, crosswalk_path, events, cutoff)
+    loads.full_load(warehouse, data_dir, retry_delay, resume, release, stages)
     return loads.summarize_published(warehouse)
+
+
+def serving_layer_build(
+    spark: SparkSession,
+    data_dir: str,
+    retry_delay: float = RETRY_DELAY_SECONDS,
+    resume: bool = True,
+    output_dir: str | None = None,
+    database: str | None = "default",
+    schedule_path: str | None = None,
+    crosswalk_path: str | None = None,
+    events: Events = BLANKET_EVENTS,
+    cutoff: date | str = CUTOFF,
+) -> DataFrame:
+    """The regular load plus typed facts and aggregates, after which the warehouse needs no other folder.
+
+    Returns a check of what it then serves: per dashboard panel and month, the rows, those that found no ISO code or
+    no rate, and the sum of the panel's measure.
+    """
+    warehouse = Warehouse(spark, output_folder(spark, output_dir), database)
+    source = LandedTables(spark, data_dir, Release.landed(data_dir, schedule_path, crosswalk_path, events, cutoff))
+    loads.refresh(warehouse, source, loads.ALL_STAGES, retry_delay, resume, iso_dir=data_dir)
+
+    def panel(rows: DataFrame, *columns: Column | str) -> DataFrame:
+        return rows.select(*columns).toDF("panel", "year", "month", "measure", "lookup")
+
+    root, period = warehouse.root, (F.year("month_start"), F.month("month_start"))
+    panels = [
+        panel(country_volume_map(spark, root), F.concat("flow", F.lit("_map")), "year", "month", "total_value", "iso3"),
+        panel(trade_vs_tariff(spark, root), F.lit("series"), *period, "total_val_mo", "percent_ad_val_rate"),
+        panel(estimated_duty(spark, root), F.lit("duty"), *period, "total_duty", "effective_rate"),
+        panel(import_export_comparison(spark, root), F.lit("products"), "year", F.lit(0), "trade_value", F.lit(True)),
+    ]
+    served = union_all(rows.withColumn("lookup", F.isnotnull("lookup")) for rows in panels)
+    return served.groupBy("panel", "year", "month").agg(
+        F.count("*").alias("row_count"),
+        F.count_if(~F.col("lookup")).alias("unmatched_rows"),
+        F.sum("measure").alias("measure_sum"),
+    )

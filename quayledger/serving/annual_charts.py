@@ -2,14 +2,12 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from quayledger.functions import codes
 from quayledger.functions.aggregates import sum_where
 from quayledger.operators.frames import where_given
-from quayledger.operators.lineage import materialize
-from quayledger.operators.lookup import salted_join
 from quayledger.serving.slices import Code, annual_slice
 from quayledger.sources.schemas import ALL_PRODUCTS, FLOWS, VALUE_INDICATORS, WORLD, one_of
 from quayledger.warehouse.raw import RawSource
@@ -43,29 +41,28 @@ def world_trade(
 def shares_with_others(trade: DataFrame, threshold: float = SHARE_THRESHOLD) -> DataFrame:
     """Each ``world_trade`` row's percentage of its class; rows below ``threshold`` become one 'Others'."""
     group = ["reporter", "year", "flow", "product_class"]
-    valued = materialize(trade.where(F.col("obs_value").isNotNull()))
-    totals = valued.groupBy(group).agg(F.sum("obs_value").alias("total_value")).where("total_value != 0")
-    rows = salted_join(valued, totals, group)
-    share = F.try_divide("obs_value", "total_value") * 100
-    others = (
-        rows.where(share < threshold)
-        .groupBy(*group, "total_value")
-        .agg(F.sum("obs_value").alias("obs_value"), F.lit(OTHERS).alias("product"))
-    )
-    shown = rows.where(share >= threshold).unionByName(others)
-    return shown.select(*group, "product", "obs_value", share.alias("share_pct"), "total_value")
+    whole, value = Window.partitionBy(group), F.col("obs_value")
+    share = F.try_divide(value, "total_value") * 100
+    rows = trade.where(value.isNotNull()).withColumn("total_value", F.sum(value).over(whole)).where("total_value != 0")
+    # Small rows agree on these keys and are summed. The others keep their value, and are repeated as they came.
+    shown = F.when(share >= threshold, F.struct("product", value)).alias("shown")
+    folded = rows.groupBy(*group, "total_value", shown).agg(F.sum(value).alias("sum"), F.count("*").alias("rows"))
+    others = F.struct(F.lit(OTHERS).alias("product"), F.col("sum").alias("obs_value"))
+    bars = F.when(F.isnull("shown"), F.array(others)).otherwise(F.array_repeat("shown", F.col("rows").cast("int")))
+    return folded.select("*", F.inline(bars)).select(*group, "product", value, share.alias("share_pct"), "total_value")
 
 
 def compare_flows(shares: DataFrame) -> DataFrame:
-    """Pair the import and export rows of each product, in long form; a missing side shows as 0."""
-    key = ["reporter", "year", "product"]
-    imports, exports = (
-        shares.where(F.col("flow") == flow).select(*key, F.col("obs_value").alias(heading))
-        for flow, heading in TRADE_TYPES.items()
-    )
-    headings = list(TRADE_TYPES.values())
-    pairs = imports.join(exports, key, "full").fillna(0.0, headings)
-    return pairs.unpivot(key, headings, "trade_type", "trade_value")
+    """Pair the import and export rows of each product, in long form; a missing side shows as 0.
+
+    Only so many shares can reach the threshold, so the rows of one product make short lists and need no join.
+    """
+    key, headings = ["reporter", "year", "product"], list(TRADE_TYPES.values())
+    lists = [F.collect_list(F.when(F.col("flow") == flow, F.col("obs_value"))) for flow in TRADE_TYPES]
+    pairs = shares.groupBy(key).agg(*lists).toDF(*key, *headings)
+    for heading in headings:
+        pairs = pairs.withColumn(heading, F.explode_outer(heading))
+    return pairs.fillna(0.0, headings).unpivot(key, headings, "trade_type", "trade_value")
 
 
 def headline_totals(trade: DataFrame) -> DataFrame:

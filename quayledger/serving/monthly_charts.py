@@ -7,13 +7,16 @@ from datetime import date
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from quayledger.functions.dates import as_date, utc_date, utc_midnight
-from quayledger.operators.frames import union_all
-from quayledger.serving.slices import Code, monthly_slice, timeline_slice
+from quayledger.functions.dates import as_date, month_start, utc_date
+from quayledger.operators.frames import union_all, where_given
+from quayledger.serving.slices import Code, digits, monthly_slice
 from quayledger.sources.schemas import FLOWS, SURCHARGED_COUNTRY, MonthlyTable
+from quayledger.tariffs.blanket import Events
+from quayledger.tariffs.terms import each_month
 from quayledger.warehouse.dimensions import iso_by_name
 from quayledger.warehouse.facts import typed_facts
-from quayledger.warehouse.raw import RawSource
+from quayledger.warehouse.raw import TIMELINE, RawSource
+from quayledger.warehouse.serving_layer import country_totals
 
 LOWEST_AXIS_MAX = 2.0
 
@@ -23,35 +26,55 @@ def country_volumes(
 ) -> DataFrame:
     """Monthly trade per country name, with the ISO code and the logarithm that colour a map."""
     tables = [MonthlyTable(one, "hs") for one in ([flow] if flow else FLOWS)]
-    facts = union_all(typed_facts(monthly_slice(source, t, year=year, month=month), t) for t in tables)
-    totals = (
-        facts.where("is_detail")
-        .groupBy("flow", "year", "month", "cty_name")
-        .agg(F.sum("value_mo").alias("total_value"))
-    )
+    totals = source.stored("country_totals")
+    if totals is None:
+        facts = union_all(typed_facts(monthly_slice(source, t, year=year, month=month), t) for t in tables)
+        totals = country_totals(facts)
+    else:
+        totals = where_given(totals, flow=flow, year=int(year or 0), month=int(month or 0))
     located = totals.join(iso_by_name(iso_codes, F.lower("name")), F.lower("cty_name") == F.col("name"), "left")
     return located.drop("name").withColumn("log_total_value", F.log10("total_value"))
 
 
 def import_series(source: RawSource, country: str = SURCHARGED_COUNTRY, commodity: Code = None) -> DataFrame:
     """Monthly imports from one country per commodity. Months without rows are not filled in."""
-    table = MonthlyTable("import", "hs")
-    raw = monthly_slice(source, table, commodity=commodity).where(F.col("cty_name") == country)
-    districts = typed_facts(raw, table).where("has_place")
-    return districts.groupBy("commodity", "month_start").agg(F.sum("value_mo").alias("total_val_mo"))
-
-
-def tariff_series(source: RawSource, commodity: Code = None, since: date | str | None = None) -> DataFrame:
-    """The monthly ordinary rate (a fraction) and effective rate (in percent) per six-digit commodity."""
-    timeline = timeline_slice(source, commodity).where(F.col("hts6").rlike(r"\A[0-9]{6}\z"))
-    if since:
-        timeline = timeline.where(F.col("month") >= utc_midnight(F.lit(as_date(since))))
-    return timeline.select(
+    totals = source.stored("import_totals")
+    if totals is None:
+        table = MonthlyTable("import", "hs")
+        raw = monthly_slice(source, table, commodity=commodity).where(F.col("cty_name") == country)
+        districts = typed_facts(raw, table).where("has_place")
+        return districts.groupBy("commodity", "month_start").agg(F.sum("value_mo").alias("total_val_mo"))
+    own = where_given(totals, hts6=digits(commodity, 6)).where(F.col("cty_name") == country)
+    return own.select("commodity", "month_start", "total_val_mo")
+
+
+def tariff_series(
+    source: RawSource,
+    commodity: Code = None,
+    since: date | str | None = None,
+    events: Events | None = None,
+    cutoff: date | str | None = None,
+) -> DataFrame:
+    """The published ordinary rate (a fraction) and effective rate (in percent) per six-digit commodity and month.
+
+    The stored timeline serves if there is one and it applies. Otherwise the months follow from the terms of the
+    wanted codes alone, since these two rates do not depend on other codes.
+    """
+    hts6, timeline = digits(commodity, 6), source.stored(TIMELINE)
+    if timeline is None or events is not None or cutoff:
+        tariff, month = source.tariff(False, hts6).under(events, cutoff), F.col("month_no")
+        timeline = each_month(tariff.terms).withColumns(
+            {"month_start": month_start(month), "effective_ad_val_rate": tariff.rates(month).effective}
+        )
+    else:
+        timeline = where_given(timeline, hts6=hts6).withColumn("month_start", utc_date("month"))
+    series = timeline.where(F.col("hts6").rlike(r"\A[0-9]{6}\z")).select(
         F.col("hts6").try_cast("int").alias("commodity"),
-        utc_date("month").alias("month_start"),
+        "month_start",
         "base_mfn_rate",
         (F.col("effective_ad_val_rate") * 100).alias("percent_ad_val_rate"),
     )
+    return series.where(F.col("month_start") >= as_date(since)) if since else series
 
 
 def align_series(imports: DataFrame, tariffs: DataFrame) -> DataFrame:

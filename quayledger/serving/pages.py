@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from quayledger.functions.parsing import integer
 from quayledger.operators.paging import page, sections_of_page
-from quayledger.serving.slices import Code, annual_slice, monthly_slice
+from quayledger.serving.slices import Code, annual_slice, month_tallies, monthly_slice
 from quayledger.sources.schemas import NO_CODE, MonthlyTable
 from quayledger.warehouse.facts import typed_facts
 from quayledger.warehouse.raw import RawSource
@@ -66,7 +66,8 @@ def port_page(
 ) -> DataFrame:
     """Monthly imports or exports by port."""
     table = MonthlyTable(data_type, "port")
-    return _place_page(monthly_slice(source, table, country_name, year), table, "port", limit, offset)
+    raw, tallies = (read(source, table, country_name, year) for read in (monthly_slice, month_tallies))
+    return _place_page(raw, tallies, table, "port", limit, offset)
 
 
 def state_page(
@@ -80,13 +81,15 @@ def state_page(
 ) -> DataFrame:
     """Monthly imports or exports by state."""
     table = MonthlyTable(data_type, "state")
-    raw = monthly_slice(source, table, country_name, year, state=state)
-    return _place_page(raw, table, "state_id", limit, offset)
+    raw, tallies = (read(source, table, country_name, year, state=state) for read in (monthly_slice, month_tallies))
+    return _place_page(raw, tallies, table, "state_id", limit, offset)
 
 
-def _place_page(raw: DataFrame, table: MonthlyTable, place: str, limit: int, offset: int) -> DataFrame:
+def _place_page(
+    raw: DataFrame, tallies: DataFrame | None, table: MonthlyTable, place: str, limit: int, offset: int
+) -> DataFrame:
     """Both flows get the same column names. Codes are shown as text, with '-' for a missing one."""
-    months, skipped = sections_of_page(raw, {name: integer(name) for name in ("year", "month")}, limit, offset)
+    months, skipped = sections_of_page(raw, {name: integer(name) for name in ("year", "month")}, limit, offset, tallies)
     rows = VIEWS[table.name].apply(months).selectExpr(
         f"{table.flow}_year AS year",
         f"{table.flow}_month AS month",

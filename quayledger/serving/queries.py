@@ -2,6 +2,8 @@
 
 The page queries answer a batch of requests, numbered from 1. Each request holds the arguments of one
 function in ``pages``; the default batches are typical API calls.
+
+The series take a commodity by its code or by its ``name``. ``events`` and ``cutoff`` override the tariff release.
 """
 
 from __future__ import annotations
@@ -12,12 +14,18 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from quayledger.ingest.codelists import TARIFF_PRODUCTS, current_codes
 from quayledger.operators.frames import union_all
 from quayledger.serving import annual_charts, monthly_charts, pages
 from quayledger.serving.annual_charts import SHARE_THRESHOLD
+from quayledger.serving.names import resolve, search
 from quayledger.serving.slices import Code
+from quayledger.session import side_by_side
 from quayledger.sources.schemas import SURCHARGED_COUNTRY
 from quayledger.sources.tables import read_table
+from quayledger.tariffs.blanket import Events
+from quayledger.warehouse.dimensions import description_history
+from quayledger.warehouse.facts import read_facts
 from quayledger.warehouse.raw import RawSource, open_raw
 
 Requests = Sequence[Mapping[str, object]]
@@ -42,6 +50,7 @@ STATE_REQUESTS = (
     {"data_type": "import", "country_name": "CHINA", "state": "JZ", "limit": 100, "offset": 5},
     {"data_type": "export", "year": 2025, "state": "", "limit": 200, "offset": 40},
 )
+SAMPLE_NAMES = ("Type", "of", "wide, 12")
 
 
 def annual_indicator_page(
@@ -108,41 +117,82 @@ def country_volume_map(
 ) -> DataFrame:
     """The data of the world map: one row per flow, month and country name, with ISO code and log value.
 
-    ``iso_dir`` is the folder of ``country_iso3`` if that is not ``data_dir``.
+    ``iso_dir`` is the folder of ``country_iso3``, for a warehouse without a serving layer.
+    """
+    source = open_raw(spark, data_dir)
+    iso_codes = source.stored("country_iso3")
+    if iso_dir or iso_codes is None:
+        iso_codes = read_table(spark, iso_dir or data_dir, "country_iso3")
+    return monthly_charts.country_volumes(source, iso_codes, flow, year, month)
+
+
+def commodity_name_search(spark: SparkSession, data_dir: str, names: Sequence[str] | None = None) -> DataFrame:
+    """Find commodities by the words of ``names``, also under former descriptions, the best match first.
+
+    By default it looks up a few common words and every product name of the annual service, which links that
+    service's names to the monthly codes.
     """
-    iso_codes = read_table(spark, iso_dir or data_dir, "country_iso3")
-    return monthly_charts.country_volumes(open_raw(spark, data_dir), iso_codes, flow, year, month)
+    given = F.lit(list(SAMPLE_NAMES if names is None else names)).cast("array<string>")
+    asked = spark.range(1).select(F.explode(given))
+    if names is None:
+        codes = current_codes(read_table(spark, data_dir, "sdmx_responses"))
+        listed = codes.where(F.col("codelist") == TARIFF_PRODUCTS).dropna(subset="name")
+        asked = asked.union(listed.select(F.regexp_replace("name", r"(?s)\A.*? -- ", "")))
+    return search(description_history(read_facts(spark, data_dir)), asked.toDF("name"))
 
 
 def commodity_monthly_series(
-    spark: SparkSession, data_dir: str, country: str = SURCHARGED_COUNTRY, commodity: Code = None
+    spark: SparkSession,
+    data_dir: str,
+    country: str = SURCHARGED_COUNTRY,
+    commodity: Code = None,
+    name: str | None = None,
 ) -> DataFrame:
-    """Imports from one country per commodity and month; a single ``commodity`` comes in time order."""
+    """Imports from one country per commodity and month; a single commodity comes in time order."""
+    commodity = _chosen(spark, data_dir, commodity, name)
     series = monthly_charts.import_series(open_raw(spark, data_dir), country, commodity)
     return monthly_charts.in_time_order(series) if commodity else series
 
 
 def commodity_tariff_series(
-    spark: SparkSession, data_dir: str, commodity: Code = None, since: date | str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    commodity: Code = None,
+    since: date | str | None = None,
+    name: str | None = None,
+    events: Events | None = None,
+    cutoff: date | str | None = None,
 ) -> DataFrame:
-    """Ordinary and effective tariff per commodity and month; a single ``commodity`` comes in time order."""
-    series = monthly_charts.tariff_series(open_raw(spark, data_dir), commodity, since)
+    """Ordinary and effective tariff per commodity and month; a single commodity comes in time order."""
+    commodity = _chosen(spark, data_dir, commodity, name)
+    series = monthly_charts.tariff_series(open_raw(spark, data_dir), commodity, since, events, cutoff)
     return monthly_charts.in_time_order(series) if commodity else series
 
 
-def trade_vs_tariff(spark: SparkSession, data_dir: str, commodity: Code = None) -> DataFrame:
+def trade_vs_tariff(
+    spark: SparkSession,
+    data_dir: str,
+    commodity: Code = None,
+    name: str | None = None,
+    events: Events | None = None,
+    cutoff: date | str | None = None,
+) -> DataFrame:
     """The data of the two-line chart: imports from the surcharged country against the tariff they paid.
 
     One row per commodity and month that has either, from the commodity's first import on. ``axis_max`` is the upper
     end for the chart's percent axis.
     """
-    source = open_raw(spark, data_dir)
-    imports = monthly_charts.import_series(source, commodity=commodity)
-    return monthly_charts.align_series(imports, monthly_charts.tariff_series(source, commodity))
+    source, commodity = open_raw(spark, data_dir), _chosen(spark, data_dir, commodity, name)
+    tariffs = monthly_charts.tariff_series(source, commodity, events=events, cutoff=cutoff)
+    return monthly_charts.align_series(monthly_charts.import_series(source, commodity=commodity), tariffs)
+
+
+def _chosen(spark: SparkSession, data_dir: str, commodity: Code, name: str | None) -> Code:
+    if commodity and name:
+        raise ValueError("Give a commodity's code or its name, not both")
+    return resolve(description_history(read_facts(spark, data_dir)), name) if name else commodity
 
 
 def _answer(endpoint: Callable[..., DataFrame], source: RawSource, requests: Requests) -> DataFrame:
-    return union_all(
-        endpoint(source, **request).select(F.lit(number).alias("request"), "*")
-        for number, request in enumerate(requests, start=1)
-    )
+    answers = side_by_side(source.spark, lambda request: endpoint(source, **request), requests)
+    return union_all(rows.select(F.lit(number).alias("request"), "*") for number, rows in enumerate(answers, start=1))

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 
 from quayledger.operators.frames import where_given
 from quayledger.sources.schemas import ANNUAL_DATASETS, MonthlyTable, one_of
-from quayledger.warehouse.raw import TIMELINE, RawSource
+from quayledger.warehouse.raw import RawSource
 from quayledger.warehouse.staging import VIEWS
 
 Code = int | str | None
@@ -26,26 +26,37 @@ def monthly_slice(
     state: str | None = None,
 ) -> DataFrame:
     """Raw rows of a monthly table. Filters that are None, empty or zero are ignored."""
+    return _filtered(source.raw(table.name), table, country_name, year, month, commodity, state)
+
+
+def month_tallies(
+    source: RawSource, table: MonthlyTable, country_name: str | None, year: Code, state: str | None = None
+) -> DataFrame | None:
+    """The stored counts of the rows of a ``monthly_slice``, if the source has them."""
+    stored = source.stored(f"months_{table.name}")
+    return None if stored is None else _filtered(stored, table, country_name, year, None, None, state)
+
+
+def _filtered(
+    rows: DataFrame, table: MonthlyTable, country: str | None, year: Code, month: Code, commodity: Code, state: Code
+) -> DataFrame:
     return where_given(
-        source.raw(table.name),
-        cty_name=country_name,
-        year=_digits(year, 4),
-        month=_digits(month, 2),
+        rows,
+        cty_name=country,
+        year=digits(year, 4),
+        month=digits(month, 2),
         state=state,
-        **{table.own.commodity: _digits(commodity, 6)},
+        **{table.own.commodity: digits(commodity, 6)},
     )
 
 
 def annual_slice(source: RawSource, data_type: str, partner: str | None = None, year: Code = None) -> DataFrame:
     """Staged rows of the annual 'trade' or 'tariff' indicators, with the indicator as ``indicator``."""
     table = f"annual_{one_of(data_type, ANNUAL_DATASETS, 'data type')}"
-    rows = where_given(source.raw(table), partner=partner, time_period=_digits(year, 4))
+    rows = where_given(source.raw(table), partner=partner, time_period=digits(year, 4))
     return VIEWS[table].apply(rows).withColumnRenamed(f"{data_type}_indicator", "indicator")
 
 
-def timeline_slice(source: RawSource, commodity: Code = None) -> DataFrame:
-    return where_given(source.raw(TIMELINE), hts6=_digits(commodity, 6))
-
-
-def _digits(code: Code, width: int) -> str | None:
-    return str(code).zfill(width) if code else None
+def digits(code: Code, width: int) -> str | None:
+    """A code as it is stored; None if it is missing, empty or zero, whether as a number or as text."""
+    return str(code).zfill(width) if str(code or "").strip("0") else None

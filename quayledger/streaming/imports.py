@@ -7,12 +7,14 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from quayledger.functions.aggregates import or_zero, sum_where
-from quayledger.operators.lookup import join_lookup
+from quayledger.operators.lineage import cached
+from quayledger.operators.lookup import join_by_size, join_lookup
 from quayledger.sources.schemas import MonthlyTable
 from quayledger.storage import files
+from quayledger.storage.bucketed import BucketedTable
 from quayledger.storage.versioned import VersionedTable
 from quayledger.streaming import runner
-from quayledger.tariffs.terms import Rates
+from quayledger.tariffs.terms import Tariff
 from quayledger.warehouse import revisions
 from quayledger.warehouse.facts import is_surcharged, is_trade, typed_facts
 
@@ -22,23 +24,24 @@ def country_totals(spark: SparkSession, output_dir: str) -> VersionedTable:
 
 
 def follow_revisions(
-    raw_imports: DataFrame, current: VersionedTable, totals: VersionedTable, every: str | None = None
+    raw_imports: DataFrame, current: BucketedTable, totals: VersionedTable, every: str | None = None
 ) -> StreamingQuery:
-    """Merge each batch into the ``current`` figures, then add up the months it touched into ``totals``.
+    """Merge each batch into the ``current`` figures, then add up the countries it touched into ``totals``.
 
     A revision takes an earlier figure back, which a running sum cannot do. The winning figure of every key
     is as large as the facts themselves, so it lives in a table and not in the stream's state.
     """
 
     def update(batch: DataFrame, _batch_id: int) -> None:
-        months = revisions.merge_releases(current, batch)
-        changed = (
-            current.read()
-            .where(F.col("month_start").isin(months))
-            .groupBy("cty_code", "month_start", F.year("month_start").alias("year"))
-            .agg(F.count("*").alias("row_count"), or_zero(F.sum("gen_val_mo")).alias("total_value"))
-        )
-        totals.upsert(changed, ["cty_code", "month_start"])
+        cell = ["cty_code", "month_start"]
+        with cached(batch):
+            figures = current.read(periods=revisions.merge_releases(current, batch))
+            changed = (
+                join_by_size(figures.select(*cell, "gen_val_mo"), batch.select(cell).distinct(), cell)
+                .groupBy(*cell, F.year("month_start").alias("year"))
+                .agg(F.count("*").alias("row_count"), or_zero(F.sum("gen_val_mo")).alias("total_value"))
+            )
+            totals.upsert(changed, cell)
 
     releases = revisions.releases(typed_facts(raw_imports, MonthlyTable("import", "hs")))
     return runner.start(releases, update, totals.root, every)
@@ -48,15 +51,16 @@ def port_duties(spark: SparkSession, output_dir: str) -> VersionedTable:
     return VersionedTable(spark, files.join(output_dir, "port_duties"), ["year"])
 
 
-def duty_by_port(raw_port_imports: DataFrame, terms: DataFrame) -> DataFrame:
+def duty_by_port(raw_port_imports: DataFrame, tariff: Tariff) -> DataFrame:
     """Value and duty of imports from the surcharged country per port and month.
 
-    The tariff ``terms`` are computed once when the stream is set up, not once per batch.
+    The tariff terms are computed once when the stream is set up, not once per batch.
     """
     imports = typed_facts(raw_port_imports, MonthlyTable("import", "port")).where(is_trade() & is_surcharged())
-    rate = Rates(F.col("month_no")).effective
+    imports = imports.select("port", "month_start", "year", "month_no", "hts6", "value_mo")
+    rate = tariff.rates(F.col("month_no")).effective
     return (
-        join_lookup(imports, terms, ["hts6"], "left")
+        join_lookup(imports, tariff.known_terms, ["hts6"], "left")
         .groupBy("port", "month_start", "year")
         .agg(
             F.sum("value_mo").alias("import_value"),

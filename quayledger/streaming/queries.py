@@ -7,6 +7,8 @@ again with the same ``output_dir``, it resumes with the files that have arrived
 
 from __future__ import annotations
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 
 from quayledger.sources.monthly_json import with_common_names
@@ -14,7 +16,8 @@ from quayledger.sources.tables import FILES_PER_BATCH, read_table, stream_table
 from quayledger.storage import files
 from quayledger.storage.workspace import output_folder
 from quayledger.streaming import imports, indicators, responses, runner
-from quayledger.tariffs.terms import read_known_terms
+from quayledger.tariffs.blanket import Events
+from quayledger.warehouse.raw import open_tariff
 from quayledger.warehouse.revisions import current_imports
 
 
@@ -104,10 +107,12 @@ def stream_port_duty(
     output_dir: str | None = None,
     files_per_batch: int = FILES_PER_BATCH,
     every: str | None = None,
+    events: Events | None = None,
+    cutoff: date | str | None = None,
 ) -> DataFrame:
     """Maintain the value and duty of imports from the surcharged country per port and month."""
     table = imports.port_duties(spark, output_folder(spark, output_dir))
     arriving = stream_table(spark, data_dir, "import_port", files_per_batch)
-    duties = imports.duty_by_port(arriving, read_known_terms(spark, data_dir))
+    duties = imports.duty_by_port(arriving, open_tariff(spark, data_dir, events, cutoff))
     runner.keep_current(duties, table, ["port", "month_start"], every).awaitTermination()
     return table.read().drop("year")

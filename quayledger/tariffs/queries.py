@@ -6,12 +6,12 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from quayledger.sources.tables import read_table, table_path
+from quayledger.sources.tables import read_table
 from quayledger.storage.workspace import output_folder
 from quayledger.tariffs import families, merge, timeline
 from quayledger.tariffs.blanket import BLANKET_EVENTS, Events
+from quayledger.tariffs.release import Release
 from quayledger.tariffs.schedule import prepare_schedule, read_tariff_tables, surcharge_lines
-from quayledger.tariffs.terms import read_known_terms
 
 
 def tariff_timeline_build(
@@ -30,23 +30,22 @@ def tariff_timeline_build(
     active, plus the blanket level that ``events`` give. ``schedule_path`` and ``crosswalk_path`` name other inputs
     than the landed tables, such as the published Latin-1 CSV files.
     """
-    return timeline.write_timeline(
-        spark,
-        schedule_path or table_path(data_dir, "tariff_schedule"),
-        crosswalk_path or table_path(data_dir, "tariff_crosswalk"),
-        output_folder(spark, output_dir),
-        events,
-        cutoff,
-        corrected,
-    )
-
-
-def tariff_timeline_corrected(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    release = Release.landed(data_dir, schedule_path, crosswalk_path, events, cutoff)
+    return timeline.write_timeline(spark, release, output_folder(spark, output_dir), corrected)
+
+
+def tariff_timeline_corrected(
+    spark: SparkSession,
+    data_dir: str,
+    events: Events = BLANKET_EVENTS,
+    cutoff: date | str = merge.CUTOFF,
+    output_dir: str | None = None,
+) -> DataFrame:
     """The timeline as it should be: codes padded, open-ended lines kept, surcharges shown only while active.
 
     Also has the month's ``blanket_rate``, so that the three parts add up to the effective rate.
     """
-    return tariff_timeline_build(spark, data_dir, corrected=True, output_dir=output_dir)
+    return tariff_timeline_build(spark, data_dir, events=events, cutoff=cutoff, corrected=True, output_dir=output_dir)
 
 
 def chapter99_surcharges(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -68,9 +67,11 @@ def tariff_hs6_rollup(spark: SparkSession, data_dir: str, cutoff: date | str = m
     return merge.roll_up(*read_tariff_tables(spark, data_dir), cutoff)
 
 
-def tariff_rate_periods(spark: SparkSession, data_dir: str) -> DataFrame:
+def tariff_rate_periods(
+    spark: SparkSession, data_dir: str, events: Events = BLANKET_EVENTS, cutoff: date | str = merge.CUTOFF
+) -> DataFrame:
     """The corrected timeline as a change log: one row per code and stretch of months at one rate."""
-    return timeline.rate_periods(read_known_terms(spark, data_dir))
+    return timeline.rate_periods(Release.landed(data_dir, events=events, cutoff=cutoff).tariff(spark))
 
 
 def tariff_crosswalk_audit(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -7,15 +7,14 @@ because it comes out of a generator, Spark would take it for as small as the ter
 from __future__ import annotations
 
 from dataclasses import dataclass
+from datetime import date
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quayledger.functions.aggregates import or_zero
-from quayledger.functions.dates import first_whole_month, month_number
+from quayledger.functions.dates import first_whole_month, month_number, month_number_of
 from quayledger.tariffs.blanket import BLANKET_EVENTS, Events, blanket_level
-from quayledger.tariffs.merge import roll_up
-from quayledger.tariffs.schedule import read_tariff_tables
 
 
 def tariff_terms(rollup: DataFrame) -> DataFrame:
@@ -31,10 +30,35 @@ def tariff_terms(rollup: DataFrame) -> DataFrame:
     ).where("base_first <= base_last")
 
 
-def read_known_terms(spark: SparkSession, data_dir: str, corrected: bool = True) -> DataFrame:
-    """The terms of the codes that have an ordinary rate, which all duty estimates start from."""
-    rollup = roll_up(*read_tariff_tables(spark, data_dir), corrected=corrected)
-    return tariff_terms(rollup).where(F.col("base_mfn_rate").isNotNull())
+def each_month(terms: DataFrame) -> DataFrame:
+    """Add ``month_no``. Every code generates its own months, so there is no calendar to join."""
+    return terms.withColumn("month_no", F.explode(F.sequence("base_first", "base_last")))
+
+
+@dataclass(frozen=True)
+class Tariff:
+    """Terms as far as the schedule states them, with the blanket ``events`` and the last day that counts."""
+
+    open_terms: DataFrame
+    events: Events
+    cutoff: date | str
+
+    @property
+    def terms(self) -> DataFrame:
+        last = F.least("base_last", F.lit(month_number_of(self.cutoff)))
+        return self.open_terms.withColumn("base_last", last).where("base_first <= base_last")
+
+    @property
+    def known_terms(self) -> DataFrame:
+        """The terms of the codes that have an ordinary rate, which all duty estimates start from."""
+        return self.terms.where(F.col("base_mfn_rate").isNotNull())
+
+    def rates(self, month: Column) -> Rates:
+        return Rates(month, self.events)
+
+    def under(self, events: Events | None = None, cutoff: date | str | None = None) -> Tariff:
+        """The same terms with other events, another cutoff, or both."""
+        return Tariff(self.open_terms, self.events if events is None else events, cutoff or self.cutoff)
 
 
 @dataclass(frozen=True)

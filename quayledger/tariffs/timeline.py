@@ -22,27 +22,19 @@ from quayledger.storage import files
 from quayledger.storage.parquet import write_dataset
 from quayledger.tariffs.blanket import BLANKET_EVENTS, Events
 from quayledger.tariffs.merge import CUTOFF, roll_up
-from quayledger.tariffs.schedule import read_crosswalk, read_schedule
-from quayledger.tariffs.terms import Rates, tariff_terms
+from quayledger.tariffs.release import Release
+from quayledger.tariffs.terms import Rates, each_month, tariff_terms
 
 TIMELINE_SCHEMA = """hts6 string, month timestamp, base_mfn_rate double, surcharge_rate double,
     effective_ad_val_rate double"""
 RATE_TOLERANCE = 1e-9
 
 
-def write_timeline(
-    spark: SparkSession,
-    schedule_path: str,
-    crosswalk_path: str,
-    landing_dir: str,
-    events: Events = BLANKET_EVENTS,
-    cutoff: date | str = CUTOFF,
-    corrected: bool = False,
-) -> DataFrame:
-    """Build the timeline from Parquet or Latin-1 CSV inputs and replace ``<landing_dir>/tariff_timeline``."""
-    schedule, crosswalk = read_schedule(spark, schedule_path), read_crosswalk(spark, crosswalk_path)
-    timeline = build_timeline(schedule, crosswalk, events, cutoff, corrected)
-    return write_dataset(timeline, files.join(landing_dir, "tariff_timeline"))
+def write_timeline(spark: SparkSession, release: Release, landing_dir: str, corrected: bool = False) -> DataFrame:
+    """Replace ``tariff_timeline`` in ``landing_dir``, or ``tariff_timeline_corrected`` beside it."""
+    timeline = build_timeline(*release.tables(spark), release.events, release.cutoff, corrected)
+    name = "tariff_timeline_corrected" if corrected else "tariff_timeline"
+    return write_dataset(timeline, files.join(landing_dir, name))
 
 
 def read_landed_timeline(spark: SparkSession, landing_dir: str) -> DataFrame:
@@ -66,7 +58,7 @@ def build_timeline(
         terms = _with_inherited_surcharge(terms)
         own = F.when(month >= F.col("surcharge_first"), F.col("own"))
         extras = [F.coalesce(own, "inherited", F.lit(0.0)).alias("surcharge_rate")]
-    return _each_month(terms).select(
+    return each_month(terms).select(
         "hts6",
         utc_midnight(month_start(month)).alias("month"),
         "base_mfn_rate",
@@ -75,12 +67,12 @@ def build_timeline(
     )
 
 
-def rate_periods(terms: DataFrame) -> DataFrame:
+def rate_periods(tariff: Tariff) -> DataFrame:
     """Condense each code's months into periods of constant effective rate, each with the rate before it."""
     rate, series = F.col("rate"), Window.partitionBy("hts6").orderBy("month_no")
     periods = (
-        _each_month(terms)
-        .withColumn("rate", Rates(F.col("month_no")).effective)
+        each_month(tariff.known_terms)
+        .withColumn("rate", tariff.rates(F.col("month_no")).effective)
         .withColumn("period", run_number(F.abs(rate - F.lag(rate).over(series)) <= RATE_TOLERANCE, series))
         .groupBy("hts6", "period")
         .agg(
@@ -94,11 +86,6 @@ def rate_periods(terms: DataFrame) -> DataFrame:
     return periods.withColumn("previous_rate", previous).drop("period")
 
 
-def _each_month(terms: DataFrame) -> DataFrame:
-    """Every code generates its own months, so there is no calendar to join."""
-    return terms.withColumn("month_no", F.explode(F.sequence("base_first", "base_last")))
-
-
 def _with_inherited_surcharge(terms: DataFrame) -> DataFrame:
     """Add a code's ``own`` surcharge if it is ever active, and the one ``inherited`` from the codes before.
 

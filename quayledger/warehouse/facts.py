@@ -25,7 +25,7 @@ from quayledger.sources.schemas import (
     SURCHARGED_COUNTRY,
     MonthlyTable,
 )
-from quayledger.warehouse.raw import open_raw
+from quayledger.warehouse.raw import RawSource, open_raw
 
 MONTH_START = "try_cast(concat(year, '-', month) AS date)"
 REAL_PLACE = {
@@ -82,13 +82,19 @@ def typed_facts(raw: DataFrame, table: MonthlyTable, keep: Iterable[str] = ()) -
     return raw.selectExpr(*(f"{sql} AS {name}" for name, sql in columns.items()), *keep)
 
 
+def facts_of(source: RawSource, table: MonthlyTable) -> DataFrame:
+    """The typed rows of a table: stored ones if the source has a serving layer, else parsed as they are read."""
+    stored = source.stored(f"facts_{table.name}")
+    return typed_facts(source.raw(table.name), table) if stored is None else stored
+
+
 def read_facts(
     spark: SparkSession, data_dir: str, levels: Iterable[str] = ("hs",), flows: Iterable[str] = FLOWS
 ) -> DataFrame:
     """All rows of the chosen tables, with subtotals and repeats."""
     source = open_raw(spark, data_dir)
     tables = [MonthlyTable(flow, level) for level in levels for flow in flows]
-    return union_all(typed_facts(source.raw(table.name), table) for table in tables)
+    return union_all(facts_of(source, table) for table in tables)
 
 
 def read_detail(

@@ -9,31 +9,34 @@ from quayledger.warehouse.raw import Warehouse
 from quayledger.warehouse.staging import VIEWS
 
 
-def register_views(warehouse: Warehouse, database: str) -> None:
-    """Point the permanent views ``raw_<table>`` and ``staged_<table>`` in ``database`` at the current build.
+def register_views(warehouse: Warehouse) -> None:
+    """Point the permanent views ``raw_<table>`` and ``staged_<table>`` at the current build, if it has a database.
 
     Each build gets external tables of its own and only the views are replaced, so a name is never missing.
     """
+    spark, warehouse = warehouse.spark, warehouse.snapshot()
+    database = warehouse.current().database
+    if not database:
+        return
     if not re.fullmatch(r"\w+", database, re.ASCII):
         raise ValueError(f"{database!r} is not a plain database name")
-    spark, tables = warehouse.spark, warehouse.complete_build()
     spark.sql(f"CREATE DATABASE IF NOT EXISTS {database}")
-    for name, view in VIEWS.items():
-        rows = _register_build(warehouse, name, database)
+    for name in VIEWS.keys() & warehouse.current().versions:
+        rows, view = _register_build(warehouse, name, database), VIEWS[name]
         raw = f"{database}.raw_{name}"
-        spark.sql(f"CREATE OR REPLACE VIEW {raw} AS SELECT {', '.join(tables[name].columns)} FROM {rows}")
+        spark.sql(f"CREATE OR REPLACE VIEW {raw} AS SELECT {', '.join(warehouse.raw(name).columns)} FROM {rows}")
         spark.sql(f"CREATE OR REPLACE VIEW {database}.{view.name} AS SELECT {', '.join(view.select_list)} FROM {raw}")
 
 
 def _register_build(warehouse: Warehouse, name: str, database: str) -> str:
     """Declare the files of a raw table's current build as an external table, and return its name."""
     spark, table = warehouse.spark, warehouse.table(name)
-    write = table.version().write
+    write = table.version(warehouse.current().versions[name]).write
     external = f"{database}.raw_{name}_{write[-12:]}"
     location = re.sub(r"['\\]", r"\\\g<0>", files.absolute(spark, files.join(table.root, "data", write)))
     partitioning = f"PARTITIONED BY ({', '.join(table.partition_by)})" if table.partition_by else ""
     spark.sql(
-        f"CREATE TABLE IF NOT EXISTS {external} ({table.read().schema.toDDL()}) "
+        f"CREATE TABLE IF NOT EXISTS {external} ({warehouse.raw(name).schema.toDDL()}) "
         f"USING parquet {partitioning} LOCATION '{location}'"
     )
     if table.partition_by:

@@ -1,10 +1,11 @@
 """The warehouse jobs, run on the tables in ``data_dir``.
 
-Jobs that store a table write below ``output_dir`` (default: a new folder in the shared one).
+Jobs that store a table write below ``output_dir`` (default: a new folder).
 """
 
 from __future__ import annotations
 
+import logging
 import uuid
 from collections.abc import Iterable
 from datetime import date
@@ -25,6 +26,8 @@ from quayledger.warehouse.facts import read_detail, read_facts
 from quayledger.warehouse.raw import MONTHLY, TIMELINE, IngestedFiles, LandedTables, Warehouse, open_raw
 from quayledger.warehouse.staging import VIEWS
 
+log = logging.getLogger(__name__)
+
 YEAR_ENDS = tuple(date(year, 12, 31) for year in range(2023, 2027))
 
 
@@ -38,44 +41,44 @@ def raw_tables_build(spark: SparkSession, data_dir: str, output_dir: str | None
     return warehouse.inventory()
 
 
-def staged_import_hs(spark: SparkSession, data_dir: str) -> DataFrame:
+def staged_import_hs(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Publish monthly imports by customs district with numeric codes and amounts."""
-    return _publish(spark, data_dir, "import_hs")
+    return _publish(open_raw(spark, data_dir), "import_hs", output_dir)
 
 
-def staged_export_hs(spark: SparkSession, data_dir: str) -> DataFrame:
+def staged_export_hs(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Publish monthly exports by customs district with numeric codes, amounts and quantities."""
-    return _publish(spark, data_dir, "export_hs")
+    return _publish(open_raw(spark, data_dir), "export_hs", output_dir)
 
 
-def staged_import_port(spark: SparkSession, data_dir: str) -> DataFrame:
+def staged_import_port(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Publish monthly imports by port with numeric codes and amounts."""
-    return _publish(spark, data_dir, "import_port")
+    return _publish(open_raw(spark, data_dir), "import_port", output_dir)
 
 
-def staged_export_port(spark: SparkSession, data_dir: str) -> DataFrame:
+def staged_export_port(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Publish monthly exports by port with numeric codes and amounts."""
-    return _publish(spark, data_dir, "export_port")
+    return _publish(open_raw(spark, data_dir), "export_port", output_dir)
 
 
-def staged_import_state(spark: SparkSession, data_dir: str) -> DataFrame:
+def staged_import_state(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Publish monthly imports by state with numeric codes and amounts."""
-    return _publish(spark, data_dir, "import_state")
+    return _publish(open_raw(spark, data_dir), "import_state", output_dir)
 
 
-def staged_export_state(spark: SparkSession, data_dir: str) -> DataFrame:
+def staged_export_state(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Publish monthly exports by state with numeric codes and amounts."""
-    return _publish(spark, data_dir, "export_state")
+    return _publish(open_raw(spark, data_dir), "export_state", output_dir)
 
 
-def staged_annual_trade(spark: SparkSession, data_dir: str) -> DataFrame:
+def staged_annual_trade(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Publish the annual trade indicators with a numeric year."""
-    return _publish(spark, data_dir, "annual_trade")
+    return _publish(open_raw(spark, data_dir), "annual_trade", output_dir)
 
 
-def staged_annual_tariff(spark: SparkSession, data_dir: str) -> DataFrame:
+def staged_annual_tariff(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Publish the annual tariff indicators with a numeric year."""
-    return _publish(spark, data_dir, "annual_tariff")
+    return _publish(open_raw(spark, data_dir), "annual_tariff", output_dir)
 
 
 def staged_tariff_timeline(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -85,9 +88,9 @@ def staged_tariff_timeline(spark: SparkSession, data_dir: str, output_dir: str |
     """
     source = open_raw(spark, data_dir)
     if isinstance(source, LandedTables):
-        source = IngestedFiles(spark, output_folder(spark, output_dir))
+        source = IngestedFiles(spark, output_folder(spark, output_dir), source.release)
         tariff_timeline_build(spark, data_dir, output_dir=source.landing_dir)
-    return VIEWS[TIMELINE].publish(source.raw(TIMELINE))
+    return _publish(source, TIMELINE, output_dir)
 
 
 def monthly_facts_union(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -191,5 +194,10 @@ def trade_csv_export(
     return read_csv(spark, path, SCHEMAS[table])
 
 
-def _publish(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
-    return VIEWS[table].publish(open_raw(spark, data_dir).raw(table))
+def _publish(source: RawSource, table: str, output_dir: str | None) -> DataFrame:
+    """Publish a view, store its unreadable cells in ``<output_dir>/reports``, and warn if there are any."""
+    view, raw = VIEWS[table], source.raw(table)
+    path = files.join(output_folder(source.spark, output_dir), "reports", f"{view.name}_unreadable")
+    if cells := write_dataset(view.unreadable_cells(raw), path).agg(F.sum("cells")).first()[0]:
+        log.warning("%s: %d unreadable cell(s) became null; see %s", view.name, cells, path)
+    return view.publish(raw)

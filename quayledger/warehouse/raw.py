@@ -10,8 +10,10 @@ everything downstream works the same on each:
 
 from __future__ import annotations
 
-from dataclasses import dataclass
-from typing import Protocol
+from collections.abc import Callable, Mapping
+from dataclasses import asdict, dataclass, field, replace
+from datetime import date
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -20,13 +22,15 @@ from quayledger.functions.dates import utc_date
 from quayledger.functions.parsing import integer
 from quayledger.ingest.annual import read_landed_annual
 from quayledger.ingest.monthly import read_landed_monthly
-from quayledger.operators.frames import union_all
+from quayledger.operators.frames import union_all, where_given
 from quayledger.session import side_by_side
 from quayledger.sources.schemas import ANNUAL_DATASETS, MONTHLY_TABLES, one_of
 from quayledger.sources.tables import read_table
 from quayledger.storage import files
 from quayledger.storage.versioned import VersionedTable
-from quayledger.tariffs.schedule import read_tariff_tables
+from quayledger.tariffs.blanket import Events
+from quayledger.tariffs.release import Release
+from quayledger.tariffs.terms import Tariff
 from quayledger.tariffs.timeline import build_timeline, read_landed_timeline
 
 TIMELINE = "tariff_timeline"
@@ -58,16 +62,51 @@ LAYOUTS = {
     TIMELINE: Layout((), ("hts6",), "hts6", None),
 }
 
+TERMS, CORRECTED_TIMELINE, RATE_CHANGES = "tariff_terms", "corrected_timeline", "rate_changes"
+# The typed facts are read from clustered raw files, and so need no shuffle of their own.
+SERVING_LAYOUTS = {
+    **{f"facts_{name}": {"partition_by": ["year"], "keep_order": True} for name in MONTHLY},
+    **{name: {"cluster_by": ["hts6"]} for name in (TERMS, CORRECTED_TIMELINE)},
+    "import_totals": {"cluster_by": ["cty_name", "hts6"]},
+}
+
+Recipes = Mapping[str, Callable[[], DataFrame]]
+
+
+class RawSource:
+    """A place that has the raw tables, and perhaps more."""
+
+    spark: SparkSession
+    release: Release
 
-class RawSource(Protocol):
     def raw(self, name: str) -> DataFrame:
         """The rows of the raw table ``name``, a key of ``LAYOUTS``."""
+        raise NotImplementedError
+
+    def stored(self, name: str) -> DataFrame | None:
+        """A table of the serving layer, or None if it has to be derived from the raw tables."""
+        return None
+
+    def tariff(self, corrected: bool = True, hts6: str | None = None) -> Tariff:
+        """The corrected or the published terms of all codes, or of one."""
+        terms = self.stored(TERMS)
+        if terms is None:
+            return self.release.tariff(self.spark, corrected, hts6)
+        version = terms.where(F.col("corrected") == corrected).drop("corrected")
+        return Tariff(where_given(version, hts6=hts6), self.release.events, self.release.cutoff)
 
 
 @dataclass(frozen=True)
-class LandedTables:
+class LandedTables(RawSource):
+    """The tables in ``data_dir``, perhaps with an ``other_release`` of the tariff than the one among them."""
+
     spark: SparkSession
     data_dir: str
+    other_release: Release | None = None
+
+    @property
+    def release(self) -> Release:
+        return self.other_release or Release.landed(self.data_dir)
 
     def raw(self, name: str) -> DataFrame:
         if one_of(name, LAYOUTS, "table") in MONTHLY:
@@ -75,13 +114,14 @@ class LandedTables:
         if name in ANNUAL:
             indicators = read_table(self.spark, self.data_dir, "annual_indicators")
             return indicators.where(F.col("dataset") == ANNUAL[name])
-        return build_timeline(*read_tariff_tables(self.spark, self.data_dir))
+        return build_timeline(*self.release.tables(self.spark), self.release.events, self.release.cutoff)
 
 
 @dataclass(frozen=True)
-class IngestedFiles:
+class IngestedFiles(RawSource):
     spark: SparkSession
     landing_dir: str
+    release: Release
 
     def raw(self, name: str) -> DataFrame:
         if one_of(name, LAYOUTS, "table") in MONTHLY:
@@ -95,40 +135,96 @@ class IngestedFiles:
 
 
 @dataclass(frozen=True)
-class Warehouse:
-    """The raw tables below ``root``. With a ``database``, loads also publish permanent views there."""
+class Build:
+    """What readers see: one version of each table, the tariff release in them, and where their views are."""
+
+    number: int = 0
+    versions: dict[str, int] = field(default_factory=dict)
+    release: dict = field(default_factory=dict)
+    database: str | None = None
+
+
+@dataclass(frozen=True)
+class Warehouse(RawSource):
+    """The tables below ``root``. With a ``database``, loads also publish permanent views there.
+
+    A load writes new versions of its tables, and at its very end names them in a file in ``<root>/builds``.
+    Reads go by the latest such file, or by the ``pinned`` one, so they never see part of a load.
+    """
 
     spark: SparkSession
     root: str
     database: str | None = None
+    pinned: Build | None = None
+
+    @property
+    def release(self) -> Release:
+        if not self.current().number:
+            raise FileNotFoundError(f"No build has finished in {self.root}")
+        return Release(**self.current().release)
+
+    def current(self) -> Build:
+        if self.pinned:
+            return self.pinned
+        folder = files.join(self.root, "builds")
+        names = files.list_names(self.spark, folder)
+        return Build(**files.read_json(self.spark, files.join(folder, names[-1]))) if names else Build()
+
+    def snapshot(self) -> Warehouse:
+        """The warehouse as it is now, whatever is loaded later."""
+        return replace(self, pinned=self.current())
 
     def table(self, name: str) -> VersionedTable:
-        layout = LAYOUTS[one_of(name, LAYOUTS, "table")]
+        if name not in LAYOUTS:
+            return VersionedTable(self.spark, files.join(self.root, "serving", name), **SERVING_LAYOUTS.get(name, {}))
         folder = files.join(self.root, "raw", f"raw_{name}")
-        return VersionedTable(self.spark, folder, layout.partition_by, layout.cluster_by)
+        return VersionedTable(self.spark, folder, LAYOUTS[name].partition_by, LAYOUTS[name].cluster_by)
+
+    def stored(self, name: str) -> DataFrame | None:
+        version = self.current().versions.get(name)
+        return self.table(name).read(version) if version else None
 
     def raw(self, name: str) -> DataFrame:
-        return self.table(name).read()
+        rows = self.stored(one_of(name, LAYOUTS, "table"))
+        if rows is None:
+            raise FileNotFoundError(f"No finished build in {self.root} has the table raw_{name}")
+        return rows
+
+    def complete_build(self) -> dict[str, DataFrame]:
+        """All nine raw tables by name."""
+        return dict(zip(LAYOUTS, side_by_side(self.spark, self.snapshot().raw, LAYOUTS), strict=True))
 
     def build(self, source: RawSource, build_id: str) -> None:
-        """Replace all nine tables, side by side. A table whose build fails keeps its earlier rows.
+        """Replace all nine raw tables. If one of them fails, readers keep all the earlier ones."""
+        self.write_raw(source, build_id)
+        self.publish(build_id, source.release)
+
+    def write_raw(self, source: RawSource, build_id: str) -> None:
+        self.write({name: partial(source.raw, name) for name in LAYOUTS}, build_id)
 
-        Calling it again with the same ``build_id`` only builds the tables that are still missing.
-        """
+    def write(self, recipes: Recipes, build_id: str) -> None:
+        """Write tables side by side, as yet unseen. With the same ``build_id`` again, only those still missing."""
 
-        def build_table(name: str) -> None:
+        def write_table(name: str) -> None:
             table = self.table(name)
             if build_id not in table.version().labels:
-                table.replace(source.raw(name), label=build_id)
+                table.replace(recipes[name](), label=build_id)
 
-        side_by_side(self.spark, build_table, LAYOUTS)
+        side_by_side(self.spark, write_table, recipes)
 
-    def complete_build(self) -> dict[str, DataFrame]:
-        """All nine tables by name. Refused unless they all exist and come from the same build."""
-        builds = {name: tuple(self.table(name).version().labels) for name in LAYOUTS}
-        if not all(builds.values()) or len(set(builds.values())) > 1:
-            raise RuntimeError(f"The raw tables do not all come from one finished build: {builds}")
-        return dict(zip(LAYOUTS, side_by_side(self.spark, self.raw, LAYOUTS), strict=True))
+    def draft(self, build_id: str) -> Warehouse:
+        """The warehouse as ``publish`` would leave it. New trade tables retire all that came from the old ones."""
+        current, names = self.current(), [*LAYOUTS, *files.list_names(self.spark, files.join(self.root, "serving"))]
+        latest = {name: self.table(name).version() for name in names}
+        written = {name: version.number for name, version in latest.items() if build_id in version.labels}
+        kept = {} if written.keys() & MONTHLY else current.versions
+        return replace(self, pinned=replace(current, number=current.number + 1, versions=kept | written))
+
+    def publish(self, build_id: str, release: Release) -> None:
+        """Switch readers over to all that was written under ``build_id``, at once."""
+        build = self.draft(build_id).current()
+        build = replace(build, release=asdict(release), database=self.database or build.database)
+        files.create_json(self.spark, files.join(self.root, "builds", f"{build.number:08d}.json"), asdict(build))
 
     def inventory(self) -> DataFrame:
         """Rows, distinct products and distinct partners per table and year, counted from the stored files."""
@@ -150,9 +246,16 @@ class Warehouse:
 
 
 def open_raw(spark: SparkSession, data_dir: str) -> RawSource:
-    """The warehouse in ``data_dir`` if one was built there, otherwise the landed tables."""
-    is_warehouse = files.exists(spark, files.join(data_dir, "raw"))
-    return Warehouse(spark, data_dir) if is_warehouse else LandedTables(spark, data_dir)
+    """The current build of the warehouse in ``data_dir`` if there is one, otherwise the landed tables."""
+    warehouse = Warehouse(spark, data_dir).snapshot()
+    return warehouse if warehouse.current().number else LandedTables(spark, data_dir)
+
+
+def open_tariff(
+    spark: SparkSession, data_dir: str, events: Events | None = None, cutoff: date | str | None = None
+) -> Tariff:
+    """The corrected tariff of ``data_dir``, with the events and the cutoff of its release unless others are given."""
+    return open_raw(spark, data_dir).tariff().under(events, cutoff)
 
 
 def _year(name: str) -> Column:

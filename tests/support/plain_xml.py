@@ -5,9 +5,11 @@ from __future__ import annotations
 import itertools
 import re
 from collections import defaultdict
-from statistics import fmean
+from statistics import fmean, multimode
 from xml.etree import ElementTree
 
+import regex
+
 from tests.support.compare import Rows, stated_rows
 from tests.support.tables import read_rows
 
@@ -84,6 +86,54 @@ def preference_margins(data_dir: str) -> Rows:
     return [row for row in margins if row["partner"] != "000"]
 
 
+def partner_duty_estimates(data_dir: str) -> Rows:
+    usable = [row for row in _partner_tariffs(data_dir) if row["obs_value"] is not None and "productcode" in row]
+    rates, values, bearers = defaultdict(dict), defaultdict(float), defaultdict(list)
+    for row in sorted(usable, key=_precedence):
+        if (year := _integer(row.get("time_period"))) is not None:
+            rates[row["partner"], row["productcode"]][year] = row["obs_value"]
+    for row in read_rows(data_dir, "import_hs"):
+        country, value = _integer(row["cty_code"]), _number(row["gen_val_mo"]) or 0
+        is_district = row["dist_name"] not in (None, "TOTAL FOR ALL DISTRICTS")
+        if row["summary_lvl"] == "DET" and country is not None and is_district and value > 0:
+            values[country, row["i_commodity"], int(row["year"])] += value
+            bearers[row["cty_name"] and row["cty_name"].strip(" ").upper()].append(country)
+    partners = {}
+    for code, name in sorted(_codes(data_dir, "CL_COUNTRY").items(), reverse=True):
+        if code != "000" and name and (countries := bearers[name.strip(" ").upper()]):
+            partners[min(multimode(countries))] = code
+
+    def in_force(partner: str | None, product: str, year: int, otherwise: float | None = None) -> float | None:
+        own = rates[partner, product]
+        return own.get(max((since for since in own if since <= year), default=None), otherwise)
+
+    estimates = []
+    for (country, product, year), value in values.items():
+        general = in_force("000", product, year)
+        applied = in_force(partners.get(country), product, year, general)
+        row = {"cty_code": country, "commodity": int(product), "year": year, "partner": partners.get(country)}
+        row |= {"import_value": value, "general_rate": general, "applied_rate": applied}
+        row["duty"] = None if applied is None else value * applied / 100
+        estimates.append(row | {"preference_saving": None if general is None else value * (general - applied) / 100})
+    return estimates
+
+
+def commodity_name_search(data_dir: str) -> Rows:
+    def words(text: str) -> set[str]:
+        return {word.lower() for word in regex.findall(r"[\p{L}0-9]+", text)}
+
+    history = sorted(stated_rows("commodity_description_history", data_dir), key=lambda row: row["valid_from"])
+    versions, found = [(words(row["description"]), row) for row in history], []
+    listed = {name.split(" -- ", 1)[-1] for name in _codes(data_dir, "CL_PRODUCTCODE").values() if name}
+    for name in listed | {"Type", "of", "wide, 12"}:
+        wanted = words(name)
+        latest = {row["commodity"]: row for own, row in versions if wanted and wanted <= own}.values()
+        ranked = sorted(latest, key=lambda row: (-row["is_current"], len(words(row["description"])), row["commodity"]))
+        for rank, row in enumerate(ranked, 1) if ranked else [(None, {})]:
+            found.append({"name": name, "rank_no": rank, **_pick(row, ["commodity", "description", "is_current"])})
+    return found
+
+
 def stream_annual_upsert(data_dir: str) -> Rows:
     landed = sorted(stated_rows("annual_values", data_dir), key=lambda row: _nulls_first(row["obs_value"]))
     fetched = sorted(_observations(data_dir, "trade", "tariff"), key=_precedence)

@@ -54,3 +54,16 @@ def test_unfiltered_first_page_reads_one_year_and_sorts_nothing(warehouse):
     assert "2020" in listed(plan, "PartitionFilters")
     assert "TakeOrderedAndProject" in plan
     assert "Exchange" not in plan
+
+
+def test_one_tariff_series_of_landed_tables_stores_nothing_and_broadcasts_the_surcharges(spark, sample_dir):
+    commodity = queries.commodity_tariff_series(spark, sample_dir).first().commodity
+    plan = final_plan(queries.commodity_tariff_series(spark, sample_dir, commodity))
+    assert "ExistingRDD" not in plan
+    assert f"StringContains(hts8,{commodity})" in listed(plan, "PushedFilters")
+    assert re.search(r"BroadcastHashJoin \[mapped_99_code", plan)
+
+
+def test_shares_are_computed_once_and_without_a_join(spark, sample_dir):
+    plan = final_plan(queries.import_export_comparison(spark, sample_dir))
+    assert (plan.count("FileScan"), plan.count("Window "), plan.count("Join")) == (1, 1, 0)

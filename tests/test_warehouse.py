@@ -30,6 +30,10 @@ class FlakySource:
     broken: set[str]
     asked: list[str] = field(default_factory=list)
 
+    @property
+    def release(self):
+        return self.source.release
+
     def raw(self, name: str):
         self.asked.append(name)
         if name in self.broken:
@@ -49,9 +53,11 @@ def test_raw_tables_are_unchanged_partitioned_and_sorted(warehouse, sample_dir):
         assert stored == stored.sort_by([(name, "ascending") for name in order], null_placement="at_start")
 
 
-def test_staging_publishes_the_view_and_its_unreadable_cells(spark, tmp_path):
+def test_staging_publishes_the_view_and_its_unreadable_cells(spark, tmp_path, caplog):
     rows = [fact(" 12 ", port="-"), fact("N/A", cty_code="9XXX"), fact("-"), fact(None)]
-    queries.staged_import_port(spark, land(tmp_path, import_port=rows))
+    queries.staged_import_port(spark, land(tmp_path, import_port=rows), output_dir=tmp_path)
+    assert "3 unreadable cell(s)" in caplog.text
+    assert spark.read.parquet(f"{tmp_path}/reports/staged_import_port_unreadable").count() == 3
     staged = spark.sql("SELECT port, cty_code, gen_val_mo FROM staged_import_port")
     assert values_of(staged) == [(2704, 5700, None), (2704, 5700, None), (2704, None, None), (None, 5700, 12.0)]
     unreadable = values_of(spark.table("staged_import_port_unreadable"), "column_name", "bad_text", "cells")
@@ -100,8 +106,8 @@ def test_stopped_refresh_stages_nothing_and_restarts_where_it_failed(spark, tiny
     with pytest.raises(OSError, match="out of reach"):
         loads.refresh(warehouse, source, retry_delay=0)
     assert_same_rows(warehouse.raw("import_port"), read_rows(tiny_dir, "import_port"))
-    with pytest.raises(RuntimeError, match="one finished build"):
-        loads.publish_views(warehouse)
+    assert warehouse.table("import_hs").version().number == 2
+    assert warehouse.raw("import_hs").inputFiles() == warehouse.table("import_hs").read(1).inputFiles()
 
     source.broken, source.asked = set(), []
     loads.refresh(warehouse, source, retry_delay=0)
