@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from quayledger.storage import files
@@ -33,6 +33,11 @@ def start(
     return writer.option("checkpointLocation", files.join(folder, "checkpoint")).start()
 
 
+def last_finished_batch(spark: SparkSession, folder: str) -> int:
+    """The number of the latest batch that will not be replayed, or -1."""
+    return max(map(int, files.list_names(spark, files.join(folder, "checkpoint", "commits"))), default=-1)
+
+
 def keep_current(
     totals: DataFrame, table: VersionedTable, keys: Sequence[str], every: str | None
 ) -> StreamingQuery:

@@ -7,7 +7,7 @@ from pyspark.errors import StreamingQueryException
 
 from quayledger.sources.schemas import SCHEMAS
 from quayledger.sources.tables import stream_table
-from quayledger.streaming import queries, responses, runner
+from quayledger.streaming import compaction, queries, responses, runner
 from tests.support.compare import assert_same_rows, values_of
 from tests.support.expected import QUERIES, expected_rows
 from tests.support.tables import land, monthly_response, read_rows, sdmx_response, whole_pull
@@ -78,3 +78,30 @@ def test_running_stream_keeps_the_status_current(spark, tmp_path):
             assert values_of(table.read(), "prefixes_done", "status") == [expected]
     finally:
         query.stop()
+
+
+def test_compaction_keeps_every_row_and_rewrites_only_years_with_new_ones(spark, tmp_path):
+    def arrive(pull: int, *years: str | None) -> str:
+        body = [["YEAR", "ALL_VAL_MO", "ECHO"], *([year, " 05", "1*"] for year in years)]
+        data = land(tmp_path / "data", monthly_responses=[monthly_response(pull, 1, body)])
+        queries.stream_monthly_ingest(spark, data, output_dir=tmp_path)
+        return data
+
+    streamed, table = f"{tmp_path}/streamed", compaction.compact_landing(spark, tmp_path)
+    compaction.compact(spark, streamed, tmp_path)
+    assert compaction.compaction_report(spark, streamed, tmp_path).isEmpty()
+    arrive(1, "2023", "2023", "2024", None)
+    arrive(2, "2023", "")
+    compaction.compact(spark, streamed, tmp_path)
+    earlier = set(table.read().inputFiles())
+    data = arrive(3, "2024")
+    for _ in range(2):
+        compaction.compact(spark, streamed, tmp_path)
+
+    (rewritten,) = set(table.read().inputFiles()) - earlier
+    assert "export-port-2024" in rewritten
+    report = compaction.compaction_report(spark, streamed, tmp_path).drop("flow", "geo_level", "bytes_after")
+    expected = [("", 1, 1, 5, 1, 1), ("2023", 3, 2, 15, 2, 1), ("2024", 2, 2, 10, 2, 1), (None, 1, 1, 5, 1, 1)]
+    assert values_of(report) == expected
+    loadable = compaction.CompactedTables(spark, data, compact_dir=tmp_path)
+    assert values_of(loadable.raw("export_port"), "all_val_mo") == [(" 05",)] * 7
