@@ -13,21 +13,22 @@ from tokenizers import Tokenizer
 
 from quayledger.llm.batches import string_buffers, strings_from
 
-REMEMBERED_PIECES = 400_000
+REMEMBERED_PIECES = 1_000_000
 LONGEST_REMEMBERED = 40
 PIECES_PER_CALL = 2_000
+PUNCTUATION = ".,;:!?"
 
 
 class Encoder:
     """Gives exactly the ids of ``Tokenizer.encode(text, add_special_tokens=False)``.
 
-    A byte-level tokenizer never merges across a space that follows a visible character. Texts are cut at such
-    spaces and each distinct piece is encoded once. Tokenizers of any other kind get whole texts.
+    A byte-level tokenizer never merges across the end of a word. Texts are cut where that is beyond doubt, and
+    each distinct piece is encoded once. Tokenizers of any other kind get whole texts.
     """
 
     def __init__(self, definition: str, specials_as_text: bool = False) -> None:
         self.definition, self.specials_as_text = definition, specials_as_text
-        self.cuts_at_spaces = _cuts_at_spaces(json.loads(definition))
+        self.splits_words = _splits_words(json.loads(definition))
         self.tokenizer: Tokenizer | None = None
         self.remembered: dict[str, bytes] = {}
 
@@ -35,10 +36,8 @@ class Encoder:
         """The ids of all texts, one after the other, and how many each has."""
         data, text_offsets = string_buffers(texts.fill_null(""))
         cut = np.zeros(len(data) + 1, bool)
-        if self.cuts_at_spaces:
-            # Visible: printable ASCII, or a two-byte character from U+00C0 on. No white space lies among those.
-            last, lead = data[1:-1], data[:-2]
-            cut[2:-1] = (data[2:] == 32) & (((last > 32) & (last < 127)) | ((lead >= 0xC3) & (lead <= 0xDF)))
+        if self.splits_words:
+            cut[2:-1] = _safe_cuts(data)
         cut[text_offsets] = True
         cuts = np.flatnonzero(cut)
         pieces = strings_from(data, cuts).dictionary_encode()
@@ -71,7 +70,25 @@ class Encoder:
         return self.tokenizer
 
 
-def _cuts_at_spaces(definition: dict) -> bool:
+def _safe_cuts(data: np.ndarray) -> np.ndarray:
+    """For each byte from the third on, whether a piece can start there.
+
+    It can at a space or line break after a visible character, after such a line break if it stands alone, and at
+    punctuation after a letter or digit. Beyond ASCII only the commonest Latin and Cyrillic letters are recognised.
+    """
+    second_last, last, this = data[:-2], data[1:-1], data[2:]
+    two_byte_letter = ((second_last == 0xC3) & (last != 0x97) & (last != 0xB7)) | (second_last >> 1 == 0xD0 >> 1)
+    after_letter = ((last | 32) - ord("a") < 26) | (last - ord("0") < 10) | two_byte_letter
+    after_visible = ((last > 32) & (last < 127)) | two_byte_letter
+    line_end = after_visible & (this == ord("\n"))
+    cuts = line_end | (after_visible & (this == ord(" ")))
+    for mark in PUNCTUATION.encode():
+        cuts |= after_letter & (this == mark)
+    cuts[1:] |= line_end[:-1] & (((this > 32) & (this < 127)) | (this == 0xC3))[1:]
+    return cuts
+
+
+def _splits_words(definition: dict) -> bool:
     splitter = definition.get("pre_tokenizer") or {}
     return (
         not definition.get("normalizer")
@@ -79,5 +96,8 @@ def _cuts_at_spaces(definition: dict) -> bool:
         and splitter.get("type") == "ByteLevel"
         and splitter.get("use_regex", True)
         and not splitter.get("add_prefix_space")
-        and not any(token["rstrip"] or " " in token["content"] for token in definition.get("added_tokens", []))
+        and not any(
+            token["lstrip"] or token["rstrip"] or set(token["content"]) & set(f" \n{PUNCTUATION}")
+            for token in definition.get("added_tokens", [])
+        )
     )

@@ -62,8 +62,8 @@ def test_an_outlier_is_patched_instead_of_widening_its_block():
 
 
 @pytest.mark.parametrize("name", [queries.TOKENIZER, "word_bpe_49k.json"])
-@settings(deadline=None, database=None, max_examples=300)
-@given(st.lists(st.lists(st.sampled_from([*"   \n\ta1.é\u00a0\u0085\u2003\x1c中", "'s", "the", "<|endoftext|>"]))))
+@settings(deadline=None, database=None, max_examples=600)
+@given(st.lists(st.lists(st.sampled_from([*"   \n\n\ta1.,×яé\u00a0\u0085\u2003\x1c中", "'s", "the", "<|endoftext|>"]))))
 def test_encoding_in_pieces_gives_the_ids_of_whole_texts(name, pieces):
     (encoder, tokenizer), texts = encoders(name), ["".join(own) for own in pieces]
     ids, lengths = encoder.encode(pa.array(texts, pa.string()))
