@@ -20,7 +20,7 @@ UNUSUAL_SESSION = {
     "spark.sql.ansi.enabled": False,
     "spark.sql.shuffle.partitions": 3,
 }
-ROWS_WITHOUT_INPUT = {"monthly_fetch_coverage": 2 * 3 * 72, "raw_column_profile": 138}
+ROWS_WITHOUT_INPUT = {"monthly_fetch_coverage": 2 * 3 * 72, "raw_column_profile": 138, "commodity_name_search": 3}
 
 
 @pytest.fixture(scope="module")

@@ -12,6 +12,8 @@ from tests.support.tables import fact, indicator, land
 
 ENDPOINTS = [pages.indicator_page, pages.commodity_page, pages.port_page, pages.state_page]
 SERVED = [name for name, query in QUERIES.items() if query.__module__ == queries.__name__]
+# Its default names come from the fetched responses, which a warehouse does not hold.
+SERVED.remove("commodity_name_search")
 
 
 @pytest.mark.parametrize("name", [*SERVED, "staged_tariff_timeline", "top_partners"])

@@ -8,6 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from quayledger.tariffs import queries
+from quayledger.tariffs.release import Release
 from quayledger.tariffs.schedule import load_schedule
 from quayledger.tariffs.timeline import write_timeline
 from tests.support.compare import values_of
@@ -89,8 +90,8 @@ def test_schedule_loads_from_latin_1_and_reports_unreadable_dates(spark, publish
 
 def test_timeline_from_csv_files_replaces_the_earlier_one(spark, published):
     inputs = f"{published}/schedule.csv", f"{published}/crosswalk.csv"
-    write_timeline(spark, *inputs, published, events=[("2020-01-01", 5.0)])
-    assert months(write_timeline(spark, *inputs, published, events=[])) == [("010121", 1, 0.0, 0.04)]
+    write_timeline(spark, Release(*inputs, events=[("2020-01-01", 5.0)]), published)
+    assert months(write_timeline(spark, Release(*inputs, events=[]), published)) == [("010121", 1, 0.0, 0.04)]
 
 
 def test_inputs_that_lack_a_column_are_refused(spark, published):
@@ -103,6 +104,6 @@ def test_inputs_that_lack_a_column_are_refused(spark, published):
         ("schedule.csv", "short.parquet", "two columns"),
     ]:
         with pytest.raises(ValueError, match=complaint):
-            write_timeline(spark, f"{published}/{schedule}", f"{published}/{crosswalk}", published)
+            write_timeline(spark, Release(f"{published}/{schedule}", f"{published}/{crosswalk}"), published)
     with pytest.raises(Exception, match="mfn_text_rate"):
         load_schedule(spark, f"{published}/{{schedule,short}}.csv").collect()
