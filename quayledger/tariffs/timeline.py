@@ -23,7 +23,7 @@ from quayledger.storage.parquet import write_dataset
 from quayledger.tariffs.blanket import BLANKET_EVENTS, Events
 from quayledger.tariffs.merge import CUTOFF, roll_up
 from quayledger.tariffs.release import Release
-from quayledger.tariffs.terms import Rates, each_month, tariff_terms
+from quayledger.tariffs.terms import Rates, Tariff, each_month, tariff_terms
 
 TIMELINE_SCHEMA = """hts6 string, month timestamp, base_mfn_rate double, surcharge_rate double,
     effective_ad_val_rate double"""

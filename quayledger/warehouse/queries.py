@@ -23,7 +23,7 @@ from quayledger.storage.workspace import output_folder
 from quayledger.tariffs.queries import tariff_timeline_build
 from quayledger.warehouse import dimensions, port_deliveries, revisions, summary
 from quayledger.warehouse.facts import read_detail, read_facts
-from quayledger.warehouse.raw import MONTHLY, TIMELINE, IngestedFiles, LandedTables, Warehouse, open_raw
+from quayledger.warehouse.raw import MONTHLY, TIMELINE, IngestedFiles, LandedTables, RawSource, Warehouse, open_raw
 from quayledger.warehouse.staging import VIEWS
 
 log = logging.getLogger(__name__)
