@@ -113,10 +113,10 @@ def test_own_entities_and_taxonomy(spark):
 
 def test_odd_rows_and_long_runs(spark):
     runs = ["7" * 200_000, "1 " * 100_000, "a" * 200_000 + "@", "+1" + " " * 200_000, "999." * 50_000]
-    rows = [(number, f"{run} is a long way from the host at 10.0.0.{number}") for number, run in enumerate(runs)] + [(9, "a@b" + ".c" * 50_000)]
-    expected = [(number, f"{run} is a long way from the host at [IP]") for number, run in enumerate(runs)] + [(9, "[EMAIL]")]
-    rows += [(10, "\U0001f600é 10.0.0.9 " * 30_000), (11, "é")]
-    expected += [(10, "\U0001f600é [IP] " * 30_000), (11, "é")]
+    rows = [(number, f"{run} is a long way from the host at 10.0.0.{number}") for number, run in enumerate(runs)]
+    expected = [(number, f"{run} is a long way from the host at [IP]") for number, run in enumerate(runs)]
+    rows += [(9, "a@b" + ".c" * 50_000), (10, "\U0001f600é 10.0.0.9 " * 30_000), (11, "é")]
+    expected += [(9, "[EMAIL]"), (10, "\U0001f600é [IP] " * 30_000), (11, "é")]
     expected += [(doc_id, text or "") for doc_id, text in ODD_DOCUMENTS]
     sanitised = pii.sanitise(documents(spark, rows + ODD_DOCUMENTS))
     assert_same_rows(sanitised.drop("spans"), [{"doc_id": doc_id, "text": text} for doc_id, text in expected])
