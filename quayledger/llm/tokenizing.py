@@ -5,15 +5,17 @@ from __future__ import annotations
 import json
 import os
 from array import array
-from itertools import islice
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
 from quayledger.llm.batches import string_buffers, strings_from
 
-REMEMBERED_PIECES = 1_000_000
+ENCODED = pa.schema({"piece": pa.large_string(), "ids": pa.large_binary()})
+REMEMBERED_PIECES, REMEMBERED_CHUNKS = 1_000_000, 200
 LONGEST_REMEMBERED = 40
 PIECES_PER_CALL = 2_000
 PUNCTUATION = ".,;:!?"
@@ -30,7 +32,7 @@ class Encoder:
         self.definition, self.specials_as_text = definition, specials_as_text
         self.splits_words = _splits_words(json.loads(definition))
         self.tokenizer: Tokenizer | None = None
-        self.remembered: dict[str, bytes] = {}
+        self.remembered = ENCODED.empty_table()
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts, one after the other, and how many each has."""
@@ -41,23 +43,31 @@ class Encoder:
         cut[text_offsets] = True
         cuts = np.flatnonzero(cut)
         pieces = strings_from(data, cuts).dictionary_encode()
-        encoded = pa.array(self._encode_pieces(pieces.dictionary.to_numpy(False).tolist()), pa.large_binary())
-        ids, piece_offsets = string_buffers(encoded.take(pieces.indices))
+        ids, piece_offsets = string_buffers(self._encode_pieces(pieces.dictionary).take(pieces.indices))
         return ids.view(np.uint32), np.diff(piece_offsets[np.searchsorted(cuts, text_offsets)]) // 4
 
-    def _encode_pieces(self, pieces: list[str]) -> list[bytes]:
+    def _encode_pieces(self, pieces: pa.Array) -> pa.Array:
+        """The ids of each of the distinct ``pieces``, as bytes."""
+        known = self.remembered.filter(pc.is_in(self.remembered["piece"], pieces))
+        unknown = pieces.filter(pc.invert(pc.is_in(pieces, known["piece"].combine_chunks())))
+        fresh = pa.table([unknown, list(self._tokenized(unknown))], ENCODED)
+        self._remember(fresh.filter(pc.less_equal(pc.binary_length(unknown), LONGEST_REMEMBERED)))
+        both = pa.concat_tables([known, fresh])
+        return both["ids"].combine_chunks().take(pc.index_in(pieces, both["piece"].combine_chunks()))
+
+    def _tokenized(self, pieces: pa.Array) -> Iterator[bytes]:
+        for first in range(0, len(pieces), PIECES_PER_CALL):
+            texts = pieces.slice(first, PIECES_PER_CALL).to_pylist()
+            for encoding in self._loaded().encode_batch_fast(texts, add_special_tokens=False):
+                yield array("I", encoding.ids).tobytes()
+
+    def _remember(self, fresh: pa.Table) -> None:
+        self.remembered = pa.concat_tables([self.remembered, fresh])
         if len(self.remembered) > REMEMBERED_PIECES:
             # Frequent pieces turn up early, so the older half is the one to keep.
-            self.remembered = dict(islice(self.remembered.items(), REMEMBERED_PIECES // 2))
-        encoded = list(map(self.remembered.get, pieces))
-        unknown = (place for place, ids in enumerate(encoded) if ids is None)
-        while places := list(islice(unknown, PIECES_PER_CALL)):
-            encodings = self._loaded().encode_batch_fast([pieces[place] for place in places], add_special_tokens=False)
-            for place, encoding in zip(places, encodings, strict=True):
-                encoded[place] = array("I", encoding.ids).tobytes()
-                if len(pieces[place]) <= LONGEST_REMEMBERED:
-                    self.remembered[pieces[place]] = encoded[place]
-        return encoded
+            self.remembered = self.remembered.slice(0, REMEMBERED_PIECES // 2)
+        if self.remembered["piece"].num_chunks > REMEMBERED_CHUNKS:
+            self.remembered = self.remembered.combine_chunks()
 
     def _loaded(self) -> Tokenizer:
         if self.tokenizer is None:
