@@ -7,23 +7,46 @@ Null texts count as empty, and an empty table stays empty.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+from functools import wraps
+
 from pyspark.sql import DataFrame, SparkSession
 
 from quayledger.llm import decontamination, mixing, queries, simhash, toxicity
 from quayledger.llm.tables import read_corpus_table
 from quayledger.storage.workspace import scratch_folder
 
+# By default Spark hands Python up to 64 MiB of text at a time, and both sides keep that memory for later stages.
+SETTINGS = {"spark.sql.execution.arrow.maxBytesPerBatch": "4m"}
+
+Stage = Callable[[SparkSession, DataFrame, str], DataFrame]
+
+
+def configured(stage: Stage) -> Stage:
+    """Put ``SETTINGS`` into the session before a stage, also when it is run on its own. They stay in force."""
+
+    @wraps(stage)
+    def with_settings(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+        for key, value in SETTINGS.items():
+            spark.conf.set(key, value)
+        return stage(spark, docs, sf_dir)
+
+    return with_settings
+
 
+@configured
 def remove_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop what a classifier, trained on the labelled ones among ``docs``, rejects. Without labels all stay."""
     return toxicity.drop_toxic(docs, queries.toxicity_model(docs, sf_dir))
 
 
+@configured
 def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep one row of each group of near copies: the least id. Texts without words are one such group."""
     return simhash.drop_near_duplicates(docs, shingle_words=3, max_distance=2)
 
 
+@configured
 def remove_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop every row that has ten consecutive words of a benchmark item, or the whole of a shorter one."""
     return decontamination.drop_contaminated(docs, read_corpus_table(spark, sf_dir, "benchmark"))
@@ -34,6 +57,7 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     return mixing.mixed_documents(docs, queries.TRAINING_MIX)
 
 
+@configured
 def pack_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Write the token files, a repeated document as often as it comes, and return what reading them back gives."""
     return queries.encode_and_read_back(docs)
