@@ -286,12 +286,22 @@ def _tallies(
 
 
 def _summed(tables: Iterable[pa.Table], schema: pa.Schema, keys: int) -> pa.Table:
-    """Group by the first ``keys`` columns and sum the others, a table at a time."""
-    total = schema.empty_table()
+    """Group by the first ``keys`` columns and sum the others. Rows wait until they outnumber the groups so far."""
+
+    def folded(pieces: list[pa.Table]) -> pa.Table:
+        rows = pa.concat_tables(pieces)
+        groups = (joined(*rows.columns[:keys]) if keys > 1 else rows.column(0)).combine_chunks().dictionary_encode()
+        numbers, member = groups.indices.to_numpy(), np.empty(len(groups.dictionary), np.int32)
+        member[numbers] = np.arange(len(rows), dtype=np.int32)
+        sums = [np.bincount(numbers, column.to_numpy()) for column in rows.columns[keys:]]
+        return pa.table([*(column.take(member) for column in rows.columns[:keys]), *sums], schema.names).cast(schema)
+
+    pending = [schema.empty_table()]
     for table in tables:
-        groups = pa.concat_tables([total, table]).group_by(schema.names[:keys], use_threads=False)
-        total = groups.aggregate([(name, "sum") for name in schema.names[keys:]]).rename_columns(schema.names)
-    return total
+        pending.append(table)
+        if sum(map(len, pending[1:])) > max(len(pending[0]), 3 * len(pending[1])):
+            pending = [folded(pending)]
+    return folded(pending) if len(pending) > 1 else pending[0]
 
 
 def _find(values: pa.ChunkedArray, among: pa.ChunkedArray) -> np.ndarray:
