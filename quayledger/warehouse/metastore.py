@@ -3,11 +3,15 @@
 from __future__ import annotations
 
 import re
+from threading import Lock
 
 from quayledger.storage import files
 from quayledger.warehouse.raw import Warehouse
 from quayledger.warehouse.staging import VIEWS
 
+# Spark replaces a view by dropping and creating it, so loads in one application take turns.
+_CATALOG = Lock()
+
 
 def register_views(warehouse: Warehouse) -> None:
     """Point the permanent views ``raw_<table>`` and ``staged_<table>`` at the current build, if it has a database.
@@ -20,12 +24,13 @@ def register_views(warehouse: Warehouse) -> None:
         return
     if not re.fullmatch(r"\w+", database, re.ASCII):
         raise ValueError(f"{database!r} is not a plain database name")
-    spark.sql(f"CREATE DATABASE IF NOT EXISTS {database}")
-    for name in VIEWS.keys() & warehouse.current().versions:
-        rows, view = _register_build(warehouse, name, database), VIEWS[name]
-        raw = f"{database}.raw_{name}"
-        spark.sql(f"CREATE OR REPLACE VIEW {raw} AS SELECT {', '.join(warehouse.raw(name).columns)} FROM {rows}")
-        spark.sql(f"CREATE OR REPLACE VIEW {database}.{view.name} AS SELECT {', '.join(view.select_list)} FROM {raw}")
+    with _CATALOG:
+        spark.sql(f"CREATE DATABASE IF NOT EXISTS {database}")
+        for name in VIEWS.keys() & warehouse.current().versions:
+            rows, view = _register_build(warehouse, name, database), VIEWS[name]
+            raw, staged = f"{database}.raw_{name}", f"{database}.{view.name}"
+            spark.sql(f"CREATE OR REPLACE VIEW {raw} AS SELECT {', '.join(warehouse.raw(name).columns)} FROM {rows}")
+            spark.sql(f"CREATE OR REPLACE VIEW {staged} AS SELECT {', '.join(view.select_list)} FROM {raw}")
 
 
 def _register_build(warehouse: Warehouse, name: str, database: str) -> str:
