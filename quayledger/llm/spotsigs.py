@@ -11,7 +11,7 @@ import math
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from quayledger.llm.expressions import let
@@ -54,7 +54,7 @@ class Spots:
 
         def anchored(content: Column) -> Column:
             # The n-th anchor, at position p, has p - n content words before it.
-            positions = F.array_compact(F.transform(words, lambda word, at: F.when(word.isin(*self.anchors), at)))
+            positions = F.filter(F.sequence(F.lit(0), F.size(words)), lambda at: F.get(words, at).isin(*self.anchors))
             followed = F.filter(positions, lambda at, nth: at - nth + self.distance <= F.size(content))
             return F.transform(followed, lambda at, nth: signature(words[at], content, at - nth))
 
@@ -86,17 +86,27 @@ def pruned_jaccard(left: Column, right: Column, floor: float) -> Column:
 
 
 def compare_texts(
-    rows: DataFrame, others: Mapping[str, Column], spots: Spots = Spots(), floor: float = 0.1
+    rows: DataFrame, others: Mapping[str, Column | WindowSpec], spots: Spots = Spots(), floor: float = 0.1
 ) -> DataFrame:
-    """Fingerprint each row's ``text`` and compare it with other texts of the same row, such as earlier versions.
+    """Fingerprint each row's ``text`` and compare it with ``others``, such as earlier versions.
 
-    Returns the input as the struct ``row``, the text's ``fingerprint``, and for each name in ``others`` the columns
-    ``<name>_fingerprint`` and ``near_<name>``.
+    Each of these is a text of the same row, or an ordered window that stands for the text one row earlier. That
+    row's signatures are then reused; before the first row of a window they are empty. Returns the input as the
+    struct ``row``, the text's ``fingerprint``, and for each name the columns ``<name>_fingerprint`` and
+    ``near_<name>``.
     """
-    signed = rows.select(
-        F.struct("*").alias("row"),
-        spots.signatures(F.col("text")).alias("own"),
-        *(spots.signatures(text).alias(f"{name}_set") for name, text in others.items()),
+    spare = "_" + max(rows.columns, key=len)
+    own = rows.withColumn(spare, spots.signatures(F.col("text")))
+
+    def signatures_of(other: Column | WindowSpec) -> Column:
+        if isinstance(other, WindowSpec):
+            return F.coalesce(F.lag(own[_quoted(spare)]).over(other), F.array())
+        return spots.signatures(other)
+
+    signed = own.select(
+        F.struct(*map(_quoted, rows.columns)).alias("row"),
+        own[_quoted(spare)].alias("own"),
+        *(signatures_of(other).alias(f"{name}_set") for name, other in others.items()),
     )
     return signed.select(
         "row",
@@ -126,6 +136,10 @@ def similar_classes(docs: DataFrame, threshold: float = 0.8, spots: Spots = Spot
     return members.select("doc_id", "n_signatures", "class_id")
 
 
+def _quoted(name: str) -> str:
+    return "`" + name.replace("`", "``") + "`"
+
+
 def _prefix_index(sets: DataFrame, threshold: float) -> DataFrame:
     """``(list, node)``: each set under its rarest signatures, in its own length partition and the next.
 

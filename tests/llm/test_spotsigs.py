@@ -5,6 +5,7 @@ from itertools import islice
 
 import pytest
 import regex
+from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from quayledger.llm import queries, spotsigs
@@ -49,6 +50,17 @@ def test_likeness_is_the_jaccard_similarity_of_the_signatures(spark, distance, c
         assert (row["fingerprint"] == row["other_fingerprint"]) == (left == right)
 
 
+def test_each_version_is_compared_with_the_one_before(spark):
+    texts = [prose(1, 90), prose(1, 60) + prose(2, 30), prose(1, 60) + prose(2, 30), None, ""]
+    rows = frame(spark, list(enumerate(texts)), version="int64", text="string")
+    rows = rows.withColumns({name: F.lit(1) for name in ("page", "own", "row", "earlier_set", "a.much.longer.name")})
+    compared = spotsigs.compare_texts(rows, {"earlier": Window.partitionBy("page").orderBy("version")})
+    sets = [plain_signatures(text) for text in [None, *texts]]
+    expected = [{"version": at, "near_earlier": jaccard(*sets[at : at + 2])} for at in range(len(texts))]
+    assert_same_rows(compared.select("row.version", "near_earlier"), expected)
+    assert compared.select("row.*").columns == rows.columns
+
+
 def test_menus_and_case_do_not_change_a_fingerprint(spark):
     story = "The ferry sailed at dawn with forty crates"
     rows = frame(spark, [(story, f"Home | News | Login\n{story.upper()}!")], text="string", other="string")
