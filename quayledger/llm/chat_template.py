@@ -38,7 +38,7 @@ def closing(role: Column) -> Column:
 
 
 def parse(formatted: Column) -> Column:
-    """The turns ``(role, text)`` of a formatted conversation."""
+    """The turns ``(role, text)`` of a formatted conversation, or of a part of one."""
     openers = "|".join(map(re.escape, [ROLE, *(opener for opener, _ in MARKERS.values())]))
 
     def turn(piece: Column) -> Column:
@@ -47,7 +47,7 @@ def parse(formatted: Column) -> Column:
         role, text = F.coalesce(*roles, unescape(fields[1])), unescape(F.element_at(fields, -2))
         return F.struct(role.alias("role"), text.alias("text"))
 
-    return F.transform(F.filter(F.split(formatted, f"(?={openers})"), lambda _, at: at > 0), turn)
+    return F.transform(F.filter(F.split(formatted, f"(?={openers})"), lambda piece: piece != BEGIN), turn)
 
 
 def text_under(formatted: Column, spans: Column) -> Column:

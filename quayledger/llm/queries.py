@@ -25,6 +25,7 @@ from quayledger.llm import (
     token_files,
     toxicity,
 )
+from quayledger.llm.digests import digest_parts
 from quayledger.llm.tables import read_corpus_table
 from quayledger.storage import files
 from quayledger.storage.workspace import output_folder
@@ -146,10 +147,12 @@ def language_model_scores(
     )
 
 
-def format_and_read_back(turns: DataFrame, output_dir: str | None = None) -> DataFrame:
+def format_and_read_back(
+    turns: DataFrame, output_dir: str | None = None, turns_per_part: int = reply_trees.TURNS_PER_PART
+) -> DataFrame:
     """Write plain conversations in the chat template, and report what parsing the written texts gives back."""
     folder = files.join(output_folder(turns.sparkSession, output_dir), "conversations")
-    reply_trees.format_trees(reply_trees.as_reply_chains(turns)).write.parquet(folder)
+    reply_trees.format_chains(turns, turns_per_part=turns_per_part).write.parquet(folder, compression="zstd")
     parsed = turns.sparkSession.read.parquet(folder).withColumns(
         {
             "turns": chat_template.parse(F.col("formatted")),
@@ -157,13 +160,10 @@ def format_and_read_back(turns: DataFrame, output_dir: str | None = None) -> Dat
         }
     )
     lines = F.transform("turns", lambda turn: F.concat(turn.role, F.lit("\n"), turn.text, F.lit("\n")))
-    return parsed.select(
-        "conv_id",
-        F.size("turns").cast("bigint").alias("n_turns"),
-        F.sha2(F.array_join(lines, ""), 256).alias("turns_sha256"),
-        F.length("loss").cast("bigint").alias("loss_chars"),
-        F.sha2("loss", 256).alias("loss_sha256"),
-        F.length("formatted").cast("bigint").alias("formatted_chars"),
+    counts = {"n_turns": F.size("turns"), "loss_chars": F.length("loss"), "formatted_chars": F.length("formatted")}
+    measured = parsed.withColumns({"lines": F.array_join(lines, ""), **counts})
+    return digest_parts(measured, "conv_id", ["lines", "loss"], list(counts)).selectExpr(
+        "conv_id", "n_turns", "lines AS turns_sha256", "loss_chars", "loss AS loss_sha256", "formatted_chars"
     )
 
 

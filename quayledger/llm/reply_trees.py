@@ -4,51 +4,74 @@ Messages have a ``conv_id``, a ``message_id`` within it, the ``parent_id`` that
 and a ``score``. Every path from a root to a leaf is a possible conversation. Self-joins double the distance that
 each message looks up its path, so a depth of ``n`` takes ``log n`` rounds. The rounds carry only ids and score
 sums, and only the chosen paths are spelled out and joined to their texts.
+
+A path is one output row unless it is very long. It then comes in several *parts*, which are formatted in different
+tasks and give the conversation when they are put end to end.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Observation, Window
+from pyspark.sql import Column, DataFrame, Observation, Window
 from pyspark.sql import functions as F
 
 from quayledger.llm import chat_template
+from quayledger.llm.spread import totals_before
 from quayledger.operators.frames import keep_greatest, union_all
 from quayledger.operators.lineage import written
 
-
-def as_reply_chains(turns: DataFrame) -> DataFrame:
-    """Plain conversations ``(conv_id, turn, role, text)`` as messages, each answering the row before it.
-
-    Every row stays. Rows with the same turn follow each other by role and text, and nulls come last.
-    """
-    order = [F.col(name).asc_nulls_last() for name in ("turn", "role", "text")]
-    number = F.row_number().over(Window.partitionBy("conv_id").orderBy(*order))
-    numbered = turns.select("conv_id", number.alias("message_id"), "role", "text")
-    return numbered.withColumns({"parent_id": F.nullif(F.col("message_id") - 1, F.lit(0)), "score": F.lit(0.0)})
+TURNS_PER_PART = 1_000
 
 
-def format_trees(messages: DataFrame, branches: int | None = 1, train_on_closing: bool = False) -> DataFrame:
+def format_trees(
+    messages: DataFrame,
+    branches: int | None = 1,
+    train_on_closing: bool = False,
+    turns_per_part: int = TURNS_PER_PART,
+) -> DataFrame:
     """Format the best ``branches`` paths of each conversation, or all if None, with ``chat_template``.
 
     Paths are ranked by the mean score of their messages, then by length, then by the least leaf id. Returns
-    ``conv_id``, ``branch`` (from 1), ``score``, ``formatted`` and ``loss_spans``: where each assistant text lies, in
-    code points with exclusive ends, and with its closing marker if ``train_on_closing``.
+    ``conv_id``, ``branch`` (from 1), ``score``, the number of ``parts``, ``part`` (from 1), ``formatted`` and
+    ``loss_spans``: where each assistant text lies in its part, in code points with exclusive ends, and with its
+    closing marker if ``train_on_closing``.
 
     Null roles and texts are empty, and null scores 0. A message whose parent is missing is a root. Messages
     without an id, and those whose parents run in a circle, are on no path. Of rows that share both ids, the one
     with the highest score counts. A null ``conv_id`` is a conversation like any other.
     """
     cleaned = messages.where(F.col("message_id").isNotNull()).select(
-        F.struct("conv_id", F.col("message_id").alias("id")).alias("node"),
+        _node(F.col("message_id")).alias("node"),
         F.nanvl(F.coalesce(F.col("score").cast("double"), F.lit(0.0)), F.lit(0.0)).alias("score"),
-        F.struct("conv_id", F.col("parent_id").alias("id")).alias("parent"),
+        _node(F.col("parent_id")).alias("parent"),
         *(F.coalesce(name, F.lit("")).alias(name) for name in ("role", "text")),
     )
-    nodes = written(keep_greatest(cleaned, ["node"], ["score", "parent", "role", "text"]))
+    nodes = written(keep_greatest(cleaned, ["node"], ["score", "parent"]))
+    texts = keep_greatest(cleaned, ["node"], ["score", "parent", "role", "text"]).select("node", "role", "text")
+    return _formatted(_chosen_paths(nodes, branches).join(texts, "node"), train_on_closing, turns_per_part)
+
+
+def format_chains(turns: DataFrame, train_on_closing: bool = False, turns_per_part: int = TURNS_PER_PART) -> DataFrame:
+    """``format_trees`` for plain conversations ``(conv_id, turn, role, text)``: each turn answers the one before.
+
+    Every row stays. Rows with the same turn lie in one part and follow each other by role and text. Nulls come last.
+    """
+    texts = turns.select(F.struct("conv_id", F.isnull("turn").alias("missing"), "turn").alias("place"), "role", "text")
+    places = texts.select("place").distinct().select("place", "place.conv_id", F.lit(1).alias("turns"))
+    # Turns are numbered through all conversations, so the parent of a first turn is missing in its own.
+    number = F.col("turns_before")
+    links = {"node": _node(number), "parent": _node(number - 1), "score": F.lit(0.0)}
+    nodes = written(totals_before(places, [], ["place"], ["turns"]).withColumns(links).select("place", *links))
+    members = _chosen_paths(nodes, 1).join(nodes.select("node", "place"), "node")
+    return _formatted(members.join(texts, "place"), train_on_closing, turns_per_part)
+
+
+def _node(message_id: Column) -> Column:
+    return F.struct("conv_id", message_id.alias("id"))
+
+
+def _chosen_paths(nodes: DataFrame, branches: int | None) -> DataFrame:
     jumps = _jumps(nodes)
-    chosen = _ranked_leaves(nodes, jumps, branches)
-    turns = _path_members(chosen, jumps).join(nodes.select("node", "role", "text"), "node")
-    return _formatted(turns, train_on_closing)
+    return _path_members(_ranked_leaves(nodes, jumps, branches), jumps)
 
 
 def _jumps(nodes: DataFrame) -> list[DataFrame]:
@@ -83,33 +106,35 @@ def _ranked_leaves(nodes: DataFrame, jumps: list[DataFrame], branches: int | Non
 
 def _path_members(leaves: DataFrame, jumps: list[DataFrame]) -> DataFrame:
     """``(path, node, position)``. Taking the longest jumps first keeps all but the last joins small."""
-    members = [written(leaves.selectExpr("struct(node.conv_id, branch, score) AS path", "node", "length AS position"))]
+    path = "struct(node.conv_id, branch, score, length) AS path"
+    members = [written(leaves.selectExpr(path, "node", "length AS position"))]
     for jump in reversed(jumps[:-1]):
         joined = union_all(members).join(jump.where("above IS NOT NULL"), "node")
         members.append(written(joined.selectExpr("path", "above AS node", "position - length AS position")))
     return union_all(members)
 
 
-def _formatted(turns: DataFrame, train_on_closing: bool) -> DataFrame:
-    role = F.col("role")
-    parts = turns.withColumns(
-        {
-            "opening": chat_template.opening(role),
-            "text": chat_template.escape(F.col("text")),
-            "closing": chat_template.closing(role),
-        }
-    ).withColumn("piece", F.concat("opening", "text", "closing"))
-    written_so_far = F.sum(F.length("piece")).over(Window.partitionBy("path").orderBy("position"))
-    placed = parts.withColumn("end", (written_so_far + len(chat_template.BEGIN)).cast("int"))
-    text_end = F.col("end") - F.length("closing")
-    loss_end = F.col("end") if train_on_closing else text_end
-    span = F.struct((text_end - F.length("text")).alias("start"), loss_end.alias("end"))
-    pieces = F.sort_array(F.collect_list(F.struct("position", "piece")))["piece"]
+def _formatted(turns: DataFrame, train_on_closing: bool, turns_per_part: int) -> DataFrame:
+    role, text = (F.coalesce(name, F.lit("")) for name in ("role", "text"))
+    dealt = turns.withColumn("part", F.ceil(F.col("position") / turns_per_part))
+    in_order = Window.partitionBy("path", "part").orderBy("position", *map(F.asc_nulls_last, ("role", "text")))
+    # Pieces are made after the shuffle, which would otherwise carry each text twice.
+    marked = dealt.repartition("path", "part").withColumn(
+        "piece", F.concat(chat_template.opening(role), chat_template.escape(text), chat_template.closing(role))
+    )
+    begin = F.when(F.col("part") == 1, chat_template.BEGIN).otherwise("")
+    written_so_far = F.sum(F.length("piece")).over(in_order.rowsBetween(Window.unboundedPreceding, 0))
+    placed = marked.withColumn("end", (written_so_far + F.length(begin)).cast("int"))
+    loss_start = F.col("end") - F.length("piece") + F.length(chat_template.opening(role))
+    loss_end = F.col("end") if train_on_closing else F.col("end") - F.length(chat_template.closing(role))
+    span = F.struct(loss_start.alias("start"), loss_end.alias("end"))
+    pieces = F.sort_array(F.collect_list(F.struct("end", "piece")))["piece"]
+    parts = F.ceil(F.col("path.length") / turns_per_part).alias("parts")
     return (
-        placed.groupBy("path")
+        placed.groupBy("path", "part")
         .agg(
-            F.concat(F.lit(chat_template.BEGIN), F.array_join(pieces, "")).alias("formatted"),
+            F.concat(begin, F.array_join(pieces, "")).alias("formatted"),
             F.sort_array(F.collect_list(F.when(role == "assistant", span))).alias("loss_spans"),
         )
-        .select("path.*", "formatted", "loss_spans")
+        .select("path.conv_id", "path.branch", "path.score", parts, "part", "formatted", "loss_spans")
     )

@@ -45,7 +45,7 @@ def test_the_best_branch_is_formatted_with_its_loss_mask(spark):
     text = "<s>[SYS]Be brief[/SYS][INST]a[0] <\\/s>?[/INST][REPLY]é<\\\\s></s>[ROLE]tool[TEXT][/ROLE]"
     span = {"start": text.index("é"), "end": text.index("[ROLE]")}
     formatted = reply_trees.format_trees(messages(spark, rows), train_on_closing=True)
-    assert values_of(formatted) == [(1, 1, 1.5, text, [span])]
+    assert values_of(formatted) == [(1, 1, 1.5, 1, 1, text, [span])]
 
 
 def test_all_paths_of_random_forests_are_ranked(spark):
@@ -88,5 +88,19 @@ def test_sample_and_odd_conversations_read_back_from_the_files(spark, sample_dir
     assert_same_rows(queries.format_and_read_back(turns(spark, rows)).drop("formatted_chars"), plain_report(rows))
 
 
+def test_a_long_conversation_is_written_in_parts_that_give_the_whole(spark, tmp_path):
+    long = [(None, turn**3, ("user", "assistant")[turn % 2], f"é{turn}") for turn in range(-3, 11)]
+    rows = [*long, (1, 0, "user", "short"), *((2, turn // 2, "assistant", "</s>") for turn in range(10))]
+    report = rows_of(queries.format_and_read_back(turns(spark, rows), str(tmp_path), turns_per_part=4))
+    lengths = {row["conv_id"]: row.pop("formatted_chars") for row in report}
+    assert {row["conv_id"]: row for row in report} == {row["conv_id"]: row for row in plain_report(rows)}
+
+    stored = spark.read.parquet(str(tmp_path / "conversations")).where("conv_id IS NULL")
+    parts = values_of(stored, "part", "parts", "formatted")
+    whole = "<s>" + "".join(text.join(chat_template.MARKERS[role]) for _, _, role, text in long)
+    assert [part[:2] for part in parts] == [(1, 4), (2, 4), (3, 4), (4, 4)]
+    assert ("".join(part[2] for part in parts), lengths[None]) == (whole, len(whole))
+
+
 def test_empty_table(spark):
     assert rows_of(queries.format_and_read_back(turns(spark, []))) == []
