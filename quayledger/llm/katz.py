@@ -32,6 +32,7 @@ from pyspark.sql.pandas.types import from_arrow_schema
 from quayledger.llm.batches import text_chunks
 from quayledger.llm.ngrams import START, TEXT, Layout, count_ngrams, gram_hashes, joined, shortened
 from quayledger.llm.packets import PACKET, Inbox, exchange, rows_of, scatter, store, stored, unpack
+from quayledger.operators.lineage import written
 from quayledger.storage import files
 
 GRAM = pa.schema({"context": TEXT, "word": TEXT, "count": pa.int64()})
@@ -40,9 +41,16 @@ CONTEXT = pa.schema({"context": TEXT, "total": pa.int64(), "freed": pa.float64()
 REQUEST = GRAM.append(pa.field("owner", pa.int64()))
 ANSWER = pa.schema({"context": TEXT, "word": TEXT, "probability": pa.float64()})
 SPECTRUM = pa.schema({"count": pa.int64(), "grams": pa.int64()})
-TALLY = pa.schema({"owner": pa.int64(), "n_tokens": pa.int64(), "n_known": pa.int64(), "score": pa.float64()})
+TALLY = pa.schema(
+    {
+        "owner": pa.int64(),
+        "n_tokens": pa.int64(),
+        "n_known": pa.int64(),
+        "score": pa.float64(),
+        "unigram_score": pa.float64(),
+    }
+)
 CHUNK_BYTES = 6 * 2**20
-NO_ID = -(2**63)
 
 
 @dataclass(frozen=True)
@@ -124,29 +132,21 @@ def train(
     return model
 
 
-def score(docs: DataFrame, model: KatzModel) -> DataFrame:
-    """``doc_id``, ``n_tokens``, ``n_known`` and ``score``, the log10 probability of the text and its end.
+def score(docs: DataFrame, model: KatzModel, pseudo_count: float | None = None) -> DataFrame:
+    """Per row: ``doc_id``, ``n_tokens``, ``n_known`` and ``score``, the log10 probability of the text and its end.
 
-    Null and empty texts are an end mark alone. Rows that share an id, or have none, add up to one document.
-    """
-    requests, tallies = _requests(docs, model, len(model.levels)), []
-    for n, level in reversed(list(enumerate(model.levels, 1))):
-        step = partial(_score_or_back_off, level, model.levels[n - 2] if n > 1 else None, 1 / (model.vocabulary + 1))
-        outcome = store(exchange([*_tables(docs.sparkSession, model.folder, n), requests], level.parts, step))
-        requests = outcome("requests")
-        tallies.append(outcome("tallies"))
-    return _per_document(tallies, model)
-
-
-def unigram_score(docs: DataFrame, model: KatzModel, pseudo_count: float = 0.5) -> DataFrame:
-    """Like ``score``, but from word counts alone, with ``pseudo_count`` added to each and to one unknown word.
+    With a ``pseudo_count`` there is also a ``unigram_score``, from word counts alone, with that much added to each
+    and to one unknown word. The difference between the two scores shows what word order adds.
 
-    The difference between the two scores shows what word order adds.
+    Null and empty texts are an end mark alone. Rows that share an id, or have none, are each scored on their own,
+    at the cost of one numbered copy of the input.
     """
-    total = model.tokens + pseudo_count * (model.vocabulary + 1)
-    sides = [*_tables(docs.sparkSession, model.folder, 1), _requests(docs, model, 1)]
-    work = partial(_score_words, model.levels[0], pseudo_count, total)
-    return _per_document([store(exchange(sides, model.levels[0].parts, work))("tallies")], model)
+    texts = docs.select("doc_id", "text")
+    if texts.agg(F.count("*") == F.count_distinct("doc_id")).first()[0]:
+        owned = texts.withColumn("owner", F.col("doc_id").cast("bigint"))
+        return _scores_by_owner(owned, model, pseudo_count).withColumnRenamed("owner", "doc_id")
+    numbered = written(texts.withColumn("owner", F.monotonically_increasing_id()))
+    return numbered.drop("text").join(_scores_by_owner(numbered, model, pseudo_count), "owner").drop("owner")
 
 
 def good_turing(spectrum: Mapping[int, int], max_discounted: int) -> list[float]:
@@ -193,25 +193,38 @@ def _tables(spark: SparkSession, folder: str, order: int) -> list[DataFrame]:
     return [stored(spark, files.join(folder, f"{kind}_{order}"))(kind) for kind in ("grams", "contexts")]
 
 
-def _requests(docs: DataFrame, model: KatzModel, order: int) -> DataFrame:
+def _scores_by_owner(owned: DataFrame, model: KatzModel, pseudo_count: float | None) -> DataFrame:
+    spark, words = owned.sparkSession, model.levels[0]
+    requests, tallies = _requests(owned, model, len(model.levels)), []
+    for n, level in reversed(list(enumerate(model.levels, 1))):
+        step = partial(_score_or_back_off, level, model.levels[n - 2] if n > 1 else None, 1 / (model.vocabulary + 1))
+        outcome = store(exchange([*_tables(spark, model.folder, n), requests], level.parts, step))
+        requests = outcome("requests")
+        tallies.append(outcome("tallies"))
+    if pseudo_count is None:
+        return _added_up(tallies, words.parts).drop("unigram_score")
+    step = partial(_score_words, words, pseudo_count, model.tokens + pseudo_count * (model.vocabulary + 1))
+    outcome = store(exchange([*_tables(spark, model.folder, 1), _requests(owned, model, 1)], words.parts, step))
+    return _added_up([*tallies, outcome("tallies")], words.parts)
+
+
+def _requests(owned: DataFrame, model: KatzModel, order: int) -> DataFrame:
     level = model.levels[order - 1]
 
     def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for chunk in text_chunks(batches, CHUNK_BYTES):
             yield level.send(count_ngrams(chunk["text"], order, chunk["owner"].to_numpy()))
 
-    owned = docs.select(F.coalesce("doc_id", F.lit(NO_ID)).alias("owner"), "text")
-    return owned.mapInArrow(ask, from_arrow_schema(PACKET))
+    return owned.select("owner", "text").mapInArrow(ask, from_arrow_schema(PACKET))
 
 
-def _per_document(tallies: Sequence[DataFrame], model: KatzModel) -> DataFrame:
+def _added_up(tallies: Sequence[DataFrame], parts: int) -> DataFrame:
     sides = range(len(tallies))
 
     def add_up(inbox: Inbox) -> list[pa.RecordBatch]:
         return _summed((table for side in sides for table in inbox.stream(side, TALLY)), TALLY, 1).to_batches()
 
-    totals = exchange(tallies, model.levels[0].parts, add_up, TALLY)
-    return totals.select(F.nullif("owner", F.lit(NO_ID)).alias("doc_id"), *TALLY.names[1:])
+    return exchange(tallies, parts, add_up, TALLY)
 
 
 def _count_chunks(order: int, layout: Layout, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -263,25 +276,24 @@ def _score_or_back_off(level: Level, lower: Level | None, unknown: float, inbox:
     for requests in inbox.stream(2, REQUEST):
         seen, factors = partition.factors(requests)
         if lower:
-            yield _tallies(level, requests, seen, seen, factors)
+            yield _tallies(level, requests, n_tokens=seen, n_known=seen, score=np.log10(factors))
             yield lower.send(shortened(requests.filter(~seen)))
         else:
-            yield _tallies(level, requests, True, seen, np.where(seen, factors, factors * unknown))
+            probabilities = np.where(seen, factors, factors * unknown)
+            yield _tallies(level, requests, n_tokens=1, n_known=seen, score=np.log10(probabilities))
 
 
 def _score_words(level: Level, pseudo_count: float, total: float, inbox: Inbox) -> Iterator[pa.RecordBatch]:
     partition = _Partition(level, inbox)
     for requests in inbox.stream(2, REQUEST):
-        counts = partition.counts(requests)
-        yield _tallies(level, requests, True, counts > 0, (counts + pseudo_count) / total)
+        yield _tallies(level, requests, unigram_score=np.log10((partition.counts(requests) + pseudo_count) / total))
 
 
-def _tallies(
-    level: Level, requests: pa.Table, finished: np.ndarray | bool, known: np.ndarray, factors: np.ndarray
-) -> pa.RecordBatch:
+def _tallies(level: Level, requests: pa.Table, **per_token: np.ndarray | int) -> pa.RecordBatch:
+    """What the requests add to their owners' tallies. Columns that are not named get nothing."""
     tokens = requests["count"].to_numpy()
-    shares = pa.table([requests["owner"], tokens * finished, tokens * known, tokens * np.log10(factors)], TALLY)
-    tallies = _summed([shares], TALLY, 1)
+    shares = pa.table([requests["owner"], *(tokens * per_token.get(name, 0) for name in TALLY.names[1:])], TALLY.names)
+    tallies = _summed([shares.cast(TALLY)], TALLY, 1)
     return scatter("tallies", tallies, TALLY, Layout(level.parts).spread(tallies["owner"].to_numpy()))
 
 

@@ -135,14 +135,13 @@ def language_model_scores(
     """Train a Katz model, and score every document with it and with word counts alone."""
     docs, tested = read_corpus_table(spark, data_dir, "documents"), held_out(LANGUAGE_MODEL_FOLDS)
     model = katz.train(docs.where(~tested), files.join(output_folder(spark, output_dir), "katz_model"), order)
-    scores = katz.score(docs, model)
-    return scores.join(katz.unigram_score(docs, model).selectExpr("doc_id", "score AS base_score"), "doc_id").select(
+    return katz.score(docs, model, pseudo_count=0.5).select(
         "doc_id",
         tested.alias("held_out"),
         "n_tokens",
         "n_known",
         F.lit(model.tokens).cast("bigint").alias("train_tokens"),
-        "base_score",
+        F.col("unigram_score").alias("base_score"),
         "score",
     )
 

@@ -49,8 +49,8 @@ class PlainKatz:
             return seen[word]
         return backoff * (self.probability(context[1:], word) if context else 1 / (len(self.words) + 1))
 
-    def row(self, doc_id: int | None, *texts: str | None) -> dict:
-        grams = [gram for text in texts for gram in self.ngrams(text)]
+    def row(self, doc_id: int | None, text: str | None) -> dict:
+        grams = self.ngrams(text)
         score = math.fsum(math.log10(self.probability(*gram)) for gram in grams)
         known = sum(word in self.words for _, word in grams)
         return {"doc_id": doc_id, "n_tokens": len(grams), "n_known": known, "score": score}
@@ -84,10 +84,8 @@ def test_scores_are_those_of_the_plain_recursion_which_sums_to_one(spark, tmp_pa
     assert all(level.hot_grams and level.hot_contexts for level in model.levels)
     assert model.counts(spark, order).groupBy().sum("count").first()[0] == model.tokens == plain.words.total()
 
-    rows, by_id = [(number, zipf_text(number)) for number in range(350, 450)] + ODD_DOCUMENTS, defaultdict(list)
-    for doc_id, text in rows:
-        by_id[doc_id].append(text)
-    assert_same_rows(katz.score(documents(spark, rows), model), [plain.row(key, *own) for key, own in by_id.items()])
+    rows = [(number, zipf_text(number)) for number in range(350, 450)] + ODD_DOCUMENTS
+    assert_same_rows(katz.score(documents(spark, rows), model), [plain.row(*row) for row in rows])
 
 
 def test_empty_tables(spark, tmp_path):
@@ -96,15 +94,23 @@ def test_empty_tables(spark, tmp_path):
     assert values_of(katz.score(documents(spark, [(1, "a b")]), model)) == [(1, 3, 0, 0.0)]
 
 
-def test_sample_corpus_and_the_gain_on_held_out_text(spark, sample_dir):
-    docs = table_rows(sample_dir, "documents", "doc_id", "text")
-    rows = [(doc_id, text, zlib.crc32(b"%d" % doc_id) % 5 == 1) for doc_id, text in docs]
-    plain, expected = PlainKatz([text for _, text, held_out in rows if not held_out], 2), []
+def plain_report(docs: list[tuple]) -> list[dict]:
+    rows = [(doc_id, text, doc_id is not None and zlib.crc32(b"%d" % doc_id) % 5 == 1) for doc_id, text in docs]
+    plain, report = PlainKatz([text for _, text, held_out in rows if not held_out], 2), []
     tokens = plain.words.total()
     smoothed = tokens + (len(plain.words) + 1) / 2
     for doc_id, text, held_out in rows:
         base = sum(math.log10((plain.words[word] + 0.5) / smoothed) for word in tokens_of(text))
-        expected.append({**plain.row(doc_id, text), "held_out": held_out, "train_tokens": tokens, "base_score": base})
+        report.append({**plain.row(doc_id, text), "held_out": held_out, "train_tokens": tokens, "base_score": base})
+    return report
+
+
+def test_sample_corpus_and_the_gain_on_held_out_text(spark, sample_dir):
     scored = rows_of(queries.language_model_scores(spark, sample_dir))
-    assert_same_rows(scored, expected)
+    assert_same_rows(scored, plain_report(table_rows(sample_dir, "documents", "doc_id", "text")))
     assert sum(row["score"] - row["base_score"] for row in scored if row["held_out"]) > 0
+
+
+def test_the_report_keeps_rows_whose_ids_are_missing_or_shared(spark, tmp_path):
+    documents(spark, ODD_DOCUMENTS).write.parquet(str(tmp_path / "documents.parquet"))
+    assert_same_rows(queries.language_model_scores(spark, str(tmp_path)), plain_report(ODD_DOCUMENTS))
