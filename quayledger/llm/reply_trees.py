@@ -105,12 +105,15 @@ def _ranked_leaves(nodes: DataFrame, jumps: list[DataFrame], branches: int | Non
 
 
 def _path_members(leaves: DataFrame, jumps: list[DataFrame]) -> DataFrame:
-    """``(path, node, position)``. Taking the longest jumps first keeps all but the last joins small."""
-    path = "struct(node.conv_id, branch, score, length) AS path"
-    members = [written(leaves.selectExpr(path, "node", "length AS position"))]
+    """``(path, score, node, position)``. Taking the longest jumps first keeps all but the last joins small.
+
+    The score stays out of the key ``path``: Spark normalises a floating-point key and then shuffles by it anew.
+    """
+    path = "struct(node.conv_id, branch, length) AS path"
+    members = [written(leaves.selectExpr(path, "score", "node", "length AS position"))]
     for jump in reversed(jumps[:-1]):
         joined = union_all(members).join(jump.where("above IS NOT NULL"), "node")
-        members.append(written(joined.selectExpr("path", "above AS node", "position - length AS position")))
+        members.append(written(joined.selectExpr("path", "score", "above AS node", "position - length AS position")))
     return union_all(members)
 
 
@@ -133,8 +136,9 @@ def _formatted(turns: DataFrame, train_on_closing: bool, turns_per_part: int) ->
     return (
         placed.groupBy("path", "part")
         .agg(
+            F.max("score").alias("score"),
             F.concat(begin, F.array_join(pieces, "")).alias("formatted"),
             F.sort_array(F.collect_list(F.when(role == "assistant", span))).alias("loss_spans"),
         )
-        .select("path.conv_id", "path.branch", "path.score", parts, "part", "formatted", "loss_spans")
+        .select("path.conv_id", "path.branch", "score", parts, "part", "formatted", "loss_spans")
     )
