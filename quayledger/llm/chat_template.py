@@ -13,7 +13,7 @@ import re
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from quayledger.llm.expressions import substrings
+from quayledger.llm.expressions import let, substrings
 
 BEGIN = "<s>"
 MARKERS = {"system": ("[SYS]", "[/SYS]"), "user": ("[INST]", "[/INST]"), "assistant": ("[REPLY]", "</s>")}
@@ -39,15 +39,18 @@ def closing(role: Column) -> Column:
 
 def parse(formatted: Column) -> Column:
     """The turns ``(role, text)`` of a formatted conversation, or of a part of one."""
-    openers = "|".join(map(re.escape, [ROLE, *(opener for opener, _ in MARKERS.values())]))
+    plain = rf"(?:[^<\[]++|(?!{'|'.join(map(re.escape, CONTROL_STRINGS))})[<\[])*+"
+    openers = [*(re.escape(opener) for opener, _ in MARKERS.values()), re.escape(ROLE) + plain + re.escape(TEXT)]
 
     def turn(piece: Column) -> Column:
-        fields = F.split(piece, "|".join(map(re.escape, CONTROL_STRINGS)))
-        roles = (F.when(piece.startswith(opener), role) for role, (opener, _) in MARKERS.items())
-        role, text = F.coalesce(*roles, unescape(fields[1])), unescape(F.element_at(fields, -2))
-        return F.struct(role.alias("role"), text.alias("text"))
+        def spoken_by(role: Column) -> Column:
+            return F.struct(role.alias("role"), unescape(F.substr(piece, F.length(opening(role)) + 1)).alias("text"))
 
-    return F.transform(F.filter(F.split(formatted, f"(?={openers})"), lambda piece: piece != BEGIN), turn)
+        usual = (F.when(piece.startswith(opener), role) for role, (opener, _) in MARKERS.items())
+        named = F.substr(F.substring_index(piece, TEXT, 1), F.lit(len(ROLE) + 1))
+        return let(F.coalesce(*usual, unescape(named)), spoken_by)
+
+    return F.transform(F.regexp_extract_all(formatted, F.lit(f"(?:{'|'.join(openers)}){plain}"), 0), turn)
 
 
 def text_under(formatted: Column, spans: Column) -> Column:
