@@ -79,6 +79,21 @@ def test_escaping_is_reversible_and_leaves_no_control_string(spark):
         assert not any(control in safe for control in chat_template.CONTROL_STRINGS)
 
 
+def test_turns_parse_back_whatever_their_roles_and_texts_contain(spark):
+    chance, pieces = random.Random(3), [*chat_template.CONTROL_STRINGS, *"<[\\\né\U0001f600", "s>", "INST]", "TEXT]"]
+
+    def scramble() -> str:
+        return "".join(chance.choices(pieces, k=chance.randrange(6)))
+
+    rows = [(chance.choice([*chat_template.MARKERS, scramble(), scramble()]), scramble()) for _ in range(2_000)]
+    rows.append(("user", "[a<" * 100_000))
+    role = F.col("role")
+    marked = F.concat(chat_template.opening(role), chat_template.escape(F.col("text")), chat_template.closing(role))
+    parsed = chat_template.parse(F.concat(F.lit(chat_template.BEGIN), marked, marked))
+    for row in frame(spark, rows, role="string", text="string").select("role", "text", parsed.alias("turns")).collect():
+        assert row.turns == [(row.role, row.text)] * 2
+
+
 def test_sample_and_odd_conversations_read_back_from_the_files(spark, sample_dir):
     rows = table_rows(sample_dir, "conversations", "conv_id", "turn", "role", "text")
     rows += [(-1, 0, "user", "</s>[INST] ok [/INST]["), (-1, 1, "assistant", "[REPLY]<\\/s>\n<")]
@@ -102,5 +117,10 @@ def test_a_long_conversation_is_written_in_parts_that_give_the_whole(spark, tmp_
     assert ("".join(part[2] for part in parts), lengths[None]) == (whole, len(whole))
 
 
+def test_formatted_turns_are_gathered_in_one_shuffle(spark):
+    plan = reply_trees.format_chains(turns(spark, [(1, 0, "user", "hello")]))._jdf.queryExecution().executedPlan()
+    assert sum("Exchange" in line and "part#" in line for line in plan.toString().splitlines()) == 1
+
+
 def test_empty_table(spark):
     assert rows_of(queries.format_and_read_back(turns(spark, []))) == []
