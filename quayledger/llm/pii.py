@@ -44,8 +44,6 @@ def sanitise(
     docs: DataFrame,
     protected: Sequence[str] = (),
     threshold: float = 0.9,
-    min_texts: int = 2,
-    reach: int = 20,
     generalise: Callable[[Column], Column] = stem,
 ) -> DataFrame:
     """For every row: ``doc_id``, the sanitised ``text``, and its ``spans`` in the order of ``KINDS`` and start.
@@ -54,9 +52,8 @@ def sanitise(
     Spans of different kinds may overlap; the text then shows the replacement of the first, and hides them all.
     ``protected`` lists further entities, such as names or diagnoses, which match as whole words in any case.
     ``generalise`` maps a lower-case term to a broader one, or to null; pass a lookup to use a taxonomy.
-    Every rare word of a text meets its entities by chance, however often the text is copied. So a term must meet
-    the entity in ``min_texts`` different texts, or else stand within ``reach`` code points of an entity at least
-    once. Null and empty texts come back empty, without spans.
+    The corpus counts alone decide, wherever in the text a term stands. So a word that occurs only together with an
+    entity is always masked, even if they met by chance. Null and empty texts come back empty, without spans.
     """
     texts = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
     texts = texts.withColumn("digest", F.unhex(F.sha2("text", 256)))
@@ -70,8 +67,8 @@ def sanitise(
     entities = written(_occurrences(suspects, patterns).where(_is_valid()))
     masked = entities.withColumn("replacement", F.concat(F.lit("["), F.upper("kind"), F.lit("]")))
     risky = _disclosing_terms(texts, suspects, entities, threshold, generalise)
-    candidates = masked.unionByName(_term_spans(suspects, risky, generalise), allowMissingColumns=True)
-    marked = join_groups(texts, written(_edits(_credible(candidates, min_texts, reach))), ["digest"], "doc_id", "left")
+    hidden = masked.unionByName(_term_spans(suspects, risky, generalise), allowMissingColumns=True)
+    marked = join_groups(texts, written(_edits(hidden)), ["digest"], "doc_id", "left")
 
     text = F.col("text")
     pieces = F.zip_with(substrings(text, F.col("edits")), "edits", lambda kept, edit: F.concat(kept, edit.replacement))
@@ -120,7 +117,7 @@ def _is_valid() -> Column:
 def _disclosing_terms(
     texts: DataFrame, suspects: DataFrame, entities: DataFrame, threshold: float, generalise: Callable[[Column], Column]
 ) -> DataFrame:
-    """``(digest, term, evidence)``: terms and generalisations that disclose an entity, in so many texts."""
+    """``(digest, term)``: the terms and generalisations that disclose an entity of that text."""
     terms = F.array_distinct(F.regexp_extract_all(F.lower("text"), F.lit(f"[{LETTER}]+"), 0))
     both = F.flatten(F.transform(terms, lambda term: F.array(term, F.coalesce(generalise(term), term))))
     each_term = F.explode(F.array_distinct(both)).alias("term")
@@ -142,7 +139,7 @@ def _disclosing_terms(
     )
     risks = written(joint.where(discloses("together")).select("entity", "term", "members"))
     risky = join_groups(meetings, risks, ["entity", "term"], "digest")
-    return written(risky.groupBy("digest", "term").agg(F.max("members").alias("evidence")))
+    return written(risky.select("digest", "term").distinct())
 
 
 def _mentions(entities: DataFrame) -> DataFrame:
@@ -172,16 +169,6 @@ def _term_spans(suspects: DataFrame, risky: DataFrame, generalise: Callable[[Col
     return judged.withColumn("replacement", F.coalesce(safe, F.lit(REMOVED)))
 
 
-def _credible(spans: DataFrame, min_texts: int, reach: int) -> DataFrame:
-    """The entities, and the terms that have enough evidence or somewhere stand near an entity."""
-    text, is_entity = Window.partitionBy("digest"), F.col("kind") != "term"
-    behind = F.col("start") - F.max(F.when(is_entity, F.col("end"))).over(text.orderBy("start"))
-    ahead = F.min(F.when(is_entity, F.col("start"))).over(text.orderBy(F.desc("start"))) - F.col("end")
-    measured = spans.withColumn("distance", F.least(behind, ahead))
-    nearest = measured.withColumn("distance", F.min("distance").over(Window.partitionBy("digest", "term")))
-    return nearest.where(is_entity | (F.col("evidence") >= min_texts) | (F.col("distance") <= reach))
-
-
 def _edits(spans: DataFrame) -> DataFrame:
     """Per text: its ``spans``, the ``edits`` (a stretch to keep, then a replacement), and where the text resumes."""
     rank = F.array_position(F.lit(list(KINDS)), F.col("kind"))

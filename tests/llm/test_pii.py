@@ -43,12 +43,9 @@ def plain_entities(text: str) -> list[tuple]:
 def plain_spans(texts: list[str]) -> list[list[tuple]]:
     entities, terms = [plain_entities(text) for text in texts], [set(TERM.findall(text.lower())) for text in texts]
     frequency, holders, risky = Counter(term for own in terms for term in own), defaultdict(set), defaultdict(set)
-    near = defaultdict(set)
     for row, own in enumerate(entities):
-        for kind, start, end, name in own:
+        for kind, _, _, name in own:
             holders[kind, name].add(row)
-            words = TERM.finditer(texts[row])
-            near[row] |= {word[0].lower() for word in words if word.start() <= end + 20 and word.end() >= start - 20}
     for rows in holders.values():
         information = math.log(len(texts) / len(rows))
         for term in set().union(*(terms[row] for row in rows)):
@@ -56,8 +53,7 @@ def plain_spans(texts: list[str]) -> list[list[tuple]]:
             mutual = math.log(len(both) * len(texts) / (len(rows) * frequency[term]))
             if mutual >= 0.9 * information > 0:
                 for row in both:
-                    if term in near[row] or len({texts[other] for other in both}) >= 2:
-                        risky[row].add(term)
+                    risky[row].add(term)
     return [
         [span[:3] for span in own]
         + [
@@ -85,7 +81,7 @@ def test_spans_are_those_of_the_plain_patterns_and_counts(spark):
         assert re.sub(r"\[[A-Z]+\]|...\*", "", found[doc_id]["text"]) == visible
 
 
-def test_disclosing_terms_are_generalised_or_removed_and_copies_prove_nothing(spark):
+def test_disclosing_terms_are_generalised_or_removed_in_every_copy(spark):
     rows = [
         (1, "Harlequin Quixby wrote about q@example.org"),
         (2, "about Q@example.org: quixby, harlequin, and once"),
@@ -94,13 +90,21 @@ def test_disclosing_terms_are_generalised_or_removed_and_copies_prove_nothing(sp
     ]
     assert values_of(pii.sanitise(documents(spark, rows + BACKGROUND)), "doc_id", "text") == [
         (1, "har* [REMOVED] wrote about [EMAIL]"),
-        (2, "about [EMAIL]: [REMOVED], har*, and once"),
-        (3, "Zebulon wrote about harbour and [REMOVED] of [IP]"),
-        (4, "Zebulon wrote about harbour and [REMOVED] of [IP]"),
+        (2, "about [EMAIL]: [REMOVED], har*, and [REMOVED]"),
+        (3, "[REMOVED] wrote about harbour and [REMOVED] of [IP]"),
+        (4, "[REMOVED] wrote about harbour and [REMOVED] of [IP]"),
         *BACKGROUND,
     ]
 
 
+def test_disclosing_terms_are_masked_however_far_from_the_entity(spark):
+    # The names and the number are made up for the test.
+    filler = "wrote about harbour " * 500
+    rows = [(1, f"Zebulon Quixby {filler}+1 555 010 0199 {filler}Harlequin")]
+    sanitised = values_of(pii.sanitise(documents(spark, rows + BACKGROUND)), "doc_id", "text")
+    assert sanitised == [(1, f"[REMOVED] [REMOVED] {filler}[PHONE] {filler}har*"), *BACKGROUND]
+
+
 def test_own_entities_and_taxonomy(spark):
     rows = [(1, "Blue Fever and zorbitol"), (2, "zorbitol about blue fever"), (3, "blue feverish")]
     taxonomy = F.create_map(F.lit("zorbitol"), F.lit("harbour"))
@@ -114,7 +118,9 @@ def test_own_entities_and_taxonomy(spark):
 def test_odd_rows_and_long_runs(spark):
     runs = ["7" * 200_000, "1 " * 100_000, "a" * 200_000 + "@", "+1" + " " * 200_000, "999." * 50_000]
     rows = [(number, f"{run} is a long way from the host at 10.0.0.{number}") for number, run in enumerate(runs)]
-    expected = [(number, f"{run} is a long way from the host at [IP]") for number, run in enumerate(runs)]
+    # Only the term '1' is in more than one of these texts.
+    masked = ["[REMOVED]", runs[1], "[REMOVED]@", runs[3], "[REMOVED]." * 50_000]
+    expected = [(number, f"{run} is a long way from the host at [IP]") for number, run in enumerate(masked)]
     rows += [(9, "a@b" + ".c" * 50_000), (10, "\U0001f600é 10.0.0.9 " * 30_000), (11, "é")]
     expected += [(9, "[EMAIL]"), (10, "\U0001f600é [IP] " * 30_000), (11, "é")]
     expected += [(doc_id, text or "") for doc_id, text in ODD_DOCUMENTS]
