@@ -2,7 +2,9 @@
 
 The templates' winnowed fingerprints form an inverted index. Where enough of one template's fingerprints turn up
 in a document at about the same offset, the two are aligned word by word in a band around that offset (Smith and
-Waterman, 1981). Case and punctuation do not matter. Nothing is shuffled: every task has the index.
+Waterman, 1981). Edits can break every fingerprint and still leave enough words, so each template also has *anchors*:
+single words of which every match contains one. Around an anchor that lies in no match yet, all bands that hold enough
+of the template's words are aligned. Case and punctuation do not matter. Nothing is shuffled: every task has the index.
 """
 
 from __future__ import annotations
@@ -16,6 +18,7 @@ from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
+from numpy.lib.stride_tricks import sliding_window_view
 from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql.pandas.types import from_arrow_schema
@@ -67,7 +70,7 @@ def align(template: np.ndarray, text: np.ndarray) -> Alignment:
     The band is as wide as the text is longer than the template. Row ``i`` of the table holds only that band.
     """
     width = len(text) - len(template) + 1
-    rewards = np.where(np.lib.stride_tricks.sliding_window_view(text, width) == template[:, None], MATCH, MISMATCH)
+    rewards = np.where(sliding_window_view(text, width) == template[:, None], MATCH, MISMATCH)
     table, skips = np.zeros((len(template) + 1, width + 1), np.int64), np.arange(width) * GAP
     for row, reward in enumerate(rewards):
         best = np.maximum(np.maximum(table[row, :-1] + reward, table[row, 1:] + GAP), 0)
@@ -88,9 +91,9 @@ def align(template: np.ndarray, text: np.ndarray) -> Alignment:
 
 
 class Template:
-    """One wording of a licence: its word hashes, the positions of its required words, and its fingerprints."""
+    """One wording of a licence: its word hashes, the positions of its required words and anchors, its fingerprints."""
 
-    def __init__(self, name: str, wording: str) -> None:
+    def __init__(self, name: str, wording: str, min_coverage: float) -> None:
         words = _words([piece.encode() for piece in re.split("[{}]", wording)])
         self.name, self.hashes = name, words.hashes()
         if len(self.hashes) < GRAM_WORDS:
@@ -100,13 +103,18 @@ class Template:
         grams = gram_hashes(self.hashes, GRAM_WORDS)
         positions = _words([wording.encode()]).winnow(grams, GRAM_WORDS, min(SPAN_WORDS, len(self.hashes)))
         self.fingerprints = list(zip(grams[positions].tolist(), positions.tolist(), strict=True))
+        self.min_words = sum(count / len(self.hashes) < min_coverage for count in range(len(self.hashes)))
+        # A match has every required word, and one of any more words than it may lack. Long words tend to be rare.
+        longest = np.argsort(words.starts - words.ends, kind="stable").tolist()
+        required = [place for place in longest if place in self.required]
+        self.anchors = required[:1] or longest[: len(longest) - self.min_words + 1]
 
 
 class TemplateIndex:
-    """From each fingerprint to the templates that have it, and where."""
+    """From each fingerprint and anchor to the templates that have it, and where."""
 
     def __init__(self, templates: Iterable[tuple[str, str]], min_coverage: float) -> None:
-        self.templates = [Template(name, wording) for name, wording in templates]
+        self.templates = [Template(name, wording, min_coverage) for name, wording in templates]
         self.min_coverage = min_coverage
         self.postings: dict[int, list[tuple[int, int]]] = defaultdict(list)
         for number, template in enumerate(self.templates):
@@ -115,6 +123,12 @@ class TemplateIndex:
         self.sieve = np.zeros(SIEVE_SLOTS, bool)
         self.sieve[[fingerprint % SIEVE_SLOTS for fingerprint in self.postings]] = True
         self.vocabulary = np.unique(np.concatenate([np.zeros(1, np.uint64), *(t.hashes for t in self.templates)]))
+        self.word_sieve = np.zeros(SIEVE_SLOTS, bool)
+        self.word_sieve[self.vocabulary % SIEVE_SLOTS] = True
+        self.anchored: dict[int, set[int]] = defaultdict(set)
+        for number, template in enumerate(self.templates):
+            for word in template.hashes[template.anchors].tolist():
+                self.anchored[word].add(number)
         self.remembered: dict[tuple[int, bytes], Alignment] = {}
 
     def search(self, texts: Sequence[bytes]) -> list[list[tuple]]:
@@ -128,29 +142,47 @@ class TemplateIndex:
             for number, place in self.postings.get(gram, ()):
                 offsets[text][number].append(position - words.bounds[text] - place)
 
-        findings = [[] for _ in texts]
-        for text, by_template in offsets.items():
+        findings, anchors = [[] for _ in texts], self._anchors(words, hashes)
+        for text in offsets.keys() | anchors.keys():
             own = slice(*words.bounds[text : text + 2])
-            matches = self._best_matches(hashes[own], by_template)
+            matches = self._best_matches(hashes[own], offsets[text], anchors[text])
             starts, ends = words.starts[own], words.ends[own]
             edges = [edge for *_, start, end in matches for edge in (starts[start], ends[end - 1])]
             points = _code_points(texts[text], [edge - words.text_starts[text] for edge in edges])
             findings[text] = [(*match[:3], *points[2 * at : 2 * at + 2]) for at, match in enumerate(matches)]
         return findings
 
-    def _best_matches(self, text: np.ndarray, offsets: dict[int, list[int]]) -> list[tuple]:
+    def _anchors(self, words: Words, hashes: np.ndarray) -> dict[int, dict[int, list[tuple]]]:
+        """By text and template: ``(position, offset)`` of the anchors with enough of the template's words nearby."""
+        sieved = np.flatnonzero(self.word_sieve[hashes.view(np.int64) & (SIEVE_SLOTS - 1)])
+        present, codes = np.unique(hashes[sieved], return_inverse=True)
+        anchors = defaultdict(lambda: defaultdict(list))
+        for number in {number for word in present.tolist() for number in self.anchored.get(word, ())}:
+            template = self.templates[number]
+            shared = sieved[np.isin(present, template.hashes)[codes]]
+            met, reach = hashes[shared], 2 * template.band
+            for place in template.anchors:
+                starts = shared[met == template.hashes[place]] - place
+                near = shared.searchsorted(starts + len(template.hashes) + reach) - shared.searchsorted(starts - reach)
+                positions = starts[near >= template.min_words] + place
+                texts = words.text_of(positions)
+                for text, position in zip(texts.tolist(), (positions - words.bounds[texts]).tolist(), strict=True):
+                    anchors[text][number].append((position, position - place))
+        return anchors
+
+    def _best_matches(
+        self, text: np.ndarray, offsets: dict[int, list[int]], anchors: dict[int, list[tuple]]
+    ) -> list[tuple]:
         """``(license, coverage, n_words, start, end)`` of the matches that no better one overlaps, in words."""
         # Words that no template has are all alike to an alignment, which lets repeated notices share one.
         known = self.vocabulary[np.searchsorted(self.vocabulary, text) % len(self.vocabulary)] == text
         text, accepted = text * known, []
-        for number, seen in offsets.items():
+        for number in offsets.keys() | anchors.keys():
             template = self.templates[number]
-            for first in _candidate_bands(template, seen):
-                found = self._align(number, _padded(text, first, len(template.hashes) + 2 * template.band))
-                coverage = len(found.matched) / len(template.hashes)
-                if coverage >= self.min_coverage and template.required <= found.matched:
-                    match = (template.name, coverage, len(found.matched), first + found.start, first + found.end)
-                    accepted.append((-found.score, -coverage, number, match))
+            placed = self._accepted(number, text, _candidate_bands(template, offsets[number]))
+            covered = {position for *_, match in placed for position in range(*match[3:])}
+            remaining = {offset for position, offset in anchors[number] if position not in covered}
+            accepted += placed + self._accepted(number, text, _anchored_bands(template, text, remaining))
 
         taken, kept = np.zeros(len(text), bool), []
         for *_, match in sorted(accepted):
@@ -159,6 +191,17 @@ class TemplateIndex:
                 kept.append(match)
         return sorted(kept, key=lambda match: match[3])
 
+    def _accepted(self, number: int, text: np.ndarray, bands: Iterable[int]) -> list[tuple]:
+        """One template's matches in the given bands, each behind the keys that put the best first."""
+        template, accepted = self.templates[number], []
+        for first in bands:
+            found = self._align(number, _padded(text, first, len(template.hashes) + 2 * template.band))
+            coverage = len(found.matched) / len(template.hashes)
+            if coverage >= self.min_coverage and template.required <= found.matched:
+                match = (template.name, coverage, len(found.matched), first + found.start, first + found.end)
+                accepted.append((-found.score, -coverage, number, match))
+        return accepted
+
     def _align(self, number: int, text: np.ndarray) -> Alignment:
         if len(self.remembered) > REMEMBERED_ALIGNMENTS:
             self.remembered.clear()
@@ -189,6 +232,18 @@ def _candidate_bands(template: Template, offsets: list[int]) -> list[int]:
     return sorted(set((offsets[votes >= needed] - template.band).tolist()))
 
 
+def _anchored_bands(template: Template, text: np.ndarray, offsets: Iterable[int]) -> set[int]:
+    """The first text word of every band that includes one of the offsets and in which enough words could match."""
+    bands, reach = set(), 2 * template.band
+    for offset in offsets:
+        around = _padded(text, offset - reach, len(template.hashes) + 2 * reach)
+        equal = sliding_window_view(around, 2 * reach + 1) == template.hashes[:, None]
+        met = sliding_window_view(equal, reach + 1, axis=1).any(axis=2)
+        enough = (met.sum(axis=0) >= template.min_words) & met[list(template.required)].all(axis=0)
+        bands.update((np.flatnonzero(enough) + offset - reach).tolist())
+    return bands
+
+
 def _padded(text: np.ndarray, first: int, length: int) -> np.ndarray:
     piece, inside = np.zeros(length, np.uint64), text[max(first, 0) : first + length]
     piece[max(-first, 0) :][: len(inside)] = inside

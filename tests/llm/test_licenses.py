@@ -1,11 +1,14 @@
 from __future__ import annotations
 
+import random
+
 import numpy as np
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from quayledger.llm import license_templates, licenses, queries
+from quayledger.llm.words import Words
 from tests.llm.corpus import ODD_DOCUMENTS, documents, prose, table_rows
 from tests.support.compare import rows_of
 
@@ -57,6 +60,30 @@ def test_fragments_and_other_licences_are_no_match(text):
     assert found(plain(text)) == []
 
 
+@pytest.mark.parametrize("name, text", [("MIT", "Released under MIT License"), ("ISC", "Licensed under ISC License")])
+def test_short_notices_that_share_no_fingerprint_are_found(name, text):
+    assert found(text) == found(f"{prose(1, 20)} w1. {text}. {prose(2, 20)}") == [(name, 0.8, text)]
+
+
+@pytest.mark.parametrize("min_coverage", [0.6, 0.8, 1.0])
+def test_a_text_is_found_exactly_if_any_band_would_accept_it(min_coverage):
+    # The wordings and their corrupted copies are made up for the test.
+    chance = random.Random(2)
+    for _ in range(60):
+        words = [f"w{chance.randrange(20)}" for _ in range(chance.randrange(3, 25))]
+        wording = " ".join(f"{{{word}}}" if chance.random() < 0.05 else word for word in words)
+        index = licenses.TemplateIndex([("own", wording)], min_coverage)
+        (template,) = index.templates
+        edits = [[word, "", "x", f"{word} x"] for word in words]
+        texts = [" ".join(chance.choices(edit, [7, 1, 1, 2])[0] for edit in edits).encode() for _ in range(5)]
+        for text, findings in zip(texts, index.search(texts), strict=True):
+            width = len(words) + 2 * template.band
+            padded = np.pad(Words([text]).hashes(), width)
+            every = (licenses.align(template.hashes, padded[at : at + width]) for at in range(len(padded) - width))
+            covering = (one.matched for one in every if len(one.matched) / len(words) >= min_coverage)
+            assert bool(findings) == any(template.required <= matched for matched in covering)
+
+
 def test_every_notice_of_a_long_text_is_found():
     text = prose(3, 50_000) + " Released under the MIT License." * 300 + " All rights reserved"
     assert [name for name, *_ in found(text)] == ["MIT"] * 300 + ["LicenseRef-All-Rights-Reserved"]
