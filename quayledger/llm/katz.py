@@ -7,70 +7,39 @@
 exactly one. What the single words leave over goes in equal shares to unknown words, of which there are taken to
 be one more than known ones. Every n-gram is kept, however rare.
 
-The model is never gathered in one place. To be scored, a token travels to the partition that has its context,
-and from there on to the next lower order for as long as it is not found. Only the few n-grams and contexts that
-would overload one partition are copied to all of them.
+The model is never gathered in one place. Python only tokenises and pre-counts batches of texts. Spark adds up the
+counts, and scores by joining the n-grams to the model, then those not found to the next lower order. The most
+frequent n-grams and contexts are salted in every join. The tables are ordinary Parquet:
 
-    <folder>/grams_<n>      context, word, count
-    <folder>/contexts_<n>   context, total count, count freed by discounting, lower-order mass of its words
-    <folder>/model.json     sizes, discounts and the copied entries; written last
+    <folder>/grams_<n>      context, word, count, probability
+    <folder>/contexts_<n>   context, count, total (the divisor of its probabilities), backoff
+    <folder>/model.json     sizes, discounts and an unknown word's probability; written last
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Iterator, Mapping, Sequence
-from dataclasses import asdict, dataclass, field, replace
-from functools import partial
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
+from dataclasses import asdict, dataclass
+from functools import reduce
 
-import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import from_arrow_schema
 
 from quayledger.llm.batches import text_chunks
-from quayledger.llm.ngrams import START, TEXT, Layout, count_ngrams, gram_hashes, joined, shortened
-from quayledger.llm.packets import PACKET, Inbox, exchange, rows_of, scatter, store, stored, unpack
+from quayledger.llm.ngrams import count_ngrams
+from quayledger.llm.spread import join_groups
 from quayledger.operators.lineage import written
 from quayledger.storage import files
 
-GRAM = pa.schema({"context": TEXT, "word": TEXT, "count": pa.int64()})
-CONTEXT = pa.schema({"context": TEXT, "total": pa.int64(), "freed": pa.float64(), "lower": pa.float64()})
-# ``count`` tokens of the document, or one question of the partition, that is the ``owner``.
-REQUEST = GRAM.append(pa.field("owner", pa.int64()))
-ANSWER = pa.schema({"context": TEXT, "word": TEXT, "probability": pa.float64()})
-SPECTRUM = pa.schema({"count": pa.int64(), "grams": pa.int64()})
-TALLY = pa.schema(
-    {
-        "owner": pa.int64(),
-        "n_tokens": pa.int64(),
-        "n_known": pa.int64(),
-        "score": pa.float64(),
-        "unigram_score": pa.float64(),
-    }
-)
+SCHEMAS = {
+    "grams": "context string, word string, count bigint, probability double",
+    "contexts": "context string, count bigint, total bigint, backoff double",
+}
+TALLIES = ("n_tokens", "n_known", "score", "unigram_score")
 CHUNK_BYTES = 6 * 2**20
-
-
-@dataclass(frozen=True)
-class Level:
-    """What every partition knows about one order."""
-
-    parts: int
-    discounts: list[float]
-    hot_grams: list[dict]
-    hot_contexts: list[dict] = field(default_factory=list)
-
-    def discounted(self, counts: np.ndarray) -> np.ndarray:
-        return counts * np.array([0.0, *self.discounts, 1.0])[np.minimum(counts, len(self.discounts) + 1)]
-
-    def send(self, requests: pa.Table) -> pa.RecordBatch:
-        """Address requests to their n-gram's partition, or to any if all partitions have the n-gram."""
-        layout = Layout(self.parts, [row["context"] for row in self.hot_contexts])
-        hot = pc.is_in(gram_hashes(requests), pa.array(gram_hashes(pa.Table.from_pylist(self.hot_grams, GRAM))))
-        parts = np.where(hot, layout.spread(requests["owner"].to_numpy()), layout.place(requests))
-        return scatter("requests", requests, REQUEST, parts)
+CLEANUP_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
 @dataclass(frozen=True)
@@ -80,54 +49,37 @@ class KatzModel:
     folder: str
     tokens: int
     vocabulary: int
-    levels: list[Level]
+    unknown_probability: float
+    discounts: list[list[float]]
 
     @classmethod
     def load(cls, spark: SparkSession, folder: str) -> KatzModel:
-        saved = files.read_json(spark, files.join(folder, "model.json"))
-        return cls(folder, saved["tokens"], saved["vocabulary"], [Level(**level) for level in saved["levels"]])
+        return cls(**{**files.read_json(spark, files.join(folder, "model.json")), "folder": folder})
+
+    @property
+    def order(self) -> int:
+        return len(self.discounts)
 
     def counts(self, spark: SparkSession, order: int) -> DataFrame:
         """``(context, word, count)`` for all n-grams of one order."""
-        return rows_of(_tables(spark, self.folder, order)[0], GRAM)
+        return _table(spark, self.folder, "grams", order).drop("probability")
 
 
-def train(
-    docs: DataFrame, folder: str, order: int = 2, max_discounted: int = 5, partition_bytes: int = 12 * 2**20
-) -> KatzModel:
+def train(docs: DataFrame, folder: str, order: int = 2, max_discounted: int = 5) -> KatzModel:
     """Fit a model on the ``text`` of all rows and write it to the new ``folder``.
 
-    There is a partition for every ``partition_bytes`` of text, and a task needs about twenty times that memory.
     Null and empty texts are an end mark alone. A model trained on no rows gives every token the probability 1.
     """
-    spark, texts = docs.sparkSession, docs.select("text")
-    size = texts.agg(F.sum(F.coalesce(F.octet_length("text"), F.lit(0)) + 1)).first()[0] or 0
-    parts = max(size // partition_bytes + 1, spark.sparkContext.defaultParallelism)
-    # About an eighth of a partition's tokens, so hot entries are at most a few per partition.
-    hot_count = size // parts // 50 + 1
-
-    levels: list[Level] = []
-    for n in range(1, order + 1):
-        frequent = [f"{gram['context']}{gram['word']} " for gram in levels[-1].hot_grams] if levels else []
-        layout = Layout(parts, [f"{START} " * (n - 1), *frequent])
-        counted = texts.mapInArrow(partial(_count_chunks, n, layout), from_arrow_schema(PACKET))
-        grams = store(exchange([counted], parts, partial(_merge_counts, hot_count)), files.join(folder, f"grams_{n}"))
-        spectrum = dict(rows_of(grams("spectrum"), SPECTRUM).groupBy("count").sum("grams").collect())
-        level = Level(parts, good_turing(spectrum, max_discounted), rows_of(grams("hot"), GRAM).toArrow().to_pylist())
-
-        sides = [grams("grams")]
-        if levels:
-            asked = grams("grams").mapInArrow(partial(_ask_lower_order, levels[-1]), from_arrow_schema(PACKET))
-            answers = exchange([*_tables(spark, folder, n - 1), asked], parts, partial(_answer, levels[-1]))
-            sides.append(store(answers)("answers"))
-        else:
-            tokens, vocabulary = sum(count * many for count, many in spectrum.items()), sum(spectrum.values())
-        summed = exchange(sides, parts, partial(_sum_contexts, level, layout))
-        shares = rows_of(store(summed, files.join(folder, f"contexts_{n}"))("hot"), CONTEXT)
-        hot_contexts = shares.groupBy("context").agg(*(F.sum(name).alias(name) for name in CONTEXT.names[1:]))
-        levels.append(replace(level, hot_contexts=hot_contexts.toArrow().to_pylist()))
-
-    model = KatzModel(str(folder), tokens, vocabulary, levels)
+    spark = docs.sparkSession
+    with _prompt_cleanup(spark):
+        counts = {order: _added_up(_ngrams(docs.select("text"), order))}
+        for n in range(order, 1, -1):
+            counts[n - 1] = _added_up(counts[n].withColumn("gram", _ending(n)))
+        discounts = [_write_order(counts[n], folder, n, max_discounted) for n in range(1, order + 1)]
+
+    tokens, backoff = _table(spark, folder, "contexts", 1).select("count", "backoff").first() or (0, 1.0)
+    vocabulary = counts[1].count()
+    model = KatzModel(str(folder), tokens, vocabulary, backoff / (vocabulary + 1), discounts)
     files.create_json(spark, files.join(folder, "model.json"), asdict(model))
     return model
 
@@ -166,156 +118,114 @@ def good_turing(spectrum: Mapping[int, int], max_discounted: int) -> list[float]
     return [discount(count) for count in range(1, max_discounted + 1)]
 
 
-class _Partition:
-    """One partition of one order, read from the first two sides of an inbox."""
+def _ngrams(texts: DataFrame, order: int) -> DataFrame:
+    """The distinct n-grams of each chunk: with their ``owners`` if the texts have an ``owner``, else counted."""
+    owned, chunk_bytes = "owner" in texts.columns, CHUNK_BYTES
 
-    def __init__(self, level: Level, inbox: Inbox) -> None:
-        grams = pa.concat_tables([pa.Table.from_pylist(level.hot_grams, GRAM), inbox.table(0, GRAM)])
-        contexts = pa.concat_tables([pa.Table.from_pylist(level.hot_contexts, CONTEXT), inbox.table(1, CONTEXT)])
-        total, freed, lower = (contexts[name].to_numpy() for name in CONTEXT.names[1:])
-        # A context whose counts are all too large to discount sets one more count aside for the words it lacks.
-        reserve = freed == 0
-        self.level, self.grams, self.contexts = level, joined(grams["context"], grams["word"]), contexts["context"]
-        self.gram_counts = np.append(grams["count"].to_numpy(), 0)
-        self.totals = np.append(total + reserve, 1)
-        self.backoffs = np.append((freed + reserve) / (total + reserve) / (1 - lower), 1.0)
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for chunk in text_chunks(batches, chunk_bytes):
+            yield count_ngrams(chunk["text"], order, chunk["owner"].to_numpy() if owned else None)
 
-    def counts(self, requests: pa.Table) -> np.ndarray:
-        return self.gram_counts[_find(joined(requests["context"], requests["word"]), self.grams)]
+    return texts.mapInArrow(count, "gram string, owners array<bigint>" if owned else "gram string, count bigint")
 
-    def factors(self, requests: pa.Table) -> tuple[np.ndarray, np.ndarray]:
-        """Whether each n-gram was seen; its probability if so, and else its context's backoff weight."""
-        counts, rows = self.counts(requests), _find(requests["context"], self.contexts)
-        return counts > 0, np.where(counts > 0, self.level.discounted(counts) / self.totals[rows], self.backoffs[rows])
 
+def _context(order: int) -> Column:
+    return F.concat(F.substring_index("gram", " ", order - 1), F.lit(" " if order > 1 else ""))
 
-def _tables(spark: SparkSession, folder: str, order: int) -> list[DataFrame]:
-    return [stored(spark, files.join(folder, f"{kind}_{order}"))(kind) for kind in ("grams", "contexts")]
 
-
-def _scores_by_owner(owned: DataFrame, model: KatzModel, pseudo_count: float | None) -> DataFrame:
-    spark, words = owned.sparkSession, model.levels[0]
-    requests, tallies = _requests(owned, model, len(model.levels)), []
-    for n, level in reversed(list(enumerate(model.levels, 1))):
-        step = partial(_score_or_back_off, level, model.levels[n - 2] if n > 1 else None, 1 / (model.vocabulary + 1))
-        outcome = store(exchange([*_tables(spark, model.folder, n), requests], level.parts, step))
-        requests = outcome("requests")
-        tallies.append(outcome("tallies"))
-    if pseudo_count is None:
-        return _added_up(tallies, words.parts).drop("unigram_score")
-    step = partial(_score_words, words, pseudo_count, model.tokens + pseudo_count * (model.vocabulary + 1))
-    outcome = store(exchange([*_tables(spark, model.folder, 1), _requests(owned, model, 1)], words.parts, step))
-    return _added_up([*tallies, outcome("tallies")], words.parts)
+def _ending(order: int) -> Column:
+    """The ``gram`` of that order without its first token."""
+    return F.substring_index("gram", " ", 1 - order)
 
 
-def _requests(owned: DataFrame, model: KatzModel, order: int) -> DataFrame:
-    level = model.levels[order - 1]
-
-    def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for chunk in text_chunks(batches, CHUNK_BYTES):
-            yield level.send(count_ngrams(chunk["text"], order, chunk["owner"].to_numpy()))
-
-    return owned.select("owner", "text").mapInArrow(ask, from_arrow_schema(PACKET))
-
-
-def _added_up(tallies: Sequence[DataFrame], parts: int) -> DataFrame:
-    sides = range(len(tallies))
-
-    def add_up(inbox: Inbox) -> list[pa.RecordBatch]:
-        return _summed((table for side in sides for table in inbox.stream(side, TALLY)), TALLY, 1).to_batches()
-
-    return exchange(tallies, parts, add_up, TALLY)
-
-
-def _count_chunks(order: int, layout: Layout, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for chunk in text_chunks(batches, CHUNK_BYTES):
-        grams = count_ngrams(chunk["text"], order)
-        yield scatter("grams", grams, GRAM, layout.place(grams))
-
-
-def _merge_counts(hot_count: int, inbox: Inbox) -> Iterator[pa.RecordBatch]:
-    grams = _summed(inbox.stream(0, GRAM), GRAM, 2)
-    grams = grams.take(np.argsort(grams["context"].combine_chunks().dictionary_encode().indices, kind="stable"))
-    spectrum = pa.table(list(np.unique_counts(grams["count"].to_numpy())), SPECTRUM)
-    yield scatter("grams", grams, GRAM, inbox.part)
-    yield scatter("spectrum", spectrum, SPECTRUM, inbox.part)
-    yield scatter("hot", grams.filter(pc.greater(grams["count"], hot_count)), GRAM, inbox.part)
-
-
-def _ask_lower_order(lower: Level, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Each partition asks once for every shorter n-gram that any of its own ends in."""
-    for batch in batches:
-        for part, payload in zip(batch["part"].to_pylist(), batch["payload"], strict=True):
-            endings = _summed([shortened(unpack(payload.as_py(), GRAM))], GRAM, 2)
-            yield lower.send(endings.append_column("owner", [np.full(len(endings), part)]))
-
-
-def _answer(level: Level, inbox: Inbox) -> Iterator[pa.RecordBatch]:
-    partition = _Partition(level, inbox)
-    for requests in inbox.stream(2, REQUEST):
-        answers = requests.append_column("probability", [partition.factors(requests)[1]])
-        yield scatter("answers", answers, ANSWER, requests["owner"].to_numpy())
-
-
-def _sum_contexts(level: Level, layout: Layout, inbox: Inbox) -> Iterator[pa.RecordBatch]:
-    grams, answers = inbox.table(0, GRAM), inbox.table(1, ANSWER)
-    counts, lower = grams["count"].to_numpy(), np.zeros(len(grams))
-    if len(answers):
-        endings = joined(shortened(grams)["context"], grams["word"])
-        lower = answers["probability"].to_numpy()[_find(endings, joined(answers["context"], answers["word"]))]
-    shares = pa.table([grams["context"], counts, counts - level.discounted(counts), lower], CONTEXT)
-    contexts = _summed([shares], CONTEXT, 1)
-    hot = layout.is_hot(contexts["context"])
-    yield scatter("contexts", contexts.filter(~hot), CONTEXT, inbox.part)
-    yield scatter("hot", contexts.filter(hot), CONTEXT, inbox.part)
-
-
-def _score_or_back_off(level: Level, lower: Level | None, unknown: float, inbox: Inbox) -> Iterator[pa.RecordBatch]:
-    """One step of the recursion. Below the single words it ends with the share of one ``unknown`` word."""
-    partition = _Partition(level, inbox)
-    for requests in inbox.stream(2, REQUEST):
-        seen, factors = partition.factors(requests)
-        if lower:
-            yield _tallies(level, requests, n_tokens=seen, n_known=seen, score=np.log10(factors))
-            yield lower.send(shortened(requests.filter(~seen)))
-        else:
-            probabilities = np.where(seen, factors, factors * unknown)
-            yield _tallies(level, requests, n_tokens=1, n_known=seen, score=np.log10(probabilities))
-
-
-def _score_words(level: Level, pseudo_count: float, total: float, inbox: Inbox) -> Iterator[pa.RecordBatch]:
-    partition = _Partition(level, inbox)
-    for requests in inbox.stream(2, REQUEST):
-        yield _tallies(level, requests, unigram_score=np.log10((partition.counts(requests) + pseudo_count) / total))
-
-
-def _tallies(level: Level, requests: pa.Table, **per_token: np.ndarray | int) -> pa.RecordBatch:
-    """What the requests add to their owners' tallies. Columns that are not named get nothing."""
-    tokens = requests["count"].to_numpy()
-    shares = pa.table([requests["owner"], *(tokens * per_token.get(name, 0) for name in TALLY.names[1:])], TALLY.names)
-    tallies = _summed([shares.cast(TALLY)], TALLY, 1)
-    return scatter("tallies", tallies, TALLY, Layout(level.parts).spread(tallies["owner"].to_numpy()))
+def _added_up(counts: DataFrame) -> DataFrame:
+    return written(counts.groupBy("gram").agg(F.sum("count").alias("count")))
 
 
-def _summed(tables: Iterable[pa.Table], schema: pa.Schema, keys: int) -> pa.Table:
-    """Group by the first ``keys`` columns and sum the others. Rows wait until they outnumber the groups so far."""
+def _write_order(counts: DataFrame, folder: str, order: int, max_discounted: int) -> list[float]:
+    """Write the tables of one order, after those of the orders below it, and return its discounts."""
+    count = F.col("count")
+    spectrum = counts.where(count <= max_discounted + 1).groupBy("count").agg(F.count("*"))
+    discounts = good_turing(dict(spectrum.collect()), max_discounted)
+    kept = count * F.element_at(F.lit([*discounts, 1.0]), F.least(count, F.lit(max_discounted + 1)).cast("int"))
+    grams = counts.withColumn("context", _context(order))
 
-    def folded(pieces: list[pa.Table]) -> pa.Table:
-        rows = pa.concat_tables(pieces)
-        groups = (joined(*rows.columns[:keys]) if keys > 1 else rows.column(0)).combine_chunks().dictionary_encode()
-        numbers, member = groups.indices.to_numpy(), np.empty(len(groups.dictionary), np.int32)
-        member[numbers] = np.arange(len(rows), dtype=np.int32)
-        sums = [np.bincount(numbers, column.to_numpy()) for column in rows.columns[keys:]]
-        return pa.table([*(column.take(member) for column in rows.columns[:keys]), *sums], schema.names).cast(schema)
+    if order > 1:
+        lower = _join_grams(grams.withColumn("gram", _ending(order)), folder, order - 1, "context")
+    else:
+        lower = grams.withColumn("probability", F.lit(0.0))
+    sums = lower.groupBy("context").agg(
+        F.sum(count - kept).alias("freed"), F.sum("probability").alias("lower"), F.sum(count).alias("count")
+    )
+    # A context whose counts are all too large to discount sets one more count aside for the words it lacks.
+    reserve = (F.col("freed") == 0).cast("bigint")
+    backoff = (F.col("freed") + reserve) / (count + reserve) / (1 - F.col("lower"))
+    contexts = sums.select("context", count, (count + reserve).alias("total"), backoff.alias("backoff"))
+    contexts.write.parquet(files.join(folder, f"contexts_{order}"), compression="zstd")
 
-    pending = [schema.empty_table()]
-    for table in tables:
-        pending.append(table)
-        if sum(map(len, pending[1:])) > max(len(pending[0]), 3 * len(pending[1])):
-            pending = [folded(pending)]
-    return folded(pending) if len(pending) > 1 else pending[0]
+    words = grams.select("context", F.substring_index("gram", " ", -1).alias("word"), count)
+    probability = (kept / F.col("total")).alias("probability")
+    estimated = _join_contexts(words, folder, order, "word").select(*words.columns, probability)
+    estimated.write.parquet(files.join(folder, f"grams_{order}"), compression="zstd")
+    return discounts
 
 
-def _find(values: pa.ChunkedArray, among: pa.ChunkedArray) -> np.ndarray:
-    """The position of each value, or -1."""
-    return pc.index_in(values, among).fill_null(-1).to_numpy()
+def _table(spark: SparkSession, folder: str, kind: str, order: int) -> DataFrame:
+    return spark.read.schema(SCHEMAS[kind]).parquet(files.join(folder, f"{kind}_{order}"))
+
+
+def _join_grams(rows: DataFrame, folder: str, order: int, salt_by: str) -> DataFrame:
+    """Add the ``probability`` of each ``gram`` and, as ``members``, its training count; nulls if it was not seen."""
+    grams = _table(rows.sparkSession, folder, "grams", order)
+    keyed = grams.selectExpr("concat(context, word) AS gram", "count AS members", "probability")
+    return join_groups(rows, keyed, ["gram"], salt_by, "left")
+
+
+def _join_contexts(rows: DataFrame, folder: str, order: int, salt_by: str) -> DataFrame:
+    """The rows whose ``context`` was seen, with its ``total`` and ``backoff``."""
+    contexts = _table(rows.sparkSession, folder, "contexts", order).withColumnRenamed("count", "members")
+    return join_groups(rows, contexts, ["context"], salt_by)
+
+
+def _scores_by_owner(owned: DataFrame, model: KatzModel, pseudo_count: float | None) -> DataFrame:
+    texts, seen, one = owned.select("owner", "text"), F.col("probability").isNotNull(), F.lit(1)
+    pending, shares = _ngrams(texts, model.order), []
+    for n in range(model.order, 1, -1):
+        looked_up = _join_grams(pending, model.folder, n, "owners")
+        with _prompt_cleanup(owned.sparkSession):
+            outcome = written(looked_up.select("owners", "probability", F.when(~seen, F.col("gram")).alias("gram")))
+        shares.append(_shares(outcome.where(seen), n_tokens=one, n_known=one, score=F.log10("probability")))
+        unseen = outcome.where(~seen)
+        # An unseen context has the backoff weight 1, and so adds nothing.
+        weighed = _join_contexts(unseen.select("owners", _context(n).alias("context")), model.folder, n, "owners")
+        shares.append(_shares(weighed, score=F.log10("backoff")))
+        pending = unseen.select("owners", _ending(n).alias("gram"))
+
+    words = _join_grams(pending, model.folder, 1, "owners")
+    probability = F.coalesce("probability", F.lit(model.unknown_probability))
+    shares.append(_shares(words, n_tokens=one, n_known=seen.cast("int"), score=F.log10(probability)))
+    if pseudo_count is not None:
+        total = model.tokens + pseudo_count * (model.vocabulary + 1)
+        smoothed = F.try_divide(F.coalesce("members", F.lit(0)) + pseudo_count, F.lit(total))
+        # Spark's logarithm of zero is null, which a sum would skip.
+        logarithm = F.coalesce(F.log10(smoothed), F.lit(float("-inf")))
+        shares.append(_shares(_join_grams(_ngrams(texts, 1), model.folder, 1, "owners"), unigram_score=logarithm))
+    scores = reduce(DataFrame.union, shares).groupBy("owner").agg(*(F.sum(name).alias(name) for name in TALLIES))
+    return scores.drop("unigram_score") if pseudo_count is None else scores
+
+
+def _shares(rows: DataFrame, **per_token: Column) -> DataFrame:
+    """What each token adds to its owner's tallies. Those that are not named get nothing."""
+    amounts = rows.select("owners", *(per_token.get(name, F.lit(0)).alias(name) for name in TALLIES))
+    return amounts.select(F.explode("owners").alias("owner"), *TALLIES)
+
+
+@contextmanager
+def _prompt_cleanup(spark: SparkSession) -> Iterator[None]:
+    """Let Spark drop a write's shuffle files when it ends, not at some later garbage collection."""
+    before = spark.conf.get(CLEANUP_SETTING)
+    spark.conf.set(CLEANUP_SETTING, "true")
+    try:
+        yield
+    finally:
+        spark.conf.set(CLEANUP_SETTING, before)

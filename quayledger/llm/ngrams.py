@@ -1,27 +1,24 @@
-"""The n-grams of texts as Arrow tables, and the partitions in which they live.
+"""The n-grams of a batch of texts, counted in Arrow.
 
 Tokens are the words between ASCII white space, with A-Z lower-cased, and one end mark per text. An n-gram is a
-``context`` and a ``word``. The context is the tokens before the word, each followed by a space, and padded with
+context and then a word. The context is the tokens before the word, each followed by a space, and padded with
 start marks. Both marks are white space themselves, so no word can be mistaken for one.
 """
 
 from __future__ import annotations
 
-from dataclasses import dataclass, field
-
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from quayledger.llm.batches import places_in_runs, string_buffers, strings_from
-from quayledger.llm.words import hash_spans, scramble
+from quayledger.llm.batches import offsets_of, places_in_runs, string_buffers, strings_from
 
 START, END = "\t", "\n"
 TEXT = pa.large_string()
 
 
-def count_ngrams(texts: pa.Array, order: int, owners: np.ndarray | None = None) -> pa.Table:
-    """``(context, word, count)``, and per ``owner`` if each text is given one. Equal contexts are adjacent."""
+def count_ngrams(texts: pa.Array, order: int, owners: np.ndarray | None = None) -> pa.RecordBatch:
+    """Each distinct ``gram`` with its ``count`` or, if each text is given an owner, its occurrences' ``owners``."""
     # Not Arrow's ascii_lower, which garbles a slice of an array of large strings.
     data, offsets = string_buffers(texts.fill_null(""))
     split = pc.ascii_split_whitespace(strings_from(data.tobytes().lower(), offsets))
@@ -39,61 +36,16 @@ def count_ngrams(texts: pa.Array, order: int, owners: np.ndarray | None = None)
         contexts = longer.indices.to_numpy().astype(np.int64)
         names = joined(names.take(shorter), vocabulary.take(added), pa.scalar(" ", TEXT))
 
-    groups = 1 if owners is None else len(texts)
-    keys = (contexts * len(vocabulary) + tokens) * groups + np.repeat(np.arange(len(texts)) % groups, lengths + 1)
-    keys, counts = np.unique_counts(keys)
-    grams, group = np.divmod(keys, groups)
-    context, word = np.divmod(grams, len(vocabulary))
-    columns = {
-        "context": pa.DictionaryArray.from_arrays(context.astype(np.int32), names),
-        "word": pa.DictionaryArray.from_arrays(word.astype(np.int32), vocabulary),
-        "count": counts,
-    }
-    return pa.table(columns if owners is None else {**columns, "owner": owners[group]})
+    keys = contexts * len(vocabulary) + tokens
+    distinct, counts = np.unique(keys, return_counts=True)
+    context, word = np.divmod(distinct, len(vocabulary))
+    grams = joined(names.take(context), vocabulary.take(word)).cast(pa.string())
+    if owners is None:
+        return pa.record_batch({"gram": grams, "count": counts})
+    by_gram = np.repeat(owners, lengths + 1)[np.argsort(keys, kind="stable")]
+    lists = pa.ListArray.from_arrays(offsets_of(counts).astype(np.int32), by_gram)
+    return pa.record_batch({"gram": grams, "owners": lists})
 
 
 def joined(*strings: pa.Array | pa.ChunkedArray | pa.Scalar) -> pa.Array | pa.ChunkedArray:
     return pc.binary_join_element_wise(*strings, pa.scalar("", TEXT))
-
-
-def shortened(grams: pa.Table) -> pa.Table:
-    """The same rows without the first token of each context."""
-    contexts = _encoded(grams["context"])
-    shorter = pc.list_element(pc.split_pattern(contexts.dictionary, " ", max_splits=1), 1).take(contexts.indices)
-    return grams.set_column(grams.column_names.index("context"), "context", shorter)
-
-
-@dataclass(frozen=True)
-class Layout:
-    """Where the n-grams of one order live: with their context, so that it can be normalised in one place.
-
-    A hot context would fill a partition of its own. Its n-grams are spread over all partitions by their word.
-    """
-
-    parts: int
-    hot_contexts: list[str] = field(default_factory=list)
-
-    def is_hot(self, contexts: pa.ChunkedArray) -> np.ndarray:
-        contexts = _encoded(contexts)
-        return pc.is_in(contexts.dictionary, pa.array(self.hot_contexts, TEXT)).to_numpy(False)[contexts.indices]
-
-    def place(self, grams: pa.Table) -> np.ndarray:
-        contexts = pa.chunked_array([_encoded(grams["context"])])
-        return self.spread(_hashes(contexts) + _hashes(grams["word"]) * self.is_hot(contexts))
-
-    def spread(self, numbers: np.ndarray) -> np.ndarray:
-        return (scramble(numbers.view(np.uint64)) % np.uint64(self.parts)).astype(np.int32)
-
-
-def gram_hashes(grams: pa.Table) -> np.ndarray:
-    return scramble(_hashes(grams["context"])) + _hashes(grams["word"])
-
-
-def _encoded(strings: pa.ChunkedArray) -> pa.DictionaryArray:
-    return strings.combine_chunks().dictionary_encode()
-
-
-def _hashes(strings: pa.ChunkedArray) -> np.ndarray:
-    encoded = _encoded(strings)
-    data, offsets = string_buffers(encoded.dictionary)
-    return hash_spans(np.pad(data, (0, 8)), offsets[:-1], np.diff(offsets))[encoded.indices]

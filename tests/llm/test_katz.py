@@ -6,9 +6,10 @@ import zlib
 from collections import Counter, defaultdict
 from functools import cache
 
+import pyarrow.parquet as pq
 import pytest
 
-from quayledger.llm import katz, packets, queries
+from quayledger.llm import katz, queries, spread
 from tests.llm.corpus import ODD_DOCUMENTS, documents, table_rows
 from tests.support.compare import assert_same_rows, rows_of, values_of
 
@@ -69,9 +70,8 @@ def test_discounts_by_hand():
 
 @pytest.mark.parametrize("order", [1, 3])
 def test_scores_are_those_of_the_plain_recursion_which_sums_to_one(spark, tmp_path, monkeypatch, order):
-    # As on large inputs, every task works through many chunks and tables.
+    # As on large inputs, every task works through many chunks.
     monkeypatch.setattr(katz, "CHUNK_BYTES", 2_000)
-    monkeypatch.setattr(packets, "ROWS_PER_TABLE", 100)
     training = [(number, zipf_text(number)) for number in range(400)] + ODD_DOCUMENTS[:5] + [(1, "one two " * 500)]
     plain, folder = PlainKatz([text for _, text in training], order), str(tmp_path / "model")
     for context, _ in plain.ngrams("w1 w1 one two never w2 w77"):
@@ -81,13 +81,24 @@ def test_scores_are_those_of_the_plain_recursion_which_sums_to_one(spark, tmp_pa
     trained = katz.train(documents(spark, training), folder, order)
     model = katz.KatzModel.load(spark, folder)
     assert model == trained
-    assert all(level.hot_grams and level.hot_contexts for level in model.levels)
+    # Every table has entries that are frequent enough to be salted.
+    tables = [pq.read_table(f"{folder}/{kind}_{n + 1}") for kind in ("grams", "contexts") for n in range(order)]
+    assert all(max(table["count"].to_pylist()) > spread.ROWS_PER_SALT for table in tables)
     assert model.counts(spark, order).groupBy().sum("count").first()[0] == model.tokens == plain.words.total()
 
     rows = [(number, zipf_text(number)) for number in range(350, 450)] + ODD_DOCUMENTS
     assert_same_rows(katz.score(documents(spark, rows), model), [plain.row(*row) for row in rows])
 
 
+def test_any_parquet_reader_can_read_the_model(spark, tmp_path):
+    katz.train(documents(spark, [(1, "a b a")]), str(tmp_path / "model"), order=1)
+    grams = pq.read_table(tmp_path / "model/grams_1").to_pylist()
+    stored = {row["word"]: (row["count"], row["probability"]) for row in grams}
+    assert stored == {"a": (2, 0.4), "b": (1, 0.2), "\n": (1, 0.2)}
+    contexts = pq.read_table(tmp_path / "model/contexts_1").to_pylist()
+    assert contexts == [{"context": "", "count": 4, "total": 5, "backoff": 0.2}]
+
+
 def test_empty_tables(spark, tmp_path):
     model = katz.train(documents(spark, []), str(tmp_path / "model"))
     assert katz.score(documents(spark, []), model).isEmpty()
