@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import posixpath
 import tempfile
 import uuid
 from functools import cache
@@ -12,6 +13,7 @@ from quayledger.storage import files
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 OUTPUT_SETTING = "spark.quayledger.outputDir"
+OUTPUTS = "quayledger-outputs"
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -22,6 +24,8 @@ def shared_folder(spark: SparkSession) -> str:
     context = spark.sparkContext
     if context.getCheckpointDir() is None:
         folder = spark.conf.get(CHECKPOINT_SETTING, None) or _stand_in(context.master, CHECKPOINT_SETTING)
+        if not folder:
+            raise RuntimeError(f"Set {CHECKPOINT_SETTING} to a folder that all executors share")
         context.setCheckpointDir(folder)
     return context.getCheckpointDir()
 
@@ -32,25 +36,30 @@ def scratch_folder(spark: SparkSession) -> str:
 
 
 def output_folder(spark: SparkSession, requested: str | None = None) -> str:
-    """``requested`` if given, otherwise a new folder that does not expire with the checkpoints.
+    """``requested`` if given, otherwise a new folder that does not expire with the application's checkpoints.
 
     It lies under ``spark.quayledger.outputDir``, or else in the catalog's warehouse folder if one is configured.
+    A cluster with neither uses ``quayledger-outputs`` in ``spark.checkpoint.dir``, beside the applications' folders.
     """
     if requested:
         return str(requested)
-    root = spark.conf.get(OUTPUT_SETTING, None) or _catalog_folder(spark)
-    return files.join(root or _stand_in(spark.sparkContext.master, OUTPUT_SETTING), f"output-{uuid.uuid4().hex}")
+    root = (
+        spark.conf.get(OUTPUT_SETTING, None)
+        or _catalog_folder(spark)
+        or _stand_in(spark.sparkContext.master, OUTPUT_SETTING)
+        or files.join(posixpath.dirname(shared_folder(spark)), OUTPUTS)
+    )
+    return files.join(root, f"output-{uuid.uuid4().hex}")
 
 
 def _catalog_folder(spark: SparkSession) -> str | None:
     """Spark's default is a folder in the working directory, which other machines cannot see."""
     folder = spark.conf.get("spark.sql.warehouse.dir").rstrip("/")
     is_default = folder.startswith("file:") and folder.endswith("/spark-warehouse")
-    return None if is_default else files.join(folder, "quayledger-outputs")
+    return None if is_default else files.join(folder, OUTPUTS)
 
 
 @cache
-def _stand_in(master: str, setting: str) -> str:
-    if master.partition("[")[0] != "local":
-        raise RuntimeError(f"Set {setting} to a folder that all executors share")
-    return tempfile.mkdtemp(prefix="quayledger-")
+def _stand_in(master: str, setting: str) -> str | None:
+    """One temporary folder per setting on a single machine; none on a cluster, whose executors could not see it."""
+    return tempfile.mkdtemp(prefix="quayledger-") if master.partition("[")[0] == "local" else None

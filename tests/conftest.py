@@ -59,6 +59,15 @@ def warehouse(spark, sample_dir, tmp_path_factory) -> Warehouse:
     return built
 
 
+@pytest.fixture
+def cluster(spark, monkeypatch):
+    """The session as it looks on a cluster where only ``spark.checkpoint.dir`` was set."""
+    get, defaults = type(spark.conf).get, {"spark.sql.warehouse.dir": f"file:{Path.cwd()}/spark-warehouse"}
+    monkeypatch.setattr(spark.sparkContext, "master", "yarn")
+    monkeypatch.setattr(type(spark.conf), "get", lambda conf, key, *rest: defaults.get(key) or get(conf, key, *rest))
+    return spark
+
+
 @pytest.fixture
 def settings(spark):
     """Change session settings for one test."""

@@ -42,3 +42,9 @@ def test_each_stage_takes_effect_on_what_the_last_one_kept(spark, tmp_path):
 def test_empty_tables_pass_through_all_stages(spark, tmp_path):
     result = corpus_pipeline.run(spark, land(spark, tmp_path, [], labels(spark, []), benchmark(spark, [])))
     assert (result.columns, result.count()) == (["doc_id", "start", "n_tokens", "ids_crc32"], 0)
+
+
+def test_tokens_are_packed_on_a_cluster_without_an_output_setting(cluster, tmp_path):
+    rows = [(1, prose(1, 20)), (1, prose(1, 20)), (2, prose(2, 20))]
+    packed = corpus_pipeline.pack_tokens(cluster, documents(cluster, rows), str(tmp_path))
+    assert values_of(packed, "start", "ids_crc32") == [(row["start"], row["ids_crc32"]) for row in plain_stream(rows)]

@@ -106,6 +106,19 @@ def test_outputs_go_to_their_own_setting(spark, settings, tmp_path):
     assert Path(output_folder(spark)).parent == tmp_path
 
 
+def test_a_cluster_without_an_output_setting_writes_beside_its_checkpoints(cluster):
+    folder = Path(output_folder(cluster).removeprefix("file:"))
+    assert folder.parent == Path(cluster.conf.get("spark.checkpoint.dir"), "quayledger-outputs")
+    assert output_folder(cluster) != output_folder(cluster)
+
+
+def test_outputs_are_refused_on_a_cluster_without_any_shared_folder():
+    context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
+    cluster = SimpleNamespace(conf={"spark.sql.warehouse.dir": "file:/app/spark-warehouse"}, sparkContext=context)
+    with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
+        output_folder(cluster)
+
+
 def test_upsert_keeps_the_rows_of_the_null_partition(spark, table):
     table.replace(rows(spark, (None, "a", 1), (None, "b", 2)))
     table.upsert(rows(spark, (None, "b", 3), (None, "c", 4)), ["month", "key"])
