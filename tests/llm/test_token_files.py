@@ -94,3 +94,10 @@ def test_sample_corpus_in_one_shard_of_several_segments(spark, sample_dir, setti
     for row in expected:
         del row["ids"]
     assert_same_rows(queries.token_stream(spark, sample_dir), expected)
+
+
+def test_the_stream_is_written_on_a_cluster_without_an_output_setting(cluster, tmp_path):
+    rows = [(2, "the second text"), (1, "the first"), (3, None)]
+    documents(cluster, rows).write.parquet(str(tmp_path / "documents.parquet"))
+    report = queries.token_stream(cluster, str(tmp_path))
+    assert values_of(report, "start", "ids_crc32") == [(row["start"], row["ids_crc32"]) for row in plain_stream(rows)]
