@@ -14,6 +14,10 @@ frequent n-grams and contexts are salted in every join. The tables are ordinary
     <folder>/grams_<n>      context, word, count, probability
     <folder>/contexts_<n>   context, count, total (the divisor of its probabilities), backoff
     <folder>/model.json     sizes, discounts and an unknown word's probability; written last
+
+A bigram model gives the same scores with far less shuffling: its pairs are counted and looked up in the shards of
+``word_pairs``. Its ``grams_2`` has ``word_count`` and ``shard`` in place of the probability, which is the discounted
+count over the context's total.
 """
 
 from __future__ import annotations
@@ -21,14 +25,17 @@ from __future__ import annotations
 from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
 from dataclasses import asdict, dataclass
-from functools import reduce
+from functools import partial, reduce
 
+import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from quayledger.llm import word_pairs
 from quayledger.llm.batches import text_chunks
-from quayledger.llm.ngrams import count_ngrams
+from quayledger.llm.ngrams import END, START, TEXT, count_ngrams, joined
 from quayledger.llm.spread import join_groups
 from quayledger.operators.lineage import written
 from quayledger.storage import files
@@ -38,19 +45,25 @@ SCHEMAS = {
     "contexts": "context string, count bigint, total bigint, backoff double",
 }
 TALLIES = ("n_tokens", "n_known", "score", "unigram_score")
+PAIR_TALLIES = "owner bigint, context string, n_tokens bigint, n_known bigint, score double, unigram_score double"
 CHUNK_BYTES = 6 * 2**20
+TOKENS_PER_SHARD = 1_000_000
 CLEANUP_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
 @dataclass(frozen=True)
 class KatzModel:
-    """A stored model, from ``tokens`` training tokens of which ``vocabulary`` were distinct."""
+    """A stored model, from ``tokens`` training tokens of which ``vocabulary`` were distinct.
+
+    ``shards`` is the number of shards of its word pairs, or 0 if they are joined like all other n-grams.
+    """
 
     folder: str
     tokens: int
     vocabulary: int
     unknown_probability: float
     discounts: list[list[float]]
+    shards: int = 0
 
     @classmethod
     def load(cls, spark: SparkSession, folder: str) -> KatzModel:
@@ -70,16 +83,20 @@ def train(docs: DataFrame, folder: str, order: int = 2, max_discounted: int = 5)
 
     Null and empty texts are an end mark alone. A model trained on no rows gives every token the probability 1.
     """
-    spark = docs.sparkSession
+    spark, texts, longest = docs.sparkSession, docs.select("text"), 1 if order == 2 else order
     with _prompt_cleanup(spark):
-        counts = {order: _added_up(_ngrams(docs.select("text"), order))}
-        for n in range(order, 1, -1):
+        counts = {longest: _added_up(_ngrams(texts, longest))}
+        for n in range(longest, 1, -1):
             counts[n - 1] = _added_up(counts[n].withColumn("gram", _ending(n)))
-        discounts = [_write_order(counts[n], folder, n, max_discounted) for n in range(1, order + 1)]
+        discounts = [_write_order(counts[n], folder, n, max_discounted) for n in range(1, longest + 1)]
 
     tokens, backoff = _table(spark, folder, "contexts", 1).select("count", "backoff").first() or (0, 1.0)
-    vocabulary = counts[1].count()
-    model = KatzModel(str(folder), tokens, vocabulary, backoff / (vocabulary + 1), discounts)
+    vocabulary, shards = counts[1].count(), 0
+    if order == 2:
+        shards = max(tokens // TOKENS_PER_SHARD, word_pairs.MAX_PASSES * spark.sparkContext.defaultParallelism)
+        with _prompt_cleanup(spark):
+            discounts.append(_write_pairs(texts, folder, shards, discounts[0], max_discounted))
+    model = KatzModel(str(folder), tokens, vocabulary, backoff / (vocabulary + 1), discounts, shards)
     files.create_json(spark, files.join(folder, "model.json"), asdict(model))
     return model
 
@@ -142,30 +159,67 @@ def _added_up(counts: DataFrame) -> DataFrame:
     return written(counts.groupBy("gram").agg(F.sum("count").alias("count")))
 
 
+def _discounts(counts: DataFrame, max_discounted: int) -> list[float]:
+    spectrum = counts.where(F.col("count") <= max_discounted + 1).groupBy("count").agg(F.count("*"))
+    return good_turing(dict(spectrum.collect()), max_discounted)
+
+
+def _kept(count: Column, discounts: list[float]) -> Column:
+    return count * F.element_at(F.lit([*discounts, 1.0]), F.least(count, F.lit(len(discounts) + 1)).cast("int"))
+
+
+def _word_total(spark: SparkSession, folder: str) -> int:
+    """The divisor of the single words' probabilities."""
+    return (_table(spark, folder, "contexts", 1).select("total").first() or (1,))[0]
+
+
+def _write_contexts(grams: DataFrame, folder: str, order: int, discounts: list[float]) -> None:
+    """``grams`` has each n-gram's ``context`` and ``count``, and the ``probability`` of its ending."""
+    count = F.col("count")
+    sums = grams.groupBy("context").agg(
+        F.sum(count - _kept(count, discounts)).alias("freed"),
+        F.sum("probability").alias("lower"),
+        F.sum(count).alias("count"),
+    )
+    # A context whose counts are all too large to discount sets one more count aside for the words it lacks.
+    reserve = (F.col("freed") == 0).cast("bigint")
+    backoff = (F.col("freed") + reserve) / (count + reserve) / (1 - F.col("lower"))
+    contexts = sums.select("context", count, (count + reserve).alias("total"), backoff.alias("backoff"))
+    contexts.write.parquet(files.join(folder, f"contexts_{order}"), compression="zstd")
+
+
+def _write_pairs(
+    texts: DataFrame, folder: str, shards: int, word_discounts: list[float], max_discounted: int
+) -> list[float]:
+    """Write the second order of a bigram model, after the first, and return its discounts."""
+    spark = texts.sparkSession
+    counted = word_pairs.count_pairs(texts, _table(spark, folder, "grams", 1), shards, CHUNK_BYTES)
+    counted.write.parquet(files.join(folder, "grams_2"), compression="zstd")
+    pairs = _pairs(spark, folder)
+    discounts = _discounts(pairs, max_discounted)
+    lower = _kept(F.col("word_count"), word_discounts) / _word_total(spark, folder)
+    _write_contexts(pairs.withColumn("probability", lower), folder, 2, discounts)
+    return discounts
+
+
 def _write_order(counts: DataFrame, folder: str, order: int, max_discounted: int) -> list[float]:
     """Write the tables of one order, after those of the orders below it, and return its discounts."""
-    count = F.col("count")
-    spectrum = counts.where(count <= max_discounted + 1).groupBy("count").agg(F.count("*"))
-    discounts = good_turing(dict(spectrum.collect()), max_discounted)
-    kept = count * F.element_at(F.lit([*discounts, 1.0]), F.least(count, F.lit(max_discounted + 1)).cast("int"))
+    count, discounts = F.col("count"), _discounts(counts, max_discounted)
     grams = counts.withColumn("context", _context(order))
 
     if order > 1:
         lower = _join_grams(grams.withColumn("gram", _ending(order)), folder, order - 1, "context")
     else:
         lower = grams.withColumn("probability", F.lit(0.0))
-    sums = lower.groupBy("context").agg(
-        F.sum(count - kept).alias("freed"), F.sum("probability").alias("lower"), F.sum(count).alias("count")
-    )
-    # A context whose counts are all too large to discount sets one more count aside for the words it lacks.
-    reserve = (F.col("freed") == 0).cast("bigint")
-    backoff = (F.col("freed") + reserve) / (count + reserve) / (1 - F.col("lower"))
-    contexts = sums.select("context", count, (count + reserve).alias("total"), backoff.alias("backoff"))
-    contexts.write.parquet(files.join(folder, f"contexts_{order}"), compression="zstd")
+    _write_contexts(lower, folder, order, discounts)
 
     words = grams.select("context", F.substring_index("gram", " ", -1).alias("word"), count)
-    probability = (kept / F.col("total")).alias("probability")
-    estimated = _join_contexts(words, folder, order, "word").select(*words.columns, probability)
+    probability = (_kept(count, discounts) / F.col("total")).alias("probability")
+    if order > 1:
+        divided = _join_contexts(words, folder, order, "word")
+    else:
+        divided = words.withColumn("total", F.lit(_word_total(counts.sparkSession, folder)))
+    estimated = divided.select(*words.columns, probability)
     estimated.write.parquet(files.join(folder, f"grams_{order}"), compression="zstd")
     return discounts
 
@@ -174,6 +228,10 @@ def _table(spark: SparkSession, folder: str, kind: str, order: int) -> DataFrame
     return spark.read.schema(SCHEMAS[kind]).parquet(files.join(folder, f"{kind}_{order}"))
 
 
+def _pairs(spark: SparkSession, folder: str) -> DataFrame:
+    return spark.read.schema(word_pairs.COUNTED).parquet(files.join(folder, "grams_2"))
+
+
 def _join_grams(rows: DataFrame, folder: str, order: int, salt_by: str) -> DataFrame:
     """Add the ``probability`` of each ``gram`` and, as ``members``, its training count; nulls if it was not seen."""
     grams = _table(rows.sparkSession, folder, "grams", order)
@@ -188,11 +246,69 @@ def _join_contexts(rows: DataFrame, folder: str, order: int, salt_by: str) -> Da
 
 
 def _scores_by_owner(owned: DataFrame, model: KatzModel, pseudo_count: float | None) -> DataFrame:
-    texts, seen, one = owned.select("owner", "text"), F.col("probability").isNotNull(), F.lit(1)
+    shares = (_pair_shares if model.shards else _joined_shares)(owned.select("owner", "text"), model, pseudo_count)
+    scores = _tallied(reduce(DataFrame.union, shares), "owner")
+    return scores.drop("unigram_score") if pseudo_count is None else scores
+
+
+def _tallied(shares: DataFrame, *keys: str) -> DataFrame:
+    return shares.groupBy(*keys).agg(*(F.sum(name).alias(name) for name in TALLIES))
+
+
+def _pair_shares(texts: DataFrame, model: KatzModel, pseudo_count: float | None) -> list[DataFrame]:
+    """A shard knows a pair's word but not its context, so each word divides the next token's count by its own total.
+
+    The end mark does so for the start mark, which is exactly as frequent. Only unseen pairs are then joined to
+    their contexts, to put the backoff weight in place of that division.
+    """
+    spark, shares = texts.sparkSession, []
+    word = F.when(F.col("context") == f"{START} ", END).otherwise(F.rtrim("context")).alias("word")
+    words = _table(spark, model.folder, "contexts", 2).select(word, "count", "total")
+    tally = partial(_tally_pairs, model, _word_total(spark, model.folder), pseudo_count)
+    pairs = _pairs(spark, model.folder)
+    for part in word_pairs.look_up_pairs(texts, pairs, words, model.shards, CHUNK_BYTES, tally, PAIR_TALLIES):
+        with _prompt_cleanup(spark):
+            shares.append(written(_tallied(part, "owner", "context")))
+    outcome = reduce(DataFrame.union, shares)
+    unseen = outcome.where(F.col("context").isNotNull()).select("owner", "context", "n_tokens")
+    # An unseen context has the backoff weight 1 and no total, and so adds nothing.
+    correction = F.col("n_tokens") * F.log10(F.col("total") * F.col("backoff"))
+    amounts = dict.fromkeys(TALLIES, F.lit(0)) | {"score": correction}
+    weighed = _join_contexts(unseen, model.folder, 2, "owner").withColumns(amounts)
+    return [part.select("owner", *TALLIES) for part in (outcome, weighed)]
+
+
+def _tally_pairs(model: KatzModel, word_total: int, pseudo_count: float | None, tokens: pa.Table) -> pa.Table:
+    """Sum looked-up tokens per owner and, where the pair was not seen, per context."""
+    count, word_count, total = (tokens[name].to_numpy() for name in ("count", "word_count", "total"))
+    contexts = tokens["context"].combine_chunks()
+
+    def kept(counts: np.ndarray, discounts: list[float]) -> np.ndarray:
+        return counts * np.take([0.0, *discounts, 1.0], counts, mode="clip")
+
+    lower = np.where(word_count > 0, kept(word_count, model.discounts[0]) / word_total, model.unknown_probability)
+    weight = np.where(count > 0, kept(count, model.discounts[1]), lower) / np.maximum(total, 1)
+    added = 1 if pseudo_count is None else pseudo_count
+    shares = {
+        "owner": tokens["owner"],
+        "context": pa.array(contexts.indices.to_numpy(), mask=count > 0),
+        "n_tokens": np.ones(len(count), np.int8),
+        "n_known": (word_count > 0).astype(np.int8),
+        "score": np.log10(weight),
+        "unigram_score": pc.log10((word_count + added) / (model.tokens + added * (model.vocabulary + 1) or 1)),
+    }
+    sums = pa.table(shares).group_by(["owner", "context"], use_threads=False).aggregate([(n, "sum") for n in TALLIES])
+    keys = {"owner": sums["owner"], "context": contexts.dictionary.take(sums["context"])}
+    keys["context"] = joined(keys["context"], pa.scalar(" ", TEXT)).cast(pa.string())
+    return pa.table(keys | {name: sums[f"{name}_sum"] for name in TALLIES})
+
+
+def _joined_shares(texts: DataFrame, model: KatzModel, pseudo_count: float | None) -> list[DataFrame]:
+    seen, one = F.col("probability").isNotNull(), F.lit(1)
     pending, shares = _ngrams(texts, model.order), []
     for n in range(model.order, 1, -1):
         looked_up = _join_grams(pending, model.folder, n, "owners")
-        with _prompt_cleanup(owned.sparkSession):
+        with _prompt_cleanup(texts.sparkSession):
             outcome = written(looked_up.select("owners", "probability", F.when(~seen, F.col("gram")).alias("gram")))
         shares.append(_shares(outcome.where(seen), n_tokens=one, n_known=one, score=F.log10("probability")))
         unseen = outcome.where(~seen)
@@ -210,8 +326,7 @@ def _scores_by_owner(owned: DataFrame, model: KatzModel, pseudo_count: float | N
         # Spark's logarithm of zero is null, which a sum would skip.
         logarithm = F.coalesce(F.log10(smoothed), F.lit(float("-inf")))
         shares.append(_shares(_join_grams(_ngrams(texts, 1), model.folder, 1, "owners"), unigram_score=logarithm))
-    scores = reduce(DataFrame.union, shares).groupBy("owner").agg(*(F.sum(name).alias(name) for name in TALLIES))
-    return scores.drop("unigram_score") if pseudo_count is None else scores
+    return shares
 
 
 def _shares(rows: DataFrame, **per_token: Column) -> DataFrame:

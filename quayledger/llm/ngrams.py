@@ -17,8 +17,8 @@ START, END = "\t", "\n"
 TEXT = pa.large_string()
 
 
-def count_ngrams(texts: pa.Array, order: int, owners: np.ndarray | None = None) -> pa.RecordBatch:
-    """Each distinct ``gram`` with its ``count`` or, if each text is given an owner, its occurrences' ``owners``."""
+def tokenize(texts: pa.Array) -> tuple[pa.Array, np.ndarray, np.ndarray]:
+    """The vocabulary, which ends with the two marks; every token's place in it; and the words per text."""
     # Not Arrow's ascii_lower, which garbles a slice of an array of large strings.
     data, offsets = string_buffers(texts.fill_null(""))
     split = pc.ascii_split_whitespace(strings_from(data.tobytes().lower(), offsets))
@@ -26,8 +26,12 @@ def count_ngrams(texts: pa.Array, order: int, owners: np.ndarray | None = None)
     encoded = split.flatten().filter(real).dictionary_encode()
     lengths = np.bincount(pc.list_parent_indices(split).filter(real).to_numpy(), minlength=len(texts))
     vocabulary = pa.concat_arrays([encoded.dictionary, pa.array([START, END], TEXT)])
-    tokens = np.insert(encoded.indices.to_numpy(), np.cumsum(lengths), len(vocabulary) - 1)
+    return vocabulary, np.insert(encoded.indices.to_numpy(), np.cumsum(lengths), len(vocabulary) - 1), lengths
+
 
+def count_ngrams(texts: pa.Array, order: int, owners: np.ndarray | None = None) -> pa.RecordBatch:
+    """Each distinct ``gram`` with its ``count`` or, if each text is given an owner, its occurrences' ``owners``."""
+    vocabulary, tokens, lengths = tokenize(texts)
     contexts, names = np.zeros(len(tokens), np.int64), pa.array([""], TEXT)
     for back in range(order - 1, 0, -1):
         earlier = np.where(places_in_runs(lengths + 1) >= back, np.roll(tokens, back), len(vocabulary) - 2)

@@ -9,7 +9,7 @@ from functools import cache
 import pyarrow.parquet as pq
 import pytest
 
-from quayledger.llm import katz, queries, spread
+from quayledger.llm import katz, queries, spread, word_pairs
 from tests.llm.corpus import ODD_DOCUMENTS, documents, table_rows
 from tests.support.compare import assert_same_rows, rows_of, values_of
 
@@ -125,3 +125,27 @@ def test_sample_corpus_and_the_gain_on_held_out_text(spark, sample_dir):
 def test_the_report_keeps_rows_whose_ids_are_missing_or_shared(spark, tmp_path):
     documents(spark, ODD_DOCUMENTS).write.parquet(str(tmp_path / "documents.parquet"))
     assert_same_rows(queries.language_model_scores(spark, str(tmp_path)), plain_report(ODD_DOCUMENTS))
+
+
+def test_the_model_is_stored_on_a_cluster_without_an_output_setting(cluster, tmp_path):
+    rows = [(number, zipf_text(number)) for number in range(20)]
+    documents(cluster, rows).write.parquet(str(tmp_path / "documents.parquet"))
+    assert_same_rows(queries.language_model_scores(cluster, str(tmp_path)), plain_report(rows))
+
+
+def test_sharded_word_pairs_give_the_scores_of_the_plain_recursion(spark, tmp_path, monkeypatch):
+    # As on large inputs, there are many chunks, most words are not frequent, and shards are salted.
+    monkeypatch.setattr(katz, "CHUNK_BYTES", 2_000)
+    monkeypatch.setattr(word_pairs, "FREQUENT_WORDS", 3)
+    monkeypatch.setattr(word_pairs, "TEXT_BYTES_PER_GROUP", 4_000)
+    training = [(number, zipf_text(number)) for number in range(400)] + ODD_DOCUMENTS[:5] + [(1, "one two " * 500)]
+    plain = PlainKatz([text for _, text in training], 2)
+    katz.train(documents(spark, training), str(tmp_path / "model"))
+    model = katz.KatzModel.load(spark, str(tmp_path / "model"))
+    pairs = pq.read_table(tmp_path / "model/grams_2").to_pylist()
+    shards = {word: {pair["shard"] for pair in pairs if pair["word"] == word} for word in ("w1", "w5")}
+    assert len(shards["w1"]) > model.shards / 2
+    assert len(shards["w5"]) == 1
+
+    rows = [(number, zipf_text(number)) for number in range(350, 450)] + ODD_DOCUMENTS
+    assert_same_rows(katz.score(documents(spark, rows), model), [plain.row(*row) for row in rows])
