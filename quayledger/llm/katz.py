@@ -23,7 +23,6 @@ count over the context's total.
 from __future__ import annotations
 
 from collections.abc import Iterator, Mapping
-from contextlib import contextmanager
 from dataclasses import asdict, dataclass
 from functools import partial, reduce
 
@@ -37,7 +36,7 @@ from quayledger.llm import word_pairs
 from quayledger.llm.batches import text_chunks
 from quayledger.llm.ngrams import END, START, TEXT, count_ngrams, joined
 from quayledger.llm.spread import join_groups
-from quayledger.operators.lineage import written
+from quayledger.operators.lineage import prompt_cleanup, written
 from quayledger.storage import files
 
 SCHEMAS = {
@@ -48,7 +47,6 @@ TALLIES = ("n_tokens", "n_known", "score", "unigram_score")
 PAIR_TALLIES = "owner bigint, context string, n_tokens bigint, n_known bigint, score double, unigram_score double"
 CHUNK_BYTES = 6 * 2**20
 TOKENS_PER_SHARD = 1_000_000
-CLEANUP_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
 @dataclass(frozen=True)
@@ -84,7 +82,7 @@ def train(docs: DataFrame, folder: str, order: int = 2, max_discounted: int = 5)
     Null and empty texts are an end mark alone. A model trained on no rows gives every token the probability 1.
     """
     spark, texts, longest = docs.sparkSession, docs.select("text"), 1 if order == 2 else order
-    with _prompt_cleanup(spark):
+    with prompt_cleanup(spark):
         counts = {longest: _added_up(_ngrams(texts, longest))}
         for n in range(longest, 1, -1):
             counts[n - 1] = _added_up(counts[n].withColumn("gram", _ending(n)))
@@ -94,7 +92,7 @@ def train(docs: DataFrame, folder: str, order: int = 2, max_discounted: int = 5)
     vocabulary, shards = counts[1].count(), 0
     if order == 2:
         shards = max(tokens // TOKENS_PER_SHARD, word_pairs.MAX_PASSES * spark.sparkContext.defaultParallelism)
-        with _prompt_cleanup(spark):
+        with prompt_cleanup(spark):
             discounts.append(_write_pairs(texts, folder, shards, discounts[0], max_discounted))
     model = KatzModel(str(folder), tokens, vocabulary, backoff / (vocabulary + 1), discounts, shards)
     files.create_json(spark, files.join(folder, "model.json"), asdict(model))
@@ -267,7 +265,7 @@ def _pair_shares(texts: DataFrame, model: KatzModel, pseudo_count: float | None)
     tally = partial(_tally_pairs, model, _word_total(spark, model.folder), pseudo_count)
     pairs = _pairs(spark, model.folder)
     for part in word_pairs.look_up_pairs(texts, pairs, words, model.shards, CHUNK_BYTES, tally, PAIR_TALLIES):
-        with _prompt_cleanup(spark):
+        with prompt_cleanup(spark):
             shares.append(written(_tallied(part, "owner", "context")))
     outcome = reduce(DataFrame.union, shares)
     unseen = outcome.where(F.col("context").isNotNull()).select("owner", "context", "n_tokens")
@@ -308,7 +306,7 @@ def _joined_shares(texts: DataFrame, model: KatzModel, pseudo_count: float | Non
     pending, shares = _ngrams(texts, model.order), []
     for n in range(model.order, 1, -1):
         looked_up = _join_grams(pending, model.folder, n, "owners")
-        with _prompt_cleanup(texts.sparkSession):
+        with prompt_cleanup(texts.sparkSession):
             outcome = written(looked_up.select("owners", "probability", F.when(~seen, F.col("gram")).alias("gram")))
         shares.append(_shares(outcome.where(seen), n_tokens=one, n_known=one, score=F.log10("probability")))
         unseen = outcome.where(~seen)
@@ -333,14 +331,3 @@ def _shares(rows: DataFrame, **per_token: Column) -> DataFrame:
     """What each token adds to its owner's tallies. Those that are not named get nothing."""
     amounts = rows.select("owners", *(per_token.get(name, F.lit(0)).alias(name) for name in TALLIES))
     return amounts.select(F.explode("owners").alias("owner"), *TALLIES)
-
-
-@contextmanager
-def _prompt_cleanup(spark: SparkSession) -> Iterator[None]:
-    """Let Spark drop a write's shuffle files when it ends, not at some later garbage collection."""
-    before = spark.conf.get(CLEANUP_SETTING)
-    spark.conf.set(CLEANUP_SETTING, "true")
-    try:
-        yield
-    finally:
-        spark.conf.set(CLEANUP_SETTING, before)

@@ -27,12 +27,14 @@ from quayledger.llm import (
 )
 from quayledger.llm.digests import digest_parts
 from quayledger.llm.tables import read_corpus_table
+from quayledger.operators.lineage import prompt_cleanup
 from quayledger.storage import files
 from quayledger.storage.workspace import output_folder
 
 TOKENIZER = "byte_bpe_50k.json"
 TRAINING_MIX = mixing.Mix(weights=(1, 2, 3), share=1.0, max_epochs=3)
 TOXICITY_FOLDS, LANGUAGE_MODEL_FOLDS = 3, 5
+CONVERSATION_SHARES = 6
 
 
 def held_out(folds: int) -> Column:
@@ -149,9 +151,16 @@ def language_model_scores(
 def format_and_read_back(
     turns: DataFrame, output_dir: str | None = None, turns_per_part: int = reply_trees.TURNS_PER_PART
 ) -> DataFrame:
-    """Write plain conversations in the chat template, and report what parsing the written texts gives back."""
+    """Write plain conversations in the chat template, and report what parsing the written texts gives back.
+
+    The conversations are written in several shares, so that the shuffle files of only one are on disk at a time.
+    """
     folder = files.join(output_folder(turns.sparkSession, output_dir), "conversations")
-    reply_trees.format_chains(turns, turns_per_part=turns_per_part).write.parquet(folder, compression="zstd")
+    with prompt_cleanup(turns.sparkSession):
+        formatted = reply_trees.format_chains(turns, turns_per_part=turns_per_part)
+        for share in range(CONVERSATION_SHARES):
+            rows = formatted.where(F.pmod(F.xxhash64("conv_id"), F.lit(CONVERSATION_SHARES)) == share)
+            rows.write.parquet(folder, mode="append" if share else "error", compression="zstd")
     parsed = turns.sparkSession.read.parquet(folder).withColumns(
         {
             "turns": chat_template.parse(F.col("formatted")),

@@ -7,6 +7,9 @@ sums, and only the chosen paths are spelled out and joined to their texts.
 
 A path is one output row unless it is very long. It then comes in several *parts*, which are formatted in different
 tasks and give the conversation when they are put end to end.
+
+A filter on the result's ``conv_id`` is applied to the texts of plain conversations before they are shuffled, so a
+large table can be written a share at a time.
 """
 
 from __future__ import annotations
@@ -46,7 +49,8 @@ def format_trees(
         *(F.coalesce(name, F.lit("")).alias(name) for name in ("role", "text")),
     )
     nodes = written(keep_greatest(cleaned, ["node"], ["score", "parent"]))
-    texts = keep_greatest(cleaned, ["node"], ["score", "parent", "role", "text"]).select("node", "role", "text")
+    texts = keep_greatest(cleaned, ["node"], ["score", "parent", "role", "text"])
+    texts = texts.select("node", "node.conv_id", "role", "text")
     return _formatted(_chosen_paths(nodes, branches).join(texts, "node"), train_on_closing, turns_per_part)
 
 
@@ -55,7 +59,8 @@ def format_chains(turns: DataFrame, train_on_closing: bool = False, turns_per_pa
 
     Every row stays. Rows with the same turn lie in one part and follow each other by role and text. Nulls come last.
     """
-    texts = turns.select(F.struct("conv_id", F.isnull("turn").alias("missing"), "turn").alias("place"), "role", "text")
+    place = F.struct("conv_id", F.isnull("turn").alias("missing"), "turn")
+    texts = turns.select(place.alias("place"), "conv_id", "role", "text")
     places = texts.select("place").distinct().select("place", "place.conv_id", F.lit(1).alias("turns"))
     # Turns are numbered through all conversations, so the parent of a first turn is missing in its own.
     number = F.col("turns_before")
@@ -120,9 +125,10 @@ def _path_members(leaves: DataFrame, jumps: list[DataFrame]) -> DataFrame:
 def _formatted(turns: DataFrame, train_on_closing: bool, turns_per_part: int) -> DataFrame:
     role, text = (F.coalesce(name, F.lit("")) for name in ("role", "text"))
     dealt = turns.withColumn("part", F.ceil(F.col("position") / turns_per_part))
-    in_order = Window.partitionBy("path", "part").orderBy("position", *map(F.asc_nulls_last, ("role", "text")))
+    keys = ("conv_id", "path", "part")
+    in_order = Window.partitionBy(*keys).orderBy("position", *map(F.asc_nulls_last, ("role", "text")))
     # Pieces are made after the shuffle, which would otherwise carry each text twice.
-    marked = dealt.repartition("path", "part").withColumn(
+    marked = dealt.repartition(*keys).withColumn(
         "piece", F.concat(chat_template.opening(role), chat_template.escape(text), chat_template.closing(role))
     )
     begin = F.when(F.col("part") == 1, chat_template.BEGIN).otherwise("")
@@ -134,11 +140,11 @@ def _formatted(turns: DataFrame, train_on_closing: bool, turns_per_part: int) ->
     pieces = F.sort_array(F.collect_list(F.struct("end", "piece")))["piece"]
     parts = F.ceil(F.col("path.length") / turns_per_part).alias("parts")
     return (
-        placed.groupBy("path", "part")
+        placed.groupBy(*keys)
         .agg(
             F.max("score").alias("score"),
             F.concat(begin, F.array_join(pieces, "")).alias("formatted"),
             F.sort_array(F.collect_list(F.when(role == "assistant", span))).alias("loss_spans"),
         )
-        .select("path.conv_id", "path.branch", "score", parts, "part", "formatted", "loss_spans")
+        .select("conv_id", "path.branch", "score", parts, "part", "formatted", "loss_spans")
     )

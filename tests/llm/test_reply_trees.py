@@ -124,3 +124,17 @@ def test_formatted_turns_are_gathered_in_one_shuffle(spark):
 
 def test_empty_table(spark):
     assert rows_of(queries.format_and_read_back(turns(spark, []))) == []
+
+
+def test_conversations_are_written_on_a_cluster_without_an_output_setting(cluster):
+    rows = [(conv_id, 0, "assistant", f"reply {conv_id}") for conv_id in (None, *range(30))]
+    assert_same_rows(queries.format_and_read_back(turns(cluster, rows)).drop("formatted_chars"), plain_report(rows))
+
+
+def test_a_filter_on_conversations_reaches_the_scan_of_their_texts(spark, tmp_path):
+    turns(spark, [(1, 0, "user", "hello"), (7, 0, "user", "again")]).write.parquet(str(tmp_path / "turns"))
+    chosen = reply_trees.format_chains(spark.read.parquet(str(tmp_path / "turns"))).where("conv_id = 7")
+    plan = chosen._jdf.queryExecution().executedPlan().toString()
+    (scan,) = (line for line in plan.splitlines() if "FileScan" in line and "text#" in line)
+    assert "EqualTo(conv_id,7)" in scan
+    assert values_of(chosen, "conv_id", "formatted") == [(7, "<s>[INST]again[/INST]")]
