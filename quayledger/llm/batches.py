@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import pickle
 from collections.abc import Iterable, Iterator
+from contextlib import contextmanager
 
 import numpy as np
 import pyarrow as pa
@@ -14,6 +15,7 @@ from pyspark.sql import SparkSession
 # Small enough for the working arrays to stay in the processor's cache.
 CHUNK_BYTES = 2**19
 ROW_BYTES = 64
+BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 
 def broadcast_with_code(spark: SparkSession, value: object) -> Broadcast:
@@ -26,6 +28,17 @@ def broadcast_with_code(spark: SparkSession, value: object) -> Broadcast:
     return spark.sparkContext.broadcast(Parcel())
 
 
+@contextmanager
+def batches_of(spark: SparkSession, batch_bytes: int) -> Iterator[None]:
+    """Limit the batches of the actions inside the block. By default both sides hold 64 MiB, and keep that memory."""
+    before = spark.conf.get(BATCH_SETTING)
+    spark.conf.set(BATCH_SETTING, batch_bytes)
+    try:
+        yield
+    finally:
+        spark.conf.set(BATCH_SETTING, before)
+
+
 def text_chunks(batches: Iterable[pa.RecordBatch], chunk_bytes: int = CHUNK_BYTES) -> Iterator[pa.RecordBatch]:
     """Runs of whole rows with about ``chunk_bytes`` in their ``text`` column, in the order given."""
     for batch in batches:

@@ -16,8 +16,8 @@ frequent n-grams and contexts are salted in every join. The tables are ordinary
     <folder>/model.json     sizes, discounts and an unknown word's probability; written last
 
 A bigram model gives the same scores with far less shuffling: its pairs are counted and looked up in the shards of
-``word_pairs``. Its ``grams_2`` has ``word_count`` and ``shard`` in place of the probability, which is the discounted
-count over the context's total.
+``word_pairs``. Its ``grams_2`` has a row per ``word`` and ``shard``, with the ``word_count``, the ``contexts`` joined
+by spaces, and their ``counts``. A pair's probability is its discounted count over the context's total.
 """
 
 from __future__ import annotations
@@ -33,7 +33,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quayledger.llm import word_pairs
-from quayledger.llm.batches import text_chunks
+from quayledger.llm.batches import batches_of, text_chunks
 from quayledger.llm.ngrams import END, START, TEXT, count_ngrams, joined
 from quayledger.llm.spread import join_groups
 from quayledger.operators.lineage import prompt_cleanup, written
@@ -45,8 +45,11 @@ SCHEMAS = {
 }
 TALLIES = ("n_tokens", "n_known", "score", "unigram_score")
 PAIR_TALLIES = "owner bigint, context string, n_tokens bigint, n_known bigint, score double, unigram_score double"
+CONTEXT_SUMS = {"freed": "double", "lower": "double", "count": "bigint"}
+BATCH_BYTES = 5 * 2**20
 CHUNK_BYTES = 6 * 2**20
 TOKENS_PER_SHARD = 1_000_000
+TOKENS_AT_ONCE = 2**15
 
 
 @dataclass(frozen=True)
@@ -73,6 +76,8 @@ class KatzModel:
 
     def counts(self, spark: SparkSession, order: int) -> DataFrame:
         """``(context, word, count)`` for all n-grams of one order."""
+        if self.shards and order == 2:
+            return word_pairs.each_pair(_pairs(spark, self.folder))
         return _table(spark, self.folder, "grams", order).drop("probability")
 
 
@@ -82,8 +87,8 @@ def train(docs: DataFrame, folder: str, order: int = 2, max_discounted: int = 5)
     Null and empty texts are an end mark alone. A model trained on no rows gives every token the probability 1.
     """
     spark, texts, longest = docs.sparkSession, docs.select("text"), 1 if order == 2 else order
-    with prompt_cleanup(spark):
-        counts = {longest: _added_up(_ngrams(texts, longest))}
+    with prompt_cleanup(spark), batches_of(spark, BATCH_BYTES):
+        counts = {longest: _added_up(_ngrams(texts, longest)) if longest > 1 else _word_counts(texts)}
         for n in range(longest, 1, -1):
             counts[n - 1] = _added_up(counts[n].withColumn("gram", _ending(n)))
         discounts = [_write_order(counts[n], folder, n, max_discounted) for n in range(1, longest + 1)]
@@ -92,7 +97,7 @@ def train(docs: DataFrame, folder: str, order: int = 2, max_discounted: int = 5)
     vocabulary, shards = counts[1].count(), 0
     if order == 2:
         shards = max(tokens // TOKENS_PER_SHARD, word_pairs.MAX_PASSES * spark.sparkContext.defaultParallelism)
-        with prompt_cleanup(spark):
+        with prompt_cleanup(spark), batches_of(spark, BATCH_BYTES):
             discounts.append(_write_pairs(texts, folder, shards, discounts[0], max_discounted))
     model = KatzModel(str(folder), tokens, vocabulary, backoff / (vocabulary + 1), discounts, shards)
     files.create_json(spark, files.join(folder, "model.json"), asdict(model))
@@ -157,6 +162,10 @@ def _added_up(counts: DataFrame) -> DataFrame:
     return written(counts.groupBy("gram").agg(F.sum("count").alias("count")))
 
 
+def _word_counts(texts: DataFrame) -> DataFrame:
+    return written(word_pairs.count_words(texts, CHUNK_BYTES).withColumnRenamed("word", "gram"))
+
+
 def _discounts(counts: DataFrame, max_discounted: int) -> list[float]:
     spectrum = counts.where(F.col("count") <= max_discounted + 1).groupBy("count").agg(F.count("*"))
     return good_turing(dict(spectrum.collect()), max_discounted)
@@ -166,19 +175,28 @@ def _kept(count: Column, discounts: list[float]) -> Column:
     return count * F.element_at(F.lit([*discounts, 1.0]), F.least(count, F.lit(len(discounts) + 1)).cast("int"))
 
 
+def _kept_counts(counts: np.ndarray, discounts: list[float]) -> np.ndarray:
+    return counts * np.take([0.0, *discounts, 1.0], counts, mode="clip")
+
+
 def _word_total(spark: SparkSession, folder: str) -> int:
     """The divisor of the single words' probabilities."""
     return (_table(spark, folder, "contexts", 1).select("total").first() or (1,))[0]
 
 
-def _write_contexts(grams: DataFrame, folder: str, order: int, discounts: list[float]) -> None:
+def _context_sums(grams: DataFrame, discounts: list[float]) -> DataFrame:
     """``grams`` has each n-gram's ``context`` and ``count``, and the ``probability`` of its ending."""
     count = F.col("count")
-    sums = grams.groupBy("context").agg(
+    return grams.groupBy("context").agg(
         F.sum(count - _kept(count, discounts)).alias("freed"),
         F.sum("probability").alias("lower"),
         F.sum(count).alias("count"),
     )
+
+
+def _write_contexts(sums: DataFrame, folder: str, order: int) -> None:
+    """``sums`` has each ``context`` with its ``CONTEXT_SUMS``."""
+    count = F.col("count")
     # A context whose counts are all too large to discount sets one more count aside for the words it lacks.
     reserve = (F.col("freed") == 0).cast("bigint")
     backoff = (F.col("freed") + reserve) / (count + reserve) / (1 - F.col("lower"))
@@ -193,10 +211,14 @@ def _write_pairs(
     spark = texts.sparkSession
     counted = word_pairs.count_pairs(texts, _table(spark, folder, "grams", 1), shards, CHUNK_BYTES)
     counted.write.parquet(files.join(folder, "grams_2"), compression="zstd")
-    pairs = _pairs(spark, folder)
-    discounts = _discounts(pairs, max_discounted)
-    lower = _kept(F.col("word_count"), word_discounts) / _word_total(spark, folder)
-    _write_contexts(pairs.withColumn("probability", lower), folder, 2, discounts)
+    pairs, word_total = _pairs(spark, folder), _word_total(spark, folder)
+    discounts = _discounts(pairs.select(F.explode("counts").alias("count")), max_discounted)
+
+    def amounts(count: np.ndarray, word_count: np.ndarray) -> dict[str, np.ndarray]:
+        lower = _kept_counts(word_count, word_discounts) / word_total
+        return {"freed": count - _kept_counts(count, discounts), "lower": lower, "count": count}
+
+    _write_contexts(word_pairs.sum_by_context(pairs, shards, amounts, CONTEXT_SUMS), folder, 2)
     return discounts
 
 
@@ -209,7 +231,7 @@ def _write_order(counts: DataFrame, folder: str, order: int, max_discounted: int
         lower = _join_grams(grams.withColumn("gram", _ending(order)), folder, order - 1, "context")
     else:
         lower = grams.withColumn("probability", F.lit(0.0))
-    _write_contexts(lower, folder, order, discounts)
+    _write_contexts(_context_sums(lower, discounts), folder, order)
 
     words = grams.select("context", F.substring_index("gram", " ", -1).alias("word"), count)
     probability = (_kept(count, discounts) / F.col("total")).alias("probability")
@@ -227,7 +249,7 @@ def _table(spark: SparkSession, folder: str, kind: str, order: int) -> DataFrame
 
 
 def _pairs(spark: SparkSession, folder: str) -> DataFrame:
-    return spark.read.schema(word_pairs.COUNTED).parquet(files.join(folder, "grams_2"))
+    return spark.read.parquet(files.join(folder, "grams_2"))
 
 
 def _join_grams(rows: DataFrame, folder: str, order: int, salt_by: str) -> DataFrame:
@@ -265,7 +287,7 @@ def _pair_shares(texts: DataFrame, model: KatzModel, pseudo_count: float | None)
     tally = partial(_tally_pairs, model, _word_total(spark, model.folder), pseudo_count)
     pairs = _pairs(spark, model.folder)
     for part in word_pairs.look_up_pairs(texts, pairs, words, model.shards, CHUNK_BYTES, tally, PAIR_TALLIES):
-        with prompt_cleanup(spark):
+        with prompt_cleanup(spark), batches_of(spark, BATCH_BYTES):
             shares.append(written(_tallied(part, "owner", "context")))
     outcome = reduce(DataFrame.union, shares)
     unseen = outcome.where(F.col("context").isNotNull()).select("owner", "context", "n_tokens")
@@ -277,28 +299,32 @@ def _pair_shares(texts: DataFrame, model: KatzModel, pseudo_count: float | None)
 
 
 def _tally_pairs(model: KatzModel, word_total: int, pseudo_count: float | None, tokens: pa.Table) -> pa.Table:
-    """Sum looked-up tokens per owner and, where the pair was not seen, per context."""
-    count, word_count, total = (tokens[name].to_numpy() for name in ("count", "word_count", "total"))
-    contexts = tokens["context"].combine_chunks()
-
-    def kept(counts: np.ndarray, discounts: list[float]) -> np.ndarray:
-        return counts * np.take([0.0, *discounts, 1.0], counts, mode="clip")
-
-    lower = np.where(word_count > 0, kept(word_count, model.discounts[0]) / word_total, model.unknown_probability)
-    weight = np.where(count > 0, kept(count, model.discounts[1]), lower) / np.maximum(total, 1)
-    added = 1 if pseudo_count is None else pseudo_count
-    shares = {
-        "owner": tokens["owner"],
-        "context": pa.array(contexts.indices.to_numpy(), mask=count > 0),
-        "n_tokens": np.ones(len(count), np.int8),
-        "n_known": (word_count > 0).astype(np.int8),
-        "score": np.log10(weight),
-        "unigram_score": pc.log10((word_count + added) / (model.tokens + added * (model.vocabulary + 1) or 1)),
+    """Sum looked-up tokens per owner. One whose pair was not seen keeps a row of its own, with its context."""
+    unseen = np.flatnonzero(tokens["count"].to_numpy() == 0)
+    owners, contexts = tokens["owner"].dictionary_encode().combine_chunks(), tokens["context"].take(unseen)
+    rows = owners.indices.to_numpy().copy()
+    rows[unseen] = len(owners.dictionary) + np.arange(len(unseen))
+    sums = np.zeros((len(TALLIES), len(owners.dictionary) + len(unseen)))
+    for first in range(0, len(tokens), TOKENS_AT_ONCE):
+        shares = _token_shares(model, word_total, pseudo_count, tokens.slice(first, TOKENS_AT_ONCE))
+        for tally, share in zip(sums, shares, strict=True):
+            np.add.at(tally, rows[first : first + TOKENS_AT_ONCE], share)
+    named = joined(contexts.cast(TEXT), pa.scalar(" ", TEXT)).cast(pa.string()).combine_chunks()
+    keys = {
+        "owner": np.append(owners.dictionary.to_numpy(), tokens["owner"].take(unseen).to_numpy()),
+        "context": pa.concat_arrays([pa.nulls(len(owners.dictionary), pa.string()), named]),
     }
-    sums = pa.table(shares).group_by(["owner", "context"], use_threads=False).aggregate([(n, "sum") for n in TALLIES])
-    keys = {"owner": sums["owner"], "context": contexts.dictionary.take(sums["context"])}
-    keys["context"] = joined(keys["context"], pa.scalar(" ", TEXT)).cast(pa.string())
-    return pa.table(keys | {name: sums[f"{name}_sum"] for name in TALLIES})
+    return pa.table(keys | dict(zip(TALLIES, [*sums[:2].astype(np.int64), *sums[2:]], strict=True)))
+
+
+def _token_shares(model: KatzModel, word_total: int, pseudo_count: float | None, tokens: pa.Table) -> list[np.ndarray]:
+    """What each looked-up token adds to the ``TALLIES``."""
+    count, word_count, total = (tokens[name].to_numpy() for name in ("count", "word_count", "total"))
+    known, added = word_count > 0, 1 if pseudo_count is None else pseudo_count
+    lower = np.where(known, _kept_counts(word_count, model.discounts[0]) / word_total, model.unknown_probability)
+    weight = np.where(count > 0, _kept_counts(count, model.discounts[1]), lower) / np.maximum(total, 1)
+    smoothed = (word_count + added) / (model.tokens + added * (model.vocabulary + 1) or 1)
+    return [np.ones(len(count)), known.astype(float), np.log10(weight), pc.log10(smoothed).to_numpy()]
 
 
 def _joined_shares(texts: DataFrame, model: KatzModel, pseudo_count: float | None) -> list[DataFrame]:

@@ -24,7 +24,8 @@ def tokenize(texts: pa.Array) -> tuple[pa.Array, np.ndarray, np.ndarray]:
     split = pc.ascii_split_whitespace(strings_from(data.tobytes().lower(), offsets))
     real = pc.greater(pc.binary_length(split.flatten()), 0)
     encoded = split.flatten().filter(real).dictionary_encode()
-    lengths = np.bincount(pc.list_parent_indices(split).filter(real).to_numpy(), minlength=len(texts))
+    bounds, blanks = split.offsets.to_numpy(), np.flatnonzero(~real.to_numpy(zero_copy_only=False))
+    lengths = np.diff(bounds - np.searchsorted(blanks, bounds))
     vocabulary = pa.concat_arrays([encoded.dictionary, pa.array([START, END], TEXT)])
     return vocabulary, np.insert(encoded.indices.to_numpy(), np.cumsum(lengths), len(vocabulary) - 1), lengths
 

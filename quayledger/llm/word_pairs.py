@@ -1,14 +1,15 @@
 """Pairs of neighbouring tokens, grouped into shards by their second one (Brants et al., 2007).
 
 A corpus has nearly as many distinct pairs as tokens, so a Spark row for each is several times larger than the text.
-Here a row lists all pairs that a chunk of texts has for one shard: ``context`` and ``word`` are tokens joined by
-spaces, numbers are arrays. Spark groups the rows by shard, which brings a pair together with its word.
+Here a row lists all pairs that a chunk of texts has for one shard: ``contexts`` and ``word`` are tokens joined by
+spaces, numbers are arrays. A word is named once for its whole ``run`` of pairs. Spark groups the rows by shard,
+which brings a pair together with its word.
 """
 
 from __future__ import annotations
 
 import math
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Mapping
 from dataclasses import dataclass
 from functools import partial
 
@@ -19,12 +20,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from quayledger.llm.batches import offsets_of, string_buffers, text_chunks
-from quayledger.llm.ngrams import TEXT, joined, tokenize
+from quayledger.llm.ngrams import TEXT, tokenize
+from quayledger.llm.spread import shuffle_partitions
 from quayledger.llm.words import hash_spans
 from quayledger.operators.lineage import written
 
-COUNTED = "context string, word string, count bigint, word_count bigint, shard int"
-LISTED = "shard int, context string, word string"
+COUNTED = "shard int, word string, word_count bigint, contexts string, counts array<bigint>"
+LISTED = "shard int, word string, run array<int>, contexts string"
 FREQUENT_WORDS = 1_000
 TEXT_BYTES_PER_GROUP = 16 * 2**20
 MIN_PASSES, MAX_PASSES, SHARDS_PER_PASS = 2, 4, 256
@@ -41,23 +43,43 @@ class Sharding:
     def of(cls, words: DataFrame, shards: int) -> Sharding:
         return cls(shards, words.orderBy(F.desc("count"), "word").limit(FREQUENT_WORDS).toArrow())
 
-    def of_words(self, words: pa.Array) -> np.ndarray:
-        data, offsets = string_buffers(words)
-        return (hash_spans(np.pad(data, (0, 8)), offsets[:-1], np.diff(offsets)) % self.shards).astype(np.int32)
-
     def of_pairs(self, vocabulary: pa.Array, contexts: np.ndarray, words: np.ndarray) -> np.ndarray:
-        own = self.of_words(vocabulary)
+        own = _shards_of(vocabulary, self.shards)
         spread = pc.is_in(vocabulary, self.frequent["word"].cast(TEXT)).to_numpy(zero_copy_only=False)
         return (own[words] + spread[words] * own[contexts]) % self.shards
 
 
+def count_words(texts: DataFrame, chunk_bytes: int) -> DataFrame:
+    """Each distinct token as ``word``, with its ``count``."""
+    shards = max(math.ceil(_groups(texts)), shuffle_partitions(texts))
+    return _sum_by_word(texts, partial(_chunk_words, chunk_bytes), shards, {"count": "bigint"})
+
+
 def count_pairs(texts: DataFrame, words: DataFrame, shards: int, chunk_bytes: int) -> DataFrame:
-    """One row per distinct pair, with its ``count``, its word's and its ``shard``. ``words`` counts the same texts."""
+    """Per word and ``shard``: the ``contexts`` before it and their ``counts``. ``words`` counts the same texts."""
     sharding = Sharding.of(words, shards)
-    listed = texts.mapInArrow(partial(_chunk_counts, sharding, chunk_bytes), f"{LISTED}, count array<int>")
+    listed = texts.mapInArrow(partial(_chunk_counts, sharding, chunk_bytes), f"{LISTED}, counts array<int>")
     return listed.groupBy("shard").applyInArrow(lambda rows: _shard_counts(sharding, rows), COUNTED)
 
 
+def each_pair(pairs: DataFrame) -> DataFrame:
+    """The counted ``pairs`` as one row ``(context, word, count)`` each. A context ends with a space."""
+    zipped = pairs.select("word", F.inline(F.arrays_zip(F.split("contexts", " "), "counts")).alias("context", "count"))
+    return zipped.select(F.concat("context", F.lit(" ")).alias("context"), "word", "count")
+
+
+def sum_by_context(
+    pairs: DataFrame,
+    shards: int,
+    amounts: Callable[[np.ndarray, np.ndarray], Mapping[str, np.ndarray]],
+    types: Mapping[str, str],
+) -> DataFrame:
+    """Per ``context``, the sums of what ``amounts`` makes of the counts of its pairs and of their words."""
+    counted = pairs.select("contexts", "counts", "word_count")
+    sums = _sum_by_word(counted, partial(_batch_contexts, amounts), shards, types)
+    return sums.select(F.concat("word", F.lit(" ")).alias("context"), *types)
+
+
 def look_up_pairs(
     texts: DataFrame,
     pairs: DataFrame,
@@ -81,12 +103,14 @@ def look_up_pairs(
         occurrences = partial(_chunk_tokens, sharding, range(first, first + step), chunk_bytes)
         tokens = texts.mapInArrow(occurrences, f"{LISTED}, owner array<bigint>").join(copies, "shard")
         tokens = tokens.withColumn("copy", F.pmod(F.xxhash64(F.col("owner")[0]), F.col("copies")))
-        of_pairs = pairs.where(wanted).select("shard", F.rtrim("context").alias("context"), "word", "count")
         of_words = words.mapInArrow(
-            partial(_list_words, sharding), "shard int, word string, count array<bigint>, total array<bigint>"
+            partial(_list_words, shards), "shard int, word string, count array<bigint>, total array<bigint>"
         )
+        # Empty arrays, because Spark's time to hand a run of null arrays to Python grows with the square of its length.
         known = (
-            of_pairs.mapInArrow(_list_pairs, f"{LISTED}, count array<bigint>")
+            pairs.where(wanted)
+            .select("shard", "word", "contexts", "counts")
+            .withColumns(dict.fromkeys(("count", "total"), F.array().cast("array<bigint>")))
             .unionByName(of_words.where(wanted), allowMissingColumns=True)
             .join(copies, "shard")
             .withColumn("copy", F.explode(F.sequence(F.lit(0), F.col("copies") - 1)))
@@ -95,17 +119,32 @@ def look_up_pairs(
         yield groups.applyInArrow(lambda asked, stored: summarise(_looked_up(sharding, asked, stored)), schema)
 
 
+def _groups(texts: DataFrame) -> float:
+    """How many groups the texts would fill."""
+    text_bytes, ends = texts.agg(F.sum(F.octet_length("text")), F.count("*")).first()
+    return ((text_bytes or 1) + ends) / TEXT_BYTES_PER_GROUP
+
+
 def _copies(texts: DataFrame, pairs: DataFrame, shards: int) -> DataFrame:
     """Over how many groups each shard's tokens are salted: more for much text, and where a pair is very common."""
-    text_bytes, ends = texts.agg(F.sum(F.octet_length("text")), F.count("*")).first()
-    groups = ((text_bytes or 1) + ends) / TEXT_BYTES_PER_GROUP
-    loads = written(pairs.groupBy("shard").agg(F.sum("count").alias("tokens")))
+    groups, counts = _groups(texts), pairs.select("shard", F.explode("counts").alias("count"))
+    loads = written(counts.groupBy("shard").agg(F.sum("count").alias("tokens")))
     shares = loads.withColumn("share", F.col("tokens") / (loads.agg(F.sum("tokens")).first()[0] or 1))
     every = texts.sparkSession.range(shards).select(F.col("id").cast("int").alias("shard"))
     copies = F.ceil(F.greatest("share", F.lit(1 / shards)) * groups).alias("copies")
     return written(every.join(shares, "shard", "left").select("shard", copies))
 
 
+def _sum_by_word(rows: DataFrame, subtotals: Callable, shards: int, types: Mapping[str, str]) -> DataFrame:
+    """Add up the batches that ``subtotals`` makes of those of ``rows``: a ``word``, then amounts of these ``types``."""
+    arrays, sums = (", ".join(form.format(*column) for column in types.items()) for form in ("{} array<{}>", "{} {}"))
+    listed = rows.mapInArrow(lambda given: _list_words(shards, subtotals(given)), f"shard int, word string, {arrays}")
+    return listed.groupBy("shard").applyInArrow(
+        lambda group: pa.table(_sums(_tokens(group["word"]), {name: _numbers(group[name]) for name in types})),
+        f"word string, {sums}",
+    )
+
+
 def _pairs_of(texts: pa.Array) -> tuple[pa.Array, np.ndarray, np.ndarray, np.ndarray]:
     """The vocabulary, each token's context and word as places in it, and the tokens per text."""
     vocabulary, words, lengths = tokenize(texts)
@@ -114,15 +153,20 @@ def _pairs_of(texts: pa.Array) -> tuple[pa.Array, np.ndarray, np.ndarray, np.nda
     return vocabulary, contexts, words, lengths + 1
 
 
+def _chunk_words(chunk_bytes: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for chunk in text_chunks(batches, chunk_bytes):
+        vocabulary, words, _ = tokenize(chunk["text"])
+        counts = np.bincount(words)
+        yield pa.record_batch({"word": vocabulary, "count": counts}).filter(counts > 0)
+
+
 def _chunk_counts(sharding: Sharding, chunk_bytes: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for chunk in text_chunks(batches, chunk_bytes):
         vocabulary, contexts, words, _ = _pairs_of(chunk["text"])
         distinct, counts = np.unique(_keys(words, contexts), return_counts=True)
-        words, contexts = np.divmod(distinct, 2**32)
+        words, contexts = _halves(distinct)
         shards = sharding.of_pairs(vocabulary, contexts, words)
-        order = _order(shards)
-        context, word = vocabulary.take(contexts[order]), vocabulary.take(words[order])
-        yield _listed(shards[order], context=context, word=word, count=pa.array(counts[order], pa.int32()))
+        yield _listed_pairs(vocabulary, _order(shards), shards, contexts, words, counts=counts.astype(np.int32))
 
 
 def _chunk_tokens(
@@ -132,87 +176,135 @@ def _chunk_tokens(
         vocabulary, contexts, words, lengths = _pairs_of(chunk["text"])
         shards = sharding.of_pairs(vocabulary, contexts, words)
         order = np.flatnonzero((shards >= wanted.start) & (shards < wanted.stop))
-        # Equal words that stand together take next to no room in a compressed shuffle.
         for key in (words, shards):
             order = order[_order(key[order])]
-        context, word = vocabulary.take(contexts[order]), vocabulary.take(words[order])
         owners = np.repeat(chunk["owner"].to_numpy(), lengths)
-        yield _listed(shards[order], context=context, word=word, owner=pa.array(owners[order]))
+        yield _listed_pairs(vocabulary, order, shards, contexts, words, owner=owners)
 
 
-def _list_pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _batch_contexts(amounts: Callable, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        yield _listed(batch["shard"].to_numpy(), context=batch["context"], word=batch["word"], count=batch["count"])
+        rows = pa.table(batch)
+        word_counts = np.repeat(rows["word_count"].to_numpy(), _lengths(rows["counts"]))
+        yield pa.record_batch(_sums(_tokens(rows["contexts"]), amounts(_numbers(rows["counts"]), word_counts)))
 
 
-def _list_words(sharding: Sharding, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _list_words(shards: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        shards = sharding.of_words(batch["word"])
-        rows = batch.take(_order(shards))
-        yield _listed(np.sort(shards), word=rows["word"], count=rows["count"], total=rows["total"])
+        own = _shards_of(batch["word"], shards)
+        order = _order(own)
+        yield pa.record_batch(_listed(own[order], **{name: batch[name].take(order) for name in batch.schema.names}))
 
 
 def _shard_counts(sharding: Sharding, rows: pa.Table) -> pa.Table:
-    contexts, words = _tokens(rows["context"]), _tokens(rows["word"])
-    distinct, places = np.unique(_keys(words.indices, contexts.indices), return_inverse=True)
-    word, context = np.divmod(distinct, 2**32)
-    counts = np.bincount(places, _numbers(rows["count"])).astype(np.int64)
+    contexts, words = _tokens(rows["contexts"]), _tokens(rows["word"])
+    keys = _keys(np.repeat(words.indices.to_numpy(), _numbers(rows["run"])), contexts.indices)
+    # Most pairs come once in a chunk, so only the others have to be found again after sorting.
+    (distinct, counts), subtotals = np.unique(keys, return_counts=True), _numbers(rows["counts"])
+    repeated = np.flatnonzero(subtotals > 1)
+    np.add.at(counts, np.searchsorted(distinct, keys[repeated]), subtotals[repeated].astype(np.int64) - 1)
+    word, context = _halves(distinct)
+    runs = _runs(word)
     # Only a frequent word has pairs in other shards.
-    elsewhere = sharding.frequent["count"].take(pc.index_in(words.dictionary, sharding.frequent["word"].cast(TEXT)))
-    word_counts = pc.coalesce(elsewhere, pa.array(np.bincount(word, counts).astype(np.int64)))
+    frequent = pc.index_in(words.dictionary, sharding.frequent["word"].cast(pa.string()))
+    word_counts = pc.coalesce(sharding.frequent["count"].take(frequent), pa.array(np.add.reduceat(counts, runs[:-1])))
     return pa.table(
         {
-            "context": joined(contexts.dictionary, pa.scalar(" ", TEXT)).cast(pa.string()).take(context),
-            "word": words.dictionary.cast(pa.string()).take(word),
-            "count": counts,
-            "word_count": word_counts.take(word),
-            "shard": pa.repeat(rows["shard"][0], len(counts)),
+            "shard": pa.repeat(rows["shard"][0], len(word_counts)),
+            "word": words.dictionary,
+            "word_count": word_counts,
+            "contexts": _lists(runs, contexts.dictionary.take(context)),
+            "counts": _lists(runs, pa.array(counts)),
         }
     )
 
 
 def _looked_up(sharding: Sharding, asked: pa.Table, stored: pa.Table) -> pa.Table:
-    pairs, singles = stored.filter(pc.is_valid(stored["context"])), stored.filter(pc.is_null(stored["context"]))
-    contexts = _tokens(asked["context"], pairs["context"])
+    pairs, singles = stored.filter(pc.is_valid(stored["contexts"])), stored.filter(pc.is_null(stored["contexts"]))
+    contexts = _tokens(asked["contexts"], pairs["contexts"])
     words = _tokens(asked["word"], pairs["word"], singles["word"], sharding.frequent["word"])
-    owners, places = _numbers(asked["owner"]), words.indices.to_numpy()
-    wanted, seen = np.split(_keys(places[: len(contexts)], contexts.indices), [len(owners)])
-    counts = pa.array(_numbers(pairs["count"])).take(pc.index_in(wanted, pa.array(seen))).fill_null(0)
+    owners, runs = _numbers(asked["owner"]), _numbers(asked["run"])
+    of_asked, of_pairs, of_singles = np.split(words.indices.to_numpy(), np.cumsum([len(runs), len(pairs)]))
+    found = pc.index_in(
+        _keys(np.repeat(of_asked, runs), contexts.indices[: len(owners)]),
+        pa.array(_keys(np.repeat(of_pairs, _lengths(pairs["counts"])), contexts.indices[len(owners) :])),
+    )
+    counts = pa.array(_numbers(pairs["counts"])).take(found).fill_null(0)
     columns = {"owner": owners, "context": contexts[: len(owners)], "count": counts}
     for name, source in (("word_count", "count"), ("total", "total")):
         by_word = np.zeros(len(words.dictionary), np.int64)
-        by_word[places[len(contexts) :]] = np.append(_numbers(singles[source]), sharding.frequent[source].to_numpy())
-        columns[name] = by_word[places[: len(owners)]]
+        by_word[of_singles] = np.append(_numbers(singles[source]), sharding.frequent[source].to_numpy())
+        columns[name] = np.repeat(by_word[of_asked], runs)
     return pa.table(columns)
 
 
+def _sums(words: pa.DictionaryArray, amounts: Mapping[str, np.ndarray]) -> dict:
+    places = words.indices.to_numpy()
+    sums = {name: np.bincount(places, values).astype(values.dtype) for name, values in amounts.items()}
+    return {"word": words.dictionary, **sums}
+
+
+def _shards_of(words: pa.Array, shards: int) -> np.ndarray:
+    data, offsets = string_buffers(words)
+    return (hash_spans(np.pad(data, (0, 8)), offsets[:-1], np.diff(offsets)) % shards).astype(np.int32)
+
+
 def _keys(major: np.ndarray | pa.Array, minor: np.ndarray | pa.Array) -> np.ndarray:
     return np.asarray(major).astype(np.int64) << 32 | np.asarray(minor)
 
 
+def _halves(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The reverse of ``_keys``."""
+    return (keys >> 32).astype(np.int32), keys.astype(np.int32)
+
+
 def _order(numbers: np.ndarray) -> np.ndarray:
     """A stable ``argsort``, several times faster."""
     return np.sort(_keys(numbers, np.arange(len(numbers)))) & (2**32 - 1)
 
 
-def _listed(shards: np.ndarray, **columns: pa.Array) -> pa.RecordBatch:
-    """One row for each run of equal ``shards``."""
-    firsts = np.flatnonzero(np.diff(shards, prepend=-1))
-    offsets = np.append(firsts, len(shards)).astype(np.int32)
+def _runs(numbers: np.ndarray) -> np.ndarray:
+    """[7, 7, 9] -> [0, 2, 3]"""
+    return np.append(np.flatnonzero(np.diff(numbers, prepend=-1)), len(numbers)).astype(np.int32)
+
+
+def _listed_pairs(
+    vocabulary: pa.Array,
+    order: np.ndarray,
+    shards: np.ndarray,
+    contexts: np.ndarray,
+    words: np.ndarray,
+    **numbers: np.ndarray,
+) -> pa.RecordBatch:
+    """One row per shard with the pairs that ``order`` picks, which sorts them by shard and word."""
+    vocabulary, shards, words = vocabulary.cast(pa.string()), shards[order], words[order]
+    runs = _runs(_keys(shards, words))
+    of_words = _listed(shards[runs[:-1]], word=vocabulary.take(words[runs[:-1]]), run=pa.array(np.diff(runs)))
+    picked = {name: pa.array(values[order]) for name, values in numbers.items()}
+    return pa.record_batch(of_words | _listed(shards, contexts=vocabulary.take(contexts[order]), **picked))
 
-    def lists(values: pa.Array) -> pa.Array:
-        if pa.types.is_integer(values.type):
-            return pa.ListArray.from_arrays(offsets, values)
-        return pc.binary_join(pa.ListArray.from_arrays(offsets, values.cast(pa.string())), " ")
 
-    return pa.record_batch({"shard": shards[firsts], **{name: lists(values) for name, values in columns.items()}})
+def _listed(shards: np.ndarray, **columns: pa.Array) -> dict:
+    """Columns with one row for each run of equal ``shards``."""
+    runs = _runs(shards)
+    return {"shard": shards[runs[:-1]], **{name: _lists(runs, values) for name, values in columns.items()}}
+
+
+def _lists(offsets: np.ndarray, values: pa.Array) -> pa.Array:
+    if pa.types.is_primitive(values.type):
+        return pa.ListArray.from_arrays(offsets, values)
+    return pc.binary_join(pa.ListArray.from_arrays(offsets, values.cast(pa.string())), " ")
 
 
 def _tokens(*columns: pa.ChunkedArray) -> pa.DictionaryArray:
     """The tokens of all ``columns``, one after the other."""
-    lists = pa.concat_arrays([column.cast(TEXT).combine_chunks() for column in columns])
-    return pc.split_pattern(lists, " ").flatten().dictionary_encode()
+    lists = pa.chunked_array([chunk for column in columns for chunk in column.cast(pa.string()).chunks], pa.string())
+    return pc.split_pattern(lists.combine_chunks(), " ").flatten().dictionary_encode()
 
 
 def _numbers(lists: pa.ChunkedArray) -> np.ndarray:
-    return lists.combine_chunks().flatten().to_numpy()
+    return pc.list_flatten(lists).to_numpy()
+
+
+def _lengths(lists: pa.ChunkedArray) -> np.ndarray:
+    return pc.list_value_length(lists).to_numpy()

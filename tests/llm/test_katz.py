@@ -2,10 +2,13 @@ from __future__ import annotations
 
 import math
 import random
+import tracemalloc
 import zlib
 from collections import Counter, defaultdict
 from functools import cache
 
+import numpy as np
+import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
@@ -149,3 +152,48 @@ def test_sharded_word_pairs_give_the_scores_of_the_plain_recursion(spark, tmp_pa
 
     rows = [(number, zipf_text(number)) for number in range(350, 450)] + ODD_DOCUMENTS
     assert_same_rows(katz.score(documents(spark, rows), model), [plain.row(*row) for row in rows])
+
+
+def test_texts_reach_python_in_small_batches_and_the_session_keeps_its_setting(spark, tmp_path, monkeypatch):
+    setting, text_chunks = "spark.sql.execution.arrow.maxBytesPerBatch", word_pairs.text_chunks
+
+    def checked_chunks(batches, chunk_bytes):
+        for batch in batches:
+            if batch.nbytes > chunk_bytes:
+                raise MemoryError(f"a batch of {batch.nbytes} bytes")
+            yield from text_chunks([batch], chunk_bytes)
+
+    monkeypatch.setattr(word_pairs, "text_chunks", checked_chunks)
+    docs = spark.range(0, 100, 1, 1).selectExpr("id AS doc_id", "repeat(repeat('w', 99) || id || ' ', 1000) AS text")
+    before = spark.conf.get(setting)
+    scored = katz.score(docs, katz.train(docs, str(tmp_path / "model")))
+    assert values_of(scored, "n_tokens", "n_known") == [(1001, 1001)] * 100
+    assert spark.conf.get(setting) == before
+
+
+def test_a_word_is_stored_once_per_shard_with_all_its_pairs(spark, tmp_path):
+    rows = [(number, zipf_text(number)) for number in range(100)] + ODD_DOCUMENTS[:5]
+    model = katz.train(documents(spark, rows), str(tmp_path / "model"))
+    stored = pq.read_table(tmp_path / "model/grams_2").to_pylist()
+    assert len(stored) == len({(row["word"], row["shard"]) for row in stored})
+    expected = Counter()
+    for _, text in rows:
+        words = [word.decode() for word in tokens_of(text)[:-1]]
+        expected.update(zip((f"{word} " for word in ["\t", *words]), [*words, "\n"], strict=True))
+    assert sorted(map(tuple, model.counts(spark, 2).collect())) == sorted((*pair, n) for pair, n in expected.items())
+
+
+def test_tallying_a_group_needs_less_than_one_number_per_token():
+    places, ones = np.arange(1_000_000), np.ones(1_000_000, np.int64)
+    contexts = pa.DictionaryArray.from_arrays(np.zeros(len(ones), np.int32), pa.array(["a"], pa.large_string()))
+    tokens = pa.table({"owner": places % 2, "context": contexts, "count": ones, "word_count": ones, "total": 10 * ones})
+    model = katz.KatzModel("", tokens=10, vocabulary=9, unknown_probability=0.1, discounts=[[], []], shards=1)
+    tracemalloc.start()
+    try:
+        tallies = katz._tally_pairs(model, 10, 1, tokens)
+        peak = tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+    assert peak < 8 * len(tokens)
+    half = {"context": None, "n_tokens": 500_000, "n_known": 500_000, "score": -500_000.0, "unigram_score": -500_000.0}
+    assert_same_rows(tallies.to_pylist(), [{"owner": 0, **half}, {"owner": 1, **half}])
