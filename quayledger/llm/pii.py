personal_data: drop harmless words before they are shuffled

Symptom: Sanitising 0.10 GB of documents wrote and read 136.6 MB of shuffle, although only one text in twenty has an entity.
Evidence: All words of those texts were shuffled to meet 56,214 disclosing terms (1,425,003 rows, 31.9 MB), all their distinct terms to meet the corpus counts (1,104,515 rows, 16.9 MB), and whole texts to place a few matches (7.5 MB).
Fix: Filter first. Terms too common to disclose anything go by a broadcast of at most 50,000 counts, other words are blanked before terms are placed, and only matches long enough to be an entity move instead of their texts.
Effect: at 0.6 GB of input CPU 603 -> 527 s, shuffle 0.49 -> 0.33 GB, spill 0.00 -> 0.00 GB, read 1.96 -> 1.97 GB, longest task 21 -> 21 s, peak JVM execution memory of a task 168 -> 120 MB; at 6 GB of input CPU 3272 -> 2843 s, shuffle 6.33 -> 2.91 GB, spill 0.00 -> 0.00 GB, read 19.40 -> 19.48 GB, longest task 49 -> 47 s, peak JVM execution memory of a task 808 -> 226 MB; with hot keys, at 0.6 GB of input CPU 337 -> 472 s, shuffle 0.23 -> 0.16 GB, spill 0.00 -> 0.00 GB, read 0.59 -> 0.60 GB, longest task 10 -> 15 s, peak JVM execution memory of a task 151 -> 110 MB.

@@ -18,21 +18,28 @@ from pyspark.sql import functions as F
 from quayledger.llm.expressions import substrings
 from quayledger.llm.spread import join_groups
 from quayledger.operators.lineage import written
+from quayledger.operators.lookup import broadcast_join
 
 # Possessive repeats and look-behinds change no match. They keep long runs from taking quadratic time or the stack.
 PATTERNS = {
     "email": r"(?:\G|(?<![A-Za-z0-9._%+-]))[A-Za-z0-9._%+-]++@[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)++",
     "ip": r"(?<![0-9])[0-9]++\.[0-9]++\.[0-9]++\.[0-9]++",
-    "card": r"[0-9](?:[\x20-]?[0-9])++",
+    # Numbers too short for a card are left out here, before matches are shuffled.
+    "card": r"[0-9](?:[\x20-]?[0-9]){12,}+",
     "phone": r"\+[0-9][\x20().0-9-]+[0-9]",
 }
 # Every valid match of those patterns contains a match of this much cheaper one.
 SUSPECT = r"[@0-9](?:(?<=@)|[\x20().0-9-]{6})"
 KINDS = (*PATTERNS, "protected", "term")
 LETTER = r"\p{L}\p{M}\p{N}"
+WORD = f"[{LETTER}]+"
 REMOVED = "[REMOVED]"
 # The digit sum of twice each digit.
 DOUBLED = [0, 2, 4, 6, 8, 1, 3, 5, 7, 9]
+# Terms in this share of the documents are common. Only so many, of so many bytes, are broadcast from any corpus.
+COMMON_SHARE, COMMON_TERMS, COMMON_TERM_BYTES = 0.001, 50_000, 64
+# The longest list of terms that is searched once for every word of a text.
+SEARCHED_TERMS = 256
 
 
 def stem(term: Column) -> Column:
@@ -88,8 +95,7 @@ def _occurrences(texts: DataFrame, patterns: Mapping[str, str]) -> DataFrame:
         )
 
     numbered = F.posexplode(F.concat(*(pieces(kind, pattern) for kind, pattern in patterns.items())))
-    # Moving the texts is much cheaper than moving their words, and serves the window as well.
-    matches = texts.repartition("digest").select("digest", "copies", numbered).select("*", "col.*")
+    matches = texts.select("digest", "copies", numbered).select("*", "col.*")
     so_far = Window.partitionBy("digest", "kind").orderBy("pos").rowsBetween(Window.unboundedPreceding, 0)
     ended = matches.dropna(subset="value").withColumn("end", F.sum(F.col("gap") + F.length("value")).over(so_far))
     start = F.col("end") - F.length("value")
@@ -118,22 +124,29 @@ def _disclosing_terms(
     texts: DataFrame, suspects: DataFrame, entities: DataFrame, threshold: float, generalise: Callable[[Column], Column]
 ) -> DataFrame:
     """``(digest, term)``: the terms and generalisations that disclose an entity of that text."""
-    terms = F.array_distinct(F.regexp_extract_all(F.lower("text"), F.lit(f"[{LETTER}]+"), 0))
+    terms = F.array_distinct(F.regexp_extract_all(F.lower("text"), F.lit(WORD), 0))
     both = F.flatten(F.transform(terms, lambda term: F.array(term, F.coalesce(generalise(term), term))))
     each_term = F.explode(F.array_distinct(both)).alias("term")
     repeated = written(texts.select(each_term).groupBy("term").agg(F.count("*").alias("members")).where("members > 1"))
-    information = F.log(F.lit(float(texts.count())) / F.col("entity_docs"))
+    corpus_docs = texts.count()
+    information = F.log(F.lit(float(corpus_docs)) / F.col("entity_docs"))
 
     def discloses(together: str) -> Column:
         mutual = information + F.log(F.col(together) / F.col("term_docs"))
         return (information > 0) & (mutual >= threshold * information)
 
+    def rare_enough(counted: DataFrame) -> DataFrame:
+        """Drop the terms too common to disclose the entity even if they were in all of its documents."""
+        known = counted.withColumn("term_docs", F.coalesce("members", F.lit(1))).drop("members")
+        return known.where(discloses("entity_docs"))
+
     mentions = _mentions(entities)
-    vocabulary = suspects.join(mentions, "digest", "semi").select("digest", each_term)
-    weighed = join_groups(vocabulary, repeated, ["term"], "digest", "left")
-    weighed = weighed.select("digest", "term", F.coalesce("members", F.lit(1)).alias("term_docs"))
-    # Terms too common to disclose an entity even if they were in all of its documents are never paired with it.
-    meetings = written(weighed.join(mentions, "digest").where(discloses("entity_docs")))
+    # A term too common for a text's most frequent entity is so for all its entities, and goes before it is shuffled.
+    most_frequent = mentions.where(information > 0).groupBy("digest").agg(F.max("entity_docs").alias("entity_docs"))
+    vocabulary = suspects.join(most_frequent, "digest").select("digest", "entity_docs", each_term)
+    screened = rare_enough(broadcast_join(vocabulary, _common_terms(repeated, corpus_docs), ["term"], "left"))
+    weighed = rare_enough(join_groups(screened.drop("term_docs"), repeated, ["term"], "digest", "left"))
+    meetings = written(weighed.drop("entity_docs").join(mentions, "digest").where(discloses("entity_docs")))
     joint = meetings.groupBy("entity", "term", "entity_docs", "term_docs").agg(
         F.sum("copies").alias("together"), F.count("*").alias("members")
     )
@@ -142,6 +155,12 @@ def _disclosing_terms(
     return written(risky.select("digest", "term").distinct())
 
 
+def _common_terms(repeated: DataFrame, corpus_docs: int) -> DataFrame:
+    """The counts of the few terms that make up most of any text."""
+    common = (F.col("members") >= COMMON_SHARE * corpus_docs) & (F.octet_length("term") <= COMMON_TERM_BYTES)
+    return repeated.where(common).orderBy(F.desc("members"), "term").limit(COMMON_TERMS)
+
+
 def _mentions(entities: DataFrame) -> DataFrame:
     """``(digest, copies, entity, entity_docs)`` for each text's entities.
 
@@ -161,7 +180,7 @@ def _mentions(entities: DataFrame) -> DataFrame:
 
 def _term_spans(suspects: DataFrame, risky: DataFrame, generalise: Callable[[Column], Column]) -> DataFrame:
     """Every occurrence of a disclosing term, with its ``replacement``."""
-    words = _occurrences(suspects.join(risky, "digest", "semi"), {"term": f"[{LETTER}]+"})
+    words = _occurrences(_without_harmless_words(suspects, risky), {"term": WORD})
     found = words.withColumn("term", F.lower("value")).join(risky, ["digest", "term"])
     unsafe = risky.selectExpr("digest", "term AS broader", "true AS unsafe")
     judged = found.withColumn("broader", generalise(F.col("term"))).join(unsafe, ["digest", "broader"], "left")
@@ -169,6 +188,22 @@ def _term_spans(suspects: DataFrame, risky: DataFrame, generalise: Callable[[Col
     return judged.withColumn("replacement", F.coalesce(safe, F.lit(REMOVED)))
 
 
+def _without_harmless_words(suspects: DataFrame, risky: DataFrame) -> DataFrame:
+    """The texts that have ``risky`` terms, with spaces for their other words, so that those terms keep their places.
+
+    A text with more than ``SEARCHED_TERMS`` of them stays whole, since searching its list would take quadratic time.
+    """
+    listed = suspects.join(risky.groupBy("digest").agg(F.collect_list("term").alias("terms")), "digest")
+
+    def blanked(gap: Column, word: Column) -> Column:
+        kept = F.when(F.array_contains("terms", F.lower(word)), word)
+        return F.concat_ws("", gap, kept.otherwise(F.repeat(F.lit(" "), F.length(word))))
+
+    pieces = F.zip_with(F.split("text", WORD), F.regexp_extract_all("text", F.lit(WORD), 0), blanked)
+    thinned = F.when(F.size("terms") <= SEARCHED_TERMS, F.array_join(pieces, "")).otherwise(F.col("text"))
+    return listed.select("digest", "copies", thinned.alias("text"))
+
+
 def _edits(spans: DataFrame) -> DataFrame:
     """Per text: its ``spans``, the ``edits`` (a stretch to keep, then a replacement), and where the text resumes."""
     rank = F.array_position(F.lit(list(KINDS)), F.col("kind"))

@@ -7,12 +7,14 @@ import random
 import re
 from collections import Counter, defaultdict
 
+import pytest
 import regex
 from pyspark.sql import functions as F
 
 from quayledger.llm import pii, queries
 from tests.llm.corpus import ODD_DOCUMENTS, documents, prose, sha256, table_rows
 from tests.support.compare import assert_same_rows, rows_of, values_of
+from tests.support.plans import work_done
 
 PLAIN_PATTERNS = {
     "email": r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+",
@@ -105,6 +107,37 @@ def test_disclosing_terms_are_masked_however_far_from_the_entity(spark):
     assert sanitised == [(1, f"[REMOVED] [REMOVED] {filler}[PHONE] {filler}har*"), *BACKGROUND]
 
 
+def test_harmless_words_are_not_shuffled_text_by_text(spark):
+    texts, words = 200, 1_000
+    filler = " ".join(f"word{number}x" for number in range(words))
+    docs = documents(spark, [(number, f"{filler} host{number}x at 10.0.0.{number}") for number in range(texts)])
+    with work_done(spark) as work:
+        sanitised = values_of(pii.sanitise(docs), "text")
+    assert sanitised == [(f"{filler} hos* at [IP]",)] * texts
+    assert 0 < work["rows_shuffled"] < texts * words / 4
+
+
+@pytest.mark.parametrize("limits", [{}, {"COMMON_TERMS": 2, "SEARCHED_TERMS": 4}])
+def test_early_filters_lose_no_term_of_rare_or_frequent_entities(spark, monkeypatch, limits):
+    for name, limit in limits.items():
+        monkeypatch.setattr(pii, name, limit)
+    # The names and addresses are made up for the test. 'Helpdesk' discloses only the frequent entity of its texts.
+    rows = [(number, f"Helpdesk wrote about desk@example.org case{number}x") for number in range(12)]
+    rows += [(20, "\U0001f600 Straße ÉCLAIR, helpdesk: desk@example.org about 10.0.0.1 éclair")] * 2
+    rows += [(20, "Quixby about 10.0.0.2"), (None, "about 10.0.0.3 Ysolde"), (21, None), (22, ""), *BACKGROUND]
+    expected = plain_spans([text or "" for _, text in rows])
+    found = rows_of(pii.sanitise(documents(spark, rows)))
+    assert Counter((row["doc_id"], *(tuple(span.values())[:3] for span in row["spans"])) for row in found) == Counter(
+        (doc_id, *spans) for (doc_id, _), spans in zip(rows, expected, strict=True)
+    )
+
+
+def test_an_entity_in_every_text_leaves_the_others_protected(spark):
+    # The name and the addresses are made up for the test.
+    rows = [(0, "Quixby 10.0.0.1 a@b.c"), *((number, "wrote a@b.c") for number in range(1, 9))]
+    assert values_of(pii.sanitise(documents(spark, rows)), "doc_id", "text")[0] == (0, "[REMOVED] [IP] [EMAIL]")
+
+
 def test_own_entities_and_taxonomy(spark):
     rows = [(1, "Blue Fever and zorbitol"), (2, "zorbitol about blue fever"), (3, "blue feverish")]
     taxonomy = F.create_map(F.lit("zorbitol"), F.lit("harbour"))

@@ -4,8 +4,10 @@ from __future__ import annotations
 
 import contextlib
 import io
+from collections import Counter
+from collections.abc import Iterator
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 
 def final_plan(result: DataFrame) -> str:
@@ -20,3 +22,26 @@ def final_plan(result: DataFrame) -> str:
             skipping_below = depth if "== Initial Plan ==" in text else None
             executed.append(text)
     return "\n".join(executed)
+
+
+@contextlib.contextmanager
+def work_done(spark: SparkSession) -> Iterator[Counter]:
+    """Once the block has ended: the ``rows_read``, ``rows_shuffled`` and ``bytes_shuffled`` of all its jobs."""
+    context, totals = spark.sparkContext._jsc.sc(), Counter()
+
+    def jobs() -> set[int]:
+        context.listenerBus().waitUntilEmpty()
+        return set(spark.sparkContext.statusTracker().getJobIdsForGroup())
+
+    earlier = jobs()
+    yield totals
+    tracker = spark.sparkContext.statusTracker()
+    for number in {number for job in jobs() - earlier for number in tracker.getJobInfo(job).stageIds}:
+        # Spark forgets skipped stages first.
+        if tracker.getStageInfo(number):
+            stage = context.statusStore().lastStageAttempt(number)
+            totals.update(
+                rows_read=stage.inputRecords(),
+                rows_shuffled=stage.shuffleWriteRecords(),
+                bytes_shuffled=stage.shuffleWriteBytes(),
+            )
