@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Iterable
 from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from quayledger.ingest.annual import ingest_annual
@@ -105,19 +105,24 @@ def _check_staging(draft: Warehouse) -> None:
     raw = draft.complete_build()
     unreadable = union_all(VIEWS[table].unreadable_cells(rows) for table, rows in raw.items())
     steps = [
-        partial(_check_row_counts, raw, {table: VIEWS[table].apply(rows) for table, rows in raw.items()}),
+        partial(_check_row_counts, raw),
         partial(write_dataset, unreadable, files.join(draft.root, "reports", "unreadable_cells")),
     ]
     side_by_side(draft.spark, lambda step: step(), steps)
 
 
-def _check_row_counts(raw: dict[str, DataFrame], staged: dict[str, DataFrame]) -> None:
-    """Staging must neither lose nor add rows. No column is needed, so only file footers are read."""
-    signed = union_all(
-        rows.select(F.lit(table).alias("table"), F.lit(sign).alias("sign"))
-        for tables, sign in ((staged, 1), (raw, -1))
-        for table, rows in tables.items()
+def _check_row_counts(raw: dict[str, DataFrame]) -> None:
+    """Staging must neither lose nor add rows. One scan counts them as they enter and as they leave each view.
+
+    No column is needed, so only file footers are read.
+    """
+    entered, left = ({table: Observation() for table in raw} for _ in range(2))
+    count = F.count("*").alias("rows")
+    staged = union_all(
+        VIEWS[table].apply(rows.observe(entered[table], count)).select().observe(left[table], count)
+        for table, rows in raw.items()
     )
-    surplus = signed.groupBy("table").agg(F.sum("sign").alias("rows")).where("rows != 0").collect()
-    if surplus:
-        raise RuntimeError(f"Staged views differ from their raw tables by these rows: {dict(surplus)}")
+    staged.write.format("noop").mode("append").save()
+    surplus = {table: left[table].get["rows"] - entered[table].get["rows"] for table in raw}
+    if differing := {table: rows for table, rows in surplus.items() if rows}:
+        raise RuntimeError(f"Staged views differ from their raw tables by these rows: {differing}")

@@ -19,6 +19,7 @@ from quayledger.warehouse.raw import LandedTables, RawSource, Warehouse
 from quayledger.warehouse.staging import StagedView
 from tests.support.compare import assert_same_rows, stated_rows, values_of
 from tests.support.expected import expected_rows
+from tests.support.plans import work_done
 from tests.support.tables import fact, land, read_rows, whole_pull
 
 
@@ -151,6 +152,14 @@ def test_staging_that_loses_rows_fails_the_refresh(warehouse, monkeypatch):
         loads.refresh(warehouse, warehouse, stages=["staged"])
 
 
+def test_row_counts_are_checked_in_one_scan_of_each_table(spark, tmp_path):
+    # The repeated and the unreadable rows are made up for the test. The table of exports stays empty.
+    source = LandedTables(spark, land(tmp_path, import_hs=[fact(), fact(), fact("N/A"), fact(None, cty_name=None)]))
+    with work_done(spark) as work:
+        loads._check_row_counts({name: source.raw(name) for name in ("import_hs", "export_hs")})
+    assert work["rows_read"] == 4
+
+
 def test_folded_deliveries_equal_one_build_and_apply_once(spark, tiny_dir, tmp_path):
     detail, table = read_detail(spark, tiny_dir), summary.running_summary(spark, tmp_path)
     first, second = detail.where("hash(place) % 2 = 0"), detail.where("hash(place) % 2 != 0")
