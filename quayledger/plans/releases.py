@@ -11,8 +11,8 @@ from pyspark.sql import functions as F
 from quayledger.tariffs.release import Release
 from quayledger.tariffs.timeline import RATE_TOLERANCE, build_timeline
 from quayledger.warehouse.metastore import register_views
-from quayledger.warehouse.raw import CORRECTED_TIMELINE, RATE_CHANGES, TIMELINE, Warehouse
-from quayledger.warehouse.serving_layer import tariff_recipes
+from quayledger.warehouse.raw import CORRECTED_TIMELINE, RATE_CHANGES, TERMS, TIMELINE, Warehouse
+from quayledger.warehouse.serving_layer import corrected_timeline, tariff_recipes
 from quayledger.warehouse.staging import VIEWS
 
 
@@ -25,6 +25,8 @@ def load_release(warehouse: Warehouse, release: Release) -> DataFrame:
     spark, build_id = warehouse.spark, uuid.uuid4().hex
     published = partial(build_timeline, *release.tables(spark), release.events, release.cutoff)
     warehouse.write({TIMELINE: published, **tariff_recipes(spark, release)}, build_id)
+    terms = warehouse.table(TERMS).read()
+    warehouse.write({CORRECTED_TIMELINE: partial(corrected_timeline, terms, release)}, build_id)
     old, new = warehouse.stored(CORRECTED_TIMELINE), warehouse.table(CORRECTED_TIMELINE).read()
     warehouse.write({RATE_CHANGES: partial(rate_changes, new.limit(0) if old is None else old, new)}, build_id)
 

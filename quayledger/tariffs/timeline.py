@@ -49,7 +49,11 @@ def build_timeline(
     corrected: bool = False,
 ) -> DataFrame:
     """The rates per ``hts6`` and ``month`` (UTC midnight). Only the corrected form shows ``blanket_rate``."""
-    terms = tariff_terms(roll_up(schedule, crosswalk, cutoff, corrected))
+    return timeline_of(tariff_terms(roll_up(schedule, crosswalk, cutoff, corrected)), events, corrected)
+
+
+def timeline_of(terms: DataFrame, events: Events, corrected: bool) -> DataFrame:
+    """``build_timeline`` for terms that are already rolled up and end by the cutoff."""
     month = F.col("month_no")
     rates = Rates(month, events)
     if corrected:

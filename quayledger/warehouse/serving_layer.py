@@ -18,7 +18,8 @@ from pyspark.sql import functions as F
 from quayledger.operators.frames import union_all
 from quayledger.sources.schemas import FLOWS
 from quayledger.tariffs.release import Release
-from quayledger.tariffs.timeline import build_timeline
+from quayledger.tariffs.terms import Tariff
+from quayledger.tariffs.timeline import timeline_of
 from quayledger.warehouse.facts import is_trade, typed_facts
 from quayledger.warehouse.raw import CORRECTED_TIMELINE, MONTHLY, TERMS, Recipes, Warehouse
 
@@ -37,6 +38,7 @@ def write_serving_layer(warehouse: Warehouse, build_id: str, release: Release, i
     aggregates = {
         "country_totals": partial(country_totals, union_all(facts.values())),
         "import_totals": partial(import_totals, facts["import"]),
+        CORRECTED_TIMELINE: partial(corrected_timeline, warehouse.table(TERMS).read(), release),
     }
     warehouse.write(aggregates, build_id)
 
@@ -46,10 +48,13 @@ def tariff_recipes(spark: SparkSession, release: Release) -> Recipes:
         versions = {corrected: release.tariff(spark, corrected).open_terms for corrected in (False, True)}
         return union_all(rows.withColumn("corrected", F.lit(corrected)) for corrected, rows in versions.items())
 
-    def corrected_timeline() -> DataFrame:
-        return build_timeline(*release.tables(spark), release.events, release.cutoff, corrected=True)
+    return {TERMS: terms}
 
-    return {TERMS: terms, CORRECTED_TIMELINE: corrected_timeline}
+
+def corrected_timeline(stored_terms: DataFrame, release: Release) -> DataFrame:
+    """The corrected rates per month, from the release's stored terms instead of another merge of its files."""
+    tariff = Tariff(stored_terms.where("corrected"), release.events, release.cutoff)
+    return timeline_of(tariff.terms, tariff.events, corrected=True)
 
 
 def country_totals(facts: DataFrame) -> DataFrame:

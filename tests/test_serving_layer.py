@@ -3,19 +3,21 @@
 from __future__ import annotations
 
 from datetime import date
+from unittest.mock import Mock
 
 import pytest
 from pyspark.sql import functions as F
 
 from quayledger.plans import loads, releases, runs
 from quayledger.session import side_by_side
+from quayledger.tariffs import merge
 from quayledger.tariffs.release import Release
-from quayledger.tariffs.timeline import read_landed_timeline
-from quayledger.warehouse.raw import LandedTables, Warehouse
+from quayledger.tariffs.timeline import build_timeline, read_landed_timeline
+from quayledger.warehouse.raw import CORRECTED_TIMELINE, LandedTables, Warehouse
 from tests.support.compare import assert_same_rows, rows_of, values_of
 from tests.support.expected import QUERIES, expected_rows
 from tests.support.plans import final_plan
-from tests.support.tables import fact, land
+from tests.support.tables import fact, land, line, link
 
 HEADER = "hts8,brief_description,mfn_text_rate,mfn_ad_val_rate,mfn_specific_rate,mfn_other_rate,"
 HEADER += "begin_effect_date,end_effective_date,additional_duty"
@@ -100,6 +102,25 @@ def test_releases_from_csv_files_move_duties_and_charts(spark, tmp_path, monkeyp
     assert values_of(releases.load_release(warehouse, new), "action") == [("same",)] * 4
 
 
+def test_the_stored_corrected_timeline_needs_no_merge_of_its_own(spark, tmp_path, monkeypatch):
+    # Made-up lines: repeated, without leading zero, open-ended, without rate or dates, and starting after the cutoff.
+    lines = [line("94035010", 0.125, "1/1/2025", "12/31/2030")] * 2 + [line("1011000", 0.25, "2/2/2025", "12/31/9999")]
+    lines += [line("22222222", None, "1/1/2025", "3/1/2025"), line("33333333", 0.5, None, None)]
+    lines += [line("44444444", 0.5, "6/10/2025", "12/31/2030")]
+    links = [link(row["hts8"].zfill(8), "9903.88.01") for row in lines] + [link(None, None), link("22222222", None)]
+    surcharge = line("99038801", 0.25, "3/1/2025", "12/31/2030")
+    data = land(tmp_path / "data", tariff_schedule=[*lines, surcharge], tariff_crosswalk=links)
+    release, warehouse = Release.landed(data, cutoff="2025-06-15"), Warehouse(spark, str(tmp_path / "house"))
+    expected = rows_of(build_timeline(*release.tables(spark), release.events, release.cutoff, corrected=True))
+    assert {row["hts6"] for row in expected} >= {"940350", "010110"}
+
+    monkeypatch.setattr(merge, "prepare_crosswalk", merges := Mock(wraps=merge.prepare_crosswalk))
+    releases.load_release(warehouse, release)
+    assert_same_rows(warehouse.stored(CORRECTED_TIMELINE), expected)
+    # One for the published timeline, and one for each version of the terms.
+    assert merges.call_count == 3
+
+
 def test_the_corrected_timeline_leaves_the_published_one_alone(spark, tiny_dir, tmp_path):
     first = rows_of(QUERIES["tariff_timeline_build"](spark, tiny_dir, output_dir=tmp_path))
     QUERIES["tariff_timeline_corrected"](spark, tiny_dir, output_dir=tmp_path)
